@@ -1,0 +1,116 @@
+"""Decode PDF files into one text per page.
+
+``pdfplumber`` does the decoding where it is installed. Without it, a small stand-by decoder reads the plain,
+unencrypted PDFs that accounting systems print, in drawing order, and rejects all others.
+"""
+
+from __future__ import annotations
+
+import codecs
+import io
+import re
+import zlib
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from remitmill.functions.isolation import isolated
+
+try:
+    import pdfplumber
+except ImportError:
+    pdfplumber = None
+
+OBJECT = re.compile(rb"(\d+) \d+ obj\b(.*?)\bendobj", re.DOTALL)
+LINK = re.compile(rb"(\d+) \d+ R\b")
+TEXT_TOKEN = re.compile(
+    rb"\((?P<literal>(?:\\.|[^\\()]|\([^()]*\))*)\)|<(?P<hex>[0-9A-Fa-f\s]*)>|/(?P<font>\S+)\s+[\d.]+\s+Tf"
+    rb"|(?P<newline>T\*|(?<=\s)-?[\d.]*[1-9][\d.]*\s+T[dD]|\bET\b)",
+    re.DOTALL,
+)
+
+
+def _linked(objects: dict[bytes, bytes], body: bytes, key: bytes) -> list[bytes]:
+    """The objects that a dictionary's key points to."""
+    value = re.search(rb"/" + re.escape(key) + rb"(?:\s*\[([^\]]*)\]|\s+(\d+ \d+ R))", body)
+    return [objects[number] for number in LINK.findall(value[1] or value[2] or b"")] if value else []
+
+
+def _stream(body: bytes) -> bytes:
+    head, data = re.fullmatch(rb"(.*?)stream\r?\n(.*)endstream\s*", body, re.DOTALL).groups()
+    return zlib.decompressobj().decompress(data) if b"/Filter" in head else data
+
+
+def _pages(objects: dict[bytes, bytes], node: bytes, inherited: bytes = b"") -> Iterator[tuple[bytes, bytes]]:
+    """Each page's drawing commands, and the dictionaries in which its fonts are named."""
+    scope = b" ".join([node, *_linked(objects, node, b"Resources")])
+    scope = b" ".join([scope, *_linked(objects, scope, b"Font"), inherited])
+    if b"/Kids" not in node:
+        yield b"\n".join(map(_stream, _linked(objects, node, b"Contents"))), scope
+    for kid in _linked(objects, node, b"Kids"):
+        yield from _pages(objects, kid, scope)
+
+
+def _font_decoder(objects: dict[bytes, bytes], font: bytes) -> Callable[[bytes], str]:
+    """Decodes by the font's character map, if it lists its characters one by one, else as Windows Latin."""
+    cmap = b"".join(map(_stream, _linked(objects, font, b"ToUnicode"))).decode("latin-1")
+    listed = "".join(re.findall(r"beginbfchar(.*?)endbfchar", cmap, re.DOTALL))
+    characters = {
+        bytes.fromhex(code): bytes.fromhex(text).decode("utf-16-be")
+        for code, text in re.findall(r"<(\w+)>\s*<(\w+)>", listed)
+    }
+    width = 2 if b"/Type0" in font else 1
+    if width == 1 and not characters:
+        return lambda codes: codes.decode("cp1252")
+    return lambda codes: "".join(characters[codes[start : start + width]] for start in range(0, len(codes), width))
+
+
+def _page_text(objects: dict[bytes, bytes], commands: bytes, scope: bytes) -> str:
+    lines: list[list[str]] = [[]]
+    decode = _font_decoder(objects, b"")
+    for token in TEXT_TOKEN.finditer(commands):
+        if token["newline"]:
+            lines.append([])
+        elif token["font"]:
+            decode = _font_decoder(objects, b"".join(_linked(objects, scope, token["font"])))
+        elif token["hex"] is not None:
+            lines[-1].append(decode(bytes.fromhex(token["hex"].decode())))
+        else:
+            escaped = re.sub(rb"\\([()])|(\\\\)", rb"\1\2", token["literal"])
+            lines[-1].append(decode(codecs.decode(escaped, "unicode_escape").encode("latin-1")))
+    return "\n".join("".join(line) for line in lines if line)
+
+
+def decode_plain_pdf(data: bytes) -> list[str]:
+    """The page texts of a plain PDF. Raises for one that is damaged, encrypted or packed in object streams."""
+    if not data.startswith(b"%PDF-") or b"trailer" not in data:
+        raise ValueError("not a complete plain PDF file")
+    trailer = data[data.rindex(b"trailer") :]
+    if b"/Encrypt" in trailer:
+        raise PermissionError("the file is encrypted")
+    objects = dict(OBJECT.findall(data))
+    (catalog,) = _linked(objects, trailer, b"Root")
+    (tree,) = _linked(objects, catalog, b"Pages")
+    return [_page_text(objects, commands, scope) for commands, scope in _pages(objects, tree)]
+
+
+def decode_pdf(data: bytes) -> list[str]:
+    """The page texts of a PDF file, by the best decoder at hand."""
+    if pdfplumber is None:
+        return decode_plain_pdf(data)
+    with pdfplumber.open(io.BytesIO(data)) as document:
+        return [page.extract_text() or "" for page in document.pages]
+
+
+def decode_pdfs(files: DataFrame, decoder: Callable[[bytes], list[str]] = decode_pdf) -> DataFrame:
+    """Replace each file's ``content`` by its ``pages``, or by a ``read_error`` if it can't be opened."""
+    decoded = files.withColumn("decoded", isolated(decoder, "array<string>")(F.col("content")))
+    outcome = {"pages": F.col("decoded.result"), "read_error": F.col("decoded.error")}
+    return decoded.withColumns(outcome).drop("content", "decoded")
+
+
+def page_rows(decoded: DataFrame) -> DataFrame:
+    """``doc_id, page_no, page_text, read_error`` of decoded files. A file without pages gives one row without them."""
+    pages = decoded.select("doc_id", F.posexplode_outer("pages").alias("page_no", "page_text"), "read_error")
+    return pages.withColumn("page_no", F.col("page_no") + 1)
