@@ -36,7 +36,8 @@ def structure_advices(structures: DataFrame) -> DataFrame:
         "doc_id", "header", "global_metadata.*", F.transform("financial_entries", entry_from_map).alias("entries")
     )
     with_amount = advices.withColumn("payment_amount", unsigned_amount(F.col("payment_amount")))
-    return with_payment_info(fill_from_header(with_amount))
+    # The payment is resolved first: an advice number that only the header knows doesn't identify it.
+    return fill_from_header(with_payment_info(with_amount))
 
 
 def classify(rows: DataFrame) -> DataFrame:

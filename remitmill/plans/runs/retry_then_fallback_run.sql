@@ -1,6 +1,7 @@
 WITH winners AS (
     SELECT doc_id, row_no, 'model' AS source, * EXCLUDE (doc_id, row_no)
     FROM {{_model_rows}}
+    WHERE try_no IN (0, 1, 2)
     QUALIFY try_no = min(try_no) OVER (PARTITION BY doc_id)
 ), scanned AS (
     WITH advice_texts AS (
