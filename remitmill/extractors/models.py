@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.extractors import requests
@@ -19,6 +19,7 @@ from remitmill.operators.extraction_replies import reopened
 from remitmill.operators.timings import TIME_LIMITS
 from remitmill.schemas import ATTEMPT_KEY, BATCH_KEY, TRY_KEY
 from remitmill.sinks.run_folder import RunFolder
+from remitmill.sources.tables import read_for_parsing
 
 
 class Model(Protocol):
@@ -38,6 +39,11 @@ class RecordedModel:
     extraction_replies: DataFrame
     batch_replies: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str) -> RecordedModel:
+        """The replies stored in a folder of tables."""
+        return cls(*(read_for_parsing(spark, data_dir, name) for name in ("extraction_replies", "batch_replies")))
+
     def extract(self, documents: DataFrame, try_no: int) -> DataFrame:
         """The recorded extraction replies for these documents."""
         recorded = self.extraction_replies.where(F.col("try_no") == try_no)

@@ -32,6 +32,9 @@ PIPED_TABLE = r"(?md)^[^\d\n]+$(?:\n[^\d\n]*\d.*)*+"
 
 BLOCK_OPENING = r"(?md)^Invoice Number:[ \t\r]*+(?=[^ \n]+$)"
 
+# A letter gives each entry as a sentence: "For Invoice No AB/12 (Order 7F), Amount: Rs. 1,202.50;".
+LETTER_SENTENCE = r"(?is)^for (?:note|invoice|inv)(?: (?:no|number)\b)?[ :.#-]*([^ ]+) \((.*?)\), (.*)"
+
 
 def _line_item(number: Column, date: Column, description: Column, paid: Column, remaining: Column) -> Column:
     return F.struct(
@@ -117,7 +120,18 @@ def block_entries(lines: Column) -> Column:
     return F.transform(block_items(lines), _entry_from_item)
 
 
+def _entry_from_sentence(sentence: Column) -> Column:
+    number, description, rest = (F.regexp_extract(sentence, LETTER_SENTENCE, group) for group in (1, 2, 3))
+    return plain_entry(number, description, signed_amount(rest))
+
+
+def letter_entries(lines: Column) -> Column:
+    """The plain entries of a letter."""
+    return F.transform(F.filter(lines, lambda line: line.rlike(LETTER_SENTENCE)), _entry_from_sentence)
+
+
 TABLE_LAYOUTS: Mapping[str, Layout] = {"wrapped": wrapped_entries, "piped": piped_entries, "blocks": block_entries}
+ALL_LAYOUTS: Mapping[str, Layout] = {**TABLE_LAYOUTS, "letter": letter_entries}
 
 
 def read_layout(lines: Column, layouts: Mapping[str, Layout] = TABLE_LAYOUTS) -> Column:

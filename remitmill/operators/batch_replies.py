@@ -82,15 +82,21 @@ def due_replies(replies: DataFrame, structures: DataFrame) -> DataFrame:
     return attach(replies, due, TRY_KEY).where(F.col("batch_no").between(1, F.col("due_batches"))).drop("due_batches")
 
 
-def normalized_items(chosen: DataFrame) -> DataFrame:
-    """The nine fields of the chosen replies' items, with ``row_no`` counting through a document's batches.
+def chosen_replies(replies: DataFrame) -> DataFrame:
+    """The raw reply that counts for each batch, with the number of ``rows_before`` it in its document.
 
-    Pass only due batches. The running count then covers one row per batch, and no more batches than
-    a single extraction reply lists entries, however many replies the document has.
+    Choosing and counting work on a few integers per batch, and a document has no more due batches than one
+    extraction reply lists entries. The reply texts are then fetched by batch, so a long document spreads out.
     """
     earlier = Window.partitionBy(*TRY_KEY).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    placed = chosen.withColumn("rows_before", F.coalesce(F.sum("item_count").over(earlier), F.lit(0)))
-    return explode_numbered(placed, [*TRY_KEY, "rows_before"], "items", "item_no", "item").select(
+    rows_before = F.coalesce(F.sum("item_count").over(earlier), F.lit(0)).alias("rows_before")
+    placed = replies.join(choose_attempts(replies).select(*ATTEMPT_KEY, rows_before), list(ATTEMPT_KEY))
+    return counted_once(placed, "rows_before", "entries_sent", "content", key=ATTEMPT_KEY)
+
+
+def normalized_items(chosen: DataFrame) -> DataFrame:
+    """The nine fields of the items of ``chosen_replies``, with ``row_no`` counting through a document's batches."""
+    return explode_numbered(unwrap(chosen), [*TRY_KEY, "rows_before"], "items", "item_no", "item").select(
         *TRY_KEY,
         (F.col("rows_before") + F.col("item_no")).cast("int").alias("row_no"),
         *(value.alias(field) for field, value in fields_from_json(F.col("item")).items()),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from remitmill.functions import json_values as json
 from remitmill.functions.amounts import signed_amount
 from remitmill.functions.arrays import first_where, let
-from remitmill.operators.relational import explode_numbered
+from remitmill.functions.entries import is_payment_row
+from remitmill.functions.strings import non_blank
+from remitmill.operators.relational import explode_numbered, stack, where_found
 
 HTTP_OK = 200
 MESSAGE_PATH = "$.choices[0].message.content"
@@ -33,9 +35,7 @@ def failed_calls(calls: DataFrame) -> DataFrame:
         .when(F.isnull("answer"), "message_not_json")
         .when(~json.is_object(F.col("answer")), "message_not_an_object")
     )
-    # Exploding a list of at most one reason filters like ``where``, but doesn't parse each body again.
-    reasons = F.explode(F.array_compact(F.array(reason))).alias("reason")
-    return _with_answer(calls).select("call_id", "doc_id", "status_code", reasons)
+    return where_found(_with_answer(calls), ["call_id", "doc_id", "status_code"], reason, "reason")
 
 
 def invoice_elements(calls: DataFrame) -> DataFrame:
@@ -67,3 +67,29 @@ def invoice_rows(calls: DataFrame) -> DataFrame:
         "amount": F.coalesce(json.as_number(amount), signed_amount(json.as_string(amount)).cast("double")),
     }
     return invoice_elements(calls).withColumns(fields).drop("element")
+
+
+def agreement(invoices: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per document that both ways read, how many numbers its ``invoice_rows`` and its final ``entries`` share."""
+    # One-step calls aren't asked for the payment, so its number doesn't count against them.
+    entry_numbers = F.array("invoice_number", F.when(~is_payment_row(), F.col("other_document_number")))
+    found = stack(
+        [
+            invoices.select("doc_id", F.array("invoice_number").alias("numbers"), F.lit(True).alias("is_direct")),
+            entries.select("doc_id", entry_numbers.alias("numbers"), F.lit(False).alias("is_direct")),
+        ]
+    )
+    numbers = (
+        found.withColumn("number", F.explode(F.array_compact(F.transform("numbers", non_blank))))
+        .groupBy("doc_id", "number")
+        .agg(F.max("is_direct").alias("in_one_step"), (~F.min("is_direct")).alias("in_two_steps"))
+    )
+    shared = F.count_if(F.col("in_one_step") & F.col("in_two_steps"))
+    documents = numbers.groupBy("doc_id").agg(
+        shared.alias("shared_numbers"),
+        F.count_if(~F.col("in_two_steps")).alias("one_step_only"),
+        F.count_if(~F.col("in_one_step")).alias("two_steps_only"),
+        (shared / F.count("*")).alias("agreement"),
+        (F.max("in_one_step") & F.max("in_two_steps")).alias("read_both_ways"),
+    )
+    return documents.where("read_both_ways").drop("read_both_ways")

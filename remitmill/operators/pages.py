@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from remitmill.functions.arrays import length_of
 from remitmill.functions.metadata import header_fields
-from remitmill.functions.strings import any_of, or_empty
+from remitmill.functions.strings import any_of, non_blank, or_empty
+from remitmill.operators.relational import counted_once
 
 PAGE_FORMAT = "--- PAGE %d ---\n%s\n\n"
 PAGE_MARKER = r"(?md)^--- PAGE (\d{1,9}) ---\n"
@@ -72,3 +73,16 @@ def first_page_headers(pages: DataFrame) -> DataFrame:
     """Page 1 of each document and the header fields on it. No other page is read or stands in."""
     first_pages = pages.where(F.col("page_no") == 1).select("doc_id", "page_text").distinct()
     return first_pages.select("doc_id", "page_text", *header_fields("page_text"))
+
+
+def page_gaps(files: DataFrame, pages: DataFrame) -> DataFrame:
+    """The files that declare a page count and have pages that are lost, blank or beyond that count."""
+    arrived = counted_once(pages, F.isnull(non_blank("page_text")).alias("is_blank"), key=["doc_id", "page_no"])
+    declared = files.where(F.col("page_count") >= 0).join(arrived, "doc_id", "left")
+    is_expected = F.col("page_no").between(1, F.col("page_count"))
+    gaps = declared.groupBy("doc_id", "path", "page_count").agg(
+        (F.col("page_count") - F.count_if(is_expected)).alias("lost_pages"),
+        F.count_if(is_expected & F.col("is_blank")).alias("blank_pages"),
+        F.count_if(~is_expected).alias("surplus_pages"),
+    )
+    return gaps.where(F.greatest("lost_pages", "blank_pages", "surplus_pages") > 0)

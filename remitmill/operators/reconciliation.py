@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.amounts import TOTAL_TYPE, array_total, signed_amount
-from remitmill.functions.arrays import first_where, length_of
+from remitmill.functions.arrays import first_where, length_of, let
 from remitmill.functions.entries import SERIAL_HEADINGS, entry_from_map, serial_of
 from remitmill.functions.strings import equals_any, trim
-from remitmill.operators.relational import explode_numbered
+from remitmill.operators.relational import explode_numbered, where_found
 from remitmill.schemas import HEADINGS
 
 # The headings that can identify an entry, best first.
@@ -91,11 +91,9 @@ def missing_serials(structures: DataFrame, items: DataFrame) -> DataFrame:
 def serial_gaps(structures: DataFrame) -> DataFrame:
     """For documents that number their lines, how many numbers are skipped or doubled."""
     serials = F.array_compact(F.transform("financial_entries", serial_of))
-    # Exploding a list of at most one element filters like ``where``, but doesn't compute the serials twice.
-    if_any = F.explode(F.filter(F.array(serials), lambda found: F.size(found) > 0))
-    numbered = structures.withColumn("entry_count", F.size("financial_entries")).select(
-        "doc_id", "entry_count", if_any.alias("serials")
-    )
+    if_any = let(serials, lambda found: F.when(F.size(found) > 0, found))
+    sized = structures.withColumn("entry_count", F.size("financial_entries"))
+    numbered = where_found(sized, ["doc_id", "entry_count"], if_any, "serials")
     highest, distinct_count = F.array_max("distinct"), F.size("distinct")
     unbroken_start = F.size(F.filter("distinct", lambda serial, position: serial == position + 1))
     return numbered.withColumn("distinct", F.sort_array(F.array_distinct("serials"))).select(

@@ -39,6 +39,14 @@ def explode_numbered(
     return exploded.where(F.isnotnull(number)).withColumn(number, F.col(number) + 1)
 
 
+def where_found(rows: DataFrame, keep: Sequence[Column | str], value: Column, name: str) -> DataFrame:
+    """The kept columns and a costly value, for the rows in which that isn't null.
+
+    A filter would be pushed below the projection and compute the value a second time; exploding doesn't.
+    """
+    return rows.select(*keep, F.explode(F.array_compact(F.array(value))).alias(name))
+
+
 def best_per_group(rows: DataFrame, group: Sequence[str], rank: Column | str, *measures: Column) -> DataFrame:
     """Each group's row with the lowest rank, and further aggregates over the group.
 

@@ -56,9 +56,10 @@ def with_metadata(texts: DataFrame) -> DataFrame:
 
 
 def text_advices(texts: DataFrame, layouts: Mapping[str, Layout] = TABLE_LAYOUTS) -> DataFrame:
-    """One row per text, in the form that ``settle`` takes. The first layout that finds entries counts."""
-    advices = with_metadata(texts).withColumn("entries", read_layout(F.col("lines"), layouts)["entries"])
-    return with_payment_info(advices.drop("text", "lines"))
+    """One row per text, in the form that ``settle`` takes, with the first ``layout`` that found entries or null."""
+    advices = with_payment_info(with_metadata(texts))
+    found = F.inline(F.array(read_layout(F.col("lines"), layouts)))
+    return advices.select(*advices.drop("text", "lines").columns, found)
 
 
 def line_items(texts: DataFrame, read_items: Layout) -> DataFrame:

@@ -22,3 +22,9 @@ def split_marked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_page_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap index of documents: page 1 and the header fields on it."""
     return pages.first_page_headers(read_table(spark, data_dir, "advice_pages"))
+
+
+def page_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable PDFs whose text is incomplete before any model sees it: pages were lost, or are blank as scans are."""
+    files = pages.readable_pdfs(read_table(spark, data_dir, "advice_files"))
+    return pages.page_gaps(files, read_table(spark, data_dir, "advice_pages"))

@@ -1,6 +1,2 @@
-WITH entries AS {{_text_entries}}, advices AS (
-    SELECT *, coalesce(payment_utr, payment_number, payment_advice_number) AS payment_reference,
-        payment_reference IS NOT NULL OR payment_amount IS NOT NULL AS has_payment_info
-    FROM {{global_metadata_by_rule}}
-)
+WITH entries AS {{_text_entries}}, advices AS {{_text_advices}}
 SELECT * FROM {{_settled_rows}}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.functions import layouts, metadata, sections
 from remitmill.operators import reprints, texts
 from remitmill.operators.normalization import settle
+from remitmill.operators.reconciliation import balances
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_for_parsing, read_table
@@ -90,9 +93,9 @@ def fallback_invoice_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.scan_invoices(_texts(spark, data_dir))
 
 
-def settle_texts(documents: DataFrame, folder: RunFolder) -> DataFrame:
+def settle_texts(documents: DataFrame, folder: RunFolder, readers: Mapping[str, layouts.Layout]) -> DataFrame:
     """Publish the final rows of ``doc_id, text`` rows, and list the documents in which no entries were found."""
-    entries = publish_entries(settle(texts.text_advices(documents)), folder)
+    entries = publish_entries(settle(texts.text_advices(documents, readers)), folder)
     first_rows = entries.where(F.col("row_no") == 1)
     folder.save("without_entries", documents.drop("text").join(first_rows, "doc_id", "left_anti"))
     return entries
@@ -100,7 +103,19 @@ def settle_texts(documents: DataFrame, folder: RunFolder) -> DataFrame:
 
 def text_advices_to_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job without a model: from texts to the final table, payment rows included."""
-    return settle_texts(_texts(spark, data_dir), RunFolder(spark, output))
+    return settle_texts(_texts(spark, data_dir), RunFolder(spark, output), layouts.TABLE_LAYOUTS)
+
+
+def letter_advices_to_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final rows of advices written as letters, which have no table for ``text_advices_to_entries`` to read."""
+    advices = texts.text_advices(_texts(spark, data_dir), layouts.ALL_LAYOUTS)
+    return settle(advices.where(F.col("layout") == "letter"))
+
+
+def text_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the rules read each text completely: the entries that they found must add up to its stated total."""
+    advices = texts.text_advices(_texts(spark, data_dir), layouts.ALL_LAYOUTS).where(F.isnotnull("layout"))
+    return balances(advices, F.col("entries.amount"), F.col("payment_amount"), "layout")
 
 
 def window_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitmill.operators import components, matching, settlement, sketches
+from remitmill.operators import components, matching, settlement, sketches, versions
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
 
@@ -28,6 +28,11 @@ def invoices_settled_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.settled_twice(_entries(spark, data_dir))
 
 
+def advice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each corrected advice changed against the version that it replaces, so that bookings can be adjusted."""
+    return versions.corrections(_entries(spark, data_dir))
+
+
 def linked_advice_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The groups of advices to reconcile together, because shared invoices connect them through chains of any length."""
     entries = _entries(spark, data_dir)

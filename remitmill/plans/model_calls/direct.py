@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitmill.extractors.models import RecordedModel
 from remitmill.extractors.requests import DIRECT_TEMPLATE
 from remitmill.functions.sections import invoice_section
 from remitmill.functions.strings import fill_template
 from remitmill.operators import direct_replies, row_models
-from remitmill.operators.pages import join_pages
+from remitmill.operators.pages import join_pages, readable_pdfs
+from remitmill.plans.runs.stages import model_items
 from remitmill.session import side_by_side
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.tables import read_table
+from remitmill.sources.tables import read_for_parsing, read_table
+
+
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "direct_replies")
 
 
 def direct_invoice_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The invoice rows of all successful calls. Stores each document's request, and why the other calls failed."""
     folder = RunFolder(spark, output)
-    calls = read_table(spark, data_dir, "direct_replies")
+    calls = _calls(spark, data_dir)
     section = invoice_section(F.col("text"))
     requests = join_pages(read_table(spark, data_dir, "advice_pages")).select(
         "doc_id",
@@ -38,5 +44,12 @@ def direct_invoice_extraction(spark: SparkSession, data_dir: str, output: str |
 
 def typed_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same invoice rows held against the six-field row model, with the fields in which each breaks it."""
-    elements = direct_replies.invoice_elements(read_table(spark, data_dir, "direct_replies"))
+    elements = direct_replies.invoice_elements(_calls(spark, data_dir))
     return row_models.project(elements.drop("doc_id"), "element", row_models.TABLE_ROW)
+
+
+def one_step_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how far the cheap one-step extraction finds the same numbers as the main job's two steps."""
+    files = readable_pdfs(read_table(spark, data_dir, "advice_files"))
+    entries = model_items(files, RecordedModel.load(spark, data_dir))
+    return direct_replies.agreement(direct_replies.invoice_rows(_calls(spark, data_dir)), entries)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitmill.extractors.cache import ReplyCache
 from remitmill.extractors.hosted import ChatClient, provider_from_environment
 from remitmill.extractors.models import LiveModel
-from remitmill.operators.batch_replies import choose_attempts, normalized_items
+from remitmill.operators.batch_replies import chosen_replies, normalized_items
 from remitmill.operators.extraction_replies import parse_replies
 from remitmill.plans.runs.stages import final_rows
 from remitmill.sinks.run_folder import RunFolder
@@ -43,4 +43,4 @@ def hosted_model_entry_normalization(
     """The final rows that the model makes of the saved structures, batch by batch, asked again where rows are missing."""
     structures = read_table(spark, data_dir, "saved_structures")
     replies = _model(spark, output, client).normalize_entries(structures)
-    return final_rows(normalized_items(choose_attempts(replies)), structures)
+    return final_rows(normalized_items(chosen_replies(replies)), structures)

@@ -17,10 +17,6 @@ from remitmill.sources.tables import by_month, read_table
 INBOX_TABLES = ("advice_files", "advice_pages", "extraction_replies", "batch_replies")
 
 
-def _recorded_model(spark: SparkSession, data_dir: str) -> RecordedModel:
-    return RecordedModel(read_table(spark, data_dir, "extraction_replies"), read_table(spark, data_dir, "batch_replies"))
-
-
 def _inbox_texts(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     files = readable_pdfs(read_table(spark, data_dir, "advice_files"))
     pages = read_table(spark, data_dir, "advice_pages")
@@ -38,18 +34,19 @@ def folder_to_csv_run(
     ``source`` narrows the run to one file or one folder of the inbox.
     """
     texts = _inbox_texts(spark, data_dir, source)
-    return stages.plain_run(texts, _recorded_model(spark, data_dir), RunFolder(spark, output))
+    return stages.plain_run(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output))
 
 
 def audited_run_with_artifacts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job with every stage's output kept. Returns the processing summary per document."""
-    return stages.audited_run(_inbox_texts(spark, data_dir), _recorded_model(spark, data_dir), RunFolder(spark, output))
+    texts = _inbox_texts(spark, data_dir)
+    return stages.audited_run(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output))
 
 
 def retry_then_fallback_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job with up to three tries per document, and a pattern scan for documents that all tries fail."""
     texts = _inbox_texts(spark, data_dir)
-    return stages.run_with_fallback(texts, _recorded_model(spark, data_dir), RunFolder(spark, output))
+    return stages.run_with_fallback(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output))
 
 
 def file_outcome_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,7 +67,7 @@ def resumable_folder_run(
     the worst moment for a stop, and then starts over from what is stored.
     """
     root = RunFolder(spark, output).path("file_table")
-    model, pages = _recorded_model(spark, data_dir), read_table(spark, data_dir, "advice_pages")
+    model, pages = RecordedModel.load(spark, data_dir), read_table(spark, data_dir, "advice_pages")
 
     def process(files: DataFrame) -> DataFrame:
         documents = with_header(join_pages(pages.join(files, "doc_id", "left_semi")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from remitmill.extractors.models import Model
 from remitmill.extractors.requests import cut_batches
-from remitmill.operators.batch_replies import choose_attempts, normalized_items
+from remitmill.operators.batch_replies import chosen_replies, normalized_items
 from remitmill.operators.extraction_replies import extracted_structures, reopened
 from remitmill.operators.final_table import fill_from_documents
 from remitmill.operators.relational import stack
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 def model_items(documents: DataFrame, model: Model, try_no: int = 0) -> DataFrame:
     """One try at the documents, with no stage saved: the numbered items that the model makes of them."""
     structures = extracted_structures(model.extract(documents, try_no))
-    return normalized_items(choose_attempts(model.normalize(structures, try_no)))
+    return normalized_items(chosen_replies(model.normalize(structures, try_no)))
 
 
 def final_rows(items: DataFrame, documents: DataFrame, *carried: str) -> DataFrame:
@@ -56,7 +56,7 @@ def plain_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     """Extract and normalize once. Saves texts, structures and items, delivers the CSV, and returns the final rows."""
     documents = folder.save("texts", with_header(texts))
     structures = folder.save("structures", extracted_structures(model.extract(documents, 0)))
-    items = folder.save("items", normalized_items(choose_attempts(model.normalize(structures, 0))))
+    items = folder.save("items", normalized_items(chosen_replies(model.normalize(structures, 0))))
     entries = final_rows(items, documents)
     deliver(entries, folder)
     return entries
@@ -70,13 +70,12 @@ def audited_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     documents = folder.save("texts", with_header(texts))
     headers = documents.select("doc_id", "header")
     structures = folder.save("structures", extracted_structures(model.extract(documents, 0)).join(headers, "doc_id"))
-    chosen = choose_attempts(model.normalize(structures, 0))
-    items, _, _ = side_by_side(
+    _, chosen = side_by_side(
         folder.spark,
-        lambda: folder.save("items", normalized_items(chosen)),
         lambda: folder.save("batch_inputs", cut_batches(reopened(structures), TRY_KEY)),
-        lambda: folder.save("batch_outputs", chosen.select(*ATTEMPT_KEY, "item_count", "is_complete", "content")),
+        lambda: folder.save("batch_outputs", chosen_replies(model.normalize(structures, 0))),
     )
+    items = folder.save("items", normalized_items(chosen))
     entries = final_rows(items, documents)
 
     profiles = document_profiles(entries)

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.operators.relational import attach
+from remitmill.operators.versions import ADVICE_KEY, newest_versions, with_version
 from remitmill.schemas import ROW_KEY, TABLES
 from remitmill.session import side_by_side
 from remitmill.sinks.increments import IncrementStore
 
-ADVICE_KEY = ("customer_name", "payment_advice_number")
 ROWS_SCHEMA = TABLES["settled_entries"].schema
 VERSIONS_SCHEMA = (
     "customer_name string, payment_advice_number string, version struct<processed_at timestamp_ntz, doc_id bigint>"
 )
 
 
-def _newest(rows: DataFrame, version: Column | str) -> DataFrame:
-    return rows.groupBy(*ADVICE_KEY).agg(F.max(version).alias("version"))
-
-
 class Ledger:
     """Settled entries, and for each advice a pointer to its current document.
 
@@ -36,8 +32,7 @@ class Ledger:
         stored_keys = self._store.read("rows", ROWS_SCHEMA).select(*ROW_KEY)
         new_rows = load.join(stored_keys, list(ROW_KEY), "left_anti").distinct()
 
-        identified = load.where((F.col("customer_name") != "") & (F.col("payment_advice_number") != ""))
-        offered = _newest(identified, F.struct("processed_at", "doc_id"))
+        offered = newest_versions(with_version(load))
         compared = offered.join(self._current().withColumnRenamed("version", "stored"), list(ADVICE_KEY), "left")
         newer = compared.where(F.isnull("stored") | (F.col("version") > F.col("stored"))).drop("stored")
 
@@ -54,4 +49,4 @@ class Ledger:
         return rows.where(is_current).drop("version", "increment")
 
     def _current(self) -> DataFrame:
-        return _newest(self._store.read("versions", VERSIONS_SCHEMA), "version")
+        return newest_versions(self._store.read("versions", VERSIONS_SCHEMA))

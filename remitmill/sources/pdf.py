@@ -103,14 +103,12 @@ def decode_pdf(data: bytes) -> list[str]:
         return [page.extract_text() or "" for page in document.pages]
 
 
-def decode_pdfs(files: DataFrame, decoder: Callable[[bytes], list[str]] = decode_pdf) -> DataFrame:
-    """Replace each file's ``content`` by its ``pages``, or by a ``read_error`` if it can't be opened."""
+def page_rows(files: DataFrame, decoder: Callable[[bytes], list[str]] = decode_pdf) -> DataFrame:
+    """One row of ``page_no, page_text`` per page. An empty or broken file gives one row without them."""
     decoded = files.withColumn("decoded", isolated(decoder, "array<string>")(F.col("content")))
-    outcome = {"pages": F.col("decoded.result"), "read_error": F.col("decoded.error")}
-    return decoded.withColumns(outcome).drop("content", "decoded")
-
-
-def page_rows(decoded: DataFrame) -> DataFrame:
-    """``doc_id, page_no, page_text, read_error`` of decoded files. A file without pages gives one row without them."""
-    pages = decoded.select("doc_id", F.posexplode_outer("pages").alias("page_no", "page_text"), "read_error")
+    pages = decoded.select(
+        *files.drop("content").columns,
+        F.posexplode_outer("decoded.result").alias("page_no", "page_text"),
+        F.col("decoded.error").alias("read_error"),
+    )
     return pages.withColumn("page_no", F.col("page_no") + 1)

@@ -9,8 +9,8 @@ from remitmill import filesystem
 from remitmill.schemas import TABLES
 from remitmill.session import configure
 
-# A lone Parquet file below this size has too few row groups to keep a cluster busy.
-SMALL_FILE_BYTES = 128 * 1024 * 1024
+# Spark doesn't cut a file into smaller pieces than this, however many cores are idle.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def _table_path(data_dir: str, name: str) -> str:
@@ -29,10 +29,10 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     Any other table is parsed where it is read, without a shuffle.
     """
     rows = read_table(spark, data_dir, name)
-    size = filesystem.file_size(spark, _table_path(data_dir, name))
-    if size is None or size >= SMALL_FILE_BYTES:
+    size, cores = filesystem.file_size(spark, _table_path(data_dir, name)), spark.sparkContext.defaultParallelism
+    if size is None or size >= cores * SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, *TABLES[name].key)
+    return rows.repartition(cores, *TABLES[name].key)
 
 
 def by_month(rows: DataFrame, moment: str) -> list[DataFrame]:
