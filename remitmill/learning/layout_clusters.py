@@ -48,7 +48,8 @@ def cluster(looks: DataFrame, clusters: int = 8) -> DataFrame:
     """Add a ``cluster_id`` by k-means. Documents of equal look are one weighted point in training."""
     if looks.isEmpty():
         return looks.withColumn("cluster_id", F.lit(0))
-    learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=10, seed=0)
+    # The block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=10, seed=0, solver="row")
     model = learner.fit(_with_features(looks.groupBy("shapes").count()))
     return model.transform(_with_features(looks)).select(*looks.columns, "cluster_id")
 

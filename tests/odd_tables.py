@@ -20,7 +20,7 @@ NUMBERS = [*BLANKS, *"A/1 A/2 a/1 A/1-TDS-9 A/2-tds-1 -TDS-1 A/1-TDS-1-TDS-2 COO
 DESCRIPTIONS = [*BLANKS, "Order", "Scoop set", "Co-Op fund", "RTV slip", "Damaged", "Payment desk", "MARKETING", "Café"]
 TYPES = [None, "", "invoice", "Other", "TDS", "TDS", "BDPO", "Debit note", "Bank receipt", *["Invoice"] * 5]
 NAMES = [*BLANKS, *"Acme ACME Acmé Acne Amce A #1 \\N null".split(), " acme  ltd ", "Acme Ltd", 'A "B", C', "x\\", '"']
-NAMES += ["two\nlines", "cr\r\nlf", "lone\rcr", "😀 Stores", "﻿mark", "a b"]
+NAMES += ["two\nlines", "cr\r\nlf", "lone\rcr", "😀 Stores", "\ufeffmark", "a\u2028b"]
 DATES = [
     *BLANKS,
     *"24-MAY-2026 24/may/2026 24/05-2026 01-01-2026 29-02-2024 29-02-2026 31-APR-2026 00-01-2026 01-13-2026".split(),
@@ -36,7 +36,7 @@ TEXT_PIECES = [
     *["", " \t", "--- PAGE 1 ---", "--- PAGE 007 ---", " --- PAGE 2 ---", "--- PAGE 1234567890 ---", "\n--- PAGE 3 ---"],
     *["Page 1 of 2", "page 2/2", "1/2/26, 6:07 AM Webmail", "https://mail.one.example/print 1/2", "CONFIDENTIAL"],
     *["Remittance Advice - 😀 LTD Payment#", "77", "PA No. 5", "advice number: 6", "Payment date: 24-may-2026"],
-    *["Date: 24/05/2026", "Date:", "Currency: inr", "Amount (USD)", "Customer Name:", "client name: \tCafé Ltd"],
+    *["Date: 24/05/2026", "Date:", "Currency: inr", "Amount (USD)", "Customer Name:", "client name: \tCafé\u2028Ltd"],
     *["Payee: Acme", "Paid to:", "Payment made to: A: B", "REPLY-TO: r@one.example", "UTR: U1", "Payment No.: 9"],
     *["From: nobody", "from: <a@one.example> <b@one.example>", "X via Y <c@one.example>", "To: <d@one.example>"],
     *["Acme  issued it, Bee issued none", " issued today", "Nobody issued ", "Total: (9.00)", "Net Amount: Rs. 1,000.505"],

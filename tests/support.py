@@ -1,5 +1,7 @@
 """Build small tables, and compare results without regard to row order."""
 
+import csv
+import json
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -70,3 +72,33 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def evaluate(spark, function, values):
+    """The results of a column function for a list of strings, in their order."""
+    inputs = frame(spark, "position int, value string", enumerate(values))
+    return [row[1] for row in inputs.select("position", function(inputs["value"])).orderBy("position").collect()]
+
+
+def csv_rows(folder):
+    """The headings and the data rows of a CSV delivery, read file by file without Spark."""
+    headings, rows = set(), []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            first, *rest = csv.reader(file)
+        headings.add(tuple(first))
+        rows += rest
+    return headings, rows
+
+
+def json_records(folder):
+    """The records of a JSON delivery or report, read without Spark."""
+    return [json.loads(line) for path in sorted(Path(folder).glob("*.json")) for line in path.read_bytes().splitlines()]
+
+
+def put_files(folder, files):
+    """Write bytes to paths below a folder, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
