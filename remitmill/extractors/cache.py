@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.extractors.extractor import Extractor
@@ -12,8 +12,13 @@ from remitmill.sinks.increments import IncrementStore
 REPLIES_SCHEMA = "request_key string, content string, error string"
 
 
+def request_key(extractor: Extractor, occasion: str = "") -> Column:
+    """The SHA-256 digest under which the extractor's reply to the column ``request`` is stored."""
+    return F.sha2(F.concat(F.lit(f"{extractor.name}\n{occasion}\n"), "request"), 256).alias("request_key")
+
+
 class ReplyCache:
-    """Stored replies by the SHA-256 digest of their request. Failed calls are recorded, and made again next time."""
+    """Stored replies by request. Failed calls are recorded, and made again next time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._store = IncrementStore(spark, root)
@@ -24,8 +29,7 @@ class ReplyCache:
         New replies are stored before anything sees them, so recomputing the result never calls the
         extractor. A retry names another ``occasion``, or it would be served the reply that it wants to improve on.
         """
-        key = F.sha2(F.concat(F.lit(f"{extractor.name}\n{occasion}\n"), "request"), 256)
-        keyed = requests.withColumn("request_key", key)
+        keyed = requests.select("*", request_key(extractor, occasion))
         known = self._store.read("replies", REPLIES_SCHEMA).where(F.isnull("error")).drop("increment")
 
         unanswered = keyed.select("request_key", "request").join(known, "request_key", "left_anti").distinct()

@@ -14,8 +14,7 @@ from remitmill.extractors.extractor import Extractor
 from remitmill.extractors.hosted import ChatClient
 from remitmill.extractors.retries import ask_until_complete
 from remitmill.functions.metadata import with_preamble
-from remitmill.operators.batch_replies import due_replies
-from remitmill.operators.extraction_replies import reopened
+from remitmill.operators.extraction_replies import merge_parts, reopened
 from remitmill.operators.timings import TIME_LIMITS
 from remitmill.schemas import ATTEMPT_KEY, BATCH_KEY, TRY_KEY
 from remitmill.sinks.run_folder import RunFolder
@@ -50,8 +49,8 @@ class RecordedModel:
         return recorded.join(documents.select("doc_id"), "doc_id", "left_semi")
 
     def normalize(self, structures: DataFrame, try_no: int) -> DataFrame:
-        """The recorded replies to the batches that these structures call for."""
-        return due_replies(self.batch_replies.where(F.col("try_no") == try_no), structures)
+        """All recorded replies of the try. Those that the structures don't call for are never chosen."""
+        return self.batch_replies.where(F.col("try_no") == try_no)
 
 
 @dataclass(frozen=True)
@@ -72,12 +71,12 @@ class LiveModel:
         return cls(tables.as_extractor(), items.as_extractor(), cache, folder)
 
     def extract(self, documents: DataFrame, try_no: int) -> DataFrame:
-        """Ask for the tables of each document that has any text. Failed calls carry their ``error``."""
-        text = with_preamble(F.col("text"), F.col("header")) if self.add_preamble else F.col("text")
-        asked = documents.where(F.col("text") != "").select(
-            "doc_id", F.lit(try_no).alias("try_no"), requests.extraction_request(text).alias("request")
-        )
-        return self.cache.answer(asked, self.table_extractor, f"try {try_no}").drop("request_key")
+        """Ask for the tables of each document that has any text, a long one in parts. Failures carry an ``error``."""
+        texts = documents.where(F.col("text") != "")
+        if self.add_preamble:
+            texts = texts.withColumn("text", with_preamble(F.col("text"), F.col("header")))
+        replies = self.cache.answer(requests.part_requests(texts), self.table_extractor, f"try {try_no}")
+        return merge_parts(replies).withColumn("try_no", F.lit(try_no))
 
     def normalize(self, structures: DataFrame, try_no: int) -> DataFrame:
         """Ask for the items of all batches of these structures."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from remitmill.functions.amounts import unsigned_amount
 from remitmill.functions.arrays import numbers_up_to
 from remitmill.functions.entries import BDPO_WORDS, DEBIT_WORDS, TDS_MARK
-from remitmill.functions.sections import focus_window
+from remitmill.functions.sections import focus_window, text_parts
 from remitmill.functions.strings import fill_template, or_empty
 from remitmill.operators.batch_replies import batch_count
 from remitmill.operators.normalization import with_payment_info
@@ -22,20 +22,27 @@ from remitmill.schemas import BATCH_SIZE, HEADINGS
 EXTRACTION_MAX_TOKENS = 4_000
 NORMALIZATION_MAX_TOKENS = 2_000
 
-SHORT_EXTRACTION_TEMPLATE = """\
+# The rows of a part this long fit into one reply, and the context holds the rest of a wrapped row.
+PART_CHARS = 6_000
+CONTEXT_CHARS = 400
+
+WINDOW_TEMPLATE = """\
 Return JSON like {"global_metadata": {}, "financial_entries": []}.
 DOCUMENT TEXT: {text}
 List every row."""
 
-EXTRACTION_TEMPLATE = f"""\
-Below is a payment advice. Answer with one JSON object that has two members.
-"global_metadata" is an object with {", ".join(METADATA_FIELDS)} and total_row_count; use null for what isn't stated.
+PART_TEMPLATE = f"""\
+Below is a payment advice, or a part of one. Answer with one JSON object that has two members.
+"global_metadata" is an object with {", ".join(METADATA_FIELDS)}; use null for what isn't stated.
 Its payment_amount is the positive total of the transfer, and payment_utr is the bank's number for it.
 "financial_entries" has one object for each row of each table, in order, keyed by the table's own headings.
 Rejoin rows that are wrapped over several lines, and give deductions as negative numbers.
+List only rows whose amount stands between the advice tags. The text before and after may complete them.
+<before>{{before}}</before>
 <advice>
 {{text}}
-</advice>"""
+</advice>
+<after>{{after}}</after>"""
 
 DIRECT_TEMPLATE = """\
 List what this payment advice settles, as JSON:
@@ -45,7 +52,8 @@ List what this payment advice settles, as JSON:
 </advice>"""
 
 NORMALIZATION_TEMPLATE = f"""\
-Rewrite the {{entry_count}} entries below as JSON of the form {{"items": [...]}}, one item per entry, in order.{{retry_note}}
+Rewrite the {{entry_count}} entries below as JSON of the form {{"items": [...]}}.
+Give one item per entry, in the same order.{{retry_note}}
 Every item has these members, null where unknown: {json.dumps(list(HEADINGS.values()))}.
 The first five come from the metadata. "Amount settled" is a number, negative for deductions.
 "Entry type" is "BDPO" if the number or description mentions {" or ".join(BDPO_WORDS)};
@@ -64,11 +72,18 @@ PAYMENT_NOTES = {
 }
 
 
-def extraction_request(text: Column | str, template: str = EXTRACTION_TEMPLATE) -> Column:
-    """The template with the document's focus window in the place of ``{text}``."""
+def window_request(text: Column | str, template: str = WINDOW_TEMPLATE) -> Column:
+    """A single extraction request for a document: the template with its focus window in the place of ``{text}``."""
     return fill_template(template, text=focus_window(or_empty(text)))
 
 
+def part_requests(documents: DataFrame, template: str = PART_TEMPLATE) -> DataFrame:
+    """``doc_id, part_no, request``: as many extraction requests as it takes to cover each whole ``text``."""
+    parts = text_parts(F.col("text"), PART_CHARS, CONTEXT_CHARS)
+    request = fill_template(template, **{name: F.col(f"part.{name}") for name in ("before", "text", "after")})
+    return explode_numbered(documents, ["doc_id"], parts, "part_no", "part").withColumn("request", request).drop("part")
+
+
 def cut_batches(structures: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per batch of a structure's entries, with all that its request needs.
 

@@ -16,6 +16,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The size of a single file in bytes; None for a folder or a missing path."""
     system, location = _locate(spark, path)

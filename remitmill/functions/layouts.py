@@ -20,12 +20,12 @@ from remitmill.functions.strings import non_blank, trim
 Layout = Callable[[Column], Column]
 
 # A wrapped row has its two amounts on the middle line. Its date is torn between the lines above and below.
-AMOUNTS_LINE = r"(?s)^(.+) (\*?\(?\d[\d,]*\.\d\d\)?) (\d[\d,]*\.\d\d)\z"
-DAY_AND_MONTH = r"(\d\d-[A-Z]{3}-)"
-YEAR = r"(\d{4})"
+AMOUNTS_LINE = r"(?s)^.+ \*?\(?\d[\d,]*\.\d\d\)? \d[\d,]*\.\d\d\z"
+DAY_AND_MONTH = r"\d\d-[A-Z]{3}-"
+YEAR = r"\d{4}"
 ONLY_DATE_WRAPS = rf"^{DAY_AND_MONTH}\n{YEAR}\z"
-NUMBER_WRAPS = rf"(?d)^(.+) {DAY_AND_MONTH}\n(.+) {YEAR}\z"
-EVERYTHING_WRAPS = rf"(?d)^{DAY_AND_MONTH} (.+)\n{YEAR} (.+)\z"
+NUMBER_WRAPS = rf"(?d)^.+ {DAY_AND_MONTH}\n.+ {YEAR}\z"
+EVERYTHING_WRAPS = rf"(?d)^{DAY_AND_MONTH} .+\n{YEAR} .+\z"
 
 # Among lines with bars, a table is one line without digits and all the lines with digits below it.
 PIPED_TABLE = r"(?md)^[^\d\n]+$(?:\n[^\d\n]*\d.*)*+"
@@ -46,24 +46,48 @@ def _line_item(number: Column, date: Column, description: Column, paid: Column,
     )
 
 
+def _words(line: Column, count: int) -> Column:
+    """The first words of a line, or the last ones if the count is negative."""
+    return F.substring_index(line, " ", count)
+
+
+def _after_first_word(line: Column) -> Column:
+    return F.get(F.split(line, " ", 2), 1)
+
+
+def _before_last_words(line: Column, count: int) -> Column:
+    return F.substring(line, 1, F.length(line) - F.length(_words(line, -count)) - 1)
+
+
 def _wrapped_item(lines: Column, line: Column, position: Column) -> Column:
     """The row whose middle line this is, or null if the lines around it fit none of the three forms."""
-    around = F.concat(F.get(lines, position - 1), F.lit("\n"), F.get(lines, position + 1))
-    head = F.regexp_extract(line, AMOUNTS_LINE, 1)
-    paid, remaining = (F.split_part(line, F.lit(" "), F.lit(word)) for word in (-2, -1))
-
-    def joined(form: str, above: int, below: int) -> Column:
-        return F.regexp_replace(around, form, f"${above}${below}")
-
-    number, description = (F.get(F.split(head, " ", 2), word) for word in (0, 1))
-    long_number = F.concat_ws("", F.get(lines, position - 2), head, F.get(lines, position + 2))
-    forms = {
-        ONLY_DATE_WRAPS: (number, joined(ONLY_DATE_WRAPS, 1, 2), description),
-        NUMBER_WRAPS: (joined(NUMBER_WRAPS, 1, 3), joined(NUMBER_WRAPS, 2, 4), head),
-        EVERYTHING_WRAPS: (long_number, joined(EVERYTHING_WRAPS, 1, 3), joined(EVERYTHING_WRAPS, 2, 4)),
+    top, above, below, bottom = (F.get(lines, position + step) for step in (-2, -1, 1, 2))
+    head, paid, remaining = _before_last_words(line, 2), _words(_words(line, -2), 1), _words(line, -1)
+
+    def rejoined(piece_of: Callable[[Column], Column]) -> Column:
+        return F.concat(piece_of(above), piece_of(below))
+
+    number_date_description = {
+        ONLY_DATE_WRAPS: (_words(line, 1), F.concat(above, below), _after_first_word(head)),
+        NUMBER_WRAPS: (
+            rejoined(lambda outer: _before_last_words(outer, 1)),
+            rejoined(lambda outer: _words(outer, -1)),
+            head,
+        ),
+        EVERYTHING_WRAPS: (
+            F.concat_ws("", top, head, bottom),
+            rejoined(lambda outer: _words(outer, 1)),
+            rejoined(_after_first_word),
+        ),
     }
-    fitting = (F.when(around.rlike(form), _line_item(*fields, paid, remaining)) for form, fields in forms.items())
-    return F.when(line.rlike(AMOUNTS_LINE), F.coalesce(*fitting))
+    around = F.concat(above, F.lit("\n"), below)
+    fitting = (
+        F.when(around.rlike(form), _line_item(*fields, paid, remaining))
+        for form, fields in number_date_description.items()
+    )
+    # Most lines fail the first test, which costs far less than the pattern.
+    has_amounts = (F.substring(line, -3, 1) == ".") & line.rlike(AMOUNTS_LINE)
+    return F.when(has_amounts, F.coalesce(*fitting))
 
 
 def wrapped_items(lines: Column) -> Column:

@@ -12,7 +12,7 @@ PAGE_COUNTER = r"^[Pp]age \d+(?: of |/)\d+\z"
 
 def text_lines(text: Column | str) -> Column:
     """The non-empty lines of a text, each without outer spaces, tabs and CR. Only LF ends a line."""
-    return F.regexp_extract_all(text, F.lit(r"[^ \t\r\n](?:[^\n]*[^ \t\r\n])?"), 0)
+    return F.regexp_extract_all(text, F.lit(r"(?d)[^ \t\r\n].*(?<![ \t\r])"), 0)
 
 
 def without_furniture(lines: Column) -> Column:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from remitmill.functions.strings import any_of, trim
+from remitmill.functions.arrays import let
+from remitmill.functions.strings import any_of, or_empty, trim
 
 # The most text that one extraction call takes, the words that announce a table, and the context kept before them.
 WINDOW_CHARS = 16_000
@@ -32,8 +33,8 @@ def marker_offset(text: Column, markers: Sequence[str], ignore_case: bool = Fals
 
     ``regexp_instr`` counts an emoji twice, so this measures the text before the marker instead.
     """
-    pattern = ("(?is)" if ignore_case else "(?s)") + any_of(markers)
-    return F.when(text.rlike(pattern), F.length(F.regexp_replace(text, pattern + ".*", "")))
+    before = F.regexp_replace(text, f"(?{'is' if ignore_case else 's'}){any_of(markers)}.*", "")
+    return F.length(F.nullif(before, text))
 
 
 def window_start(text: Column, size: int = WINDOW_CHARS) -> Column:
@@ -44,7 +45,8 @@ def window_start(text: Column, size: int = WINDOW_CHARS) -> Column:
 
 def focus_window(text: Column, size: int = WINDOW_CHARS) -> Column:
     """At most ``size`` characters around the start of the tables. Shorter texts stay whole."""
-    return F.substring(text, window_start(text, size) + 1, size)
+    # Most texts are short even in bytes, which is known without counting their characters.
+    return F.when(F.octet_length(text) <= size, text).otherwise(F.substring(text, window_start(text, size) + 1, size))
 
 
 def table_section(text: Column) -> Column:
@@ -77,3 +79,18 @@ def fixed_section(text: Column) -> Column:
     return F.when(has_table, F.substring(_from_invoice_start(text), 1, SHORT_SECTION_CHARS)).otherwise(
         F.substring(text, 1, UNMARKED_SECTION_CHARS)
     )
+
+
+def text_parts(text: Column, size: int, context: int) -> Column:
+    """The whole text in parts of at most ``size`` characters, cut at line ends where it has any.
+
+    Each is a ``struct<before, text, after>`` with the adjoining characters, since a row may lie across a cut.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{size}}}(?:(?<=\n)|\z)|.{{{size}}}"), 0)
+
+    def with_context(parts: Column, part: Column, position: Column) -> Column:
+        before = F.right(F.get(parts, position - 1), F.lit(context))
+        after = F.left(F.get(parts, position + 1), F.lit(context))
+        return F.struct(or_empty(before).alias("before"), part.alias("text"), or_empty(after).alias("after"))
+
+    return let(pieces, lambda parts: F.transform(parts, lambda part, position: with_context(parts, part, position)))

@@ -46,7 +46,9 @@ def column_profiles(structures: DataFrame) -> DataFrame:
     """One row per document and heading: the shares of ``VALUE_LOOKS``, the ``known_role`` and the ``data_split``."""
     cells = entry_cells(structures).withColumn("value", non_blank("value"))
     shares = (F.avg(F.col("value").rlike(look).cast("int")).alias(name) for name, look in VALUE_LOOKS.items())
-    known_role = F.coalesce(*(F.when(equals_any(F.col("heading"), names), role) for role, names in KNOWN_HEADINGS.items()))
+    known_role = F.coalesce(
+        *(F.when(equals_any(F.col("heading"), names), role) for role, names in KNOWN_HEADINGS.items())
+    )
     return (
         cells.groupBy("doc_id", "heading")
         .agg(*shares)

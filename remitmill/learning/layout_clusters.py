@@ -16,7 +16,10 @@ FEATURES = 2**10
 NO_LAYOUT = "none"
 
 # Applied in turn, these reduce "For Invoice AB/12 (Order), Amount: 1,202.50;" to "a 9 (a), a: 9;".
-SHAPE_RULES = ((r"(?<![\p{L}\d/-])[\p{L}/-]*+\d(?:[\p{L}\d/-]|[,.]\d)*+", "9"), (r"\p{L}(?:\p{L}|[ .'-]++\p{L})*+", "a"))
+SHAPE_RULES = (
+    (r"(?<![\p{L}\d/-])[\p{L}/-]*+\d(?:[\p{L}\d/-]|[,.]\d)*+", "9"),
+    (r"\p{L}(?:\p{L}|[ .'-]++\p{L})*+", "a"),
+)
 EDGE_CHARS = 4
 
 
@@ -30,7 +33,7 @@ def line_shapes(lines: Column) -> Column:
 
 
 def document_looks(texts: DataFrame) -> DataFrame:
-    """Each document's line ``shapes``, and the ``rule_layout`` that already reads it. Clustering sees only the former."""
+    """Each document's line ``shapes``, and the ``rule_layout`` that reads it. Clustering sees only the shapes."""
     lines = F.col("lines")
     return texts.withColumn("lines", text_lines(or_empty("text"))).select(
         "doc_id",

@@ -72,8 +72,9 @@ def attempt_rank() -> Column:
 
 
 def choose_attempts(replies: DataFrame) -> DataFrame:
-    """Each batch's unwrapped reply that counts: the first with enough items, else the last."""
-    return best_per_group(unwrap(allowed_attempts(replies)), BATCH_KEY, attempt_rank())
+    """Each batch's attempt that counts, with its counts: the first with enough items, else the last."""
+    counted = unwrap(allowed_attempts(replies)).select(*ATTEMPT_KEY, "entries_sent", "item_count", "is_complete")
+    return best_per_group(counted, BATCH_KEY, attempt_rank())
 
 
 def due_replies(replies: DataFrame, structures: DataFrame) -> DataFrame:
@@ -82,16 +83,17 @@ def due_replies(replies: DataFrame, structures: DataFrame) -> DataFrame:
     return attach(replies, due, TRY_KEY).where(F.col("batch_no").between(1, F.col("due_batches"))).drop("due_batches")
 
 
-def chosen_replies(replies: DataFrame) -> DataFrame:
-    """The raw reply that counts for each batch, with the number of ``rows_before`` it in its document.
+def chosen_replies(replies: DataFrame, structures: DataFrame) -> DataFrame:
+    """The raw reply that counts for each due batch, with the number of ``rows_before`` it in its document.
 
     Choosing and counting work on a few integers per batch, and a document has no more due batches than one
     extraction reply lists entries. The reply texts are then fetched by batch, so a long document spreads out.
     """
     earlier = Window.partitionBy(*TRY_KEY).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("item_count").over(earlier), F.lit(0)).alias("rows_before")
-    placed = replies.join(choose_attempts(replies).select(*ATTEMPT_KEY, rows_before), list(ATTEMPT_KEY))
-    return counted_once(placed, "rows_before", "entries_sent", "content", key=ATTEMPT_KEY)
+    places = choose_attempts(due_replies(replies, structures)).select(*ATTEMPT_KEY, rows_before)
+    fetched = replies.join(places, list(ATTEMPT_KEY))
+    return counted_once(fetched, "rows_before", "entries_sent", "content", key=ATTEMPT_KEY)
 
 
 def normalized_items(chosen: DataFrame) -> DataFrame:

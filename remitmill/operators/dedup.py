@@ -38,9 +38,11 @@ def richest_per_invoice(entries: DataFrame) -> DataFrame:
     All rows without an invoice number count as one invoice, so only one deduction survives.
     ``richest_per_document_number`` keeps them.
     """
-    unique = first_of_equal_entries(entries.select(*ROW_KEY, *FINAL_FIELDS)).withColumn("info_count", info_count())
-    kept = best_per_group(unique, ["doc_id", "invoice_number"], _richest_first()).select(*unique.columns)
-    return number_rows(kept, "output_no", ["doc_id"], -F.col("info_count"), "row_no")
+    # The three steps work on a few columns, and only the rows that survive them are fetched in full.
+    unique = first_of_equal_entries(entries.select(*SAME_ENTRY, "row_no", info_count().alias("info_count")))
+    kept = best_per_group(unique.drop("entry_type", "amount_settled"), ["doc_id", "invoice_number"], _richest_first())
+    numbered = number_rows(kept.drop("invoice_number"), "output_no", ["doc_id"], -F.col("info_count"), "row_no")
+    return counted_once(entries.join(numbered, list(ROW_KEY)), *FINAL_FIELDS, "info_count", "output_no")
 
 
 def richest_per_document_number(entries: DataFrame) -> DataFrame:

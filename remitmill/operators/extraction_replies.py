@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions import json_values as json
@@ -82,6 +82,30 @@ def reopened(structures: DataFrame) -> DataFrame:
     )
 
 
+def _first_stated(earlier: Column, later: Column) -> Column:
+    return F.map_zip_with(earlier, later, lambda _, first, second: F.coalesce(first, second))
+
+
+def merge_parts(replies: DataFrame) -> DataFrame:
+    """One reply per document from the replies to its parts: all entries in order, and each field as first stated.
+
+    If any part failed, the document's ``content`` is null, so that it is never taken for whole.
+    """
+    stated = F.map_filter(json.as_object(F.col("metadata")), lambda _, value: ~F.is_variant_null(value))
+    failure = F.when(F.col("shape") == "invalid", F.coalesce("error", F.lit("The reply can't be read.")))
+    part = F.struct("part_no", stated.alias("stated"), "entries")
+    in_order = F.array_sort(F.collect_list(part), lambda one, other: one["part_no"] - other["part_no"])
+    documents = parse_replies(replies).groupBy("doc_id").agg(in_order.alias("parts"), F.min(failure).alias("error"))
+
+    nothing_stated = json.as_object(F.parse_json(F.lit("{}")))
+    structure = F.struct(
+        F.aggregate(F.array_compact("parts.stated"), nothing_stated, _first_stated).alias("global_metadata"),
+        F.flatten("parts.entries").alias("financial_entries"),
+    )
+    content = F.when(F.isnull("error"), F.to_json(structure))
+    return documents.select("doc_id", F.size("parts").alias("calls"), content.alias("content"), "error")
+
+
 def entry_cells(replies: DataFrame) -> DataFrame:
     """One typed row per member of every extracted entry. Strings that look like numbers stay strings."""
     parsed = parse_replies(counted_once(replies, "content", key=TRY_KEY))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitmill.operators.batch_replies import batch_count, choose_attempts
+from remitmill.operators.batch_replies import choose_attempts, due_replies
 from remitmill.operators.extraction_replies import reply_sizes
 from remitmill.operators.pages import is_pdf
-from remitmill.operators.relational import attach
 
 # The outcomes that need nobody's attention.
 HARMLESS_OUTCOMES = ("ok", "skipped")
@@ -19,13 +18,9 @@ def file_outcomes(
 ) -> DataFrame:
     """What the first try made of each file, or the stage at which it failed. Only counts are shuffled."""
     first_try = F.col("try_no") == 0
-    extracted = reply_sizes(extraction_replies.where(first_try)).drop("try_no")
-    batches = attach(choose_attempts(batch_replies.where(first_try)), extracted, ["doc_id"])
-    records = (
-        batches.where(F.col("batch_no").between(1, batch_count(F.col("entry_count"))))
-        .groupBy("doc_id")
-        .agg(F.sum("item_count").alias("record_count"))
-    )
+    extracted = reply_sizes(extraction_replies.where(first_try))
+    batches = due_replies(choose_attempts(batch_replies.where(first_try)), extracted)
+    records = batches.groupBy("doc_id").agg(F.sum("item_count").alias("record_count"))
     texts = pages.groupBy("doc_id").agg(F.count_if(F.col("page_text") != "").alias("pages_used"))
 
     outcome = (

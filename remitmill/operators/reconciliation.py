@@ -84,7 +84,8 @@ def missing_serials(structures: DataFrame, items: DataFrame) -> DataFrame:
     serials = F.transform("financial_entries", lambda entry: entry[F.col("heading")])
     carriers = (*SERIAL_HEADINGS, HEADINGS["invoice_number"])
     shown = first_where(F.map_entries("item"), lambda cell: equals_any(cell["key"], carriers) & (cell["value"] != ""))
-    missing = _unseen(structures.withColumn("heading", heading), items, serials, F.array(shown["value"]), fewest_items=0)
+    with_heading = structures.withColumn("heading", heading)
+    missing = _unseen(with_heading, items, serials, F.array(shown["value"]), fewest_items=0)
     return missing.toDF("doc_id", "serial_heading", "missing_count", "missing_serials")
 
 

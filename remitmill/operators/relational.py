@@ -52,8 +52,8 @@ def best_per_group(rows: DataFrame, group: Sequence[str], rank: Column | str, *m
 
     Every task reduces its own rows first, so a group is never gathered. Only copies may tie in rank.
     """
-    best = [F.min_by(name, rank).alias(name) for name in rows.columns if name not in group]
-    return rows.groupBy(*group).agg(*best, *measures)
+    best = F.min_by(F.struct(*(name for name in rows.columns if name not in group)), rank).alias("best")
+    return rows.groupBy(*group).agg(best, *measures).select("*", "best.*").drop("best")
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -25,6 +25,6 @@ def first_page_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable PDFs whose text is incomplete before any model sees it: pages were lost, or are blank as scans are."""
+    """The readable PDFs whose text is incomplete from the start: pages were lost, or are blank as scans are."""
     files = pages.readable_pdfs(read_table(spark, data_dir, "advice_files"))
     return pages.page_gaps(files, read_table(spark, data_dir, "advice_pages"))

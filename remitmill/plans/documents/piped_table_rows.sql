@@ -4,7 +4,8 @@ WITH barred AS (
     FROM {{_lines}}
     WHERE contains(line, '|')
 ), table_rows AS (
-    SELECT r.doc_id, row_number() OVER (PARTITION BY r.doc_id ORDER BY r.position) AS row_no, r.cells, h.cells AS headings
+    SELECT r.doc_id, row_number() OVER (PARTITION BY r.doc_id ORDER BY r.position) AS row_no,
+        r.cells, h.cells AS headings
     FROM (SELECT * FROM barred WHERE is_row) r
     ASOF JOIN (SELECT * FROM barred WHERE NOT is_row) h ON r.doc_id = h.doc_id AND r.position > h.position
 )

@@ -1,6 +1,7 @@
 WITH neighbours AS (
     SELECT doc_id, position,
-        regexp_extract(line, '^(.+) (\*?\(?\d[\d,]*\.\d\d\)?) (\d[\d,]*\.\d\d)$', ['head', 'paid', 'remaining']) AS middle,
+        regexp_extract(line, '^(.+) (\*?\(?\d[\d,]*\.\d\d\)?) (\d[\d,]*\.\d\d)$', ['head', 'paid', 'remaining'])
+            AS middle,
         lag(line) OVER in_order AS above, lead(line) OVER in_order AS below,
         lag(line, 2, '') OVER in_order AS top, lead(line, 2, '') OVER in_order AS bottom
     FROM {{_lines}}

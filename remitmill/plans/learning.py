@@ -18,11 +18,11 @@ def learn_entry_type(spark: SparkSession, data_dir: str, output: str | None = No
     The report ``accuracy`` tells how it does on documents that it wasn't trained on.
     """
     folder = RunFolder(spark, output)
-    entries = folder.save("entries", entry_types.labelled_entries(read_for_parsing(spark, data_dir, "saved_structures")))
+    structures = read_for_parsing(spark, data_dir, "saved_structures")
+    entries = folder.save("entries", entry_types.labelled_entries(structures))
     model = entry_types.train(entries)
     if model is not None:
-        model.write().overwrite().save(folder.path("model"))
-        model = LogisticRegressionModel.load(folder.path("model"))
+        model = LogisticRegressionModel.load(folder.write("model", model.save))
     predictions = entry_types.predict(entries, model)
     folder.report("accuracy", held_out_accuracy(predictions, "reviewed_type", "predicted_type"))
     return predictions

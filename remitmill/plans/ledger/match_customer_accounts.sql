@@ -1,6 +1,7 @@
 -- By brute force. DuckDB counts edits in bytes, so each other character first becomes one that no name holds.
 WITH spellings AS (
-    SELECT mixed_case AS customer_name, nullif(trim(regexp_replace({{_ascii_upper}}, '[ \t\r\n]+', ' ', 'g'), ' '), '') AS name
+    SELECT mixed_case AS customer_name,
+        nullif(trim(regexp_replace({{_ascii_upper}}, '[ \t\r\n]+', ' ', 'g'), ' '), '') AS name
     FROM (SELECT customer_name AS mixed_case FROM settled_entries UNION SELECT customer_name FROM customer_accounts)
 ), wide AS (
     SELECT coalesce(string_agg(DISTINCT letter, ''), '') AS letters

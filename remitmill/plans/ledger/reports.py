@@ -34,7 +34,7 @@ def advice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_advice_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The groups of advices to reconcile together, because shared invoices connect them through chains of any length."""
+    """The groups of advices to reconcile together, as shared invoices connect them through chains of any length."""
     entries = _entries(spark, data_dir)
     documents = entries.select("doc_id").distinct().toDF("node")
     groups = components.label_groups(documents, settlement.document_links(entries), RunFolder(spark, output))

@@ -6,7 +6,8 @@ WITH parsed AS (
         CASE json_type(value)
             WHEN 'ARRAY' THEN 'array'
             WHEN 'OBJECT' THEN coalesce([
-                name FOR name IN ['result', 'results', 'items', 'data', 'entries', 'normalized_items', 'normalized_entries']
+                name
+                FOR name IN ['result', 'results', 'items', 'data', 'entries', 'normalized_items', 'normalized_entries']
                 IF json_type(value, '$.' || name) = 'ARRAY'
             ][1], 'single')
         END AS wrapper

@@ -1,6 +1,8 @@
 -- Every extraction reply once, with its JSON value and, where its shape is usable, its entries.
 WITH tried AS (
-    SELECT *, [{{_strict_json}} FOR json_text IN [content, split_part(split_part(content, '```json', 2), '```', 1)]] AS readings
+    SELECT *,
+        [{{_strict_json}} FOR json_text IN [content, split_part(split_part(content, '```json', 2), '```', 1)]]
+            AS readings
     FROM (SELECT DISTINCT * FROM extraction_replies)
 )
 SELECT * EXCLUDE (readings), readings[1] IS NULL AND coalesce(contains(content, '```json'), false) AS fenced,

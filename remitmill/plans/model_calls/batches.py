@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitmill.extractors.retries import ask_until_complete, gains_per_attempt
 from remitmill.operators import batch_replies
 from remitmill.operators.relational import counted_once
-from remitmill.schemas import ATTEMPT_KEY, BATCH_KEY
+from remitmill.schemas import BATCH_KEY
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_for_parsing, read_table
 
@@ -24,8 +24,7 @@ def unwrap_batch_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_batch_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that counts for each batch: the first with enough items, else the last."""
-    chosen = batch_replies.choose_attempts(_replies(spark, data_dir))
-    return chosen.select(*ATTEMPT_KEY, "entries_sent", "item_count", "is_complete")
+    return batch_replies.choose_attempts(_replies(spark, data_dir))
 
 
 def batch_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,8 @@ def batch_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_retry_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the calls that a stopped run has yet to make, so that no answered batch is paid for again."""
-    queue = batch_replies.retry_queue(read_for_parsing(spark, data_dir, "extraction_replies"), _replies(spark, data_dir))
+    extractions = read_for_parsing(spark, data_dir, "extraction_replies")
+    queue = batch_replies.retry_queue(extractions, _replies(spark, data_dir))
     return RunFolder(spark, output).save("retry_queue", queue)
 
 

@@ -1,6 +1,7 @@
 WITH advice_files AS (SELECT DISTINCT doc_id FROM advice_pages), advice_texts AS {{assemble_documents}}, elements AS (
     SELECT *, json_type(element, '$.amount') AS amount_type, element ->> 'amount' AS amount_text,
-        [{{_scalar_text}} FOR scalar IN json_extract(element, ['invoice_number', 'date', 'invoice_date', 'description'])]
+        [{{_scalar_text}}
+            FOR scalar IN json_extract(element, ['invoice_number', 'date', 'invoice_date', 'description'])]
             AS texts
     FROM {{_invoice_elements}}
 )

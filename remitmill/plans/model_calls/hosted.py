@@ -24,12 +24,11 @@ def _model(spark: SparkSession, output: str | None, client: ChatClient | None) -
 def hosted_model_table_extraction(
     spark: SparkSession, data_dir: str, output: str | None = None, client: ChatClient | None = None
 ) -> DataFrame:
-    """The metadata and entries that the model finds in each non-empty text, as JSON, or the call's ``error``."""
+    """The metadata and entries that the model finds in the whole of each non-empty text, as JSON, or an ``error``."""
     replies = _model(spark, output, client).extract(read_table(spark, data_dir, "advice_texts"), try_no=0)
     return parse_replies(replies).select(
         "doc_id",
-        "shape",
-        "fenced",
+        "calls",
         "entry_count",
         F.to_json("metadata").alias("metadata_json"),
         F.to_json("entries").alias("entries_json"),
@@ -40,7 +39,8 @@ def hosted_model_table_extraction(
 def hosted_model_entry_normalization(
     spark: SparkSession, data_dir: str, output: str | None = None, client: ChatClient | None = None
 ) -> DataFrame:
-    """The final rows that the model makes of the saved structures, batch by batch, asked again where rows are missing."""
+    """The final rows that the model makes of the saved structures, batch by batch, with retries for short batches."""
     structures = read_table(spark, data_dir, "saved_structures")
     replies = _model(spark, output, client).normalize_entries(structures)
-    return final_rows(normalized_items(chosen_replies(replies)), structures)
+    sizes = structures.select("doc_id", F.lit(0).alias("try_no"), F.size("financial_entries").alias("entry_count"))
+    return final_rows(normalized_items(chosen_replies(replies, sizes)), structures)

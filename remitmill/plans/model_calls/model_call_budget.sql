@@ -8,7 +8,8 @@ WITH tries AS (
     FROM (SELECT DISTINCT * FROM batch_replies)
     GROUP BY doc_id
 )
-SELECT doc_id, try_count, due_batches, try_count + due_batches AS least_calls, try_count + 3 * due_batches AS most_calls,
+SELECT doc_id, try_count, due_batches,
+    try_count + due_batches AS least_calls, try_count + 3 * due_batches AS most_calls,
     try_count + coalesce(calls, 0) AS actual_calls, tries.retries + coalesce(batches.retries, 0) AS retry_calls,
     CAST(coalesce(tries.chars, 0) + coalesce(batches.chars, 0) AS BIGINT) AS reply_chars
 FROM tries LEFT JOIN batches USING (doc_id)

@@ -5,7 +5,7 @@ WITH runs AS (
         any_value(seconds) FILTER (stage = 'normalize') AS normalize_s,
         pdf_extraction_s + table_extraction_s + normalize_s AS total_s,
         CAST(coalesce(any_value(record_count) FILTER (stage = 'normalize'), 0) AS BIGINT) AS record_count
-    FROM (SELECT *, CASE WHEN isfinite(duration_s) AND duration_s >= 0 THEN duration_s END AS seconds FROM stage_timings)
+    FROM (SELECT *, if(isfinite(duration_s) AND duration_s >= 0, duration_s, NULL) AS seconds FROM stage_timings)
     GROUP BY run_id, doc_id, provider
 )
 SELECT *, max(record_count) OVER same_document - record_count AS records_behind,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.extractors import requests
-from remitmill.extractors.cache import ReplyCache
+from remitmill.extractors.cache import ReplyCache, request_key
 from remitmill.extractors.extractor import RULE_EXTRACTOR, Extractor
 from remitmill.functions.json_values import as_text, member
 from remitmill.functions.sections import focus_window
@@ -18,10 +18,10 @@ from remitmill.sources.tables import read_table
 
 
 def extraction_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, template: str = requests.SHORT_EXTRACTION_TEMPLATE
+    spark: SparkSession, data_dir: str, output: str | None = None, template: str = requests.WINDOW_TEMPLATE
 ) -> DataFrame:
     """Store the table-extraction request of every text: the template around the text's focus window."""
-    request = requests.extraction_request("text", template)
+    request = requests.window_request("text", template)
     rendered = read_table(spark, data_dir, "advice_texts").select(
         "doc_id",
         request.alias("request"),
@@ -58,9 +58,10 @@ def cached_extractor_stage(
     document with the same request, and a ``failed`` call affects only the documents that share it.
     """
     folder = RunFolder(spark, output)
-    windows = read_table(spark, data_dir, "advice_texts").select("doc_id", focus_window(or_empty("text")).alias("request"))
+    texts = read_table(spark, data_dir, "advice_texts")
+    windows = texts.select("doc_id", focus_window(or_empty("text")).alias("request"))
     answered = ReplyCache(spark, folder.path("reply_cache")).answer(windows, extractor)
-    first_askers = answered.groupBy("request_key").agg(F.min("doc_id").alias("served_by"))
+    first_askers = windows.groupBy(request_key(extractor)).agg(F.min("doc_id").alias("served_by"))
     return parse_replies(attach(answered, first_askers, ["request_key"])).select(
         "doc_id",
         "served_by",

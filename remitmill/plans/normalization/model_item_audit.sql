@@ -10,8 +10,10 @@ WITH sources AS {{_plain_entries}}, items AS (
             kind = 'Invoice' AND other IS NOT NULL
             OR kind IN ('TDS', 'BDPO', 'Debit note', 'Bank receipt') AND invoice IS NOT NULL
         ) AS misrouted,
-        bool_or(number IS NOT NULL AND entry_no IS NULL AND number IS DISTINCT FROM payment_reference) AS unknown_number,
-        count(amount) > 0 AND coalesce(min(abs(amount_settled - CAST(amount AS DOUBLE))) >= 0.005, true) AS amount_changed
+        bool_or(number IS NOT NULL AND entry_no IS NULL AND number IS DISTINCT FROM payment_reference)
+            AS unknown_number,
+        count(amount) > 0 AND coalesce(min(abs(amount_settled - CAST(amount AS DOUBLE))) >= 0.005, true)
+            AS amount_changed
     FROM items LEFT JOIN sources USING (doc_id, number)
     GROUP BY ALL
 )

@@ -15,7 +15,8 @@ WITH items AS (
 )
 SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id, try_no ORDER BY batch_no, item_no) AS INTEGER) AS row_no,
     try_no, coalesce(texts[1], payment_advice_no) AS payment_advice_number, texts[2] AS sendor_mail,
-    texts[3] AS original_sendor_mail, texts[4] AS vendor_name, coalesce(texts[5], headers.customer_name) AS customer_name,
+    texts[3] AS original_sendor_mail, texts[4] AS vendor_name,
+    coalesce(texts[5], headers.customer_name) AS customer_name,
     texts[6] AS entry_type,
     CASE
         WHEN amount_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(amount_text AS DOUBLE)

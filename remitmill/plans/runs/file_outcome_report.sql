@@ -1,5 +1,6 @@
 WITH replies AS (
-    SELECT doc_id, shape, entry_count AS entries FROM {{parse_extraction_replies}} SEMI JOIN {{_readable_pdfs}} USING (doc_id)
+    SELECT doc_id, shape, entry_count AS entries
+    FROM {{parse_extraction_replies}} SEMI JOIN {{_readable_pdfs}} USING (doc_id)
     WHERE try_no = 0
 )
 SELECT doc_id, path,

@@ -37,7 +37,7 @@ def _sheet_rows(spark: SparkSession, source: str, folder: RunFolder) -> DataFram
 
 
 def _plain_texts(spark: SparkSession, source: str, folder: RunFolder) -> DataFrame:
-    return folder.save("decoded", read_texts(spark, source))
+    return _readable(read_texts(spark, source).withColumn("read_error", F.lit(None).cast("string")), folder)
 
 
 READERS = {"pdf": _pdf_texts, "excel": _sheet_rows, "text": _plain_texts}

@@ -5,7 +5,9 @@ WITH winners AS (
     QUALIFY try_no = min(try_no) OVER (PARTITION BY doc_id)
 ), scanned AS (
     WITH advice_texts AS (
-        SELECT * FROM {{assemble_documents}} SEMI JOIN {{_readable_pdfs}} USING (doc_id) ANTI JOIN winners USING (doc_id)
+        SELECT * FROM {{assemble_documents}}
+        SEMI JOIN {{_readable_pdfs}} USING (doc_id)
+        ANTI JOIN winners USING (doc_id)
     )
     SELECT doc_id, match_no AS row_no, 'fallback' AS source, payment_advice_no AS payment_advice_number, customer_name,
         doc_type AS entry_type, TRY_CAST(amount_paid AS DOUBLE) AS amount_settled, invoice_number

@@ -18,7 +18,7 @@ from remitmill.operators.final_table import fill_from_documents
 from remitmill.operators.relational import stack
 from remitmill.operators.summary import document_profiles, run_totals
 from remitmill.operators.texts import fallback_items, with_header
-from remitmill.schemas import ATTEMPT_KEY, FINAL_FIELDS, MAX_TRIES, ROW_KEY, TRY_KEY
+from remitmill.schemas import FINAL_FIELDS, MAX_TRIES, ROW_KEY, TRY_KEY
 from remitmill.session import side_by_side
 from remitmill.sinks.exports import write_csv, write_json
 from remitmill.sinks.run_folder import RunFolder
@@ -26,10 +26,14 @@ from remitmill.sinks.run_folder import RunFolder
 log = logging.getLogger(__name__)
 
 
+def _batch_outputs(structures: DataFrame, model: Model, try_no: int = 0) -> DataFrame:
+    return chosen_replies(model.normalize(structures, try_no), structures)
+
+
 def model_items(documents: DataFrame, model: Model, try_no: int = 0) -> DataFrame:
     """One try at the documents, with no stage saved: the numbered items that the model makes of them."""
     structures = extracted_structures(model.extract(documents, try_no))
-    return normalized_items(chosen_replies(model.normalize(structures, try_no)))
+    return normalized_items(_batch_outputs(structures, model, try_no))
 
 
 def final_rows(items: DataFrame, documents: DataFrame, *carried: str) -> DataFrame:
@@ -56,7 +60,7 @@ def plain_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     """Extract and normalize once. Saves texts, structures and items, delivers the CSV, and returns the final rows."""
     documents = folder.save("texts", with_header(texts))
     structures = folder.save("structures", extracted_structures(model.extract(documents, 0)))
-    items = folder.save("items", normalized_items(chosen_replies(model.normalize(structures, 0))))
+    items = folder.save("items", normalized_items(_batch_outputs(structures, model)))
     entries = final_rows(items, documents)
     deliver(entries, folder)
     return entries
@@ -73,7 +77,7 @@ def audited_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     _, chosen = side_by_side(
         folder.spark,
         lambda: folder.save("batch_inputs", cut_batches(reopened(structures), TRY_KEY)),
-        lambda: folder.save("batch_outputs", chosen_replies(model.normalize(structures, 0))),
+        lambda: folder.save("batch_outputs", _batch_outputs(structures, model)),
     )
     items = folder.save("items", normalized_items(chosen))
     entries = final_rows(items, documents)

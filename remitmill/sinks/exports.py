@@ -36,10 +36,9 @@ def publish_entries(entries: DataFrame, folder: RunFolder, name: str = "entries"
 
 
 def write_csv(entries: DataFrame, folder: RunFolder, name: str = "entries_csv") -> str:
-    """Write CSV files that, taken by name, hold the rows in document order. Returns their folder."""
-    writer = under_headings(entries.orderBy(*ROW_KEY)).write.mode("overwrite")
-    writer.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(folder.path(name))
-    return folder.path(name)
+    """Replace the CSV delivery by files that, taken by name, hold the rows in document order. Returns their folder."""
+    writer = under_headings(entries.orderBy(*ROW_KEY)).write
+    return folder.write(name, writer.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE).csv)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -48,9 +47,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json(entries: DataFrame, folder: RunFolder, name: str = "entries_json") -> str:
-    """Write one JSON record per line, with all nine members also where they are null. Returns their folder."""
-    folder.report(name, under_headings(entries))
-    return folder.path(name)
+    """Replace the JSON delivery by one record per line, each with all nine members. Returns the files' folder."""
+    return folder.write(name, under_headings(entries).write.option("ignoreNullFields", False).json)
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:

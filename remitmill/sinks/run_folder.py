@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitmill import filesystem
+
 log = logging.getLogger(__name__)
 
+VERSION = re.compile(r"v\d+")
+COMPLETE = "_SUCCESS"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -28,9 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class RunFolder:
-    """Named outputs below one root. Saving a name again replaces that output and touches nothing else.
+    """Named outputs below one root. Without a root, the run gets a new folder below the cluster's shared folder.
 
-    Without a root, the run gets a new folder below the cluster's shared folder.
+    Writing a name again replaces that output: the files go to the next version, ``<name>/v00002``, which becomes
+    the ``current`` one when it is complete. Nothing is deleted, and a failed write leaves the old version in force.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -39,26 +47,40 @@ class RunFolder:
         self.seconds: dict[str, float] = {}
 
     def path(self, name: str) -> str:
-        """Where the output of that name lies."""
+        """The folder of that name, which lasts from run to run."""
         return f"{self.root}/{name}"
 
     def subfolder(self, name: str) -> RunFolder:
         """A folder for one part of the run."""
         return RunFolder(self.spark, self.path(name))
 
+    def current(self, name: str) -> str | None:
+        """Where the newest complete version of an output lies, if there is one."""
+        versions = (f"{self.path(name)}/{version}" for version in reversed(self._versions(name)))
+        return next((path for path in versions if filesystem.exists(self.spark, f"{path}/{COMPLETE}")), None)
+
+    def write(self, name: str, write_to: Callable[[str], None]) -> str:
+        """Replace an output by what ``write_to`` puts at the path it is given. Notes the time, and returns the path."""
+        last = max((int(version[1:]) for version in self._versions(name)), default=0)
+        path = f"{self.path(name)}/v{last + 1:05d}"
+        started = time.perf_counter()
+        write_to(path)
+        filesystem.create_marker(self.spark, f"{path}/{COMPLETE}")
+        self.seconds[name] = time.perf_counter() - started
+        log.info("Wrote %s in %.1f s", path, self.seconds[name])
+        return path
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write the rows as Parquet, note the time taken, and return them as read back.
+        """Write the rows as Parquet and return them as read back.
 
         Later stages start from the files, so neither a second use nor a lost executor repeats the work.
         """
-        started = time.perf_counter()
-        rows.write.mode("overwrite").parquet(self.path(name))
-        self.seconds[name] = time.perf_counter() - started
-        log.info("Wrote %s in %.1f s", self.path(name), self.seconds[name])
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.write(name, rows.write.parquet))
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows that people will read, as JSON lines with explicit nulls, and return them as read back."""
-        rows.write.mode("overwrite").json(self.path(name), ignoreNullFields=False)
-        log.info("Wrote report %s", self.path(name))
-        return self.spark.read.schema(rows.schema).json(self.path(name))
+        path = self.write(name, rows.write.option("ignoreNullFields", False).json)
+        return self.spark.read.schema(rows.schema).json(path)
+
+    def _versions(self, name: str) -> list[str]:
+        return [found for found in filesystem.list_names(self.spark, self.path(name)) if VERSION.fullmatch(found)]

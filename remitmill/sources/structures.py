@@ -26,9 +26,7 @@ def write_structures(structures: DataFrame, folder: RunFolder, name: str = "stru
         F.col("header").alias("metadata"),
         F.struct("global_metadata", "financial_entries").alias("table_data"),
     )
-    writer = objects.write.mode("overwrite").option("maxRecordsPerFile", STRUCTURES_PER_FILE)
-    writer.json(folder.path(name), ignoreNullFields=False)
-    return folder.path(name)
+    return folder.write(name, objects.write.options(maxRecordsPerFile=STRUCTURES_PER_FILE, ignoreNullFields=False).json)
 
 
 def read_structures(spark: SparkSession, path: str) -> DataFrame:

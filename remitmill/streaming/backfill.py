@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from remitmill.schemas import TABLES
 from remitmill.session import side_by_side
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.tables import read_table
+from remitmill.sources.tables import read_for_parsing
 from remitmill.streaming.runtime import drain, read_stream
 
 DELIVERIES = 3
@@ -34,7 +34,7 @@ def backfill(
 
     def deliver(table: str, delivery: int) -> None:
         part = F.pmod(F.xxhash64(*TABLES[table].key), F.lit(deliveries)) == delivery
-        read_table(spark, data_dir, table).where(part).write.mode("append").parquet(folder.path(f"inbox/{table}"))
+        read_for_parsing(spark, data_dir, table).where(part).write.mode("append").parquet(folder.path(f"inbox/{table}"))
 
     for delivery in range(deliveries):
         side_by_side(spark, *(partial(deliver, table, delivery) for table in tables))

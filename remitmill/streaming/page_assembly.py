@@ -6,65 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from remitmill.functions.arrays import length_of
 from remitmill.functions.dates import micros_between
-from remitmill.operators.pages import marked_text
+from remitmill.operators.pages import join_pages
+from remitmill.schemas import TABLES
 from remitmill.sinks.increments import Increment, IncrementStore
 from remitmill.streaming.runtime import into_store
 
-# A document that is still waiting has its pages so far and no text; a released one has its text and no pages.
-DOCUMENTS_SCHEMA = (
-    "doc_id bigint, page_count int, text string, pages_used int, wait_micros bigint,"
-    " waiting_pages array<struct<page_no int, page_text string, read_at timestamp_ntz>>"
-)
+PAGES_SCHEMA = f"{TABLES['advice_pages'].schema}, page_count int"
+DOCUMENTS_SCHEMA = "doc_id bigint, text string, pages_used int, wait_micros bigint"
 
 
-def _documents(pages: DataFrame) -> DataFrame:
-    gathered = pages.groupBy("doc_id", "page_count").agg(
-        F.collect_set(F.struct("page_no", "page_text", "read_at")).alias("pages"),
+def _complete_documents(pages: DataFrame) -> DataFrame:
+    progress = pages.groupBy("doc_id").agg(
+        (F.count("*") == F.max("page_count")).alias("is_complete"),
         micros_between(F.min("read_at"), F.max("read_at")).alias("wait_micros"),
     )
-    is_complete = F.size("pages") == F.col("page_count")
-    with_text = F.filter("pages", lambda page: page["page_text"] != "")
-    return gathered.select(
-        "doc_id",
-        "page_count",
-        F.when(is_complete, marked_text(with_text)).alias("text"),
-        F.when(is_complete, F.size(with_text)).alias("pages_used"),
-        "wait_micros",
-        F.when(~is_complete, F.col("pages")).alias("waiting_pages"),
-    )
+    complete = progress.where("is_complete").drop("is_complete")
+    texts = join_pages(pages.join(complete, "doc_id", "left_semi"))
+    return complete.join(texts, "doc_id", "left").fillna({"text": "", "pages_used": 0})
 
 
 def assemble_pages(pages: DataFrame, files: DataFrame, store: IncrementStore) -> DataStreamWriter:
     """Release the documents of a stream of ``advice_pages``. ``files`` tells how many pages each has.
 
-    Each increment stores the documents that it completes and restates those that still wait, so the
-    pages of a released document aren't carried along, and a late copy of one changes nothing.
+    Each increment restates the pages of unreleased documents, one row per page, and stores the documents that
+    they complete. So released pages aren't carried along, and a late copy of one changes nothing.
     """
 
     def advance(arrived: DataFrame, increment: Increment) -> None:
         listed = arrived.join(files.select("doc_id", "page_count"), "doc_id")
         wanted = listed.where(F.col("page_no").between(1, F.col("page_count")))
-        fresh = wanted.join(released_documents(store), "doc_id", "left_anti")
-        waiting = store.read_last("documents", DOCUMENTS_SCHEMA)
-        waiting_pages = waiting.select("doc_id", "page_count", F.inline("waiting_pages"))
-        increment.write("documents", _documents(fresh.unionByName(waiting_pages)))
+        known = wanted.unionByName(store.read_last("open_pages", PAGES_SCHEMA))
+        open_pages = known.join(released_documents(store), "doc_id", "left_anti").distinct()
+        increment.write("documents", _complete_documents(increment.write("open_pages", open_pages)))
 
     return into_store(pages, store, advance)
 
 
 def released_documents(store: IncrementStore) -> DataFrame:
     """The complete documents, with the time between their first and their last page."""
-    released = store.read("documents", DOCUMENTS_SCHEMA).where(F.isnotnull("pages_used"))
-    return released.select("doc_id", "text", "pages_used", "wait_micros")
+    return store.read("documents", DOCUMENTS_SCHEMA).drop("increment")
 
 
 def incomplete_documents(files: DataFrame, store: IncrementStore) -> DataFrame:
     """The documents that still lack pages, with the number that has arrived."""
     expected = files.where(F.col("page_count") >= 1).select("doc_id", "page_count")
-    arrived = store.read_last("documents", DOCUMENTS_SCHEMA).select(
-        "doc_id", length_of("waiting_pages").alias("pages_arrived")
-    )
+    arrived = store.read_last("open_pages", PAGES_SCHEMA).groupBy("doc_id").agg(F.count("*").alias("pages_arrived"))
     unreleased = expected.join(released_documents(store), "doc_id", "left_anti")
     return unreleased.join(arrived, "doc_id", "left").fillna({"pages_arrived": 0})

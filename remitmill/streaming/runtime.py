@@ -79,7 +79,9 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
     """Start a job with its state on disk, unless the session says otherwise."""
-    with _defaults(spark, STATE_SETTINGS):
+    # Left alone, Spark looks up each new file of an increment in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, STATE_SETTINGS | listing):
         return job.start()
 
 

@@ -13,7 +13,8 @@ from remitmill.schemas import HEADINGS, TABLES
 BLANKS = [None, "", " ", "\t\r\n"]
 AMOUNTS = [
     *BLANKS,
-    *"1,234.50 (1,234.50) *(1.50) -1.50 1.50- 5. .5 1-2 1.2.3 0 0.00 -0 1.005 1.004 2.675 7 7.00 . - n/a ١٢ 1e3".split(),
+    *"1,234.50 (1,234.50) *(1.50) -1.50 1.50- 5. .5 1-2 1.2.3".split(),
+    *"0 0.00 -0 1.005 1.004 2.675 7 7.00 . - n/a ١٢ 1e3".split(),
     *["INR 3,500.00", "Rs. 5.00", " 7 ", "9" * 17, "0" * 45 + "3", "1." + "9" * 45],
 ]
 NUMBERS = [*BLANKS, *"A/1 A/2 a/1 A/1-TDS-9 A/2-tds-1 -TDS-1 A/1-TDS-1-TDS-2 COOP7 1 2 10 é😀".split(), " A/1 "]
@@ -26,25 +27,30 @@ DATES = [
     *"24-MAY-2026 24/may/2026 24/05-2026 01-01-2026 29-02-2024 29-02-2026 31-APR-2026 00-01-2026 01-13-2026".split(),
     *["1-5-2026", "24-MAI-2026", "24-MAY-26", "24-05-2026\n", " 24-05-2026", "10-10-1582", "08-03-2026"],
 ]
+SERIALS = [*BLANKS, *"0 1 2 3 03 5 10 x 1234567890".split(), " 4\n"]
 HEADING_VALUES = {
     **dict.fromkeys(["Invoice Number", "DOC NO", "Doc No", "Document", "Ref No", "Voucher", " Doc No"], NUMBERS),
     **dict.fromkeys(["Invoice description", "description", "Type of Document"], DESCRIPTIONS),
     **dict.fromkeys(["Amount Paid", "AMOUNT", "Net Amount", "Balance", "Amount\n"], AMOUNTS),
-    **dict.fromkeys(["Sr No.", "Sr.No", "S.NO", "#", "Line"], [*BLANKS, *"0 1 2 3 03 5 10 x 1234567890".split(), " 4\n"]),
+    **dict.fromkeys(["Sr No.", "Sr.No", "S.NO", "#", "Line"], SERIALS),
 }
 TEXT_PIECES = [
-    *["", " \t", "--- PAGE 1 ---", "--- PAGE 007 ---", " --- PAGE 2 ---", "--- PAGE 1234567890 ---", "\n--- PAGE 3 ---"],
+    *["", " \t", "--- PAGE 1 ---", "--- PAGE 007 ---", " --- PAGE 2 ---"],
+    *["--- PAGE 1234567890 ---", "\n--- PAGE 3 ---"],
     *["Page 1 of 2", "page 2/2", "1/2/26, 6:07 AM Webmail", "https://mail.one.example/print 1/2", "CONFIDENTIAL"],
     *["Remittance Advice - 😀 LTD Payment#", "77", "PA No. 5", "advice number: 6", "Payment date: 24-may-2026"],
     *["Date: 24/05/2026", "Date:", "Currency: inr", "Amount (USD)", "Customer Name:", "client name: \tCafé\u2028Ltd"],
     *["Payee: Acme", "Paid to:", "Payment made to: A: B", "REPLY-TO: r@one.example", "UTR: U1", "Payment No.: 9"],
     *["From: nobody", "from: <a@one.example> <b@one.example>", "X via Y <c@one.example>", "To: <d@one.example>"],
-    *["Acme  issued it, Bee issued none", " issued today", "Nobody issued ", "Total: (9.00)", "Net Amount: Rs. 1,000.505"],
+    *["Acme  issued it, Bee issued none", " issued today", "Nobody issued "],
+    *["Total: (9.00)", "Net Amount: Rs. 1,000.505"],
     *["Payment amount: 12", "total: 0", "Invoice Number: Invoice description Amount Paid", "Email Footer"],
     *["07-APR-\nA/1 Order 7F 1,202.50 0.00\n2026", "07-APR-\nA/2 *(1.50) 3.00\n2026", "07-APR-", "2026", "26"],
-    *["A/1- 07-APR-\nTax withheld (1.50) 0.00\n--- PAGE 2 ---\nTDS-$1 2026", "x 1.00 2.00", "07-apr-\nx 1.00 2.00\n2026"],
+    "A/1- 07-APR-\nTax withheld (1.50) 0.00\n--- PAGE 2 ---\nTDS-$1 2026",
+    *["x 1.00 2.00", "07-apr-\nx 1.00 2.00\n2026"],
     *["14-MAY- RTV A-\n31- (2.50 0.00\n2026 X\\1", "07-APR-\nx\ry 99999999999999999.00 0.00\n2026"],
-    *["Doc No | Description | Amount", "|Amount|amount| Ref No |", "|", "A/1 | Return | 5.00- | more", "1|", "| |7|A/1-TDS-2"],
+    *["Doc No | Description | Amount", "|Amount|amount| Ref No |", "|"],
+    *["A/1 | Return | 5.00- | more", "1|", "| |7|A/1-TDS-2"],
     *["Invoice Number: A/3", "Invoice Number:\tA\t4", "Invoice Number:", "invoice number: A/5", "  Description: Coop"],
     *["Description:", "Amount Paid: -2.345", "Amount Paid: soon", "Amount Remaining: 1,0"],
     *["For Invoice No A/6 (😀), Amount: Rs. 1,202.50;", "INV-7 inv 8 paid $ 3.", "involved, total ,", "😀" * 190],
@@ -99,7 +105,8 @@ class OddTables:
     def _content(self, value):
         text = json.dumps(value, indent=self.pick([None, 1]), ensure_ascii=self.pick([True, False]))
         fenced = [f"```json\n{text}\n```", f"So: ```json{text}", f"```\n{text}```", f"```json x``` ```json{text}```"]
-        return self.pick([*[text] * 20, f" \n{text}\t", f"{text} ok", f"{text}]", text[:-1], *fenced, self.pick(BROKEN_JSON)])
+        altered = [f" \n{text}\t", f"{text} ok", f"{text}]", text[:-1]]
+        return self.pick([*[text] * 20, *altered, *fenced, self.pick(BROKEN_JSON)])
 
     def advice_files(self):
         endings = [*[".pdf"] * 9, ".PDF", ".pdf.tmp"]
@@ -123,7 +130,8 @@ class OddTables:
 
     def advice_texts(self):
         texts = [self._text() for _ in range(3 * len(self.doc_ids))]
-        texts += [self.pick(["", "--- PAGE 9 ---\n", "Page 3 of 4\n "]) + (text or "") for text in self._some(texts, 0.1)]
+        openings = ["", "--- PAGE 9 ---\n", "Page 3 of 4\n "]
+        texts += [self.pick(openings) + (text or "") for text in self._some(texts, 0.1)]
         texts += ["é😀\n" * self.pick([50, 5300, 6000]) + (self._text() or "") * self.pick([1, 60]) for _ in range(8)]
         texts += ["x" * 16_000, "x" * 15_997 + "iTEM"]
         return [(doc_id, self._moment(), text) for doc_id, text in enumerate(texts)]
@@ -168,8 +176,9 @@ class OddTables:
 
     def direct_replies(self):
         def element():
-            names = self._some(["invoice_number", "date", "invoice_date", "description", "amount_paid", "currency"], 0.6)
-            invoice = {name: self.pick([*SCALARS, *NUMBERS]) for name in names} | {"amount": self.pick(SCALARS + AMOUNTS)}
+            names = ["invoice_number", "date", "invoice_date", "description", "amount_paid", "currency"]
+            invoice = {name: self.pick(SCALARS + NUMBERS) for name in self._some(names, 0.6)}
+            invoice["amount"] = self.pick(SCALARS + AMOUNTS)
             return self.pick([invoice, invoice, invoice, self.pick(SCALARS)])
 
         def body():
@@ -188,8 +197,8 @@ class OddTables:
         def structure(doc_id):
             header = {field: self.pick(NAMES) for field in ("payment_advice_no", "payment_date", "customer_name")}
             metadata = {
-                **{field: self.pick(NAMES) for field in ("sendor_mail", "vendor_name", "customer_name", "payment_date")},
-                **{field: self.pick(NUMBERS[:6]) for field in ("payment_advice_number", "payment_utr", "payment_number")},
+                **{name: self.pick(NAMES) for name in ("sendor_mail", "vendor_name", "customer_name", "payment_date")},
+                **{name: self.pick(NUMBERS[:6]) for name in ("payment_advice_number", "payment_utr", "payment_number")},
                 "payment_amount": self.pick(AMOUNTS),
                 "total_row_count": self.pick([None, 0, 3]),
             }
@@ -222,8 +231,8 @@ class OddTables:
     def stage_timings(self):
         seconds = [None, -1.0, float("nan"), float("inf"), 0.0, 0.0, 0.0, *[0.1, 0.2, 60.0, 60.5, 300.0, 301.0] * 2]
         return [
-            (run_id, run_id // 3, f"model {run_id % 2}", stage, self._moment(), self.pick(seconds), self.pick([None, 0, 4]))
-            for run_id in range(2 * len(self.doc_ids))
+            (run, run // 3, f"model {run % 2}", stage, self._moment(), self.pick(seconds), self.pick([None, 0, 4]))
+            for run in range(2 * len(self.doc_ids))
             for stage in self._some(["pdf_extraction", "table_extraction", "normalize", "Normalize"], 0.9)
         ]
 

@@ -20,7 +20,13 @@ def test_a_printed_mail_becomes_final_rows(spark):
     entries = settle(texts.text_advices(documents(spark, PRINTED_MAIL)))
     assert rows_of(entries, "row_no", *ENTRY_FIELDS) == PRINTED_MAIL_ENTRIES
     assert set(rows_of(entries, *ADVICE_FIELDS)) == {
-        ("100200300", "vendors@acme.example", "noreply@sample.example", "ACME LIVING LTD(9ZZ9Z)", "Sample Retail Limited")
+        (
+            "100200300",
+            "vendors@acme.example",
+            "noreply@sample.example",
+            "ACME LIVING LTD(9ZZ9Z)",
+            "Sample Retail Limited",
+        )
     }
 
 
@@ -34,8 +40,9 @@ def test_all_three_wrapped_forms_are_rebuilt_also_with_windows_line_ends(spark):
 
 
 def test_a_block_takes_the_first_line_of_each_label(spark):
-    text = "Date: early\nInvoice Number: A/1\nDate:\nDate: late\nAmount Paid: 2-\nInvoice Number: two words\nDescription: x"
-    assert rows_of(texts.line_items(documents(spark, text), block_items)) == [(0, 1, "A/1", None, "x", Decimal(-2), None)]
+    text = "Date: 1\nInvoice Number: A/1\nDate:\nDate: 2\nAmount Paid: 2-\nInvoice Number: two words\nDescription: x"
+    items = texts.line_items(documents(spark, text), block_items)
+    assert rows_of(items) == [(0, 1, "A/1", None, "x", Decimal(-2), None)]
 
 
 def test_letters_are_read_only_when_their_layout_is_asked_for(spark):
@@ -60,16 +67,17 @@ def test_very_long_texts_are_read_whole(spark, tmp_path):
     ]
     rows = [(doc_id, None, f"{text}Total: {count}") for doc_id, text in enumerate(layouts)]
     balances = text_balance_check(spark, write_tables(tmp_path, advice_texts=rows))
-    assert rows_of(balances, "layout", "entry_count", "status") == [(name, count, "balanced") for name in sorted(ALL_LAYOUTS)]
+    expected = [(name, count, "balanced") for name in sorted(ALL_LAYOUTS)]
+    assert rows_of(balances, "layout", "entry_count", "status") == expected
 
 
 def test_the_text_job_publishes_under_headings_and_lists_what_it_could_not_read(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path, advice_texts=[(1, None, PIPED_ADVICE), (2, None, "Holiday notice"), (3,)])
     text_advices_to_entries(spark, data_dir, folder.root)
-    published = spark.read.parquet(folder.path("entries"))
+    published = spark.read.parquet(folder.current("entries"))
     assert published.columns == ["doc_id", "row_no", "is_payment", *HEADINGS.values()]
     assert rows_of(published, "row_no", "Amount settled") == [(1, 10), (2, -1), (3, 9)]
-    assert rows_of(spark.read.parquet(folder.path("without_entries")), "doc_id") == [(2,), (3,)]
+    assert rows_of(spark.read.parquet(folder.current("without_entries")), "doc_id") == [(2,), (3,)]
 
 
 def test_splitting_undoes_assembling(spark):

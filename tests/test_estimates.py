@@ -36,7 +36,7 @@ def test_sketches_stay_small_and_merge_across_months(spark, tmp_path, folder):
     ]
     estimates = approx_unique_invoices(spark, write_tables(tmp_path, settled_entries=rows), folder.root)
     assert [count for (count,) in rows_of(estimates, "approx_invoices")] == pytest.approx([30_000] * 2, rel=0.05)
-    sketches = rows_of(spark.read.parquet(folder.path("sketches")), "month", "sketch")
+    sketches = rows_of(spark.read.parquet(folder.current("sketches")), "month", "sketch")
     assert [(month, len(sketch) < 17_000) for month, sketch in sketches] == [("2026-01", True), ("2026-02", True)]
 
 
@@ -46,7 +46,8 @@ def test_quantiles_are_durations_of_nearly_the_right_rank(spark, data_dir):
         """SELECT provider, stage, list(duration_s ORDER BY duration_s) FROM (SELECT DISTINCT * FROM stage_timings)
         WHERE isfinite(duration_s) AND duration_s >= 0 GROUP BY ALL ORDER BY ALL""",
     )
-    for (provider, stage, durations), row in zip(exact, rows_of(approx_stage_time_quantiles(spark, data_dir)), strict=True):
+    estimated = rows_of(approx_stage_time_quantiles(spark, data_dir))
+    for (provider, stage, durations), row in zip(exact, estimated, strict=True):
         limit, count = {"table_extraction": 300, "normalize": 60}.get(stage, math.inf), len(durations)
         assert row[:4] == (provider, stage, count, sum(duration > limit for duration in durations))
         for share, estimate in zip((0.5, 0.95, 0.99), row[4:], strict=True):

@@ -92,6 +92,22 @@ def test_hosted_extraction_isolates_a_failed_call(spark, tmp_path):
     ]
 
 
+def test_hosted_extraction_covers_a_long_text_and_never_returns_half_of_one(spark, tmp_path):
+    def service(provider, body, timeout):
+        lines = json.loads(body)["messages"][0]["content"].split("<advice>")[1].split("</advice>")[0].split()
+        metadata = {"first": lines[0], "total": "stated" if "last" in lines else None}
+        content = "Sorry." if "bad" in lines else json.dumps({"global_metadata": metadata, "financial_entries": lines})
+        return json.dumps({"choices": [{"message": {"content": content}}]}).encode()
+
+    lines = [*(f"row😀{number}" for number in range(10_000)), "last"]
+    data_dir = write_tables(tmp_path, advice_texts=[(1, None, "\n".join(lines)), (2, None, "\n".join([*lines, "bad"]))])
+    replies = hosted_model_table_extraction(spark, data_dir, client=ChatClient(SERVICE, transport=service))
+    whole, failed = replies.orderBy("doc_id").collect()
+    assert json.loads(whole.entries_json) == lines
+    assert json.loads(whole.metadata_json) == {"first": lines[0], "total": "stated"}
+    assert (failed.entry_count, failed.error) == (0, "The reply can't be read.")
+
+
 def test_hosted_normalization_asks_again_only_for_short_batches(spark, tmp_path, call_log):
     def service(provider, body, timeout):
         request = json.loads(body)["messages"][0]["content"]

@@ -11,14 +11,15 @@ from tests.support import json_records, rows_of, write_tables
 
 
 def structures(*documents):
-    return [{"doc_id": doc_id, "financial_entries": entries, "reviewed_types": labels} for doc_id, entries, labels in documents]
+    return [(doc_id, None, None, None, entries, labels) for doc_id, entries, labels in documents]
 
 
 def test_entry_types_are_learnt(spark, sample_tables, folder):
-    held_out = rows_of(learn_entry_type(spark, sample_tables, folder.root).where("data_split = 'test'"), "reviewed_type", "predicted_type")
+    predictions = learn_entry_type(spark, sample_tables, folder.root)
+    held_out = rows_of(predictions.where("data_split = 'test'"), "reviewed_type", "predicted_type")
     accuracy = sum(label == predicted for label, predicted in held_out) / len(held_out)
     assert accuracy >= 0.93
-    reported = {row["reviewed_type"]: row["accuracy"] for row in json_records(folder.path("accuracy"))}
+    reported = {row["reviewed_type"]: row["accuracy"] for row in json_records(folder.current("accuracy"))}
     assert reported["all"] == pytest.approx(accuracy)
     assert set(reported) == {"all", *(label for label, _ in held_out)}
 
@@ -50,10 +51,12 @@ def test_defaults_when_there_is_nothing_to_train_on(spark, tmp_path):
 
 
 def test_column_roles_are_learnt_and_carry_over_to_unfamiliar_headings(spark, sample_tables, folder):
-    held_out = rows_of(learn_column_roles(spark, sample_tables, folder.root).where("data_split = 'test'"), "known_role", "predicted_role")
+    predictions = learn_column_roles(spark, sample_tables, folder.root)
+    held_out = rows_of(predictions.where("data_split = 'test'"), "known_role", "predicted_role")
     assert sum(role == predicted for role, predicted in held_out) / len(held_out) >= 0.92
-    roles = {row["heading"]: row["predicted_role"] for row in json_records(folder.path("unfamiliar_headings"))}
-    assert roles == {"Voucher": "number", "Narration": "description", "Value": "amount", "Posted": "other", "Row": "other"}
+    roles = {row["heading"]: row["predicted_role"] for row in json_records(folder.current("unfamiliar_headings"))}
+    expected = {"Voucher": "number", "Narration": "description", "Value": "amount", "Posted": "other", "Row": "other"}
+    assert roles == expected
 
 
 def test_clusters_separate_the_layouts_that_rules_tell_apart(spark, sample_tables):

@@ -15,7 +15,8 @@ def edit_distance(first, second):
     def between(i, j):
         if not i or not j:
             return i + j
-        return min(between(i - 1, j) + 1, between(i, j - 1) + 1, between(i - 1, j - 1) + (first[i - 1] != second[j - 1]))
+        replacing = between(i - 1, j - 1) + (first[i - 1] != second[j - 1])
+        return min(between(i - 1, j) + 1, between(i, j - 1) + 1, replacing)
 
     return between(len(first), len(second))
 

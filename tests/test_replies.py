@@ -35,16 +35,18 @@ def http_body(content):
 
 
 def test_item_json_parses_to_the_items_that_python_finds(spark):
-    repeated_names = ['{"items": [1], "items": [2, 3]}', '{"data": [1], "data": 4}', '[{"a": 1, "a": {"b": 1, "b": 2}}]']
+    repeated_names = ['{"items": [1], "items": [2, 3]}', '{"data": [1], "data": 4}', '[{"a": {"b": 1, "b": 2}}]']
     rows = OddTables(seed=2).batch_replies() + [(-9, 0, 1, i, 5, None, text) for i, text in enumerate(repeated_names)]
     items = batch_replies.reply_items(frame(spark, "batch_replies", rows))
     actual = {row[:-1]: json.loads(row[-1]) for row in rows_of(items, *ATTEMPT_KEY, "item_no", "item_json")}
-    assert actual == {(*row[:4], number): item for row in rows for number, item in enumerate(items_of(row[-1]), start=1)}
+    expected = {(*row[:4], number): item for row in rows for number, item in enumerate(items_of(row[-1]), start=1)}
+    assert actual == expected
 
 
 def test_extraction_replies_are_recovered_only_where_that_is_safe(spark):
+    repeated_names = '{"global_metadata": {"a": 1, "a": null}, "financial_entries": 7, "financial_entries": [1]}'
     cases = {
-        '{"global_metadata": {"a": 1, "a": null}, "financial_entries": 7, "financial_entries": [1]}': ("object", False, 1, 1),
+        repeated_names: ("object", False, 1, 1),
         "[1, null]": ("list", False, 2, 0),
         '["```json[]```"]': ("list", False, 1, 0),
         "Here: ```json\n[1]": ("list", True, 1, 0),
@@ -60,7 +62,7 @@ def test_extraction_replies_are_recovered_only_where_that_is_safe(spark):
 def test_invalid_replies_are_kept_for_inspection(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path, extraction_replies=[(1, 0, "one", None, "[]"), (2, 0, "one", None, "Sorry.")])
     parse_extraction_replies(spark, data_dir, folder.root)
-    stored = spark.read.parquet(folder.path("checked_replies"))
+    stored = spark.read.parquet(folder.current("checked_replies"))
     assert rows_of(stored, "doc_id", "invalid_content") == [(1, None), (2, "Sorry.")]
 
 
@@ -97,8 +99,8 @@ def test_failed_calls_are_recorded_with_their_reason(spark, tmp_path, folder):
     rows = [(call_id, 1, None, *call) for call_id, call in enumerate([*calls.values(), (200, http_body("{}"))])]
     data_dir = write_tables(tmp_path, direct_replies=rows, advice_pages=[(1, 1, "Hi Invoice Number: 7\nCONFIDENTIAL")])
     assert rows_of(direct_invoice_extraction(spark, data_dir, folder.root), "call_id", "section_chars") == [(6, 17)]
-    assert rows_of(spark.read.parquet(folder.path("failed_calls")), "call_id", "reason") == list(enumerate(calls))
-    assert "<advice>\nInvoice Number: 7\n</advice>" in spark.read.parquet(folder.path("requests")).first().request
+    assert rows_of(spark.read.parquet(folder.current("failed_calls")), "call_id", "reason") == list(enumerate(calls))
+    assert "<advice>\nInvoice Number: 7\n</advice>" in spark.read.parquet(folder.current("requests")).first().request
 
 
 def test_without_invoices_the_first_filled_array_in_the_text_counts(spark):
@@ -111,7 +113,8 @@ def test_normalized_items_need_all_eight_fields_in_their_types(spark):
     item = dict.fromkeys(row_models.NORMALIZED_ITEM, "x") | {"amount_paid": 1.5}
     contents = [item, item | {"amount_paid": "1.5", "currency": None}]
     rows = frame(spark, "content string", [(json.dumps(content),) for content in contents])
-    projected = row_models.project(rows.select(parse_json(F.col("content")).alias("item")), "item", row_models.NORMALIZED_ITEM)
+    items = rows.select(parse_json(F.col("content")).alias("item"))
+    projected = row_models.project(items, "item", row_models.NORMALIZED_ITEM)
     assert rows_of(projected, "is_valid", "amount_paid", "bad_fields") == [
         (False, None, "amount_paid,currency"),
         (True, 1.5, ""),

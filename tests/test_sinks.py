@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from remitmill.sinks.file_table import FileTable
 from remitmill.sinks.increments import Increment, IncrementStore
 from remitmill.sinks.ledger import Ledger
 from remitmill.sinks.run_folder import RunFolder, shared_folder
-from tests.support import csv_rows, frame, json_records, rows_of, write_tables
+from tests.support import csv_rows, frame, json_records, put_files, rows_of, write_tables
 
 AWKWARD_ROW = (1, 1, " 7 ", "", None, 'A "B", C', "two\r\nlines", "lone\rreturn", Decimal("-12345678.50"), "é😀", "a\\")
 
@@ -22,17 +23,32 @@ def test_other_programs_read_the_csv_and_a_new_export_replaces_the_old(spark, tm
     deliveries.export_entries_csv(spark, write_tables(tmp_path / "old", settled_entries=[(9, 9, "old")]), folder.root)
     rows = [(2, 1, "last"), AWKWARD_ROW, (1, 10, "second"), AWKWARD_ROW]
     deliveries.export_entries_csv(spark, write_tables(tmp_path / "new", settled_entries=rows), folder.root)
-    headings, written = csv_rows(folder.path("entries_csv"))
+    headings, written = csv_rows(folder.current("entries_csv"))
     assert headings == {tuple(HEADINGS.values())}
     assert written == [[str(value or "") for value in AWKWARD_ROW[2:]], ["second"] + [""] * 8, ["last"] + [""] * 8]
 
 
 def test_json_records_have_nine_members_in_order(spark, tmp_path, folder):
     deliveries.export_entries_json(spark, write_tables(tmp_path, settled_entries=[AWKWARD_ROW]), folder.root)
-    (record,) = json_records(folder.path("entries_json"))
+    (record,) = json_records(folder.current("entries_json"))
     assert list(record.items()) == list(zip(HEADINGS.values(), AWKWARD_ROW[2:], strict=True))
 
 
+def test_replacing_an_output_deletes_nothing_and_a_failed_write_replaces_nothing(spark, tmp_path):
+    def fail_midway(path):
+        put_files(Path(path), {"part": b"half"})
+        raise InterruptedError
+
+    folder = RunFolder(spark, put_files(tmp_path, {"numbers/notes.txt": b"mine"}))
+    folder.save("numbers", spark.range(1))
+    with pytest.raises(InterruptedError):
+        folder.write("numbers", fail_midway)
+    assert spark.read.parquet(folder.current("numbers")).count() == 1
+    folder.save("numbers", spark.range(2))
+    assert spark.read.parquet(folder.current("numbers")).count() == 2
+    assert sorted(path.name for path in (tmp_path / "numbers").iterdir()) == ["notes.txt", "v00001", "v00002", "v00003"]
+
+
 def test_runs_go_below_the_shared_folder(spark):
     first, second = RunFolder(spark).root, RunFolder(spark).root
     assert first != second and first.startswith(shared_folder(spark))
@@ -59,7 +75,8 @@ def test_only_committed_increments_are_read_and_each_number_once(spark, folder):
 
 def load(spark, *rows):
     fields = ("doc_id", "row_no", "payment_advice_number", "processed_at")
-    named = [dict(zip(fields, (*row[:3], datetime(2026, row[3], 1)), strict=True), customer_name="Acme") for row in rows]
+    values = [(doc_id, row_no, advice, datetime(2026, month, 1)) for doc_id, row_no, advice, month in rows]
+    named = [dict(zip(fields, row, strict=True), customer_name="Acme") for row in values]
     return frame(spark, "settled_entries", named)
 
 

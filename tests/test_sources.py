@@ -99,5 +99,6 @@ def test_saved_structures_are_read_in_any_json_layout(spark, tmp_path):
     }
     structures = read_structures(spark, put_files(tmp_path, {name: text.encode() for name, text in contents.items()}))
     entries = saved(0)["table_data"]["financial_entries"]
-    assert rows_of(structures.where("is_readable"), "doc_id", "financial_entries") == [(i, entries) for i in range(1, 6)]
+    readable = rows_of(structures.where("is_readable"), "doc_id", "financial_entries")
+    assert readable == [(doc_id, entries) for doc_id in range(1, 6)]
     assert rows_of(structures.where("not is_readable"), "relative_path") == [("cut.json",), ("prose.json",)]
