@@ -16,7 +16,7 @@ from remitmill.schemas import ENTRY_TYPES, INVOICE
 FEATURES = 2**12
 # Dates and codes such as "AB12/7" differ from entry to entry and would only be learnt by heart.
 NOISE = r"\b\d\d[-/]\w{2,3}[-/]\d{2,4}\b|\b\w+/\w+|\b[A-Z]{3}\d\d\b"
-DEDUCTION = r"(?m)^\W*[(-][\d,.]+\)?\s*$|^\s*[\d,.]+-\s*$"
+DEDUCTION = r"(?m)^[ \t*]*(?:[(-][\d,.]+\)?|[\d,.]+-)[ \t]*$"
 
 
 def entry_words(entry: Column) -> Column:

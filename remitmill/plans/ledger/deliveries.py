@@ -28,12 +28,13 @@ def export_entries_json(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def declared_thirteen_column_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Deliver the ledger in the thirteen-column form that an accounting system takes, after each row's key."""
+    """Deliver the ledger in the thirteen-column form that an accounting system takes. Returns the rows with keys."""
     declared = declared_form(
         read_table(spark, data_dir, "settled_entries"), read_table(spark, data_dir, "customer_accounts")
     )
-    stored = RunFolder(spark, output).save("declared_entries", declared.withColumnsRenamed(DECLARED_HEADINGS))
-    return stored.toDF(*declared.columns)
+    delivered = declared.select(*DECLARED_HEADINGS).toDF(*DECLARED_HEADINGS.values())
+    RunFolder(spark, output).save("declared_entries", delivered)
+    return declared
 
 
 def ledger_upsert_resent_advices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
