@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitmill.functions import json_values as json
 from remitmill.functions.arrays import first_where, length_of, let, numbers_up_to
+from remitmill.functions.json_values import array_member, as_array, as_string, is_object, member, parse_json
 from remitmill.operators.extraction_replies import parse_replies, reply_sizes
 from remitmill.operators.final_table import fields_from_json
 from remitmill.operators.relational import attach, best_per_group, counted_once, explode_numbered, stack
@@ -25,9 +25,9 @@ def batch_count(entry_count: Column) -> Column:
 def _item_list(value: Column) -> Column:
     """``struct<wrapper, items>`` of a parsed reply: the first place that holds a list, else null."""
     lists = {
-        "array": json.as_array(value),
-        **{name: json.array_member(value, name) for name in WRAPPER_NAMES},
-        "single": F.when(json.is_object(value), F.array(value)),
+        "array": as_array(value),
+        **{name: array_member(value, name) for name in WRAPPER_NAMES},
+        "single": F.when(is_object(value), F.array(value)),
     }
     places = F.arrays_zip(F.lit(list(lists)).alias("wrapper"), F.array(*lists.values()).alias("items"))
     return first_where(places, lambda place: F.isnotnull(place["items"]))
@@ -35,7 +35,7 @@ def _item_list(value: Column) -> Column:
 
 def unwrap(replies: DataFrame) -> DataFrame:
     """Add the JSON ``items``, the ``wrapper`` they came in, ``item_count`` and ``is_complete``."""
-    found = replies.withColumn("found", let(json.parse_json(F.col("content")), _item_list))
+    found = replies.withColumn("found", let(parse_json(F.col("content")), _item_list))
     return (
         found.select(*replies.columns, "found.*")
         .withColumn("item_count", length_of("items"))
@@ -44,7 +44,7 @@ def unwrap(replies: DataFrame) -> DataFrame:
 
 
 def _string_field(item: Column, field: str) -> Column:
-    return json.as_string(json.member(item, HEADINGS[field]))
+    return as_string(member(item, HEADINGS[field]))
 
 
 def reply_items(replies: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def reply_items(replies: DataFrame) -> DataFrame:
         *ATTEMPT_KEY,
         "item_no",
         "wrapper",
-        json.is_object(item).alias("is_object"),
+        is_object(item).alias("is_object"),
         *(_string_field(item, field).alias(field) for field in ("entry_type", "invoice_number")),
         F.to_json(item).alias("item_json"),
     )

@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitmill.functions import json_values as json
 from remitmill.functions.amounts import signed_amount
 from remitmill.functions.arrays import first_where, let
 from remitmill.functions.entries import is_payment_row
+from remitmill.functions.json_values import (
+    array_member,
+    as_array,
+    as_number,
+    as_object,
+    as_string,
+    as_text,
+    is_object,
+    member,
+    parse_json,
+)
 from remitmill.functions.strings import non_blank
 from remitmill.operators.relational import explode_numbered, stack, where_found
 
@@ -19,9 +29,9 @@ MESSAGE_PATH = "$.choices[0].message.content"
 def _with_answer(calls: DataFrame) -> DataFrame:
     """Peel the layers of each call: its JSON ``envelope``, the ``content`` text in it, and that text's ``answer``."""
     return (
-        calls.withColumn("envelope", F.when(F.col("status_code") == HTTP_OK, json.parse_json(F.col("body"))))
-        .withColumn("content", json.as_string(F.try_variant_get("envelope", MESSAGE_PATH, "variant")))
-        .withColumn("answer", json.parse_json(F.col("content")))
+        calls.withColumn("envelope", F.when(F.col("status_code") == HTTP_OK, parse_json(F.col("body"))))
+        .withColumn("content", as_string(F.try_variant_get("envelope", MESSAGE_PATH, "variant")))
+        .withColumn("answer", parse_json(F.col("content")))
     )
 
 
@@ -33,7 +43,7 @@ def failed_calls(calls: DataFrame) -> DataFrame:
         .when(F.isnull("envelope"), "body_not_json")
         .when(F.isnull("content"), "no_message")
         .when(F.isnull("answer"), "message_not_json")
-        .when(~json.is_object(F.col("answer")), "message_not_an_object")
+        .when(~is_object(F.col("answer")), "message_not_an_object")
     )
     return where_found(_with_answer(calls), ["call_id", "doc_id", "status_code"], reason, "reason")
 
@@ -43,13 +53,13 @@ def invoice_elements(calls: DataFrame) -> DataFrame:
     answer = F.col("answer")
     # A parsed object has lost the order of its members, so their names come from the text.
     arrays = let(
-        json.as_object(answer),
-        lambda members: F.transform(F.json_object_keys("content"), lambda name: json.as_array(members[name])),
+        as_object(answer),
+        lambda members: F.transform(F.json_object_keys("content"), lambda name: as_array(members[name])),
     )
     first_filled = first_where(arrays, lambda elements: F.array_size(elements) > 0)
-    elements = F.coalesce(json.array_member(answer, "invoices"), first_filled, F.array(answer))
+    elements = F.coalesce(array_member(answer, "invoices"), first_filled, F.array(answer))
     return explode_numbered(
-        _with_answer(calls), ["call_id", "doc_id"], F.when(json.is_object(answer), elements), "row_no", "element"
+        _with_answer(calls), ["call_id", "doc_id"], F.when(is_object(answer), elements), "row_no", "element"
     )
 
 
@@ -57,14 +67,14 @@ def invoice_rows(calls: DataFrame) -> DataFrame:
     """Number, date, description and signed amount of every invoice element."""
     element = F.col("element")
     number, date, other_date, description = (
-        json.as_text(json.member(element, name)) for name in ("invoice_number", "date", "invoice_date", "description")
+        as_text(member(element, name)) for name in ("invoice_number", "date", "invoice_date", "description")
     )
-    amount = json.member(element, "amount")
+    amount = member(element, "amount")
     fields = {
         "invoice_number": number,
         "invoice_date": F.coalesce(date, other_date),
         "description": description,
-        "amount": F.coalesce(json.as_number(amount), signed_amount(json.as_string(amount)).cast("double")),
+        "amount": F.coalesce(as_number(amount), signed_amount(as_string(amount)).cast("double")),
     }
     return invoice_elements(calls).withColumns(fields).drop("element")
 

@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitmill.functions import json_values as json
 from remitmill.functions.arrays import length_of
 from remitmill.functions.dates import month_of
+from remitmill.functions.json_values import (
+    array_member,
+    as_array,
+    as_number,
+    as_object,
+    as_string,
+    is_object,
+    kind_of,
+    member,
+    parse_json,
+)
 from remitmill.operators.relational import counted_once, explode_numbered
 from remitmill.schemas import GLOBAL_METADATA_TYPE, TRY_KEY
 
@@ -19,10 +29,10 @@ REPLY_CLASSES = ("failed", "invalid", "empty", "recovered", "clean")
 def _with_json_value(replies: DataFrame) -> DataFrame:
     """Add the reply's JSON ``value``, and whether a code fence had to be tried for it: ``fenced``."""
     after_opening = F.get(F.split("content", JSON_FENCE, 2), 1)
-    fenced_value = json.parse_json(F.substring_index(after_opening, FENCE, 1))
+    fenced_value = parse_json(F.substring_index(after_opening, FENCE, 1))
     needs_fence = F.isnull("value") & F.coalesce(F.col("content").contains(JSON_FENCE), F.lit(False))
     return (
-        replies.withColumn("value", json.parse_json(F.col("content")))
+        replies.withColumn("value", parse_json(F.col("content")))
         .withColumn("fenced", needs_fence)
         .withColumn("value", F.when(F.col("fenced"), fenced_value).otherwise(F.col("value")))
     )
@@ -36,12 +46,12 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     value = F.col("value")
     members = _with_json_value(replies).withColumns(
         {
-            "metadata": json.member(value, "global_metadata"),
-            "named_entries": json.array_member(value, "financial_entries"),
-            "bare_entries": json.as_array(value),
+            "metadata": member(value, "global_metadata"),
+            "named_entries": array_member(value, "financial_entries"),
+            "bare_entries": as_array(value),
         }
     )
-    is_proper = json.is_object(F.col("metadata")) & F.isnotnull("named_entries")
+    is_proper = is_object(F.col("metadata")) & F.isnotnull("named_entries")
     checked = members.withColumns(
         {
             "shape": F.when(is_proper, "object").when(F.isnotnull("bare_entries"), "list").otherwise("invalid"),
@@ -51,21 +61,14 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
     sizes = {
         "entry_count": length_of("entries").cast("bigint"),
-        "metadata_key_count": length_of(F.map_keys(json.as_object(F.col("metadata")))).cast("bigint"),
+        "metadata_key_count": length_of(F.map_keys(as_object(F.col("metadata")))).cast("bigint"),
     }
     return checked.withColumns(sizes).drop("value", "named_entries", "bare_entries")
 
 
 def extracted_structures(replies: DataFrame) -> DataFrame:
-    """Each reply once, ready to be stored: its shape and size, and its metadata and entries as JSON text."""
-    structures = parse_replies(replies).select(
-        *TRY_KEY,
-        "shape",
-        "entry_count",
-        F.coalesce(F.to_json("metadata"), F.lit("{}")).alias("metadata_json"),
-        F.coalesce(F.to_json("entries"), F.lit("[]")).alias("entries_json"),
-    )
-    return structures.dropDuplicates(TRY_KEY)
+    """Each reply once, ready to be stored: its shape, its size, and its ``content`` as the model wrote it."""
+    return parse_replies(replies).select(*TRY_KEY, "shape", "entry_count", "content").dropDuplicates(TRY_KEY)
 
 
 def reply_sizes(replies: DataFrame) -> DataFrame:
@@ -75,10 +78,10 @@ def reply_sizes(replies: DataFrame) -> DataFrame:
 
 def reopened(structures: DataFrame) -> DataFrame:
     """Stored ``extracted_structures`` with a typed ``global_metadata`` and an array of ``financial_entries``."""
-    return structures.select(
+    return parse_replies(structures).select(
         *TRY_KEY,
-        F.try_variant_get(F.try_parse_json("metadata_json"), "$", GLOBAL_METADATA_TYPE).alias("global_metadata"),
-        json.as_array(F.try_parse_json("entries_json")).alias("financial_entries"),
+        F.try_variant_get("metadata", "$", GLOBAL_METADATA_TYPE).alias("global_metadata"),
+        F.col("entries").alias("financial_entries"),
     )
 
 
@@ -91,13 +94,13 @@ def merge_parts(replies: DataFrame) -> DataFrame:
 
     If any part failed, the document's ``content`` is null, so that it is never taken for whole.
     """
-    stated = F.map_filter(json.as_object(F.col("metadata")), lambda _, value: ~F.is_variant_null(value))
+    stated = F.map_filter(as_object(F.col("metadata")), lambda _, value: ~F.is_variant_null(value))
     failure = F.when(F.col("shape") == "invalid", F.coalesce("error", F.lit("The reply can't be read.")))
     part = F.struct("part_no", stated.alias("stated"), "entries")
     in_order = F.array_sort(F.collect_list(part), lambda one, other: one["part_no"] - other["part_no"])
     documents = parse_replies(replies).groupBy("doc_id").agg(in_order.alias("parts"), F.min(failure).alias("error"))
 
-    nothing_stated = json.as_object(F.parse_json(F.lit("{}")))
+    nothing_stated = as_object(F.parse_json(F.lit("{}")))
     structure = F.struct(
         F.aggregate(F.array_compact("parts.stated"), nothing_stated, _first_stated).alias("global_metadata"),
         F.flatten("parts.entries").alias("financial_entries"),
@@ -110,12 +113,12 @@ def entry_cells(replies: DataFrame) -> DataFrame:
     """One typed row per member of every extracted entry. Strings that look like numbers stay strings."""
     parsed = parse_replies(counted_once(replies, "content", key=TRY_KEY))
     entries = explode_numbered(parsed, TRY_KEY, "entries", "entry_no", "entry")
-    cells = entries.select(*TRY_KEY, "entry_no", F.explode(json.as_object(F.col("entry"))).alias("heading", "value"))
+    cells = entries.select(*TRY_KEY, "entry_no", F.explode(as_object(F.col("entry"))).alias("heading", "value"))
     value = F.col("value")
     typed = {
-        "value_kind": json.kind_of(value),
-        "text_value": json.as_string(value),
-        "number_value": json.as_number(value),
+        "value_kind": kind_of(value),
+        "text_value": as_string(value),
+        "number_value": as_number(value),
     }
     return cells.withColumns(typed).drop("value")
 
@@ -123,11 +126,11 @@ def entry_cells(replies: DataFrame) -> DataFrame:
 def read_leniently(replies: DataFrame) -> DataFrame:
     """Describe each reply after supplying absent metadata or entries, where ``parse_replies`` would reject it."""
     members = _with_json_value(replies).withColumns(
-        {name: json.member(F.col("value"), name) for name in ("global_metadata", "financial_entries")}
+        {name: member(F.col("value"), name) for name in ("global_metadata", "financial_entries")}
     )
     metadata, entries = F.col("global_metadata"), F.col("financial_entries")
-    entry_count = F.when(F.isnull(entries), 0).otherwise(F.array_size(json.as_array(entries)))
-    names = F.array_join(F.sort_array(F.map_keys(json.as_object(metadata))), ",")
+    entry_count = F.when(F.isnull(entries), 0).otherwise(F.array_size(as_array(entries)))
+    names = F.array_join(F.sort_array(F.map_keys(as_object(metadata))), ",")
     return counted_once(
         members,
         F.isnull(metadata).alias("metadata_defaulted"),

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitmill.functions import json_values as json
+from remitmill.functions.json_values import as_number, as_string, is_object, member
 
 # From each field's name to the reader of its JSON member. A reader gives null for what it doesn't accept.
 RowModel = Mapping[str, Callable[[Column], Column]]
@@ -15,7 +15,7 @@ RowModel = Mapping[str, Callable[[Column], Column]]
 
 def optional_string(value: Column) -> Column:
     """A string, with the empty string as the default for an absent member."""
-    return F.when(F.isnull(value), "").otherwise(json.as_string(value))
+    return F.when(F.isnull(value), "").otherwise(as_string(value))
 
 
 # A row of an extracted table: six optional texts.
@@ -25,21 +25,21 @@ TABLE_ROW: RowModel = dict.fromkeys(
 
 # A normalized item: eight required fields.
 NORMALIZED_ITEM: RowModel = {
-    "invoice_number": json.as_string,
-    "invoice_date": json.as_string,
-    "amount_paid": json.as_number,
-    "doc_type": json.as_string,
-    "payment_date": json.as_string,
-    "payment_advice_number": json.as_string,
-    "currency": json.as_string,
-    "customer_name": json.as_string,
+    "invoice_number": as_string,
+    "invoice_date": as_string,
+    "amount_paid": as_number,
+    "doc_type": as_string,
+    "payment_date": as_string,
+    "payment_advice_number": as_string,
+    "currency": as_string,
+    "customer_name": as_string,
 }
 
 
 def project(rows: DataFrame, column: str, model: RowModel) -> DataFrame:
     """Replace a JSON column by the model's fields. Those it breaks are null and are named in ``bad_fields``."""
     value = F.col(column)
-    fields = {name: F.when(json.is_object(value), read(json.member(value, name))) for name, read in model.items()}
+    fields = {name: F.when(is_object(value), read(member(value, name))) for name, read in model.items()}
     return (
         rows.withColumns(fields)
         .withColumn("bad_fields", F.concat_ws(",", *(F.when(F.isnull(name), name) for name in model)))

@@ -37,7 +37,7 @@ def linked_advice_groups(spark: SparkSession, data_dir: str, output: str | None
     """The groups of advices to reconcile together, as shared invoices connect them through chains of any length."""
     entries = _entries(spark, data_dir)
     documents = entries.select("doc_id").distinct().toDF("node")
-    groups = components.label_groups(documents, settlement.document_links(entries), RunFolder(spark, output))
+    groups = components.label_groups(documents, settlement.document_links(entries), RunFolder(spark, output).save)
     return groups.withColumnRenamed("node", "doc_id")
 
 

@@ -50,8 +50,7 @@ def extract_by_rules(source: str, input_type: str, folder: RunFolder) -> DataFra
         entries = publish_entries(sheet_entries(documents), folder)
     else:
         entries = settle_texts(documents, folder, ALL_LAYOUTS)
-    stages.deliver(entries, folder)
-    return entries
+    return stages.deliver(entries, folder)
 
 
 def extract_by_model(

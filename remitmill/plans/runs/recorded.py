@@ -14,8 +14,6 @@ from remitmill.sinks.file_table import FileTable
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import by_month, read_table
 
-INBOX_TABLES = ("advice_files", "advice_pages", "extraction_replies", "batch_replies")
-
 
 def _inbox_texts(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     files = readable_pdfs(read_table(spark, data_dir, "advice_files"))
@@ -52,7 +50,9 @@ def retry_then_fallback_run(spark: SparkSession, data_dir: str, output: str | No
 def file_outcome_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What the main job makes of each file, or where it fails. The failed files also go to a quarantine table."""
     folder = RunFolder(spark, output)
-    outcomes = folder.save("outcomes", file_outcomes(*(read_table(spark, data_dir, name) for name in INBOX_TABLES)))
+    files, pages = read_table(spark, data_dir, "advice_files"), read_table(spark, data_dir, "advice_pages")
+    model = RecordedModel.load(spark, data_dir)
+    outcomes = folder.save("outcomes", file_outcomes(files, pages, model.extraction_replies, model.batch_replies))
     folder.save("quarantine", outcomes.where(~F.col("outcome").isin(*HARMLESS_OUTCOMES)))
     return outcomes
 

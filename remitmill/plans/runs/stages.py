@@ -20,7 +20,7 @@ from remitmill.operators.summary import document_profiles, run_totals
 from remitmill.operators.texts import fallback_items, with_header
 from remitmill.schemas import FINAL_FIELDS, MAX_TRIES, ROW_KEY, TRY_KEY
 from remitmill.session import side_by_side
-from remitmill.sinks.exports import write_csv, write_json
+from remitmill.sinks.exports import publish_entries, write_csv, write_json
 from remitmill.sinks.run_folder import RunFolder
 
 log = logging.getLogger(__name__)
@@ -41,8 +41,8 @@ def final_rows(items: DataFrame, documents: DataFrame, *carried: str) -> DataFra
     return fill_from_documents(items, documents).select(*ROW_KEY, *carried, *FINAL_FIELDS)
 
 
-def deliver(entries: DataFrame, folder: RunFolder) -> None:
-    """Report the totals of a run, and write its CSV unless it has no rows."""
+def deliver(entries: DataFrame, folder: RunFolder) -> DataFrame:
+    """Report the totals of a run's published rows, write them as CSV unless there are none, and return them."""
 
     def report_totals() -> None:
         log.info("Totals: %s", folder.report("totals", run_totals(entries)).first().asDict())
@@ -54,6 +54,7 @@ def deliver(entries: DataFrame, folder: RunFolder) -> None:
             write_csv(entries, folder)
 
     side_by_side(folder.spark, report_totals, write_rows)
+    return entries
 
 
 def plain_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
@@ -61,9 +62,7 @@ def plain_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     documents = folder.save("texts", with_header(texts))
     structures = folder.save("structures", extracted_structures(model.extract(documents, 0)))
     items = folder.save("items", normalized_items(_batch_outputs(structures, model)))
-    entries = final_rows(items, documents)
-    deliver(entries, folder)
-    return entries
+    return deliver(publish_entries(final_rows(items, documents), folder), folder)
 
 
 def audited_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
@@ -80,7 +79,7 @@ def audited_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
         lambda: folder.save("batch_outputs", _batch_outputs(structures, model)),
     )
     items = folder.save("items", normalized_items(chosen))
-    entries = final_rows(items, documents)
+    entries = publish_entries(final_rows(items, documents), folder)
 
     profiles = document_profiles(entries)
     summary = profiles.join(structures, "doc_id").select(
@@ -113,6 +112,10 @@ def run_with_fallback(texts: DataFrame, model: Model, folder: RunFolder, tries:
         items = folder.save(f"items_of_try_{try_no}", model_items(pending, model, try_no))
         found.append(items.withColumn("source", F.lit("model")))
         pending = documents.join(stack(found).where(F.col("row_no") == 1), "doc_id", "left_anti")
-    folder.report("fell_back", pending.select("doc_id"))
     found.append(fallback_items(pending).withColumn("source", F.lit("fallback")))
-    return final_rows(stack(found), documents, "source", "try_no")
+    entries, _ = side_by_side(
+        folder.spark,
+        lambda: publish_entries(final_rows(stack(found), documents, "source", "try_no"), folder),
+        lambda: folder.report("fell_back", pending.select("doc_id")),
+    )
+    return deliver(entries, folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from remitmill.session import configure
 
 # Look at any depth, and go on when a file vanishes or can't be read.
 SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "ignoreCorruptFiles": True}
+GLOB_CHARACTER = re.compile(r"[*?\[\]{}]")
 
 
 def id_from_path() -> Column:
@@ -24,8 +27,14 @@ def id_from_name() -> Column:
 
 
 def scan_files(spark: SparkSession, path: str, pattern: str, doc_id: Column | None = None) -> DataFrame:
-    """``doc_id, relative_path, size_bytes, content`` of one file, or of all files below a folder that match."""
-    files = configure(spark).read.format("binaryFile").options(**SCAN_OPTIONS, pathGlobFilter=pattern).load(path)
+    """``doc_id, relative_path, size_bytes, content`` of one file, or of all files below a folder that match.
+
+    As everywhere in Spark, empty files and names that start with a dot or an underscore are passed over.
+    """
+    reader = configure(spark).read.format("binaryFile").options(**SCAN_OPTIONS)
+    if filesystem.file_size(spark, path) is None:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(GLOB_CHARACTER.sub(r"\\\g<0>", path))
     below_root = F.substr("path", F.lit(len(filesystem.qualified(spark, path).rstrip("/")) + 2))
     relative_path = F.coalesce(non_empty(below_root), F.substring_index("path", "/", -1))
     return files.withColumn("relative_path", relative_path).select(

@@ -58,6 +58,6 @@ def test_groups_of_long_chains_hubs_and_random_links_take_few_passes(spark, fold
         groups.update(dict.fromkeys(merged, merged))
 
     edges = frame(spark, "node bigint, parent bigint", {(max(link), min(link)) for link in links})
-    labelled = label_groups(spark.range(1600).toDF("node"), edges, folder)
+    labelled = label_groups(spark.range(1600).toDF("node"), edges, folder.save)
     assert rows_of(labelled) == [(node, min(group), len(group)) for node, group in groups.items()]
     assert len(folder.seconds) <= 12

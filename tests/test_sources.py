@@ -21,6 +21,11 @@ def test_texts_are_found_at_any_depth_and_read_exactly(spark, tmp_path):
     assert rows_of(files.read_texts(spark, f"{root}/7.txt"), "relative_path") == [("7.txt",)]
 
 
+def test_a_single_file_is_taken_by_its_literal_name_whatever_its_ending(spark, tmp_path):
+    root = put_files(tmp_path, {"advice [1].TXT": b"wanted", "advice 1.TXT": b"other"})
+    assert rows_of(files.read_texts(spark, f"{root}/advice [1].TXT"), "text") == [("wanted",)]
+
+
 def test_an_empty_folder_gives_no_rows_in_the_same_columns(spark, tmp_path):
     texts = files.read_texts(spark, str(tmp_path))
     assert (texts.columns, texts.count()) == (["doc_id", "relative_path", "size_bytes", "text"], 0)
