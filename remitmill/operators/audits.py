@@ -1,4 +1,4 @@
-"""Judge the quality of what models and patterns made of the documents."""
+"""Measure the quality of what models and patterns made of the documents."""
 
 from __future__ import annotations
 

@@ -42,7 +42,7 @@ def richest_per_invoice(entries: DataFrame) -> DataFrame:
     unique = first_of_equal_entries(entries.select(*SAME_ENTRY, "row_no", info_count().alias("info_count")))
     kept = best_per_group(unique.drop("entry_type", "amount_settled"), ["doc_id", "invoice_number"], _richest_first())
     numbered = number_rows(kept.drop("invoice_number"), "output_no", ["doc_id"], -F.col("info_count"), "row_no")
-    return counted_once(entries.join(numbered, list(ROW_KEY)), *FINAL_FIELDS, "info_count", "output_no")
+    return entries.select(*ROW_KEY, *FINAL_FIELDS).join(numbered, list(ROW_KEY)).distinct()
 
 
 def richest_per_document_number(entries: DataFrame) -> DataFrame:

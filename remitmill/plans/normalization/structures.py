@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from remitmill.operators import audits, normalization, reconciliation
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.structures import read_structures, write_structures
+from remitmill.sources.files import scan_files
+from remitmill.sources.structures import file_structures, unreadable_files, write_structures
 from remitmill.sources.tables import read_for_parsing, read_table
 
 
@@ -57,7 +57,7 @@ def heading_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often header patterns agree with the model, to judge whether one may fill the other's gaps."""
+    """How often header patterns agree with the model, to decide whether one may fill the other's gaps."""
     return audits.header_agreement(_structures(spark, data_dir))
 
 
@@ -67,7 +67,7 @@ def save_and_reload_structures(spark: SparkSession, data_dir: str, output: str |
     Files that can't be read are listed in the report ``unreadable_files``.
     """
     folder = RunFolder(spark, output)
-    reloaded = read_structures(spark, write_structures(_structures(spark, data_dir), folder))
-    digest = folder.save("reloaded", audits.structure_sizes(reloaded, "relative_path", "is_readable"))
-    folder.report("unreadable_files", digest.where(~F.col("is_readable")).select("relative_path").distinct())
+    files = scan_files(spark, write_structures(_structures(spark, data_dir), folder), "*.json")
+    digest = folder.save("reloaded", audits.structure_sizes(file_structures(files), "relative_path", "is_readable"))
+    folder.report("unreadable_files", unreadable_files(files, digest))
     return digest.where("is_readable").drop("relative_path", "is_readable")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.extractors.models import Model
@@ -16,28 +16,32 @@ from remitmill.plans.runs import stages
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources import pdf, workbooks
-from remitmill.sources.files import read_texts, scan_files
+from remitmill.sources.files import file_texts, scan_files, skipped_files
 
 
-def _readable(decoded: DataFrame, folder: RunFolder) -> DataFrame:
-    """Store what was decoded, list the files that couldn't be opened, and go on with the others."""
+def _readable(files: DataFrame, decoded: DataFrame, folder: RunFolder) -> DataFrame:
+    """Store what was decoded, list the files that couldn't be read or decoded, and go on with the others."""
     stored = folder.save("decoded", decoded)
-    folder.report("unreadable_files", stored.where(F.isnotnull("read_error")).select("relative_path", "read_error"))
+    undecodable = stored.where(F.isnotnull("read_error")).select("relative_path", "read_error")
+    unread = skipped_files(files, stored).withColumn("read_error", F.lit("The file can't be read."))
+    folder.report("unreadable_files", undecodable.union(unread))
     return stored.where(F.isnull("read_error"))
 
 
-def _pdf_texts(spark: SparkSession, source: str, folder: RunFolder) -> DataFrame:
-    pages = _readable(pdf.page_rows(scan_files(spark, source, "*.pdf")), folder)
+def _pdf_texts(source: str, folder: RunFolder) -> DataFrame:
+    files = scan_files(folder.spark, source, "*.pdf")
+    pages = _readable(files, pdf.page_rows(files), folder)
     return assemble_documents(pages.select("doc_id").distinct(), pages)
 
 
-def _sheet_rows(spark: SparkSession, source: str, folder: RunFolder) -> DataFrame:
-    rows = _readable(workbooks.workbook_rows(scan_files(spark, source, "*.xlsx")), folder)
-    return workbooks.sheets_as_documents(rows)
+def _sheet_rows(source: str, folder: RunFolder) -> DataFrame:
+    files = scan_files(folder.spark, source, "*.xlsx")
+    return workbooks.sheets_as_documents(_readable(files, workbooks.workbook_rows(files), folder))
 
 
-def _plain_texts(spark: SparkSession, source: str, folder: RunFolder) -> DataFrame:
-    return _readable(read_texts(spark, source).withColumn("read_error", F.lit(None).cast("string")), folder)
+def _plain_texts(source: str, folder: RunFolder) -> DataFrame:
+    files = scan_files(folder.spark, source, "*.txt")
+    return _readable(files, file_texts(files).withColumn("read_error", F.lit(None).cast("string")), folder)
 
 
 READERS = {"pdf": _pdf_texts, "excel": _sheet_rows, "text": _plain_texts}
@@ -45,7 +49,7 @@ READERS = {"pdf": _pdf_texts, "excel": _sheet_rows, "text": _plain_texts}
 
 def extract_by_rules(source: str, input_type: str, folder: RunFolder) -> DataFrame:
     """The final rows of one file or of all files of a type below a folder, without any model call."""
-    documents = READERS[input_type](folder.spark, source, folder)
+    documents = READERS[input_type](source, folder)
     if input_type == "excel":
         entries = publish_entries(sheet_entries(documents), folder)
     else:
@@ -61,5 +65,5 @@ def extract_by_model(
     run: Callable[[DataFrame, Model, RunFolder], DataFrame] = stages.plain_run,
 ) -> DataFrame:
     """The result of one of the runs in ``stages`` over the same files. The model sees sheets as aligned text."""
-    documents = READERS[input_type](folder.spark, source, folder)
+    documents = READERS[input_type](source, folder)
     return run(render_sheets(documents) if input_type == "excel" else documents, model, folder)

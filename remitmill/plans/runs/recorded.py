@@ -73,7 +73,8 @@ def resumable_folder_run(
         documents = with_header(join_pages(pages.join(files, "doc_id", "left_semi")))
         return stages.final_rows(stages.model_items(files, model), documents)
 
-    increments = by_month(readable_pdfs(read_table(spark, data_dir, "advice_files")), "received_at")
+    inbox = readable_pdfs(read_table(spark, data_dir, "advice_files"))
+    increments = by_month(FileTable(spark, root).unfinished(inbox) if use_cache else inbox, "received_at")
     if rehearse_stop and increments:
         FileTable(spark, root).prepare(increments[0], process, use_cache)
 

@@ -63,4 +63,4 @@ def stream_extraction_timeouts(spark: SparkSession, data_dir: str, output: str |
     folder, store = _folder_and_store(spark, output)
     tables = ["advice_files", "extraction_replies"]
     backfill(spark, data_dir, tables, folder, partial(timeouts.match_replies, store=store))
-    return timeouts.final_outcomes(store)
+    return folder.save("outcomes", timeouts.final_outcomes(store))

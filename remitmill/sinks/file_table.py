@@ -26,12 +26,16 @@ class FileTable:
         Files that are finished already are left out, unless ``use_cache`` is off.
         """
         if use_cache:
-            files = files.join(self.finished_files(), "doc_id", "left_anti")
+            files = self.unfinished(files)
         increment = self._store.begin()
         taken = increment.write("files", files.select("doc_id", "path", "received_at"))
         increment.write("rows", process(taken).select(*ROW_KEY, *FINAL_FIELDS))
         return increment
 
+    def unfinished(self, files: DataFrame) -> DataFrame:
+        """Those of the files that no committed increment has processed."""
+        return files.join(self.finished_files(), "doc_id", "left_anti")
+
     def finished_files(self) -> DataFrame:
         """Every file that was processed, once for each increment that did so."""
         return self._store.read("files", FILES_SCHEMA)

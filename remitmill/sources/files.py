@@ -45,7 +45,16 @@ def scan_files(spark: SparkSession, path: str, pattern: str, doc_id: Column | No
     )
 
 
-def read_texts(spark: SparkSession, path: str, doc_id: Column | None = None) -> DataFrame:
-    """Each UTF-8 ``*.txt`` file as one ``text``, exactly as written."""
-    files = scan_files(spark, path, "*.txt", doc_id)
+def skipped_files(files: DataFrame, results: DataFrame) -> DataFrame:
+    """The ``relative_path`` of the scanned files from which no result came. This opens none of them again."""
+    return files.select("relative_path").join(results.select("relative_path").distinct(), "relative_path", "left_anti")
+
+
+def file_texts(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by its ``text``, exactly as written. Bytes that aren't UTF-8 become U+FFFD."""
     return files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+
+
+def read_texts(spark: SparkSession, path: str, doc_id: Column | None = None) -> DataFrame:
+    """Each ``*.txt`` file below a folder as one document."""
+    return file_texts(scan_files(spark, path, "*.txt", doc_id))

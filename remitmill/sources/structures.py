@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.schemas import FINANCIAL_ENTRIES_TYPE, GLOBAL_METADATA_TYPE, HEADER_TYPE
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.files import scan_files
+from remitmill.sources.files import skipped_files
 
 STRUCTURE_TYPE = (
     f"struct<doc_id bigint, metadata {HEADER_TYPE},"
@@ -29,22 +29,24 @@ def write_structures(structures: DataFrame, folder: RunFolder, name: str = "stru
     return folder.write(name, objects.write.options(maxRecordsPerFile=STRUCTURES_PER_FILE, ignoreNullFields=False).json)
 
 
-def read_structures(spark: SparkSession, path: str) -> DataFrame:
-    """The structures in all ``*.json`` files, be they one per line, indented over many lines, or in an array.
+def file_structures(files: DataFrame) -> DataFrame:
+    """The structures in scanned JSON files, be they one per line, indented over many lines, or in an array.
 
     A file or an object that can't be read gives one row whose ``is_readable`` is false.
     """
     text = F.regexp_replace(F.col("content").cast("string"), BETWEEN_OBJECTS, "},{")
     listed = F.when(text.rlike(r"^\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     saved = F.explode_outer(F.from_json(listed, f"array<{STRUCTURE_TYPE}>")).alias("saved")
-    return (
-        scan_files(spark, path, "*.json")
-        .select("relative_path", saved)
-        .select(
-            "saved.doc_id",
-            F.col("saved.metadata").alias("header"),
-            "saved.table_data.*",
-            "relative_path",
-            F.isnotnull("saved.doc_id").alias("is_readable"),
-        )
+    return files.select("relative_path", saved).select(
+        "saved.doc_id",
+        F.col("saved.metadata").alias("header"),
+        "saved.table_data.*",
+        "relative_path",
+        F.isnotnull("saved.doc_id").alias("is_readable"),
     )
+
+
+def unreadable_files(files: DataFrame, structures: DataFrame) -> DataFrame:
+    """The files that couldn't be opened, or that hold anything but structures."""
+    malformed = structures.where(~F.col("is_readable")).select("relative_path").distinct()
+    return malformed.union(skipped_files(files, structures))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from remitmill.functions.dates import micros_between
 from remitmill.operators.pages import join_pages
+from remitmill.operators.relational import attach
 from remitmill.schemas import TABLES
 from remitmill.sinks.increments import Increment, IncrementStore
 from remitmill.streaming.runtime import into_store
@@ -22,7 +23,7 @@ def _complete_documents(pages: DataFrame) -> DataFrame:
         micros_between(F.min("read_at"), F.max("read_at")).alias("wait_micros"),
     )
     complete = progress.where("is_complete").drop("is_complete")
-    texts = join_pages(pages.join(complete, "doc_id", "left_semi"))
+    texts = join_pages(attach(pages, complete, ["doc_id"], "left_semi"))
     return complete.join(texts, "doc_id", "left").fillna({"text": "", "pages_used": 0})
 
 

@@ -1,4 +1,4 @@
-"""The learned models, judged on documents that they weren't trained on."""
+"""The learned models, scored on documents that they weren't trained on."""
 
 import pytest
 from pyspark.sql import functions as F

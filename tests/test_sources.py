@@ -6,7 +6,7 @@ from email.message import EmailMessage
 import pytest
 
 from remitmill.sources import files, mail, pdf, workbooks
-from remitmill.sources.structures import read_structures
+from remitmill.sources.structures import file_structures, unreadable_files
 from tests.samples import pdf_file, pdf_of, workbook_file
 from tests.support import put_files, rows_of
 
@@ -102,8 +102,12 @@ def test_saved_structures_are_read_in_any_json_layout(spark, tmp_path):
         "cut.json": json.dumps(saved(6))[:-9],
         "prose.json": "Sorry.",
     }
-    structures = read_structures(spark, put_files(tmp_path, {name: text.encode() for name, text in contents.items()}))
+    root = put_files(tmp_path, {name: text.encode() for name, text in contents.items()})
+    # A checksum file that doesn't fit makes the file system refuse the read.
+    put_files(tmp_path, {"rotten.json": json.dumps(saved(7)).encode(), ".rotten.json.crc": b"crc\0\0\0\2\0\0\0\0\0"})
+    scanned = files.scan_files(spark, root, "*.json")
+    structures = file_structures(scanned)
     entries = saved(0)["table_data"]["financial_entries"]
     readable = rows_of(structures.where("is_readable"), "doc_id", "financial_entries")
     assert readable == [(doc_id, entries) for doc_id in range(1, 6)]
-    assert rows_of(structures.where("not is_readable"), "relative_path") == [("cut.json",), ("prose.json",)]
+    assert rows_of(unreadable_files(scanned, structures)) == [("cut.json",), ("prose.json",), ("rotten.json",)]
