@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.arrays import first_where, length_of, let, numbers_up_to
 from remitmill.functions.json_values import array_member, as_array, as_string, is_object, member, parse_json
 from remitmill.operators.extraction_replies import parse_replies, reply_sizes
 from remitmill.operators.final_table import fields_from_json
-from remitmill.operators.relational import attach, best_per_group, counted_once, explode_numbered, stack
+from remitmill.operators.relational import attach, best_per_group, counted_once, explode_numbered, running_total, stack
 from remitmill.schemas import ATTEMPT_KEY, BANK_RECEIPT, BATCH_KEY, BATCH_SIZE, HEADINGS, MAX_ATTEMPTS, TRY_KEY
 
 # The members under which models wrap their item list, in the order in which they are looked for.
@@ -86,12 +86,12 @@ def due_replies(replies: DataFrame, structures: DataFrame) -> DataFrame:
 def chosen_replies(replies: DataFrame, structures: DataFrame) -> DataFrame:
     """The raw reply that counts for each due batch, with the number of ``rows_before`` it in its document.
 
-    Choosing and counting work on a few integers per batch, and a document has no more due batches than one
-    extraction reply lists entries. The reply texts are then fetched by batch, so a long document spreads out.
+    Choosing and counting work on a few integers per batch. The reply texts are fetched afterwards, by batch,
+    so that a long document is spread over many tasks.
     """
-    earlier = Window.partitionBy(*TRY_KEY).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("item_count").over(earlier), F.lit(0)).alias("rows_before")
-    places = choose_attempts(due_replies(replies, structures)).select(*ATTEMPT_KEY, rows_before)
+    chosen, item_count = choose_attempts(due_replies(replies, structures)), F.col("item_count")
+    counted = running_total(chosen, "rows_so_far", item_count, TRY_KEY, "batch_no")
+    places = counted.select(*ATTEMPT_KEY, (F.col("rows_so_far") - item_count).alias("rows_before"))
     fetched = replies.join(places, list(ATTEMPT_KEY))
     return counted_once(fetched, "rows_before", "entries_sent", "content", key=ATTEMPT_KEY)
 

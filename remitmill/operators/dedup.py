@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.entries import document_number
-from remitmill.operators.relational import best_per_group, counted_once, number_rows
+from remitmill.operators.relational import best_per_group, counted_once, running_total
 from remitmill.schemas import FINAL_FIELDS, ROW_KEY
 
 SAME_ENTRY = ("doc_id", "invoice_number", "entry_type", "amount_settled")
@@ -41,7 +41,8 @@ def richest_per_invoice(entries: DataFrame) -> DataFrame:
     # The three steps work on a few columns, and only the rows that survive them are fetched in full.
     unique = first_of_equal_entries(entries.select(*SAME_ENTRY, "row_no", info_count().alias("info_count")))
     kept = best_per_group(unique.drop("entry_type", "amount_settled"), ["doc_id", "invoice_number"], _richest_first())
-    numbered = number_rows(kept.drop("invoice_number"), "output_no", ["doc_id"], -F.col("info_count"), "row_no")
+    counted = running_total(kept, "place", F.lit(1), ["doc_id"], "row_no", tier=-F.col("info_count"))
+    numbered = counted.select(*ROW_KEY, "info_count", F.col("place").cast("int").alias("output_no"))
     return entries.select(*ROW_KEY, *FINAL_FIELDS).join(numbered, list(ROW_KEY)).distinct()
 
 

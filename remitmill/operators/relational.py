@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from remitmill.schemas import ROW_KEY
 
-# Rows are numbered in blocks of at most 2 ** 12 positions.
+# Running totals are formed in blocks of at most 2 ** 12 positions.
 BLOCK_BITS = 12
 
 
@@ -67,16 +67,22 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(renamed, same_keys, how).drop(*(f"fact_{key}" for key in keys))
 
 
-def number_rows(rows: DataFrame, name: str, group: Sequence[str], tier: Column, position: str) -> DataFrame:
-    """Number each group's rows from 1, by ``tier`` and then by the unique integer ``position``.
+def running_total(
+    rows: DataFrame, name: str, value: Column, group: Sequence[str], position: str, tier: Column | None = None
+) -> DataFrame:
+    """Add the sum of ``value`` over the group's rows up to this one, by ``tier`` and the unique integer ``position``.
 
-    No task sorts a whole group: rows are numbered within bounded blocks of positions, and only the
-    blocks' sizes meet per group. ``tier`` should have few values.
+    No task sees a whole group: rows are summed within bounded blocks of positions, and only the blocks'
+    totals meet per group. ``tier`` should have few values.
     """
-    blocked = rows.withColumns({"tier": tier, "block": F.shiftright(position, BLOCK_BITS)})
-    block_key = [*group, "tier", "block"]
-    earlier = Window.partitionBy(*group).orderBy("tier", "block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocked.groupBy(*block_key).count().select(*block_key, F.sum("count").over(earlier).alias("offset"))
-    in_block = blocked.withColumn(name, F.row_number().over(Window.partitionBy(*block_key).orderBy(position)))
-    number = (F.col(name) + F.coalesce("offset", F.lit(0))).cast("int")
-    return in_block.join(offsets, block_key).select(*rows.columns, number.alias(name))
+    block = F.shiftright(position, BLOCK_BITS)
+    order = {"block": block} if tier is None else {"tier": tier, "block": block}
+    blocked, block_key = rows.withColumns(order), [*group, *order]
+
+    earlier_blocks = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy(*block_key).agg(F.sum(value).alias("total"))
+    offsets = totals.select(*block_key, F.sum("total").over(earlier_blocks).alias("offset")).dropna(subset="offset")
+
+    so_far = Window.partitionBy(*block_key).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    joined = blocked.withColumn(name, F.sum(value).over(so_far)).join(offsets, block_key, "left")
+    return joined.select(*rows.columns, (F.col(name) + F.coalesce("offset", F.lit(0))).alias(name))

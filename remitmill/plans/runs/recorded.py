@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,17 @@ def file_outcome_report(spark: SparkSession, data_dir: str, output: str | None =
     return outcomes
 
 
+def _rows_of_files(pages: DataFrame, model: RecordedModel, files: DataFrame) -> DataFrame:
+    """The main job's rows for a part of the inbox.
+
+    Ids mostly grow with arrival, so the part's range of ids lets the scans skip the other months' data.
+    """
+    in_range = F.col("doc_id").between(*files.agg(F.min("doc_id"), F.max("doc_id")).first())
+    documents = with_header(join_pages(pages.where(in_range).join(files, "doc_id", "left_semi")))
+    replies = RecordedModel(model.extraction_replies.where(in_range), model.batch_replies.where(in_range))
+    return stages.final_rows(stages.model_items(files, replies), documents)
+
+
 def resumable_folder_run(
     spark: SparkSession, data_dir: str, output: str | None = None, use_cache: bool = True, rehearse_stop: bool = True
 ) -> DataFrame:
@@ -67,18 +80,13 @@ def resumable_folder_run(
     the worst moment for a stop, and then starts over from what is stored.
     """
     root = RunFolder(spark, output).path("file_table")
-    model, pages = RecordedModel.load(spark, data_dir), read_table(spark, data_dir, "advice_pages")
-
-    def process(files: DataFrame) -> DataFrame:
-        documents = with_header(join_pages(pages.join(files, "doc_id", "left_semi")))
-        return stages.final_rows(stages.model_items(files, model), documents)
-
+    process = partial(_rows_of_files, read_table(spark, data_dir, "advice_pages"), RecordedModel.load(spark, data_dir))
     inbox = readable_pdfs(read_table(spark, data_dir, "advice_files"))
-    increments = by_month(FileTable(spark, root).unfinished(inbox) if use_cache else inbox, "received_at")
-    if rehearse_stop and increments:
-        FileTable(spark, root).prepare(increments[0], process, use_cache)
 
-    table = FileTable(spark, root)
-    for files in increments:
-        table.prepare(files, process, use_cache).commit()
+    table = FileTable(spark, root, process, use_cache)
+    increments = by_month(table.due(inbox), "received_at")
+    if rehearse_stop and increments:
+        table.prepare(increments[0])
+        table = FileTable(spark, root, process, use_cache)
+    table.merge(increments)
     return table.entries()

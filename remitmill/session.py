@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -32,8 +32,12 @@ def build_session(workers: int | None = None) -> SparkSession:
     return configure(builder.getOrCreate())
 
 
+def overlapping(spark: SparkSession, actions: Sequence[Callable[[], Any]], at_once: int) -> Iterator[Any]:
+    """The results of independent Spark actions in their order, with up to ``at_once`` of them under way."""
+    with ThreadPoolExecutor(at_once) as pool:
+        yield from pool.map(lambda action: action(), [inheritable_thread_target(spark)(action) for action in actions])
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    return list(overlapping(spark, actions, len(actions)))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.schemas import FINAL_FIELDS, FINAL_SCHEMA, ROW_KEY
+from remitmill.session import overlapping
 from remitmill.sinks.increments import Increment, IncrementStore
 
 FILES_SCHEMA = "doc_id bigint, path string, received_at timestamp_ntz"
@@ -17,24 +19,31 @@ ROWS_SCHEMA = f"doc_id bigint, row_no int, {FINAL_SCHEMA}"
 class FileTable:
     """The record of finished files and the rows they gave. An increment adds to both or to neither."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, process: Callable[[DataFrame], DataFrame], use_cache: bool = True
+    ):
+        """``process`` makes the final rows of the files that it is given."""
         self._store = IncrementStore(spark, root)
-
-    def prepare(self, files: DataFrame, process: Callable[[DataFrame], DataFrame], use_cache: bool = True) -> Increment:
-        """Write the rows that ``process`` makes of the files. They count as finished once the result is committed.
-
-        Files that are finished already are left out, unless ``use_cache`` is off.
-        """
-        if use_cache:
-            files = self.unfinished(files)
-        increment = self._store.begin()
-        taken = increment.write("files", files.select("doc_id", "path", "received_at"))
-        increment.write("rows", process(taken).select(*ROW_KEY, *FINAL_FIELDS))
+        self._process = process
+        self._use_cache = use_cache
+
+    def merge(self, increments: Sequence[DataFrame], at_once: int = 3) -> None:
+        """Process and record increments of files in the given order. On a backlog, the next ones start early."""
+        numbered = enumerate(increments, start=self._store.next_number())
+        preparations = [partial(self.prepare, files, number) for number, files in numbered]
+        for increment in overlapping(self._store.spark, preparations, at_once):
+            increment.commit()
+
+    def prepare(self, files: DataFrame, number: int | None = None) -> Increment:
+        """Write the rows of the files that are due. They count as finished once the result is committed."""
+        increment = self._store.begin(number)
+        taken = increment.write("files", self.due(files).select("doc_id", "path", "received_at"))
+        increment.write("rows", self._process(taken).select(*ROW_KEY, *FINAL_FIELDS))
         return increment
 
-    def unfinished(self, files: DataFrame) -> DataFrame:
-        """Those of the files that no committed increment has processed."""
-        return files.join(self.finished_files(), "doc_id", "left_anti")
+    def due(self, files: DataFrame) -> DataFrame:
+        """Those of the files that aren't finished yet; all of them if the cache is off."""
+        return files.join(self.finished_files(), "doc_id", "left_anti") if self._use_cache else files
 
     def finished_files(self) -> DataFrame:
         """Every file that was processed, once for each increment that did so."""

@@ -104,24 +104,38 @@ def test_a_stopped_merge_changes_nothing(spark, folder, monkeypatch):
     assert rows_of(restarted.entries(), "doc_id", "row_no") == [(2, 1)]
 
 
+def file_table(spark, folder, stamp, use_cache=True):
+    """A table whose processing gives every file below 9 one row with the stamp, and fails on file 13."""
+
+    def process(files):
+        if not files.where("doc_id = 13").isEmpty():
+            raise InterruptedError
+        fields = dict.fromkeys(FINAL_FIELDS, F.lit(stamp)) | {"row_no": F.lit(1), "amount_settled": F.lit(1.0)}
+        return files.where("doc_id < 9").withColumns(fields)
+
+    return FileTable(spark, folder.root, process, use_cache)
+
+
+def listing(spark, *files):
+    return frame(spark, "advice_files", [(doc_id, path, datetime(2026, 1, doc_id)) for doc_id, path in files])
+
+
+def stored_rows(spark, folder):
+    return rows_of(file_table(spark, folder, "unused").entries(), "doc_id", "path", "invoice_number")
+
+
 def test_finished_files_are_not_redone_and_newer_files_replace_older_ones(spark, folder):
-    def prepare(stamp, *files, use_cache=True):
-        """Gives every file below 9 one row, stamped with the call that made it."""
-
-        def process(taken):
-            fields = dict.fromkeys(FINAL_FIELDS, F.lit(stamp)) | {"row_no": F.lit(1), "amount_settled": F.lit(1.0)}
-            return taken.where("doc_id < 9").withColumns(fields)
-
-        listed = frame(spark, "advice_files", [(doc_id, path, datetime(2026, 1, doc_id)) for doc_id, path in files])
-        return FileTable(spark, folder.root).prepare(listed, process, use_cache)
-
-    def stored():
-        return rows_of(FileTable(spark, folder.root).entries(), "doc_id", "path", "invoice_number")
-
-    prepare("stopped", (2, "a"))
-    assert stored() == []
-    prepare("first", (2, "a")).commit()
-    prepare("second", (1, "a"), (2, "a"), (3, "b")).commit()
-    assert stored() == [(2, "a", "first"), (3, "b", "second")]
-    prepare("uncached", (2, "a"), (9, "b"), use_cache=False).commit()
-    assert stored() == [(2, "a", "uncached")]
+    file_table(spark, folder, "stopped").prepare(listing(spark, (2, "a")))
+    assert stored_rows(spark, folder) == []
+    file_table(spark, folder, "first").merge([listing(spark, (2, "a"))] * 2)
+    file_table(spark, folder, "second").merge([listing(spark, (1, "a"), (2, "a"), (3, "b"))])
+    assert stored_rows(spark, folder) == [(2, "a", "first"), (3, "b", "second")]
+    file_table(spark, folder, "uncached", use_cache=False).merge([listing(spark, (2, "a"), (9, "b"))])
+    assert stored_rows(spark, folder) == [(2, "a", "uncached")]
+
+
+def test_increments_are_recorded_in_order_up_to_the_one_that_fails(spark, folder):
+    increments = [listing(spark, file) for file in ((1, "a"), (13, "b"), (3, "c"))]
+    with pytest.raises(InterruptedError):
+        file_table(spark, folder, "first").merge(increments)
+    assert stored_rows(spark, folder) == [(1, "a", "first")]
