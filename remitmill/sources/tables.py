@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLES[name].schema).parquet(_table_path(data_dir, name))
 
 
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the table is one file that is too small to give every core a piece."""
+    size = filesystem.file_size(spark, _table_path(data_dir, name))
+    return size is not None and size < spark.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, for jobs that do much work per row.
 
@@ -29,10 +35,9 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     Any other table is parsed where it is read, without a shuffle.
     """
     rows = read_table(spark, data_dir, name)
-    size, cores = filesystem.file_size(spark, _table_path(data_dir, name)), spark.sparkContext.defaultParallelism
-    if size is None or size >= cores * SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *TABLES[name].key)
+    if is_small(spark, data_dir, name):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *TABLES[name].key)
+    return rows
 
 
 def by_month(rows: DataFrame, moment: str) -> list[DataFrame]:

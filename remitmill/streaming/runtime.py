@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from remitmill.schemas import TABLES
-from remitmill.session import configure
+from remitmill.session import configure, settings
 from remitmill.sinks.increments import Increment, IncrementStore
 
 # Without watermarks the state only grows, so it is kept on disk instead of on the heap.
@@ -65,26 +64,16 @@ def latest_rows(store: IncrementStore, table: str, schema: str, key: Sequence[st
     return changes.groupBy(*key).agg(*(F.max_by(name, "increment").alias(name) for name in values))
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job with its state on disk, unless the session says otherwise."""
-    # Left alone, Spark looks up each new file of an increment in a task of its own.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, STATE_SETTINGS | listing):
+    """Start a job with its state on disk, unless the session says otherwise. The session's own settings stay."""
+    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with settings(spark, unset):
         return job.start()
 
 
 def drain(spark: SparkSession, job: DataStreamWriter) -> None:
     """Start or resume a job, work off everything that has arrived, and stop."""
-    start(spark, job.trigger(availableNow=True)).awaitTermination()
+    # Left alone, Spark looks up each new file of an increment in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with settings(spark, listing):
+        start(spark, job.trigger(availableNow=True)).awaitTermination()

@@ -3,7 +3,6 @@
 import csv
 import json
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -58,22 +57,6 @@ def assert_matches_sql(result, data_dir, statement):
     assert not surplus and not lacking, f"surplus rows {surplus}, lacking rows {lacking}"
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def evaluate(spark, function, values):
     """The results of a column function for a list of strings, in their order."""
     inputs = frame(spark, "position int, value string", enumerate(values))

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from remitmill.plans.streams.backfills import stream_inbox_to_entries
 from remitmill.schemas import ENTRY_FIELDS
 from remitmill.sinks.increments import Increment, IncrementStore
 from remitmill.streaming import batch_progress, inbox, ledger_feed, page_assembly, timeouts
@@ -139,3 +140,9 @@ def test_only_timestamps_decide_on_a_timeout(spark, tmp_path, store):
         (3, "timed_out", None, None),
         (4, "failed", "one", 1_000_000),
     ]
+
+
+def test_a_backfill_refuses_a_folder_that_holds_an_earlier_one(spark, sample_tables, folder):
+    Path(folder.path("inbox")).mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        stream_inbox_to_entries(spark, sample_tables, folder.root)
