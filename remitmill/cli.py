@@ -27,7 +27,7 @@ def _extract(options: argparse.Namespace, folder: RunFolder) -> DataFrame:
         return files.extract_by_rules(options.source, options.type, folder)
     provider = PROVIDERS.get(options.provider) or provider_from_environment()
     cache_folder = RunFolder(folder.spark) if options.no_cache else folder
-    cache = ReplyCache(folder.spark, cache_folder.path("reply_cache"))
+    cache = ReplyCache(folder.spark, cache_folder.path("reply_cache"), options.portions)
     model = LiveModel.hosted(ChatClient(provider, options.model), cache, folder)
     model = replace(model, add_preamble=options.run == "fallback")
     return files.extract_by_model(options.source, options.type, folder, model, RUNS[options.run])
@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--model", help="the provider's model, if not its default")
     extract.add_argument("--run", choices=RUNS, default="plain", help="the kind of model run")
     extract.add_argument("--no-cache", action="store_true", help="ask again even if the output folder holds a reply")
+    extract.add_argument("--portions", type=int, default=1, help="store replies in this many steps, for long runs")
     extract.set_defaults(action=_extract)
 
     run = commands.add_parser("run", parents=[shared], help="run a ready-made job and save its result")

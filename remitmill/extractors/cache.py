@@ -18,10 +18,14 @@ def request_key(extractor: Extractor, occasion: str = "") -> Column:
 
 
 class ReplyCache:
-    """Stored replies by request. Failed calls are recorded, and made again next time."""
+    """Stored replies by request. Failed calls are recorded, and made again next time.
 
-    def __init__(self, spark: SparkSession, root: str):
+    New requests are asked in ``portions``, each stored before the next, so a stop wastes at most one portion.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, portions: int = 1):
         self._store = IncrementStore(spark, root)
+        self._portions = portions
 
     def answer(self, requests: DataFrame, extractor: Extractor, occasion: str = "") -> DataFrame:
         """Replace column ``request`` by its ``request_key`` and the reply's ``content``, or the call's ``error``.
@@ -31,20 +35,22 @@ class ReplyCache:
         """
         keyed = requests.select("*", request_key(extractor, occasion))
         known = self._store.read("replies", REPLIES_SCHEMA).where(F.isnull("error")).drop("increment")
-
         unanswered = keyed.select("request_key", "request").join(known, "request_key", "left_anti").distinct()
+        portion = F.pmod(F.xxhash64("request_key"), F.lit(self._portions))
+        fresh = [self._ask(unanswered.where(portion == number), extractor) for number in range(self._portions)]
+        return attach(keyed.drop("request"), stack([known, *fresh]), ["request_key"])
+
+    def _ask(self, requests: DataFrame, extractor: Extractor) -> DataFrame:
         # Calls are slow but small, so their number of tasks must not be left to the size of the data.
-        spread = unanswered.repartition(self._call_tasks(), "request_key")
-        replies = spread.select("request_key", extractor.answer(F.col("request")).alias("reply")).select(
+        spark = self._store.spark
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        answered = requests.repartition(tasks, "request_key").withColumn("reply", extractor.answer(F.col("request")))
+        replies = answered.select(
             "request_key",
             F.col("reply.result").alias("content"),
             F.coalesce("reply.error", F.when(F.isnull("reply.result"), "The reply is null.")).alias("error"),
         )
         increment = self._store.begin()
-        fresh = increment.write("replies", replies)
+        stored = increment.write("replies", replies)
         increment.commit()
-        return attach(keyed.drop("request"), stack([known, fresh]), ["request_key"])
-
-    def _call_tasks(self) -> int:
-        spark = self._store.spark
-        return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return stored

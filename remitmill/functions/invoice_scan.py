@@ -14,7 +14,7 @@ AMOUNT_REACH = 200
 
 @dataclass(frozen=True)
 class ScanMode:
-    """The patterns of one scan. Each has one group, and ASCII case is ignored."""
+    """The patterns of one scan. Each has one group, ASCII case is ignored, and a number starts with "inv"."""
 
     number: str
     amount: str
@@ -40,15 +40,17 @@ SCAN_MODES = {
 def invoice_matches(text: Column | str, mode: ScanMode = SCAN_MODES["repaired"]) -> Column:
     """All matches in text order, as ``struct<invoice_number, amount_paid>``. The amount stays text."""
     # A lookahead captures the text near each match without consuming it, so neighbourhoods may overlap.
-    with_context = rf"(?is)(?={mode.number})(?=(.{{0,{AMOUNT_REACH}}})){mode.number}"
-    matches = F.zip_with(
-        F.regexp_extract_all(text, F.lit(f"(?i){mode.number}"), 1),
-        F.regexp_extract_all(text, F.lit(with_context), 2),
-        lambda number, context: F.struct(
-            number.alias("invoice_number"),
-            F.replace(non_empty(F.regexp_extract(context, f"(?i){mode.amount}", 1)), F.lit(",")).alias("amount_paid"),
-        ),
-    )
+    # It runs on to the end of a number that is longer than the reach.
+    with_context = rf"(?is)(?=inv)(?=(.{{0,{AMOUNT_REACH}}}[:\s]*+[A-Z0-9/-]*+)){mode.number}"
+
+    def match(context: Column) -> Column:
+        amount = F.regexp_extract(F.substring(context, 1, AMOUNT_REACH), f"(?i){mode.amount}", 1)
+        return F.struct(
+            F.regexp_extract(context, f"(?i){mode.number}", 1).alias("invoice_number"),
+            F.replace(non_empty(amount), F.lit(",")).alias("amount_paid"),
+        )
+
+    matches = F.transform(F.regexp_extract_all(text, F.lit(with_context), 1), match)
     if mode.needs_digit:
         return F.filter(matches, lambda match: match["invoice_number"].rlike(r"\d"))
     return matches

@@ -14,6 +14,7 @@ from remitmill.extractors.hosted import PROVIDERS, ChatClient, Provider
 from remitmill.extractors.requests import RETRY_NOTE
 from remitmill.plans.model_calls.hosted import hosted_model_entry_normalization, hosted_model_table_extraction
 from remitmill.plans.model_calls.requests import cached_extractor_stage
+from remitmill.sinks.increments import Increment
 from tests.samples import PRINTED_MAIL
 from tests.support import frame, rows_of, write_tables
 
@@ -56,6 +57,23 @@ def test_each_distinct_request_is_paid_for_once_and_failures_are_asked_again(spa
     assert logged_calls(call_log) == ["a", "b", "bad", "bad", "c"]
 
 
+def test_a_stop_wastes_only_the_portion_under_way(spark, folder, call_log, monkeypatch):
+    cache, commit = ReplyCache(spark, folder.root, portions=3), Increment.commit
+    asked = frame(spark, "request string", [(letter,) for letter in "abcdefghijklmnopqrstuvwxyz"])
+
+    def stop_at_the_second(increment):
+        if increment.store.committed():
+            raise InterruptedError
+        commit(increment)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Increment, "commit", stop_at_the_second)
+        cache.answer(asked, shouting_extractor(call_log))
+    calls_before_the_stop = len(logged_calls(call_log))
+    assert cache.answer(asked, shouting_extractor(call_log)).where("content is not null").count() == 26
+    assert 0 < len(logged_calls(call_log)) - 26 < calls_before_the_stop
+
+
 def test_another_extractor_or_a_retry_is_not_served_old_replies(spark, folder, call_log):
     cache, asked = ReplyCache(spark, folder.root), frame(spark, "request string", [("a",)])
     cache.answer(asked, shouting_extractor(call_log))
