@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.entries import document_number
-from remitmill.operators.relational import best_per_group, counted_once, running_total
+from remitmill.operators.relational import best_per_group, document_rows, running_total
 from remitmill.schemas import FINAL_FIELDS, ROW_KEY
 
 SAME_ENTRY = ("doc_id", "invoice_number", "entry_type", "amount_settled")
@@ -28,7 +28,7 @@ def first_of_equal_entries(entries: DataFrame, position: str = "row_no") -> Data
 
 def exact_entries(entries: DataFrame) -> DataFrame:
     """Like ``first_of_equal_entries``, with the ``group_size`` that each kept row stands for."""
-    kept = best_per_group(counted_once(entries, *FINAL_FIELDS), SAME_ENTRY, "row_no", F.count("*").alias("group_size"))
+    kept = best_per_group(document_rows(entries, *FINAL_FIELDS), SAME_ENTRY, "row_no", F.count("*").alias("group_size"))
     return kept.select(*ROW_KEY, *FINAL_FIELDS, "group_size")
 
 
@@ -48,7 +48,7 @@ def richest_per_invoice(entries: DataFrame) -> DataFrame:
 
 def richest_per_document_number(entries: DataFrame) -> DataFrame:
     """The fullest row per document number, whichever field holds it. Rows without a number all stay."""
-    rows = counted_once(entries, *FINAL_FIELDS).withColumns(
+    rows = document_rows(entries, *FINAL_FIELDS).withColumns(
         {"document_number": document_number(), "info_count": info_count()}
     )
     grouped = rows.withColumn("unnumbered_row", F.when(F.isnull("document_number"), F.col("row_no")))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from remitmill.functions.amounts import coerced_amount
 from remitmill.functions.dates import printed_date
 from remitmill.functions.json_values import as_number, as_string, as_text, member
-from remitmill.operators.relational import attach, counted_once
-from remitmill.schemas import HEADINGS, ITEM_KEY, ROW_KEY, TDS
+from remitmill.operators.relational import attach, document_rows
+from remitmill.schemas import HEADINGS, ROW_KEY, TDS
 
 # The final fields that the header can fill, and the header fields that fill them.
 HEADER_FILLS = {"payment_advice_number": "payment_advice_no", "customer_name": "customer_name"}
@@ -48,7 +48,7 @@ def fields_from_json(item: Column) -> dict[str, Column]:
 def item_fields(items: DataFrame, fields: tuple[str, ...] = tuple(HEADINGS)) -> DataFrame:
     """The chosen final fields of saved items, as the model gave them, each item once."""
     values = fields_from_map(F.col("item"))
-    return counted_once(items, *(values[field].alias(field) for field in fields), key=ITEM_KEY)
+    return document_rows(items, *(values[field].alias(field) for field in fields), position="item_no")
 
 
 def fill_from_header(rows: DataFrame, fills: dict[str, str] = HEADER_FILLS) -> DataFrame:
@@ -72,7 +72,7 @@ def declared_form(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Ledger rows in the thirteen declared fields, with uniform dates, customer ids and tax withheld."""
     named_accounts = accounts.where(F.col("customer_name") != "")
     account_ids = named_accounts.groupBy("customer_name").agg(F.min("customer_id").alias("customer_id"))
-    rows = counted_once(
+    rows = document_rows(
         entries,
         "payment_date",
         "payment_advice_number",

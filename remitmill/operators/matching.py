@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.strings import ascii_upper, non_empty
-from remitmill.operators.relational import best_per_group, counted_once
+from remitmill.operators.relational import best_per_group, document_rows
 
 MAX_EDITS = 2
 # With eight segments a key holds three quarters of a name, which is more than the legal form that many names share.
@@ -52,7 +52,7 @@ def _with_keys(names: DataFrame, column: str, growths: list[int]) -> DataFrame:
 def match_accounts(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each distinct customer name, the closest account within two edits and how many are as close."""
     names = (
-        counted_once(entries.where(F.isnotnull("customer_name")), "customer_name")
+        document_rows(entries.where(F.isnotnull("customer_name")), "customer_name")
         .groupBy("customer_name")
         .agg(F.count("*").alias("entry_count"))
         .withColumn("printed", normalized_name("customer_name"))

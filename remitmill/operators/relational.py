@@ -8,13 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitmill.schemas import ROW_KEY
-
-# Running totals are formed in blocks of at most 2 ** 12 positions.
+# A document's rows travel together in blocks of 2 ** 8 positions; running totals are formed over 2 ** 12.
+TRAVEL_BITS = 8
 BLOCK_BITS = 12
 
 
-def counted_once(rows: DataFrame, *columns: Column | str, key: Sequence[str] = ROW_KEY) -> DataFrame:
+def counted_once(rows: DataFrame, *columns: Column | str, key: Sequence[str]) -> DataFrame:
     """The key and the given columns, without the copies that a repeated delivery left.
 
     Narrowing first keeps the shuffle small, and copies are merged before it.
@@ -22,6 +21,18 @@ def counted_once(rows: DataFrame, *columns: Column | str, key: Sequence[str] = R
     return rows.select(*key, *columns).distinct()
 
 
+def document_rows(rows: DataFrame, *columns: Column | str, position: str = "row_no") -> DataFrame:
+    """Like ``counted_once``, for the many similar rows that are keyed by ``doc_id`` and a position.
+
+    They are shuffled in blocks of at most 256 neighbours, however long the document. Neighbours compress
+    about twice as well as scattered rows, and a later aggregation by document finds them in the same task.
+    """
+    narrow = rows.select("doc_id", position, *columns)
+    block = F.collect_set(F.struct(*narrow.columns[1:])).alias("block")
+    blocks = narrow.groupBy("doc_id", F.shiftright(position, TRAVEL_BITS)).agg(block)
+    return blocks.select("doc_id", F.inline_outer("block"))
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with null in the columns that a part lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -9,7 +9,7 @@ from remitmill.functions.amounts import TOTAL_TYPE, total
 from remitmill.functions.dates import month_of, printed_date
 from remitmill.functions.entries import concerned_invoice, is_payment_row
 from remitmill.functions.strings import ascii_upper
-from remitmill.operators.relational import attach, counted_once
+from remitmill.operators.relational import attach, document_rows
 from remitmill.schemas import BDPO, DEBIT_NOTE, INVOICE, ROW_KEY, TDS
 
 STATEMENT_COLUMNS = {INVOICE: "invoiced", TDS: "tds", BDPO: "bdpo", DEBIT_NOTE: "debit_notes"}
@@ -24,7 +24,7 @@ def _invoice_rows(entries: DataFrame) -> DataFrame:
 def invoice_history(entries: DataFrame) -> DataFrame:
     """Per vendor and invoice, what was paid and what was withheld, in whichever advices."""
     is_tds, amount = F.col("is_tds"), F.col("amount_settled")
-    rows = counted_once(
+    rows = document_rows(
         _invoice_rows(entries), "vendor_name", "invoice_number", amount, (F.col("entry_type") == TDS).alias("is_tds")
     )
     history = rows.groupBy("vendor_name", "invoice_number").agg(
@@ -43,7 +43,7 @@ def monthly_statement(entries: DataFrame) -> DataFrame:
 
     The running net passes over one row per month, however many entries a customer has.
     """
-    rows = counted_once(entries, "customer_name", "currency", "payment_date", "entry_type", "amount_settled")
+    rows = document_rows(entries, "customer_name", "currency", "payment_date", "entry_type", "amount_settled")
     kind, amount = F.col("entry_type"), F.col("amount_settled")
     settled = F.when(~is_payment_row(), amount)
     sums = {
@@ -83,7 +83,7 @@ def settled_twice(entries: DataFrame) -> DataFrame:
         (F.col("doc_id") != F.col("first.doc_id"))
         & (F.col("payment_advice_number") != F.col("first.payment_advice_number"))
     )
-    return counted_once(
+    return document_rows(
         later,
         *same_payment,
         "payment_advice_number",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitmill.functions.amounts import total
 from remitmill.functions.entries import is_payment_row
 from remitmill.operators.dedup import info_count
-from remitmill.operators.relational import counted_once, stack
+from remitmill.operators.relational import counted_once, document_rows, stack
 from remitmill.schemas import BANK_RECEIPT, BDPO, DEBIT_NOTE, ENTRY_TYPES, FINAL_FIELDS, INVOICE, ROW_KEY, TDS
 
 TYPE_COUNT_COLUMNS = {
@@ -46,7 +46,7 @@ def ledger_summary(entries: DataFrame) -> DataFrame:
     Several distinct counts in one aggregation would multiply the rows before the shuffle. Instead each
     part reads only its own columns and reduces them to one row, and those rows are merged.
     """
-    amounts = counted_once(entries, "amount_settled", is_payment_row().alias("is_payment"))
+    amounts = document_rows(entries, "amount_settled", is_payment_row().alias("is_payment"))
     first_currency = F.when(F.count("currency") == 0, "").otherwise(F.min_by("currency", F.struct(*ROW_KEY)))
     parts = [
         amounts.agg(
@@ -64,14 +64,14 @@ def ledger_summary(entries: DataFrame) -> DataFrame:
 
 def type_counts(entries: DataFrame) -> DataFrame:
     """The rows of each entry type, ranked by frequency. The ranking sees only one row per type."""
-    typed = counted_once(entries.where(F.isnotnull("entry_type")), "entry_type")
+    typed = document_rows(entries.where(F.isnotnull("entry_type")), "entry_type")
     counts = typed.groupBy("entry_type").agg(F.count("*").alias("entry_count"))
     return counts.withColumn("frequency_rank", F.row_number().over(Window.orderBy(F.desc("entry_count"), "entry_type")))
 
 
 def null_counts(entries: DataFrame) -> DataFrame:
     """One row for each of the nine fields, with the number of rows that lack it."""
-    gaps = counted_once(entries, *(F.isnull(field).alias(field) for field in FINAL_FIELDS))
+    gaps = document_rows(entries, *(F.isnull(field).alias(field) for field in FINAL_FIELDS))
     columns = (
         F.struct(
             F.lit(field).alias("column_name"),
@@ -86,6 +86,6 @@ def null_counts(entries: DataFrame) -> DataFrame:
 
 def preview(entries: DataFrame, size: int = 5) -> DataFrame:
     """The first rows in document order. Only keys are ranked, and at most ``size`` of them are broadcast."""
-    first_keys = counted_once(entries).orderBy(*ROW_KEY).limit(size)
+    first_keys = counted_once(entries, key=ROW_KEY).orderBy(*ROW_KEY).limit(size)
     first_rows = entries.join(F.broadcast(first_keys), list(ROW_KEY), "left_semi")
-    return counted_once(first_rows, *FINAL_FIELDS).orderBy(*ROW_KEY).limit(size)
+    return document_rows(first_rows, *FINAL_FIELDS).orderBy(*ROW_KEY).limit(size)

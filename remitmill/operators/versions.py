@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitmill.functions.amounts import total
 from remitmill.functions.entries import document_number
-from remitmill.operators.relational import attach, counted_once
+from remitmill.operators.relational import attach, document_rows
 
 ADVICE_KEY = ("customer_name", "payment_advice_number")
 
@@ -37,7 +37,7 @@ def corrections(entries: DataFrame) -> DataFrame:
     both = attach(rows, _last_two_documents(rows), ADVICE_KEY).where(
         F.col("doc_id").isin(F.col("previous_doc_id"), F.col("current_doc_id"))
     )
-    once = counted_once(both, *comparison, "entry_type", "amount_settled", document_number().alias("document_number"))
+    once = document_rows(both, *comparison, "entry_type", "amount_settled", document_number().alias("document_number"))
 
     is_current = F.col("doc_id") == F.col("current_doc_id")
     before, after = (total(F.when(side, F.col("amount_settled"))) for side in (~is_current, is_current))

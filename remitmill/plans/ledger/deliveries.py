@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitmill.operators.final_table import DECLARED_HEADINGS, declared_form
-from remitmill.operators.relational import counted_once
+from remitmill.operators.relational import document_rows
 from remitmill.schemas import FINAL_FIELDS, ROW_KEY
 from remitmill.sinks import exports
 from remitmill.sinks.ledger import Ledger
@@ -14,7 +14,7 @@ from remitmill.sources.tables import by_month, read_table
 
 
 def _final_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counted_once(read_table(spark, data_dir, "settled_entries"), *FINAL_FIELDS)
+    return document_rows(read_table(spark, data_dir, "settled_entries"), *FINAL_FIELDS)
 
 
 def export_entries_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitmill.operators import dedup, summary, validation
-from remitmill.operators.relational import counted_once
+from remitmill.operators.relational import document_rows
 from remitmill.sources.tables import read_table
 
 
@@ -15,7 +15,7 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_advices(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Four checks on every advice, and the first that it fails. With ``strict``, any failure ends the job."""
-    rows = counted_once(_entries(spark, data_dir), "invoice_number", "payment_advice_number", "amount_settled")
+    rows = document_rows(_entries(spark, data_dir), "invoice_number", "payment_advice_number", "amount_settled")
     results = validation.validate(rows, validation.invoice_checks())
     if strict:
         validation.require_valid(results)
