@@ -37,8 +37,8 @@ def marked_text(pages: Column | str) -> Column:
 def join_pages(pages: DataFrame) -> DataFrame:
     """``doc_id, text, pages_used`` of each document that has a page with text.
 
-    Empty pages are left out but keep their number. Copies of a page merge before the shuffle,
-    so a task holds no more of a document than the one text value that it has to produce.
+    Empty pages are left out but keep their number. Copies of a page merge before the shuffle, so a
+    group is bounded by the text of one file, which is also the one value that it has to produce.
     """
     gathered = (
         pages.where(F.col("page_text") != "")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from remitmill.extractors.models import RecordedModel
 from remitmill.operators.file_outcomes import HARMLESS_OUTCOMES, file_outcomes
 from remitmill.operators.pages import assemble_documents, join_pages, readable_pdfs
+from remitmill.operators.relational import in_range_of
 from remitmill.operators.texts import with_header
 from remitmill.plans.runs import stages
 from remitmill.sinks.file_table import FileTable
@@ -64,7 +65,7 @@ def _rows_of_files(pages: DataFrame, model: RecordedModel, files: DataFrame) ->
 
     Ids mostly grow with arrival, so the part's range of ids lets the scans skip the other months' data.
     """
-    in_range = F.col("doc_id").between(*files.agg(F.min("doc_id"), F.max("doc_id")).first())
+    in_range = in_range_of(files, "doc_id")
     documents = with_header(join_pages(pages.where(in_range).join(files, "doc_id", "left_semi")))
     replies = RecordedModel(model.extraction_replies.where(in_range), model.batch_replies.where(in_range))
     return stages.final_rows(stages.model_items(files, replies), documents)

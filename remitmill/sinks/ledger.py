@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitmill.operators.relational import attach
+from remitmill.operators.relational import attach, in_range_of
 from remitmill.operators.versions import ADVICE_KEY, newest_versions, with_version
 from remitmill.schemas import ROW_KEY, TABLES
 from remitmill.session import side_by_side
@@ -29,16 +29,11 @@ class Ledger:
 
     def merge(self, load: DataFrame) -> None:
         """Merge a load of ``settled_entries`` rows. Loads may come in any order, and more than once."""
-        stored_keys = self._store.read("rows", ROWS_SCHEMA).select(*ROW_KEY)
-        new_rows = load.join(stored_keys, list(ROW_KEY), "left_anti").distinct()
-
-        offered = newest_versions(with_version(load))
-        compared = offered.join(self._current().withColumnRenamed("version", "stored"), list(ADVICE_KEY), "left")
-        newer = compared.where(F.isnull("stored") | (F.col("version") > F.col("stored"))).drop("stored")
-
         increment = self._store.begin()
         side_by_side(
-            self._store.spark, lambda: increment.write("rows", new_rows), lambda: increment.write("versions", newer)
+            self._store.spark,
+            lambda: increment.write("rows", self._new_rows(load)),
+            lambda: increment.write("versions", self._newer_versions(load)),
         )
         increment.commit()
 
@@ -50,3 +45,13 @@ class Ledger:
 
     def _current(self) -> DataFrame:
         return newest_versions(self._store.read("versions", VERSIONS_SCHEMA))
+
+    def _new_rows(self, load: DataFrame) -> DataFrame:
+        # A copy has its original's timestamp, so only the load's own period has to be searched.
+        same_period = self._store.read("rows", ROWS_SCHEMA).where(in_range_of(load, "processed_at"))
+        return load.join(same_period.select(*ROW_KEY), list(ROW_KEY), "left_anti").distinct()
+
+    def _newer_versions(self, load: DataFrame) -> DataFrame:
+        stored = self._current().withColumnRenamed("version", "stored")
+        compared = newest_versions(with_version(load)).join(stored, list(ADVICE_KEY), "left")
+        return compared.where(F.isnull("stored") | (F.col("version") > F.col("stored"))).drop("stored")
