@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from remitmill.extractors.extractor import Extractor
 from remitmill.operators.relational import attach, stack
 from remitmill.sinks.increments import IncrementStore
 
+log = logging.getLogger(__name__)
+
 REPLIES_SCHEMA = "request_key string, content string, error string"
 
 
@@ -53,4 +57,6 @@ class ReplyCache:
         increment = self._store.begin()
         stored = increment.write("replies", replies)
         increment.commit()
+        if failure := stored.where(F.isnotnull("error")).first():
+            log.warning("Some calls failed; %s records them all. One error: %s", self._store.root, failure["error"])
         return stored

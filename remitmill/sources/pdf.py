@@ -26,7 +26,7 @@ OBJECT = re.compile(rb"(\d+) \d+ obj\b(.*?)\bendobj", re.DOTALL)
 LINK = re.compile(rb"(\d+) \d+ R\b")
 TEXT_TOKEN = re.compile(
     rb"\((?P<literal>(?:\\.|[^\\()]|\([^()]*\))*)\)|<(?P<hex>[0-9A-Fa-f\s]*)>|/(?P<font>\S+)\s+[\d.]+\s+Tf"
-    rb"|(?P<newline>T\*|(?<=\s)-?[\d.]*[1-9][\d.]*\s+T[dD]|\bET\b)",
+    rb"|(?P<height>-?[\d.]+)\s+(?P<move>T[dDm])|(?P<mark>T\*|\bBT\b)",
     re.DOTALL,
 )
 
@@ -66,20 +66,28 @@ def _font_decoder(objects: dict[bytes, bytes], font: bytes) -> Callable[[bytes],
     return lambda codes: "".join(characters[codes[start : start + width]] for start in range(0, len(codes), width))
 
 
+def _string_bytes(token: re.Match[bytes]) -> bytes:
+    if token["hex"] is not None:
+        return bytes.fromhex(token["hex"].decode())
+    escaped = re.sub(rb"\\([()])|(\\\\)", rb"\1\2", token["literal"])
+    return codecs.decode(escaped, "unicode_escape").encode("latin-1")
+
+
 def _page_text(objects: dict[bytes, bytes], commands: bytes, scope: bytes) -> str:
-    lines: list[list[str]] = [[]]
-    decode = _font_decoder(objects, b"")
+    """The strings in drawing order. A change of height starts a line, and a move within a line is a space."""
+    pieces: list[str] = []
+    decode, height, last_height, moved = _font_decoder(objects, b""), 0.0, None, False
     for token in TEXT_TOKEN.finditer(commands):
-        if token["newline"]:
-            lines.append([])
-        elif token["font"]:
+        if token["font"]:
             decode = _font_decoder(objects, b"".join(_linked(objects, scope, token["font"])))
-        elif token["hex"] is not None:
-            lines[-1].append(decode(bytes.fromhex(token["hex"].decode())))
+        elif token["move"]:
+            height, moved = float(token["height"]) + (0 if token["move"] == b"Tm" else height), True
+        elif token["mark"]:
+            height = 0.0 if token["mark"] == b"BT" else height - 1
         else:
-            escaped = re.sub(rb"\\([()])|(\\\\)", rb"\1\2", token["literal"])
-            lines[-1].append(decode(codecs.decode(escaped, "unicode_escape").encode("latin-1")))
-    return "\n".join("".join(line) for line in lines if line)
+            pieces += ["\n" if height != last_height else " " * moved, decode(_string_bytes(token))]
+            last_height, moved = height, False
+    return "".join(pieces[1:])
 
 
 def decode_plain_pdf(data: bytes) -> list[str]:

@@ -42,7 +42,7 @@ def shouting_extractor(call_log, name="shout"):
     return Extractor.from_function(name, shout, calls_per_task=2)
 
 
-def test_each_distinct_request_is_paid_for_once_and_failures_are_asked_again(spark, folder, call_log):
+def test_each_distinct_request_is_paid_for_once_and_failures_are_asked_again(spark, folder, call_log, caplog):
     def answer(*requests):
         asked = frame(spark, "doc_id int, request string", enumerate(requests))
         return ReplyCache(spark, folder.root).answer(asked, shouting_extractor(call_log))
@@ -52,6 +52,7 @@ def test_each_distinct_request_is_paid_for_once_and_failures_are_asked_again(spa
     assert rows_of(first, "doc_id", "content", "error") == expected
     assert first.count() == 4
     assert logged_calls(call_log) == ["a", "b", "bad"]
+    assert "TimeoutError: too slow" in caplog.text
 
     assert rows_of(answer("b", "bad", "c"), "doc_id", "content") == [(0, "B"), (1, None), (2, "C")]
     assert logged_calls(call_log) == ["a", "b", "bad", "bad", "c"]

@@ -38,10 +38,15 @@ def test_a_file_that_vanishes_or_is_not_utf8_does_not_stop_the_scan(spark, tmp_p
 
 
 def test_pdf_pages_come_in_page_order_with_their_lines():
-    first = rb"(Caf\351 \(1.50\) (net) a\\b) Tj 0 -12 Td [(To) 20 (tal)] TJ 30 0 Td <3a2037> Tj"
+    first = rb"(Caf\351 \(1.50\) (net) a\\b) Tj 0 -12 Td [(To) 20 (tal:)] TJ 30 0 Td <37> Tj"
     assert pdf.decode_plain_pdf(pdf_file(first, b"", b"(last) Tj")) == ["Café (1.50) (net) a\\b\nTotal: 7", "", "last"]
 
 
+def test_pdf_cells_drawn_one_by_one_share_their_line():
+    cells = b"(A/1) Tj ET BT 90 800 Td (5.00) Tj 1 0 0 1 20 788.5 Tm (A/2) Tj 1 0 0 1 90 788.5 Tm (6.00) Tj"
+    assert pdf.decode_plain_pdf(pdf_file(cells)) == ["A/1 5.00\nA/2 6.00"]
+
+
 def test_pdf_fonts_with_a_character_map():
     character_map = b"2 beginbfchar <0001> <20B9> <0002> <D83DDE00> endbfchar"
     assert pdf.decode_plain_pdf(pdf_file(b"<00020001> Tj", character_map=character_map)) == ["😀₹"]
