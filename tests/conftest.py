@@ -10,8 +10,9 @@ from remitmill.sinks.run_folder import RunFolder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which, as on a cluster, a failed task is run again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -2,8 +2,10 @@
 
 import io
 import json
+import os
 import urllib.error
 import uuid
+from string import ascii_lowercase
 
 import pytest
 
@@ -60,7 +62,7 @@ def test_each_distinct_request_is_paid_for_once_and_failures_are_asked_again(spa
 
 def test_a_stop_wastes_only_the_portion_under_way(spark, folder, call_log, monkeypatch):
     cache, commit = ReplyCache(spark, folder.root, portions=3), Increment.commit
-    asked = frame(spark, "request string", [(letter,) for letter in "abcdefghijklmnopqrstuvwxyz"])
+    asked = frame(spark, "request string", [(letter,) for letter in ascii_lowercase])
 
     def stop_at_the_second(increment):
         if increment.store.committed():
@@ -75,6 +77,21 @@ def test_a_stop_wastes_only_the_portion_under_way(spark, folder, call_log, monke
     assert 0 < len(logged_calls(call_log)) - 26 < calls_before_the_stop
 
 
+def test_a_worker_that_dies_costs_no_reply_and_doubles_none(spark, folder, tmp_path):
+    died_before = tmp_path / "died"
+
+    def die_once(request):
+        if request == "m" and not died_before.exists():
+            died_before.touch()
+            os._exit(1)
+        return request.upper()
+
+    asked = frame(spark, "request string", [(letter,) for letter in ascii_lowercase])
+    answered = ReplyCache(spark, folder.root).answer(asked, Extractor.from_function("mortal", die_once))
+    assert died_before.exists()
+    assert rows_of(answered, "content") == [(letter.upper(),) for letter in ascii_lowercase]
+
+
 def test_another_extractor_or_a_retry_is_not_served_old_replies(spark, folder, call_log):
     cache, asked = ReplyCache(spark, folder.root), frame(spark, "request string", [("a",)])
     cache.answer(asked, shouting_extractor(call_log))

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from remitmill.operators.final_table import DECLARED_HEADINGS
 from remitmill.plans.ledger import deliveries
 from remitmill.schemas import FINAL_FIELDS, HEADINGS
 from remitmill.sinks.file_table import FileTable
@@ -34,6 +35,12 @@ def test_json_records_have_nine_members_in_order(spark, tmp_path, folder):
     assert list(record.items()) == list(zip(HEADINGS.values(), AWKWARD_ROW[2:], strict=True))
 
 
+def test_the_declared_form_is_delivered_in_exactly_its_thirteen_columns(spark, tmp_path, folder):
+    deliveries.declared_thirteen_column_export(spark, write_tables(tmp_path, settled_entries=[(1, 1)]), folder.root)
+    columns = spark.read.parquet(folder.current("declared_entries")).columns
+    assert len(columns) == 13 and columns == list(DECLARED_HEADINGS.values())
+
+
 def test_replacing_an_output_deletes_nothing_and_a_failed_write_replaces_nothing(spark, tmp_path):
     def fail_midway(path):
         put_files(Path(path), {"part": b"half"})
