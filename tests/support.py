@@ -54,7 +54,7 @@ def assert_matches_sql(result, data_dir, statement):
     assert result.columns == columns
     actual, expected = Counter(map(tuple, result.collect())), Counter(rows)
     surplus, lacking = (sorted(rows, key=str)[:3] for rows in (actual - expected, expected - actual))
-    assert not surplus and not lacking, f"surplus rows {surplus}, lacking rows {lacking}"
+    assert not surplus and not lacking, f"{data_dir}: surplus rows {surplus}, lacking rows {lacking}"
 
 
 def evaluate(spark, function, values):
