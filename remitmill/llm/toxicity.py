@@ -2,14 +2,14 @@
 
 A token is a run of letters and digits. Its features are the word, its first letters and its last letters, in lower
 case. The field is fitted to labelled tokens. Where only whole documents are labelled, ``weak_token_labels`` first
-works out which tokens are to blame.
+works out which tokens are to blame. A small logistic model turns a summary of a text's marginals into its score.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,17 @@ from remitmill.llm.crf import marginals
 from remitmill.llm.joins import sample_ids
 
 AFFIX = 4
+FEATURES_PER_WORD = 3
 TOXICITY = "struct<score: double, spans: array<struct<start: int, end: int, probability: double>>>"
 # Fainter marginals don't add up in a document's score, or any text would turn toxic by its length alone.
-NOISE_FLOOR = 0.05
+NOISE_FLOOR = 0.1
 # The score of a token about which nothing was learned.
 UNTRAINED_BIAS = -8.0
+# Weights for ``_summaries`` by which a text is toxic if any token is. Training departs from them as the labels demand.
+UNTRAINED_SUMMARY_WEIGHTS = (-6.0, 12.0, 0.0, 0.0)
+# Of the texts that hold an offensive word, this share is taken to be toxic; and one feature in so many is offensive.
+OFFENSIVE_PRECISION = 0.9
+OFFENSIVE_ONE_IN = 2_000
 
 
 def _features(word: str) -> tuple[str, str, str]:
@@ -56,10 +62,10 @@ class Tokens:
         """Whether each token has one before it in its text."""
         return np.diff(self.text_no, prepend=-1) == 0
 
-    def numbered_features(self) -> tuple[list[str], np.ndarray]:
-        """The distinct features, and one row of feature numbers per token."""
+    def word_features(self) -> tuple[list[str], np.ndarray]:
+        """The distinct features, and one row of feature numbers per distinct word."""
         features = Parts.of(map(_features, self.words.distinct))
-        return features.distinct, features.occurrences.reshape(-1, len(_features("")))[self.words.occurrences]
+        return features.distinct, features.occurrences.reshape(-1, FEATURES_PER_WORD)
 
 
 @dataclass(frozen=True)
@@ -69,14 +75,14 @@ class SpanTagger:
     weights: dict[str, float]
     bias: float
     cohesion: float
+    summary_weights: tuple[float, ...] = UNTRAINED_SUMMARY_WEIGHTS
 
     def toxicity(self, text: Column | str) -> Column:
         """``score``, from 0 to 1, and the ``spans`` of a whole text, however long.
 
         A span is a run of tokens that are each more likely toxic than not: ``start`` and ``end`` count code points
-        from 0, the end excluded, and ``probability`` is its highest marginal. The score is the chance that any
-        token above the noise floor is toxic, and at least the highest marginal. Null and empty texts score 0 and
-        have no spans. Equal texts get equal results, and no other column is read.
+        from 0, the end excluded, and ``probability`` is its highest marginal. Null and empty texts have no spans and
+        score as any text without a toxic token does. Equal texts get equal results, and no other column is read.
         """
         return map_texts(text, self._assess, TOXICITY, megabytes=2)
 
@@ -84,21 +90,40 @@ class SpanTagger:
         """The probability that each token is toxic, given its whole text."""
         features = itertools.chain.from_iterable(map(_features, tokens.words.distinct))
         weights = np.fromiter(map(self.weights.get, features, itertools.repeat(0.0)), float)
-        word_scores = weights.reshape(-1, len(_features(""))).sum(axis=1) + self.bias
+        word_scores = weights.reshape(-1, FEATURES_PER_WORD).sum(axis=1) + self.bias
         return marginals(word_scores[tokens.words.occurrences], self.cohesion, tokens.continues)[0]
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:
         tokens = Tokens.of(texts.to_pylist())
         toxic = self.token_marginals(tokens)
-        highest, all_harmless = np.zeros(len(texts)), np.ones(len(texts))
-        np.maximum.at(highest, tokens.text_no, toxic)
-        audible = toxic >= NOISE_FLOOR
-        np.multiply.at(all_harmless, tokens.text_no[audible], 1 - toxic[audible])
         # Rounding hides the last bits, which depend on where in a batch the text lies.
-        scores = np.maximum(highest, 1 - all_harmless).round(9)
+        scores = _logistic(_summaries(tokens, toxic) @ self.summary_weights).round(9)
         return pa.StructArray.from_arrays([scores, _spans(tokens, toxic.round(9), len(texts))], ["score", "spans"])
 
 
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def _summaries(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
+    """Per text: 1, the highest marginal, the expected number of toxic tokens, and the length that dilutes them."""
+    lengths, audible = np.diff(tokens.words.offsets), toxic >= NOISE_FLOOR
+    highest = np.zeros(len(lengths))
+    np.maximum.at(highest, tokens.text_no[audible], toxic[audible])
+    expected = np.bincount(tokens.text_no[audible], toxic[audible], len(lengths))
+    return np.column_stack((np.ones(len(lengths)), highest, np.log1p(expected), highest * np.log1p(lengths / 100)))
+
+
+def _fit_summary_weights(summaries: np.ndarray, toxic_texts: np.ndarray, pull: float = 0.03) -> tuple[float, ...]:
+    """Logistic regression, pulled towards the untrained weights, by steps on a quadratic bound that can't overshoot."""
+    weights = untrained = np.array(UNTRAINED_SUMMARY_WEIGHTS)
+    for _ in range(300):
+        margins = np.abs(summaries @ weights) + 1e-9
+        curvature = summaries.T * (np.tanh(margins / 2) / (2 * margins)) @ summaries + pull * np.eye(len(weights))
+        weights = np.linalg.solve(curvature, summaries.T @ (toxic_texts - 0.5) + pull * untrained)
+    return tuple(weights.tolist())
+
+
 def _spans(tokens: Tokens, toxic: np.ndarray, n_texts: int) -> pa.ListArray:
     tagged = np.flatnonzero(toxic >= 0.5)
     opens = (np.diff(tagged, prepend=-2) > 1) | ~tokens.continues[tagged]
@@ -112,12 +137,12 @@ def _spans(tokens: Tokens, toxic: np.ndarray, n_texts: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields.values(), list(fields)))
 
 
-def fit_tagger(
+def _fit_field(
     tokens: Tokens, labels: np.ndarray, epochs: int = 4, steps_per_epoch: int = 50, rate: float = 1.5
 ) -> SpanTagger:
     """Raise the conditional likelihood of the token labels by AdaGrad steps over runs of whole texts."""
-    names, features = tokens.numbered_features()
-    offsets, continues = tokens.words.offsets, tokens.continues
+    names, word_features = tokens.word_features()
+    features, offsets, continues = word_features[tokens.words.occurrences], tokens.words.offsets, tokens.continues
     neighbours = labels & np.roll(labels, 1) & continues
     # The features' weights, then the bias and the cohesion.
     parameters = np.concatenate((np.zeros(len(names)), [UNTRAINED_BIAS, 0.0]))
@@ -136,26 +161,41 @@ def fit_tagger(
     return SpanTagger({names[number]: float(parameters[number]) for number in telling}, *parameters[-2:].tolist())
 
 
-def weak_token_labels(tokens: Tokens, toxic_texts: np.ndarray, iterations: int = 60) -> np.ndarray:
-    """Token labels from text labels: the tokens of toxic texts that have a feature which makes a text toxic.
+def fit_tagger(tokens: Tokens, labels: np.ndarray, toxic_texts: np.ndarray) -> SpanTagger:
+    """Fit the field to the labels of the tokens, and the weights of its summary to those of the texts."""
+    field = _fit_field(tokens, labels)
+    summaries = _summaries(tokens, field.token_marginals(tokens))
+    return replace(field, summary_weights=_fit_summary_weights(summaries, toxic_texts))
+
+
+def _original_texts(tokens: Tokens) -> np.ndarray:
+    """Whether most word triples of each text are new, so that it is no copy of an earlier one."""
+    words, lengths = tokens.words.occurrences.astype(np.int64), np.diff(tokens.words.offsets)
+    _, first_seen = np.unique(words << 42 ^ np.roll(words, 1) << 21 ^ np.roll(words, 2), return_index=True)
+    return 2 * np.bincount(tokens.text_no[first_seen], minlength=len(lengths)) > lengths
+
+
+def weak_token_labels(tokens: Tokens, toxic_texts: np.ndarray) -> np.ndarray:
+    """Token labels from text labels: the tokens of toxic texts that have an offensive feature.
 
-    Each feature is given a chance of turning a text toxic, and expectation maximization shares out the blame
-    for every toxic text. A word that merely accompanies real insults, even in many copies, is explained away.
+    A feature is offensive if the labels of the texts that hold it make that likelier than that it is spread like any
+    other. Copies of a text don't count, or they would convict all its rare words. Nor can one word convict the
+    letters that it starts or ends with, which harmless words may share.
     """
-    names, features = tokens.numbered_features()
-    if not names:
-        return np.zeros(0, bool)
-    occurrences = np.sort((tokens.text_no[:, None] * len(names) + features).ravel())
-    text_no, feature = np.divmod(occurrences[np.diff(occurrences, prepend=-1) > 0], len(names))
-    # Imagined harmless texts with every feature, so that one text alone convicts none.
-    texts_with = np.bincount(feature) + 1.5
-    text_no, feature = text_no[toxic_texts[text_no]], feature[toxic_texts[text_no]]
-
-    chance = np.full(len(names), 1e-3)
-    for _ in range(iterations):
-        explained = -np.expm1(np.bincount(text_no, np.log1p(-chance[feature])))
-        chance = np.bincount(feature, chance[feature] / (explained[text_no] + 1e-3), len(names)) / texts_with
-    return toxic_texts[tokens.text_no] & (chance >= 0.5)[features].any(axis=1)
+    counts, in_toxic_text = _original_texts(tokens)[tokens.text_no], toxic_texts[tokens.text_no]
+    usual = (np.count_nonzero(in_toxic_text & counts) + 1) / (np.count_nonzero(counts) + 2)
+    if usual >= OFFENSIVE_PRECISION:
+        return np.zeros_like(in_toxic_text)
+    by_text = np.log(np.where(toxic_texts, OFFENSIVE_PRECISION / usual, (1 - OFFENSIVE_PRECISION) / (1 - usual)))
+
+    words, n_words, proof = tokens.words.occurrences, len(tokens.words.distinct), np.log(OFFENSIVE_ONE_IN)
+    held = np.sort(tokens.text_no[counts] * n_words + words[counts])
+    text_no, word = np.divmod(held[np.diff(held, prepend=-1) > 0], n_words)
+    by_word = np.bincount(word, by_text[text_no], n_words)
+    _, features = tokens.word_features()
+    by_feature = np.bincount(features.ravel(), np.repeat(np.minimum(by_word, proof / 4), FEATURES_PER_WORD))
+    is_offensive = (by_word > proof) | (by_feature[features] > proof).any(axis=1)
+    return in_toxic_text & is_offensive[words]
 
 
 def train_on_spans(examples: DataFrame, most_texts: int = 4_000, longest_text: int = 10_000) -> SpanTagger:
@@ -170,7 +210,7 @@ def train_on_spans(examples: DataFrame, most_texts: int = 4_000, longest_text: i
     for example, own in zip(sample, itertools.starmap(slice, itertools.pairwise(tokens.words.offsets)), strict=True):
         for span in filter(None, example.spans or []):
             labels[own] |= (tokens.starts[own] < (span.end or 0)) & (tokens.ends[own] > (span.start or 0))
-    return fit_tagger(tokens, labels)
+    return fit_tagger(tokens, labels, np.bincount(tokens.text_no, labels, len(sample)) > 0)
 
 
 def train_on_documents(
@@ -192,5 +232,5 @@ def train_on_documents(
     is_toxic: dict[str, bool] = {}
     for _, label, text, _ in sorted(sample.collect(), key=lambda example: example[-1]):
         is_toxic[text] = is_toxic.get(text, False) or label
-    tokens = Tokens.of(list(is_toxic))
-    return fit_tagger(tokens, weak_token_labels(tokens, np.array(list(is_toxic.values()), bool)))
+    tokens, toxic_texts = Tokens.of(list(is_toxic)), np.array(list(is_toxic.values()), bool)
+    return fit_tagger(tokens, weak_token_labels(tokens, toxic_texts), toxic_texts)

@@ -69,8 +69,7 @@ def test_length_neither_hides_an_insult_nor_makes_a_text_toxic(spark, tagger):
 def test_odd_texts_are_harmless_and_equal_texts_score_alike(spark, tagger):
     docs = with_clashing(documents(spark, ODD_TEXTS), "score", "spans")
     found = [toxicity for _, toxicity in rows_of(docs, "doc_id", tagger.toxicity("text"))]
-    assert found[:4] == [(0.0, [])] * 4 and found[5] == found[6]
-    assert all(0 <= toxicity.score < 0.5 for toxicity in found)
+    assert found == [(found[0].score, [])] * len(ODD_TEXTS) and 0 <= found[0].score < 0.01
 
 
 def test_blame_falls_on_insults_and_not_on_words_that_copies_repeat():
