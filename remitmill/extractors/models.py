@@ -18,7 +18,7 @@ from remitmill.operators.extraction_replies import merge_parts, reopened
 from remitmill.operators.timings import TIME_LIMITS
 from remitmill.schemas import ATTEMPT_KEY, BATCH_KEY, TRY_KEY
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.tables import read_for_parsing
+from remitmill.sources.tables import read_table
 
 
 class Model(Protocol):
@@ -41,7 +41,7 @@ class RecordedModel:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> RecordedModel:
         """The replies stored in a folder of tables."""
-        return cls(*(read_for_parsing(spark, data_dir, name) for name in ("extraction_replies", "batch_replies")))
+        return cls(*(read_table(spark, data_dir, name) for name in ("extraction_replies", "batch_replies")))
 
     def extract(self, documents: DataFrame, try_no: int) -> DataFrame:
         """The recorded extraction replies for these documents."""

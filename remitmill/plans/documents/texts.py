@@ -13,15 +13,15 @@ from remitmill.operators.normalization import settle
 from remitmill.operators.reconciliation import balances
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.tables import read_for_parsing, read_table
+from remitmill.sources.tables import read_table
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "advice_texts")
+    return read_table(spark, data_dir, "advice_texts")
 
 
 def _texts_to_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "advice_texts").fillna({"text": ""})
+    return _texts(spark, data_dir).fillna({"text": ""})
 
 
 def header_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

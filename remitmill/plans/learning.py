@@ -9,7 +9,7 @@ from remitmill.learning import column_roles, entry_types, layout_clusters
 from remitmill.learning.evaluation import held_out_accuracy
 from remitmill.session import side_by_side
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.tables import read_for_parsing
+from remitmill.sources.tables import read_table
 
 
 def learn_entry_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def learn_entry_type(spark: SparkSession, data_dir: str, output: str | None = No
     The report ``accuracy`` tells how it does on documents that it wasn't trained on.
     """
     folder = RunFolder(spark, output)
-    structures = read_for_parsing(spark, data_dir, "saved_structures")
+    structures = read_table(spark, data_dir, "saved_structures")
     entries = folder.save("entries", entry_types.labelled_entries(structures))
     model = entry_types.train(entries)
     if model is not None:
@@ -34,7 +34,7 @@ def learn_column_roles(spark: SparkSession, data_dir: str, output: str | None =
     Reports the held-out ``accuracy`` and the likeliest role of all ``unfamiliar_headings``.
     """
     folder = RunFolder(spark, output)
-    structures = read_for_parsing(spark, data_dir, "saved_structures")
+    structures = read_table(spark, data_dir, "saved_structures")
     profiles = folder.save("profiles", column_roles.column_profiles(structures))
     predictions = column_roles.predict(profiles, column_roles.train(profiles))
     side_by_side(
@@ -48,7 +48,7 @@ def learn_column_roles(spark: SparkSession, data_dir: str, output: str | None =
 def cluster_advice_layouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each text's cluster of look-alikes. A cluster with many ``unread_documents`` deserves a rule parser."""
     folder = RunFolder(spark, output)
-    looks = folder.save("looks", layout_clusters.document_looks(read_for_parsing(spark, data_dir, "advice_texts")))
+    looks = folder.save("looks", layout_clusters.document_looks(read_table(spark, data_dir, "advice_texts")))
     clustered = layout_clusters.cluster(looks).select("doc_id", "cluster_id", "rule_layout")
     clusters = folder.report("clusters", layout_clusters.describe(clustered))
     return clustered.join(clusters, "cluster_id").select(

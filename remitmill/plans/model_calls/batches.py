@@ -10,11 +10,11 @@ from remitmill.operators import batch_replies
 from remitmill.operators.relational import counted_once
 from remitmill.schemas import BATCH_KEY
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.tables import read_for_parsing, read_table
+from remitmill.sources.tables import read_table
 
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "batch_replies")
+    return read_table(spark, data_dir, "batch_replies")
 
 
 def unwrap_batch_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def batch_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_retry_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the calls that a stopped run has yet to make, so that no answered batch is paid for again."""
-    extractions = read_for_parsing(spark, data_dir, "extraction_replies")
+    extractions = read_table(spark, data_dir, "extraction_replies")
     queue = batch_replies.retry_queue(extractions, _replies(spark, data_dir))
     return RunFolder(spark, output).save("retry_queue", queue)
 
@@ -54,5 +54,5 @@ def batch_retry_rounds(spark: SparkSession, data_dir: str, output: str | None =
 def model_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the model calls that were made against the fewest and the most that it could need."""
     return batch_replies.call_budget(
-        read_for_parsing(spark, data_dir, "extraction_replies"), read_table(spark, data_dir, "batch_replies")
+        read_table(spark, data_dir, "extraction_replies"), read_table(spark, data_dir, "batch_replies")
     )

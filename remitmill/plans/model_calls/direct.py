@@ -14,11 +14,11 @@ from remitmill.operators.pages import join_pages, readable_pdfs
 from remitmill.plans.runs.stages import model_items
 from remitmill.session import side_by_side
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.tables import read_for_parsing, read_table
+from remitmill.sources.tables import read_table
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "direct_replies")
+    return read_table(spark, data_dir, "direct_replies")
 
 
 def direct_invoice_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,11 +9,11 @@ from remitmill.operators import extraction_replies
 from remitmill.operators.relational import counted_once
 from remitmill.schemas import TRY_KEY
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.tables import read_for_parsing
+from remitmill.sources.tables import read_table
 
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "extraction_replies")
+    return read_table(spark, data_dir, "extraction_replies")
 
 
 def parse_extraction_replies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

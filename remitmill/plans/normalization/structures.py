@@ -9,7 +9,7 @@ from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.files import scan_files
 from remitmill.sources.structures import file_structures, unreadable_files, write_structures
-from remitmill.sources.tables import read_for_parsing, read_table
+from remitmill.sources.tables import read_table
 
 
 def _structures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _structures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def structures_to_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Normalize by rules instead of by a model, publish the final table, and fail if any entry has no row in it."""
-    advices = normalization.structure_advices(read_for_parsing(spark, data_dir, "saved_structures"))
+    advices = normalization.structure_advices(_structures(spark, data_dir))
     entries = publish_entries(normalization.settle(advices), RunFolder(spark, output))
     reconciliation.require_row_per_entry(_structures(spark, data_dir), entries)
     return entries
@@ -26,7 +26,7 @@ def structures_to_entries(spark: SparkSession, data_dir: str, output: str | None
 
 def classify_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's type, signed amount and number, whatever its document calls the columns."""
-    return normalization.classify_entries(read_for_parsing(spark, data_dir, "saved_structures"))
+    return normalization.classify_entries(_structures(spark, data_dir))
 
 
 def flag_bdpo_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def resolve_payment_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serial_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skipped and doubled rows, as shown by the line numbers of the tables themselves."""
-    return reconciliation.serial_gaps(read_for_parsing(spark, data_dir, "saved_structures"))
+    return reconciliation.serial_gaps(_structures(spark, data_dir))
 
 
 def payment_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each extraction is complete in money: its signed entries must add up to the stated payment."""
-    return reconciliation.structure_balances(read_for_parsing(spark, data_dir, "saved_structures"))
+    return reconciliation.structure_balances(_structures(spark, data_dir))
 
 
 def heading_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,39 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitmill import filesystem
 from remitmill.schemas import TABLES
 from remitmill.session import configure
 
-# Spark doesn't cut a file into smaller pieces than this, however many cores are idle.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
-
-def _table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder. Repeated rows are still in."""
-    return configure(spark).read.schema(TABLES[name].schema).parquet(_table_path(data_dir, name))
-
-
-def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the table is one file that is too small to give every core a piece."""
-    size = filesystem.file_size(spark, _table_path(data_dir, name))
-    return size is not None and size < spark.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for jobs that do much work per row.
-
-    A table that is one small file would be parsed by one task, so it is spread over all cores first.
-    Any other table is parsed where it is read, without a shuffle.
-    """
-    rows = read_table(spark, data_dir, name)
-    if is_small(spark, data_dir, name):
-        return rows.repartition(spark.sparkContext.defaultParallelism, *TABLES[name].key)
-    return rows
+    return configure(spark).read.schema(TABLES[name].schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def by_month(rows: DataFrame, moment: str) -> list[DataFrame]:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from remitmill import filesystem
 from remitmill.schemas import TABLES
-from remitmill.session import settings, side_by_side
+from remitmill.session import side_by_side
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.tables import is_small, read_for_parsing
+from remitmill.sources.tables import read_table
 from remitmill.streaming.runtime import drain, read_stream
 
 DELIVERIES = 3
@@ -26,11 +26,14 @@ def backfill(
     folder: RunFolder,
     job: Callable[..., DataStreamWriter],
     deliveries: int = DELIVERIES,
+    together: Column | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Deliver the tables in equal parts to ``job``, which takes one stream per table.
 
     The job is stopped after each delivery and resumed from its checkpoint for the next. Rows are dealt
-    out by a hash of their key, without regard to time. Every backfill needs a folder of its own.
+    out by a hash of ``together``, by default their key, so they don't arrive in the order of time.
+    ``state_partitions`` is passed on to ``drain``. Every backfill needs a folder of its own.
     """
     if filesystem.exists(spark, folder.path("inbox")):
         raise FileExistsError(f"{folder.root} already holds a backfill; delivering the rows again would double them.")
@@ -40,12 +43,10 @@ def backfill(
     writer = job(*(read_stream(spark, inbox, table) for table, inbox in inboxes.items()))
 
     def deliver(table: str, delivery: int) -> None:
-        part = F.pmod(F.xxhash64(*TABLES[table].key), F.lit(deliveries)) == delivery
-        read_for_parsing(spark, data_dir, table).where(part).write.mode("append").parquet(inboxes[table])
-
-    # A stream keeps one state store per shuffle partition and never merges them, so small tables get few.
-    few_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with settings(spark, few_partitions if all(is_small(spark, data_dir, table) for table in tables) else {}):
-        for delivery in range(deliveries):
-            side_by_side(spark, *(partial(deliver, table, delivery) for table in tables))
-            drain(spark, writer)
+        dealt_by = TABLES[table].key if together is None else [together]
+        part = F.pmod(F.xxhash64(*dealt_by), F.lit(deliveries)) == delivery
+        read_table(spark, data_dir, table).where(part).write.mode("append").parquet(inboxes[table])
+
+    for delivery in range(deliveries):
+        side_by_side(spark, *(partial(deliver, table, delivery) for table in tables))
+        drain(spark, writer, state_partitions)

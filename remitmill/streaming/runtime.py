@@ -64,16 +64,22 @@ def latest_rows(store: IncrementStore, table: str, schema: str, key: Sequence[st
     return changes.groupBy(*key).agg(*(F.max_by(name, "increment").alias(name) for name in values))
 
 
-def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job with its state on disk, unless the session says otherwise. The session's own settings stay."""
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    with settings(spark, unset):
+def start(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a job with its state on disk, unless the session says otherwise. The session's own settings stay.
+
+    A job keeps the number of state partitions of its first start for good, so choose it for the size that the state
+    will reach. The default is the session's number of shuffle partitions.
+    """
+    chosen = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if state_partitions:
+        chosen["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with settings(spark, chosen):
         return job.start()
 
 
-def drain(spark: SparkSession, job: DataStreamWriter) -> None:
+def drain(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None = None) -> None:
     """Start or resume a job, work off everything that has arrived, and stop."""
     # Left alone, Spark looks up each new file of an increment in a task of its own.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with settings(spark, listing):
-        start(spark, job.trigger(availableNow=True)).awaitTermination()
+        start(spark, job.trigger(availableNow=True), state_partitions).awaitTermination()
