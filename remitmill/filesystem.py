@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It either exists or not, so a stop can't leave it half written."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Make one short line the content of a file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as file:
+        file.write(f"{line}\n".encode())

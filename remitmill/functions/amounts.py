@@ -1,4 +1,4 @@
-"""The three ways in which printed amounts become numbers."""
+"""The three ways in which printed amounts become numbers, and the way back."""
 
 from __future__ import annotations
 
@@ -33,6 +33,18 @@ def unsigned_amount(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9.]", "").try_cast("double")
 
 
+def plain_decimal(number: Column) -> Column:
+    """A number as text without an exponent and without rounding: ``12345678.9``, ``0.0005``."""
+    text = number.cast("string")
+    sign = F.when(number < 0, "-").otherwise("")
+    digits = F.rtrim(F.regexp_replace(text, r"E.*|\D", ""), F.lit("0"))
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    below_one = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.concat(digits, F.repeat(F.lit("0"), exponent + 2 - F.length(digits)))
+    above_one = F.concat(sign, F.overlay(padded, F.lit("."), exponent + 2, 0))
+    return F.when(~text.contains("E"), text).when(exponent < 0, below_one).otherwise(above_one)
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of amounts, 0 without any."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_TYPE)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitmill.functions.amounts import AMOUNT_TYPE
+from remitmill.functions.amounts import AMOUNT_TYPE, plain_decimal
 from remitmill.schemas import FINAL_FIELDS, HEADINGS, ROW_KEY
 from remitmill.sinks.run_folder import RunFolder
 
@@ -35,9 +37,10 @@ def publish_entries(entries: DataFrame, folder: RunFolder, name: str = "entries"
     return folder.save(name, entries.withColumnsRenamed(HEADINGS)).toDF(*entries.columns)
 
 
-def write_csv(entries: DataFrame, folder: RunFolder, name: str = "entries_csv") -> str:
+def write_csv(entries: DataFrame, folder: RunFolder, name: str = "entries_csv", order: Sequence[str] = ROW_KEY) -> str:
     """Replace the CSV delivery by files that, taken by name, hold the rows in document order. Returns their folder."""
-    writer = under_headings(entries.orderBy(*ROW_KEY)).write
+    ordered = entries.orderBy(*order).withColumn("amount_settled", plain_decimal(F.col("amount_settled")))
+    writer = under_headings(ordered).write
     return folder.write(name, writer.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE).csv)
 
 

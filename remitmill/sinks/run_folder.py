@@ -9,7 +9,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from remitmill import filesystem
 
@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 VERSION = re.compile(r"v\d+")
 COMPLETE = "_SUCCESS"
+POINTER = "_CURRENT"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +40,7 @@ class RunFolder:
 
     Writing a name again replaces that output: the files go to the next version, ``<name>/v00002``, which becomes
     the ``current`` one when it is complete. Nothing is deleted, and a failed write leaves the old version in force.
+    For other programs, the file ``<name>/_CURRENT`` holds the name of the current version.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -62,10 +64,12 @@ class RunFolder:
     def write(self, name: str, write_to: Callable[[str], None]) -> str:
         """Replace an output by what ``write_to`` puts at the path it is given. Notes the time, and returns the path."""
         last = max((int(version[1:]) for version in self._versions(name)), default=0)
-        path = f"{self.path(name)}/v{last + 1:05d}"
+        version = f"v{last + 1:05d}"
+        path = f"{self.path(name)}/{version}"
         started = time.perf_counter()
         write_to(path)
         filesystem.create_marker(self.spark, f"{path}/{COMPLETE}")
+        filesystem.write_line(self.spark, f"{self.path(name)}/{POINTER}", version)
         self.seconds[name] = time.perf_counter() - started
         log.info("Wrote %s in %.1f s", path, self.seconds[name])
         return path
@@ -77,6 +81,12 @@ class RunFolder:
         """
         return self.spark.read.schema(rows.schema).parquet(self.write(name, rows.write.parquet))
 
+    def save_and_check(self, name: str, rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
+        """Like ``save``, and tell whether any row meets the condition, which is observed during the write."""
+        observation = Observation()
+        stored = self.save(name, rows.observe(observation, F.count_if(condition).alias("found")))
+        return stored, observation.get["found"] > 0
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows that people will read, as JSON lines with explicit nulls, and return them as read back."""
         path = self.write(name, rows.write.option("ignoreNullFields", False).json)

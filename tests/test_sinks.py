@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from remitmill.operators.final_table import DECLARED_HEADINGS
 from remitmill.plans.ledger import deliveries
-from remitmill.schemas import FINAL_FIELDS, HEADINGS
+from remitmill.schemas import FINAL_FIELDS, FINAL_SCHEMA, HEADINGS
+from remitmill.sinks.exports import write_csv
 from remitmill.sinks.file_table import FileTable
 from remitmill.sinks.increments import Increment, IncrementStore
 from remitmill.sinks.ledger import Ledger
@@ -29,6 +30,13 @@ def test_other_programs_read_the_csv_and_a_new_export_replaces_the_old(spark, tm
     assert written == [[str(value or "") for value in AWKWARD_ROW[2:]], ["second"] + [""] * 8, ["last"] + [""] * 8]
 
 
+def test_amounts_are_written_as_plain_decimals(spark, folder):
+    spelled = ["12345678.9", "0.0005", "-0.00012345", "-10000000.0", "1" + "0" * 40 + ".0", "12345678.0", "0.001", "7.5", "0.0"]
+    rows = [{"doc_id": 1, "row_no": row_no, "amount_settled": float(text)} for row_no, text in enumerate(spelled)]
+    path = write_csv(frame(spark, f"doc_id bigint, row_no int, {FINAL_SCHEMA}", [*rows, {"doc_id": 2}]), folder)
+    assert [row[6] for row in csv_rows(path)[1]] == [*spelled, ""]
+
+
 def test_json_records_have_nine_members_in_order(spark, tmp_path, folder):
     deliveries.export_entries_json(spark, write_tables(tmp_path, settled_entries=[AWKWARD_ROW]), folder.root)
     (record,) = json_records(folder.current("entries_json"))
@@ -53,7 +61,9 @@ def test_replacing_an_output_deletes_nothing_and_a_failed_write_replaces_nothing
     assert spark.read.parquet(folder.current("numbers")).count() == 1
     folder.save("numbers", spark.range(2))
     assert spark.read.parquet(folder.current("numbers")).count() == 2
-    assert sorted(path.name for path in (tmp_path / "numbers").iterdir()) == ["notes.txt", "v00001", "v00002", "v00003"]
+    names = sorted(path.name for path in (tmp_path / "numbers").glob("[!.]*"))
+    assert names == ["_CURRENT", "notes.txt", "v00001", "v00002", "v00003"]
+    assert (tmp_path / "numbers" / "_CURRENT").read_text() == "v00003\n"
 
 
 def test_runs_go_below_the_shared_folder(spark):
