@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def let_all(values: Sequence[Column], body: Callable[..., Column]) -> Column:
+    """Like ``let``, for several values, which are evaluated in their order."""
+    if not values:
+        return body()
+    return let(values[0], lambda first: let_all(values[1:], lambda *rest: body(first, *rest)))
+
+
 def first_where(array: Column, condition: Callable[..., Column]) -> Column:
     """The first element that meets the condition, else null."""
     return F.get(F.filter(array, condition), 0)

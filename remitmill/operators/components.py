@@ -8,15 +8,12 @@ so the neighbours of a hub are never gathered.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.operators.relational import attach
-
-# Writes rows under a name to shared storage and returns them as read back, as ``RunFolder.save`` does.
-Save = Callable[[str, DataFrame], DataFrame]
+from remitmill.sinks.run_folder import RunFolder
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -41,23 +38,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def component_roots(edges: DataFrame, save: Save) -> DataFrame:
+def component_roots(edges: DataFrame, folder: RunFolder) -> DataFrame:
     """From edges ``node > parent``, one row ``node, parent`` per node whose component has a lower one: its lowest.
 
     Every pass is saved, which keeps plans short and lets the job outlive a lost executor.
     """
-    edges = save("edges", edges)
+    edges = folder.save("edges", edges)
     for pass_no in itertools.count(1):
         stepped = _small_star(_large_star(edges)).groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        stored = save(f"pass_{pass_no}", stepped)
+        stored, any_moved = folder.save_and_check(f"pass_{pass_no}", stepped, F.col("moved"))
         edges = stored.drop("moved")
-        if stored.where("moved").isEmpty():
+        if not any_moved:
             return edges
 
 
-def label_groups(nodes: DataFrame, edges: DataFrame, save: Save) -> DataFrame:
+def label_groups(nodes: DataFrame, edges: DataFrame, folder: RunFolder) -> DataFrame:
     """``node, group_id, group_size`` for each of the distinct nodes. A group is named after its lowest node."""
-    roots = component_roots(edges, save).withColumnRenamed("parent", "group_id")
+    roots = component_roots(edges, folder).withColumnRenamed("parent", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     labelled = nodes.join(roots, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
     return attach(labelled, sizes, ["group_id"], "left").fillna({"group_size": 1})

@@ -38,12 +38,10 @@ def richest_per_invoice(entries: DataFrame) -> DataFrame:
     All rows without an invoice number count as one invoice, so only one deduction survives.
     ``richest_per_document_number`` keeps them.
     """
-    # The three steps work on a few columns, and only the rows that survive them are fetched in full.
-    unique = first_of_equal_entries(entries.select(*SAME_ENTRY, "row_no", info_count().alias("info_count")))
-    kept = best_per_group(unique.drop("entry_type", "amount_settled"), ["doc_id", "invoice_number"], _richest_first())
-    counted = running_total(kept, "place", F.lit(1), ["doc_id"], "row_no", tier=-F.col("info_count"))
-    numbered = counted.select(*ROW_KEY, "info_count", F.col("place").cast("int").alias("output_no"))
-    return entries.select(*ROW_KEY, *FINAL_FIELDS).join(numbered, list(ROW_KEY)).distinct()
+    unique = first_of_equal_entries(entries.select(*ROW_KEY, *FINAL_FIELDS)).withColumn("info_count", info_count())
+    kept = best_per_group(unique, ["doc_id", "invoice_number"], _richest_first()).select(*unique.columns)
+    counted = running_total(kept, "output_no", F.lit(1), ["doc_id"], "row_no", tier=-F.col("info_count"))
+    return counted.withColumn("output_no", F.col("output_no").cast("int"))
 
 
 def richest_per_document_number(entries: DataFrame) -> DataFrame:

@@ -43,20 +43,27 @@ def document_profiles(entries: DataFrame) -> DataFrame:
 def ledger_summary(entries: DataFrame) -> DataFrame:
     """One row of totals for a whole ledger, with the currency of its first row.
 
-    Several distinct counts in one aggregation would multiply the rows before the shuffle. Instead each
-    part reads only its own columns and reduces them to one row, and those rows are merged.
+    Several distinct counts in one aggregation would multiply the rows before the shuffle. Instead one scan counts
+    the invoices, another reduces the rows document by document, and their two rows are merged.
     """
-    amounts = document_rows(entries, "amount_settled", is_payment_row().alias("is_payment"))
-    first_currency = F.when(F.count("currency") == 0, "").otherwise(F.min_by("currency", F.struct(*ROW_KEY)))
+    rows = document_rows(entries, "amount_settled", "currency", is_payment_row().alias("is_payment"))
+    documents = rows.groupBy("doc_id").agg(
+        F.count("*").alias("records"),
+        F.sum("amount_settled").alias("amount"),
+        F.sum(F.when(~F.col("is_payment"), F.col("amount_settled"))).alias("without_payments"),
+        F.count("currency").alias("currencies"),
+        F.min_by("currency", "row_no").alias("currency"),
+    )
+    first_currency = F.when(F.sum("currencies") > 0, F.min_by("currency", "doc_id")).otherwise("")
     parts = [
-        amounts.agg(
-            F.count("*").alias("total_records"),
-            total("amount_settled").alias("total_amount"),
-            total(F.when(~F.col("is_payment"), F.col("amount_settled"))).alias("total_without_payments"),
+        documents.agg(
+            F.coalesce(F.sum("records"), F.lit(0)).alias("total_records"),
+            F.count("*").alias("document_count"),
+            total("amount").alias("total_amount"),
+            total("without_payments").alias("total_without_payments"),
+            first_currency.alias("currency"),
         ),
-        entries.agg(F.count_distinct("doc_id").alias("document_count")),
         entries.agg(F.count_distinct("invoice_number").alias("unique_invoices")),
-        entries.agg(first_currency.alias("currency")),
     ]
     names = ("total_records", "document_count", "unique_invoices", "total_amount", "total_without_payments", "currency")
     return stack(parts).agg(*(F.max(name).alias(name) for name in names))

@@ -29,11 +29,10 @@ def export_entries_json(spark: SparkSession, data_dir: str, output: str | None =
 
 def declared_thirteen_column_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver the ledger in the thirteen-column form that an accounting system takes. Returns the rows with keys."""
-    declared = declared_form(
-        read_table(spark, data_dir, "settled_entries"), read_table(spark, data_dir, "customer_accounts")
-    )
-    delivered = declared.select(*DECLARED_HEADINGS).toDF(*DECLARED_HEADINGS.values())
-    RunFolder(spark, output).save("declared_entries", delivered)
+    folder = RunFolder(spark, output)
+    entries, accounts = (read_table(spark, data_dir, name) for name in ("settled_entries", "customer_accounts"))
+    declared = folder.save("declared_with_keys", declared_form(entries, accounts))
+    folder.save("declared_entries", declared.select(*DECLARED_HEADINGS).toDF(*DECLARED_HEADINGS.values()))
     return declared
 
 

@@ -39,12 +39,12 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         """The rows of every advice's current document, and all rows that belong to no advice."""
-        rows = attach(self._store.read("rows", ROWS_SCHEMA), self._current(), ADVICE_KEY, "left")
+        rows = attach(self._store.read("rows", ROWS_SCHEMA), newest_versions(self._versions()), ADVICE_KEY, "left")
         is_current = F.isnull("version") | (F.col("version.doc_id") == F.col("doc_id"))
         return rows.where(is_current).drop("version", "increment")
 
-    def _current(self) -> DataFrame:
-        return newest_versions(self._store.read("versions", VERSIONS_SCHEMA))
+    def _versions(self) -> DataFrame:
+        return self._store.read("versions", VERSIONS_SCHEMA)
 
     def _new_rows(self, load: DataFrame) -> DataFrame:
         # A copy has its original's timestamp, so only the load's own period has to be searched.
@@ -52,6 +52,8 @@ class Ledger:
         return load.join(same_period.select(*ROW_KEY), list(ROW_KEY), "left_anti").distinct()
 
     def _newer_versions(self, load: DataFrame) -> DataFrame:
-        stored = self._current().withColumnRenamed("version", "stored")
-        compared = newest_versions(with_version(load)).join(stored, list(ADVICE_KEY), "left")
+        offered = newest_versions(with_version(load))
+        of_same_advices = self._versions().join(offered, list(ADVICE_KEY), "left_semi")
+        stored = newest_versions(of_same_advices).withColumnRenamed("version", "stored")
+        compared = offered.join(stored, list(ADVICE_KEY), "left")
         return compared.where(F.isnull("stored") | (F.col("version") > F.col("stored"))).drop("stored")
