@@ -36,7 +36,8 @@ def quantize(embeddings: DataFrame, scale: float = 256) -> DataFrame:
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
     usable = F.isnotnull("vec_id") & F.forall(scaled, lambda component: F.abs(component) < LARGEST_COMPONENT)
     vector = F.transform(scaled, lambda component: F.floor(component))
-    return embeddings.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector"))
+    by_id = embeddings.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    return by_id.agg(F.max(vector).alias("vector"))
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -129,7 +130,8 @@ def _search_block(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         slices = np.concatenate((plain, ~plain), axis=1)
         for query_id, weights in zip(queries["vec_id"].to_pylist(), _matrix(queries["vector"])[:, :width], strict=True):
             sums = weighted_sum(slices, np.arange(len(weights)) + width * (weights < 0), np.abs(weights))
-            shift = sum(map(operator.mul, weights.tolist(), lowest)) + (2**depth - 1) * sum(weights[weights < 0].tolist())
+            complemented = sum(weights[weights < 0].tolist())
+            shift = sum(map(operator.mul, weights.tolist(), lowest)) + (2**depth - 1) * complemented
             for row in top_rows(sums, _bitmaps(vec_ids != query_id), k).tolist():
                 digits = np.packbits(sums[:, row // 64] >> row % 64 & 1, bitorder="little")
                 score = int.from_bytes(digits.tobytes(), "little") + shift

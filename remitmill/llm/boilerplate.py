@@ -52,11 +52,12 @@ def remove_boilerplate(
     pages = docs.select(F.struct("*"), host, "doc_id", "text").toDF("row", "host", "doc_id", "text")
     # Ids may be null or shared, so a page is known by its id and its content. Unlike the host, that is never hot.
     pages = pages.withColumn("content", F.xxhash64("host", F.isnull("host"), "text"))
-    lines = pages.select("doc_id", "content", "host", F.posexplode(_line_keys(pages.text)).alias("position", "line_key"))
+    page = ["doc_id", "content"]
+    lines = pages.select(*page, "host", F.posexplode(_line_keys(pages.text)).alias("position", "line_key"))
     doomed = attach(lines.dropna(subset="line_key"), boilerplate_lines(pages, ratio, min_pages), ["host", "line_key"])
-    cuts = doomed.groupBy("doc_id", "content").agg(F.collect_set("position").alias("positions"))
+    cuts = doomed.groupBy(*page).agg(F.collect_set("position").alias("positions"))
 
-    marked = attach(pages.select("row", "doc_id", "content"), cuts, ["doc_id", "content"], "left")
+    marked = attach(pages.select("row", *page), cuts, page, "left")
     cleaned = marked.row.withField("text", _without_lines(marked.row["text"], F.col("positions")))
     if count_as:
         cleaned = cleaned.withField(count_as, length_of("positions"))

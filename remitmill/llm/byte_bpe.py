@@ -191,7 +191,7 @@ class _TokenList:
     def _until_undercut(self, rank: int, positions: np.ndarray) -> np.ndarray:
         """Put back what follows a merge that opens a lower rank. Only hand-made vocabularies have such merges."""
         left, right = self.token[self.before[positions]], self.token[self.after[self.after[positions]]]
-        opened = np.minimum(np.minimum(self.ranks_of(left, rank), self.ranks_of(rank, right)), self.ranks_of(rank, rank))
+        opened = np.minimum(self.ranks_of(left, rank), self.ranks_of(rank, right)).clip(max=self.ranks_of(rank, rank))
         undercutting = np.flatnonzero(opened[:-1] < rank)
         if not len(undercutting):
             return positions

@@ -111,7 +111,7 @@ class TextModel:
 
     @classmethod
     def train(cls, docs: DataFrame, most_documents: int = 20_000) -> TextModel:
-        """Count the n-grams in the whole texts of up to ``most_documents`` rows ``doc_id, text, lang``, drawn by hash."""
+        """Count the n-grams in up to ``most_documents`` whole rows ``doc_id, text, lang``, drawn by hash."""
         labelled = docs.select("doc_id", "text", "lang").where(F.col("lang") != "")
         sample = sample_among(labelled, labelled, most_documents).select("lang", readable("text").alias("text"))
         partial = sample.mapInArrow(_count_grams, "lang string, bucket long, grams long")
@@ -167,8 +167,7 @@ def _smoothed(mass: Column, belief: Column) -> Column:
 
 def _address_prior(languages: Column, corpus_mass: Column) -> Column:
     prior = _normalized(F.transform(_others(corpus_mass), lambda seen: seen + 1))
-    pairs = (F.lit(part) for lang, suffixes in COUNTRY_SUFFIXES.items() for suffix in suffixes for part in (suffix, lang))
-    national = F.try_element_at(F.create_map(*pairs), F.col("suffix"))
+    national = F.coalesce(*(F.when(F.col("suffix").isin(*known), lang) for lang, known in COUNTRY_SUFFIXES.items()))
 
     def with_country(lang: Column, share: Column) -> Column:
         return share * (1 - SUFFIX_RELIABILITY) + F.when(lang == national, SUFFIX_RELIABILITY).otherwise(0.0)
@@ -235,7 +234,8 @@ def identify_languages(pages: DataFrame, model: TextModel, folder: RunFolder | N
     def likeliest(scores: Column) -> Column:
         return F.get(languages, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
 
-    return attach(evidence, context, [*LEVELS, "tag"]).withColumn("posterior", posterior).select(
+    judged = attach(evidence, context, [*LEVELS, "tag"]).withColumn("posterior", posterior)
+    return judged.select(
         "page_id",
         "host",
         "declared_lang",

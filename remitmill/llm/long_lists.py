@@ -102,7 +102,8 @@ def long_list_links(
     Beside its prefix row, each has ``leader, smallest`` and a ``label``: its leader if it is linked with it,
     else its own id.
     """
-    documents = folder.save("long_list_blocks", _in_blocks(folder.save("linkable", _linkable(crowded, sets, similarity))))
+    linkable = folder.save("linkable", _linkable(crowded, sets, similarity))
+    documents = folder.save("long_list_blocks", _in_blocks(linkable))
     row = F.struct("label", "n_shingles", "n_shared", "signature", F.col("prefix.posting").alias("prefix"), "shingles")
     blocks = documents.join(sets, "doc_id").groupBy("block").agg(F.collect_list(row).alias("ours"))
     with_ours = attach(_meeting_blocks(documents, short_list), blocks, ["block"])

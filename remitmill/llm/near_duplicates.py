@@ -89,12 +89,14 @@ def _links(
     candidates = folder.save("candidates", probed.select(pairs.columns))
 
     crowded = members.where(F.element_at("prefix", -1)["list_length"] > short_list)
-    compared = candidates.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).union(crowded.select("doc_id"))
-    listed = among(texts, compared.distinct()).select("doc_id", similarity.shingle_set("text").alias("set"))
+    paired = candidates.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))
+    compared = paired.union(crowded.select("doc_id")).distinct()
+    listed = among(texts, compared).select("doc_id", similarity.shingle_set("text").alias("set"))
     sets = folder.save("shingle_sets", listed.groupBy("doc_id").agg(F.max("set")["shingles"].alias("shingles")))
 
     led_links = folder.save("leader_links", _confirmed(candidates.where("to_leader"), sets, similarity))
-    labels = leaders.join(led_links, "doc_id", "left").withColumn("label", F.coalesce("partner", "doc_id")).drop("partner")
+    label = F.coalesce("partner", "doc_id").alias("label")
+    labels = leaders.join(led_links, "doc_id", "left").select(*leaders.columns, label)
     apart = _with_both(candidates.where(~F.col("to_leader")), labels, "label").where(F.col("ours") != F.col("theirs"))
     short_links = _confirmed(apart.select("doc_id", "partner"), sets, similarity)
     long_links = long_list_links(crowded.join(labels, "doc_id"), sets, similarity, short_list, folder)
@@ -121,7 +123,7 @@ def near_duplicate_groups(
 
     links = _links(texts, originals, similarity, short_list, folder)
     edges = links.select(F.greatest("doc_id", "partner").alias("node"), F.least("doc_id", "partner").alias("parent"))
-    roots = component_roots(edges, folder.save).withColumnRenamed("node", "doc_id")
+    roots = component_roots(edges, folder).withColumnRenamed("node", "doc_id")
     components = originals.join(roots, "doc_id", "left").select("digest", F.coalesce("parent", "doc_id").alias("root"))
     component_id = F.coalesce("root", "doc_id")
     return attach(sketches, components, ["digest"], "left").select(

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitmill.functions.arrays import let
+from remitmill.functions.arrays import let, let_all
 from remitmill.functions.strings import or_empty
 from remitmill.session import side_by_side
 
@@ -25,6 +25,8 @@ SYMBOL = r"[#*$%&|<>]"
 FEWEST_WORDS = 20
 WINDOW = 8
 MOST_REPEATED_PERCENT = 30
+# Below 0, a text is likelier raw than trusted. The margin spares good texts that the trusted sample covers badly.
+THRESHOLD = -0.12
 # Weights are whole numbers of this fraction of a nat, so that their sums are exact.
 UNITS_PER_NAT = 1_000
 POSITION_BITS = 32
@@ -126,7 +128,7 @@ def fit_ratio_model(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16,
     return RatioModel(tuple(round(math.log(ratio) * UNITS_PER_NAT) for ratio in ratios))
 
 
-def assessment(text: Column | str, model: RatioModel, threshold: float = -0.1) -> Column:
+def assessment(text: Column | str, model: RatioModel, threshold: float = THRESHOLD) -> Column:
     """A struct of a whole text's counts and its verdict.
 
     * ``n_words``: runs of anything but ASCII white space; ``word_chars``: their code points.
@@ -156,11 +158,11 @@ def assessment(text: Column | str, model: RatioModel, threshold: float = -0.1) -
         return found.withField("base_failed", failed).withField("kept", ~failed & (found.log_ratio >= threshold))
 
     def from_words(words: Column) -> Column:
-        return let(_hashes(words), lambda hashes: let(_pair_hashes(hashes), lambda pairs: measured(words, hashes, pairs)))
+        return let(_hashes(words), lambda hashes: let_all([words, hashes, _pair_hashes(hashes)], measured))
 
     return let(let(_words(text), from_words), judged)
 
 
-def assess_quality(docs: DataFrame, model: RatioModel, threshold: float = -0.1) -> DataFrame:
+def assess_quality(docs: DataFrame, model: RatioModel, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id`` and the fields of ``assessment`` for every row, repeated or not. Other columns are ignored."""
     return docs.select("doc_id", F.inline(F.array(assessment("text", model, threshold))))

@@ -9,7 +9,10 @@ from remitmill.functions.arrays import let, without_first
 from remitmill.functions.strings import non_empty, trim
 
 # Groups: scheme, host, port, path, query. The scheme may be missing; user names and fragments are passed over.
-URL = r"^(?:([A-Za-z][A-Za-z0-9+.-]*+):(?=//))?(?://)?(?:[^/?#@]*+@)?(\[[^\]/]*\]|[^/?#:]*)(?::(\d*))?([^?#]*)\??([^#]*)"
+URL = (
+    r"^(?:([A-Za-z][A-Za-z0-9+.-]*+):(?=//))?(?://)?(?:[^/?#@]*+@)?"
+    r"(\[[^\]/]*\]|[^/?#:]*)(?::(\d*))?([^?#]*)\??([^#]*)"
+)
 DEFAULT_PORTS = ("http:80", "https:443")
 # Query parameters that tell where a visitor came from and don't select content.
 TRACKING_PARAMETER = r"(?i)^(?:utm_[a-z]+|gclid|fbclid|msclkid)(?:=|$)"

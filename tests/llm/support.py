@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "Hello world, it's 12:30; we've 3,000 reasons.",
     "  two  spaces   and\ttabs\r\n\r\nlines \n trailing  ",
     " " * 67 + "indented" + " " * 33,
-    "naïve café ΟΔΟΣ İstanbul straße ﬁn ́ x",
-    "日本語のテキスト、한국어 🙂👩‍👩‍👧 \U0001f9ff\U000e0041",
-    "no break em\u0085next\x1cfile\x00nul\x7f del \x7f ▁marked▁▁twice",
+    "naïve cafe\u0301 ΟΔΟΣ İstanbul straße ﬁn \u0301 x",
+    "日本語のテキスト、한국어 🙂👩\u200d👩\u200d👧 \U0001f9ff\U000e0041",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00nul\x7f del \x7f ▁marked▁▁twice",
     "<s> </s> <unk> <0x41> <|endoftext|> a<|startoftext|>b",
     "a" * 301 + "ab" * 200 + "=" * 257 + "0" * 99,
 ]

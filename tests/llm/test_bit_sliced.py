@@ -22,7 +22,9 @@ def by_brute_force(rows, k):
     vectors = {vec_id: [math.floor(256 * component) for component in vector] for vec_id, vector in rows}
     hits = []
     for query_id, query in sorted(vectors.items()):
-        scored = sorted((-sum(map(operator.mul, query, other)), vec_id) for vec_id, other in vectors.items() if vec_id != query_id)
+        scored = sorted(
+            (-sum(map(operator.mul, query, other)), vec_id) for vec_id, other in vectors.items() if vec_id != query_id
+        )
         hits += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(scored[:k], start=1)]
     return hits
 

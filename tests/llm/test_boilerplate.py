@@ -10,7 +10,9 @@ SCHEMA = "doc_id long, site string, text string"
 
 
 def cleaned(spark, rows, **limits):
-    return rows_of(remove_boilerplate(frame(spark, SCHEMA, rows), "site", count_as="cut", **limits), "doc_id", "text", "cut")
+    return rows_of(
+        remove_boilerplate(frame(spark, SCHEMA, rows), "site", count_as="cut", **limits), "doc_id", "text", "cut"
+    )
 
 
 def test_a_line_is_judged_by_its_share_of_its_own_hosts_pages(spark):

@@ -80,7 +80,7 @@ def test_unknown_and_null_ids_decode_to_null(spark, vocabulary):
 
 def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark, vocabulary, library):
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert broken.select(vocabulary.encode("text")).first()[0] == library.encode_ordinary("a�b")
+    assert broken.select(vocabulary.encode("text")).first()[0] == library.encode_ordinary("a\ufffdb")
 
 
 def test_the_job_digests_every_document(spark, sample_tables, library):

@@ -37,7 +37,11 @@ def test_markup_gives_its_text_and_its_declared_language(spark):
         None,
     ]
     assert evaluate(spark, declared_language, pages) == ["de", "fr", "es", None, None]
-    assert [text.split() for text in evaluate(spark, content_text, pages[:3])] == [["1", "<", "2", "more"], ["mot"], ["uno"]]
+    assert [text.split() for text in evaluate(spark, content_text, pages[:3])] == [
+        ["1", "<", "2", "more"],
+        ["mot"],
+        ["uno"],
+    ]
 
 
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark, model):
@@ -64,7 +68,11 @@ def test_a_tag_that_all_pages_carry_says_nothing(spark, model):
 
 
 def test_the_prior_is_smoothed_down_the_hierarchy(spark, model):
-    pages = [("http://a.b.com", None), *[("http://a.b.com", page(GERMAN * 9))] * 2, ("http://c.b.com", page(ENGLISH * 9))]
+    pages = [
+        ("http://a.b.com", None),
+        *[("http://a.b.com", page(GERMAN * 9))] * 2,
+        ("http://c.b.com", page(ENGLISH * 9)),
+    ]
     corpus = (2 + 1) / (3 + 2)
     suffix = (2 + 10 * corpus) / 13
     domain = (2 + 10 * suffix) / 13

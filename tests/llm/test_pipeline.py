@@ -38,14 +38,22 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_table
     assert {doc_id for (doc_id,) in rows_of(pieces, "doc_id")} == distinct.keys()
 
     def share_kept(kept, label, value, among):
-        ids = [row["doc_id"] for row in stored_rows(sample_tables, "labels") if row[label] == value and among(row["doc_id"])]
+        ids = [
+            row["doc_id"]
+            for row in stored_rows(sample_tables, "labels")
+            if row[label] == value and among(row["doc_id"])
+        ]
         return sum(doc_id in kept for doc_id in ids) / len(ids)
 
     def is_judged_by_model(doc_id):
         return doc_id in harmless and len(harmless[doc_id].text.split()) >= 20
 
-    assert share_kept(harmless, "toxic", 1, lambda _: True) < 0.1 < 0.98 < share_kept(harmless, "toxic", 0, lambda _: True)
-    assert share_kept(good, "quality", 0, is_judged_by_model) < 0.1 < 0.95 < share_kept(good, "quality", 1, is_judged_by_model)
+    assert share_kept(harmless, "toxic", 1, lambda _: True) < 0.1 < 0.98 < share_kept(
+        harmless, "toxic", 0, lambda _: True
+    )
+    assert share_kept(good, "quality", 0, is_judged_by_model) < 0.1 < 0.95 < share_kept(
+        good, "quality", 1, is_judged_by_model
+    )
     assert sum(doc.n_chars for doc in trimmed.values()) < sum(doc.n_chars for doc in good.values())
     assert all(doc.n_chars == len(doc.text) for doc in trimmed.values())
     texts = [doc.text for doc in distinct.values() if doc.text.strip()]
@@ -65,7 +73,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_table
 def test_odd_rows_and_clashing_columns(spark, tmp_path, stage, kept):
     rows = [*enumerate(ODD_TEXTS), (LONG, prose(1, 80_000)), *[(REPEATED, prose(2, 50), "en", "a")] * 2]
     rows.append((NAMELESS, prose(3, 50)))
-    docs = with_clashing(frame(spark, queries.TABLES["documents"], rows), "kept", "score", "row", "toxic", "quality", "start")
+    docs = with_clashing(
+        frame(spark, queries.TABLES["documents"], rows), "kept", "score", "row", "toxic", "quality", "start"
+    )
     result = stage(spark, docs, write_corpus(tmp_path))
     if stage is corpus_pipeline.pack:
         result = result.where(F.col("start") == 0)

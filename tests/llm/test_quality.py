@@ -7,7 +7,15 @@ import pytest
 
 from remitmill.llm.quality import RatioModel, assess_quality, fit_ratio_model
 from remitmill.llm.queries import quality_verdicts, read_corpus, trained_ratio_model
-from tests.llm.support import ODD_TEXTS, assert_matches_sql, assert_runs_no_python, documents, plan_of, prose, with_clashing
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_matches_sql,
+    assert_runs_no_python,
+    documents,
+    plan_of,
+    prose,
+    with_clashing,
+)
 from tests.support import frame, rows_of
 
 NEUTRAL = RatioModel((0,))
@@ -29,7 +37,9 @@ def test_counts_of_odd_repetitive_and_long_texts(spark):
     texts = [*ODD_TEXTS, "x " * 7, "x " * 8, "x " * 9, "x " * 50_000, prose(1, 100_000), "a\n\n \na\na \n\n \na\r"]
     texts += ["".join(chooser.choices(["a ", "#\n", "a\t"], k=length)) for length in range(0, 200, 3)]
     docs = with_clashing(documents(spark, texts), "n_words", "kept", "words")
-    assert rows_of(assess_quality(docs, NEUTRAL)) == [(at, *counts_by_hand(text or "")) for at, text in enumerate(texts)]
+    assert rows_of(assess_quality(docs, NEUTRAL)) == [
+        (at, *counts_by_hand(text or "")) for at, text in enumerate(texts)
+    ]
 
 
 def test_exactly_twenty_words_thirty_percent_and_the_threshold_pass(spark):

@@ -78,7 +78,11 @@ def test_validators_must_agree(spark):
     records = []
     for number, (stored, fresh, _, _) in enumerate(cases):
         url = f"http://example.com/{number}"
-        records += [response("older", url, 0, fresh), response("latest", url, 1, stored), revisit(f"{number}", url, 2, fresh)]
+        records += [
+            response("older", url, 0, fresh),
+            response("latest", url, 1, stored),
+            revisit(f"{number}", url, 2, fresh),
+        ]
     assert rows_of(resolved(spark, records), "record_id", "validator", "outcome", "payload") == [
         (f"{number}", validator, *(("resolved", b"latest") if agrees else ("validator_mismatch", None)))
         for number, (_, _, validator, agrees) in enumerate(cases)
@@ -90,7 +94,9 @@ def test_only_permitted_headers_are_merged_and_a_long_payload_stays_whole(spark)
     fresh = [("content-length", "0"), ("vary", "c"), ("Link", "1"), ("Link", "2"), ("Content-Encoding", "br")]
     fresh += [("Connection", "close , X-Hop"), ("x-hop", "new"), ("Keep-Alive", "5")]
     payload = bytes(range(256)) * 20_000
-    result = resolved(spark, [response("full", "http://a.example", 0, stored, payload=payload), revisit("", "a.example", 1, fresh)])
+    result = resolved(
+        spark, [response("full", "http://a.example", 0, stored, payload=payload), revisit("", "a.example", 1, fresh)]
+    )
     kept = [("Content-Length", "9"), ("Server", "s"), ("X-Hop", "old")]
     assert rows_of(result, "headers", "payload") == [([*kept, ("vary", "c"), ("Link", "1"), ("Link", "2")], payload)]
     assert_runs_no_python(result)
@@ -102,7 +108,11 @@ def test_a_hot_address_and_a_hot_response_resolve_as_by_brute_force(spark):
     responses = [(chooser.randrange(50_000), f"full {number}", chooser.choice(urls)) for number in range(300)]
     revisits = [(chooser.randrange(50_000), f"again {number}", chooser.choice(urls)) for number in range(1_500)]
     revisits += [(60_000 + number % 3, f"burst {number}", urls[0]) for number in range(1_500)]
-    records = [kind(name, url, second) for kind, made in ((response, responses), (revisit, revisits)) for second, name, url in made]
+    records = [
+        kind(name, url, second)
+        for kind, made in ((response, responses), (revisit, revisits))
+        for second, name, url in made
+    ]
 
     def latest(second, url):
         return max((full for full in responses if full[2] == url and full[0] < second), default=(None, None))[1]

@@ -73,7 +73,9 @@ def test_odd_texts_are_harmless_and_equal_texts_score_alike(spark, tagger):
 
 
 def test_blame_falls_on_insults_and_not_on_words_that_copies_repeat():
-    texts = [insulting(seed)[0] for seed in range(1, 40)] + [f"bystander{' again' * times} grubnik" for times in range(30)]
+    texts = [insulting(seed)[0] for seed in range(1, 40)] + [
+        f"bystander{' again' * times} grubnik" for times in range(30)
+    ]
     tokens = Tokens.of(texts + [prose(seed, 30, 200) for seed in range(100, 200)])
     labels = weak_token_labels(tokens, np.arange(len(texts) + 100) < len(texts))
     assert {tokens.words.distinct[number] for number in tokens.words.occurrences[labels]} == set(INSULTS)
@@ -91,11 +93,15 @@ def test_labels_of_held_out_documents_are_not_learned(spark, tmp_path):
     docs = [(number, insulting(number)[0] if number in held_out else prose(number, 30, 200)) for number in range(200)]
     labels = [(number, 1, int(number in held_out)) for number in range(200)]
     scored = toxic_spans(spark, write_corpus(tmp_path, documents=docs, labels=labels))
-    assert rows_of(scored, "doc_id", "held_out", "predicted") == [(number, number in held_out, 0) for number in range(200)]
+    assert rows_of(scored, "doc_id", "held_out", "predicted") == [
+        (number, number in held_out, 0) for number in range(200)
+    ]
 
 
 def test_held_out_documents_are_classified_well(spark, data_root):
     tables = str(data_root / "sf0.1")
     predicted = dict(rows_of(toxic_spans(spark, tables).where("held_out"), "doc_id", "predicted"))
-    pairs = [(row["toxic"], predicted[row["doc_id"]]) for row in stored_rows(tables, "labels") if row["doc_id"] in predicted]
+    pairs = [
+        (row["toxic"], predicted[row["doc_id"]]) for row in stored_rows(tables, "labels") if row["doc_id"] in predicted
+    ]
     assert pairs.count((1, 0)) + pairs.count((0, 1)) <= 0.03 * pairs.count((1, 1))
