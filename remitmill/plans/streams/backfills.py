@@ -8,6 +8,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitmill.sinks.increments import IncrementStore
 from remitmill.sinks.run_folder import RunFolder
@@ -32,7 +33,8 @@ def stream_page_assembly(spark: SparkSession, data_dir: str, output: str | None
     """The documents whose pages have all arrived. The others are listed in the report ``incomplete``."""
     folder, store = _folder_and_store(spark, output)
     files = read_table(spark, data_dir, "advice_files")
-    backfill(spark, data_dir, ["advice_pages"], folder, partial(page_assembly.assemble_pages, files=files, store=store))
+    job = partial(page_assembly.assemble_pages, files=files, store=store)
+    backfill(spark, data_dir, ["advice_pages"], folder, job, together=F.col("read_at").cast("date"))
     folder.report("incomplete", page_assembly.incomplete_documents(files, store))
     return page_assembly.released_documents(store)
 
@@ -54,7 +56,8 @@ def stream_entry_dedup(spark: SparkSession, data_dir: str, output: str | None =
 def stream_daily_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Records, amounts and gaps per day, currency and entry type."""
     folder, store = _folder_and_store(spark, output)
-    backfill(spark, data_dir, ["settled_entries"], folder, partial(ledger_feed.summarize_days, store=store))
+    job = partial(ledger_feed.summarize_days, store=store)
+    backfill(spark, data_dir, ["settled_entries"], folder, job, together=F.col("processed_at").cast("date"))
     return ledger_feed.daily_summary(store)
 
 

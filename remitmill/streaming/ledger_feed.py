@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from remitmill.functions.amounts import total
 from remitmill.schemas import ROW_KEY
-from remitmill.sinks.increments import Increment, IncrementStore
+from remitmill.session import side_by_side
+from remitmill.sinks.increments import Increment, IncrementStore, days_of
 from remitmill.streaming.runtime import first_sightings, into_store
 
 # What makes two rows the same entry, in whichever documents they came.
@@ -20,6 +21,7 @@ ENTRY_IDENTITY = {
     "other_document_number": "string",
     "invoice_number": "string",
 }
+SEEN_SCHEMA = "doc_id bigint, row_no int, day date"
 SUMMARY_KEY = ("processed_date", "currency", "entry_type")
 SUMMARY_SCHEMA = (
     "processed_date date, currency string, entry_type string,"
@@ -40,27 +42,37 @@ def passed_entries(store: IncrementStore) -> DataFrame:
 
 
 def summarize_days(entries: DataFrame, store: IncrementStore) -> DataStreamWriter:
-    """Add every row, once, to the stored totals of its own day, currency and type."""
+    """Add every row, once, to the stored totals of its own day, currency and type.
+
+    The job keeps no stream state. A copy has its original's timestamp, so the keys that were seen are stored by day,
+    and an increment is compared only with those of its own days.
+    """
     is_unnumbered = F.isnull("invoice_number") & F.isnull("other_document_number")
     shares = entries.select(
         *ROW_KEY,
-        F.col("processed_at").cast("date").alias("processed_date"),
+        F.col("processed_at").cast("date").alias("day"),
         "currency",
         "entry_type",
         F.col("amount_settled").alias("total_amount"),
         is_unnumbered.cast("bigint").alias("unnumbered_rows"),
     )
 
-    def add_to_summary(new_rows: DataFrame, increment: Increment) -> None:
+    def add_to_summary(arrived: DataFrame, increment: Increment) -> None:
+        seen = store.read("seen", SEEN_SCHEMA, days_of(arrived))
+        new = arrived.distinct().join(seen, list(ROW_KEY), "left_anti")
         counts = {"record_count": F.lit(1).cast("bigint"), "null_amounts": F.isnull("total_amount").cast("bigint")}
-        both = new_rows.withColumns(counts).drop(*ROW_KEY).unionByName(daily_summary(store))
-        summary = both.groupBy(*SUMMARY_KEY).agg(
+        added = new.withColumns(counts).withColumnRenamed("day", "processed_date").drop(*ROW_KEY)
+        summary = added.unionByName(daily_summary(store)).groupBy(*SUMMARY_KEY).agg(
             total("total_amount").alias("total_amount"),
             *(F.sum(name).alias(name) for name in ("record_count", "null_amounts", "unnumbered_rows")),
         )
-        increment.write("summary", summary)
+        side_by_side(
+            store.spark,
+            lambda: increment.write_by_day("seen", new.select(*ROW_KEY, "day")),
+            lambda: increment.write("summary", summary),
+        )
 
-    return into_store(first_sightings(shares), store, add_to_summary)
+    return into_store(shares, store, add_to_summary)
 
 
 def daily_summary(store: IncrementStore) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from remitmill.functions.dates import micros_between
 from remitmill.operators.pages import join_pages
-from remitmill.operators.relational import attach
+from remitmill.operators.relational import attach, in_range_of
 from remitmill.schemas import TABLES
-from remitmill.sinks.increments import Increment, IncrementStore
+from remitmill.session import side_by_side
+from remitmill.sinks.increments import Increment, IncrementStore, days_of
 from remitmill.streaming.runtime import into_store
 
-PAGES_SCHEMA = f"{TABLES['advice_pages'].schema}, page_count int"
+PAGE_KEY = list(TABLES["advice_pages"].key)
+PAGES_SCHEMA = f"{TABLES['advice_pages'].schema}, page_count int, day date"
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, pages_used int, wait_micros bigint"
 
 
@@ -28,18 +30,24 @@ def _complete_documents(pages: DataFrame) -> DataFrame:
 
 
 def assemble_pages(pages: DataFrame, files: DataFrame, store: IncrementStore) -> DataStreamWriter:
-    """Release the documents of a stream of ``advice_pages``. ``files`` tells how many pages each has.
+    """Release the documents of a stream of ``advice_pages``. The ``advice_files`` tell how many pages each has.
 
-    Each increment restates the pages of unreleased documents, one row per page, and stores the documents that
-    they complete. So released pages aren't carried along, and a late copy of one changes nothing.
+    A page is stored once, under the day on which its file was received. An increment reads just the days and the
+    range of ids that its pages belong to. Only a new page can complete a document, so a late copy changes nothing.
     """
 
     def advance(arrived: DataFrame, increment: Increment) -> None:
-        listed = arrived.join(files.select("doc_id", "page_count"), "doc_id")
-        wanted = listed.where(F.col("page_no").between(1, F.col("page_count")))
-        known = wanted.unionByName(store.read_last("open_pages", PAGES_SCHEMA))
-        open_pages = known.join(released_documents(store), "doc_id", "left_anti").distinct()
-        increment.write("documents", _complete_documents(increment.write("open_pages", open_pages)))
+        in_range = in_range_of(arrived, "doc_id")
+        listed = files.where(in_range).select("doc_id", "page_count", F.col("received_at").cast("date").alias("day"))
+        wanted = arrived.join(listed, "doc_id").where(F.col("page_no").between(1, F.col("page_count")))
+        stored = store.read("pages", PAGES_SCHEMA, days_of(wanted)).where(in_range).drop("increment")
+        new = wanted.join(stored, PAGE_KEY, "left_anti").distinct()
+        earlier = attach(stored, new.select("doc_id").distinct(), ["doc_id"], "left_semi")
+        side_by_side(
+            store.spark,
+            lambda: increment.write_by_day("pages", new),
+            lambda: increment.write("documents", _complete_documents(new.unionByName(earlier))),
+        )
 
     return into_store(pages, store, advance)
 
@@ -52,6 +60,6 @@ def released_documents(store: IncrementStore) -> DataFrame:
 def incomplete_documents(files: DataFrame, store: IncrementStore) -> DataFrame:
     """The documents that still lack pages, with the number that has arrived."""
     expected = files.where(F.col("page_count") >= 1).select("doc_id", "page_count")
-    arrived = store.read_last("open_pages", PAGES_SCHEMA).groupBy("doc_id").agg(F.count("*").alias("pages_arrived"))
-    unreleased = expected.join(released_documents(store), "doc_id", "left_anti")
-    return unreleased.join(arrived, "doc_id", "left").fillna({"pages_arrived": 0})
+    arrived = store.read("pages", PAGES_SCHEMA).groupBy("doc_id").agg(F.count("*").alias("pages_arrived"))
+    counted = expected.join(arrived, "doc_id", "left").fillna({"pages_arrived": 0})
+    return counted.where(F.col("pages_arrived") < F.col("page_count"))

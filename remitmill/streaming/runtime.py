@@ -45,7 +45,7 @@ def into_store(
     """Hand each increment's new or changed rows to ``write``, and commit what it wrote exactly once."""
 
     def commit_once(rows: DataFrame, number: int) -> None:
-        if number in store.committed():
+        if store.is_committed(number):
             # The job stopped between this commit and Spark's own. The rows only have to pass through its state again.
             rows.write.format("noop").mode("append").save()
             return

@@ -32,7 +32,12 @@ def match_replies(
 
     wait = micros_between(F.col("received_at"), F.col("replied_at"))
     is_timely = wait.between(0, limit_seconds * 1_000_000)
-    status = F.when(is_timely & F.col("has_content"), "answered").when(is_timely, "failed").otherwise("waiting")
+    status = (
+        F.when(wait.isNull(), "waiting")
+        .when(~is_timely, "timed_out")
+        .when(F.col("has_content"), "answered")
+        .otherwise("failed")
+    )
     outcomes = documents.where(F.isnotnull("received_at")).select(
         "doc_id",
         status.alias("status"),
@@ -43,7 +48,7 @@ def match_replies(
 
 
 def current_outcomes(store: IncrementStore) -> DataFrame:
-    """One row per file: ``answered``, ``failed``, or ``waiting`` for a timely reply to be delivered."""
+    """One row per file: ``answered``, ``failed``, ``timed_out`` by its reply's timestamp, or ``waiting`` for that."""
     return latest_rows(store, "outcomes", OUTCOMES_SCHEMA, ["doc_id"])
 
 

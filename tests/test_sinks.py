@@ -31,7 +31,17 @@ def test_other_programs_read_the_csv_and_a_new_export_replaces_the_old(spark, tm
 
 
 def test_amounts_are_written_as_plain_decimals(spark, folder):
-    spelled = ["12345678.9", "0.0005", "-0.00012345", "-10000000.0", "1" + "0" * 40 + ".0", "12345678.0", "0.001", "7.5", "0.0"]
+    spelled = [
+        "12345678.9",
+        "0.0005",
+        "-0.00012345",
+        "-10000000.0",
+        "1" + "0" * 40 + ".0",
+        "12345678.0",
+        "0.001",
+        "7.5",
+        "0.0",
+    ]
     rows = [{"doc_id": 1, "row_no": row_no, "amount_settled": float(text)} for row_no, text in enumerate(spelled)]
     path = write_csv(frame(spark, f"doc_id bigint, row_no int, {FINAL_SCHEMA}", [*rows, {"doc_id": 2}]), folder)
     assert [row[6] for row in csv_rows(path)[1]] == [*spelled, ""]
@@ -82,12 +92,15 @@ def test_only_committed_increments_are_read_and_each_number_once(spark, folder):
     store = IncrementStore(spark, folder.root)
     store.begin().write("numbers", spark.range(100, 101))
     assert store.read("numbers", "id bigint").isEmpty()
-    for number in (0, 1, 1):
-        increment = store.begin(number)
+    for number in range(5):
+        increment = store.begin()
         increment.write("numbers", spark.range(number, number + 1))
         increment.commit()
-    assert rows_of(store.read("numbers", "id bigint"), "id") == [(0,), (1,)]
-    assert rows_of(store.read_last("numbers", "id bigint")) == [(1,)]
+    store.begin().write("numbers", spark.range(101, 102))
+    assert rows_of(store.read("numbers", "id bigint"), "id") == [(number,) for number in range(5)]
+    assert rows_of(store.read_last("numbers", "id bigint")) == [(4,)]
+    with pytest.raises(ValueError, match="finished already"):
+        store.begin(4)
 
 
 def load(spark, *rows):
