@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from remitmill.extractors.extractor import Extractor
+from remitmill.extractors.extractor import Extractor, ReplyCutError
+from remitmill.functions.json_values import is_too_large
 from remitmill.operators.relational import attach, stack
 from remitmill.sinks.increments import IncrementStore
+from remitmill.sinks.run_folder import RunFolder
 
 log = logging.getLogger(__name__)
 
-REPLIES_SCHEMA = "request_key string, content string, error string"
+REPLIES_SCHEMA = "request_key string, content string, error string, is_final boolean, seconds double"
+CUT = "The reply breaks off."
+TOO_LARGE = "The reply is too large to parse."
+UNREADABLE = "The reply can't be read."
+JSON_OPENING = r"^\s*[\[{]|```json\s*[\[{]"
 
 
 def request_key(extractor: Extractor, occasion: str = "") -> Column:
@@ -21,42 +29,86 @@ def request_key(extractor: Extractor, occasion: str = "") -> Column:
     return F.sha2(F.concat(F.lit(f"{extractor.name}\n{occasion}\n"), "request"), 256).alias("request_key")
 
 
+def _failure(reply: Column, is_readable: Callable[[Column], Column]) -> Column:
+    """Why an extractor's outcome doesn't count as an answer, else null."""
+    content, error = reply["result"], reply["error"]
+    return (
+        F.when(error.startswith(ReplyCutError.__name__), CUT)
+        .when(error.isNotNull(), error)
+        .when(content.isNull(), "The reply is null.")
+        .when(is_readable(content), None)
+        .when(is_too_large(content), TOO_LARGE)
+        .when(content.rlike(JSON_OPENING) & F.isnull(F.try_parse_json(content)), CUT)
+        .otherwise(UNREADABLE)
+    )
+
+
 class ReplyCache:
-    """Stored replies by request. Failed calls are recorded, and made again next time.
+    """Stored replies by request. Failed calls and unreadable replies are recorded, and asked again next time.
 
-    New requests are asked in ``portions``, each stored before the next, so a stop wastes at most one portion.
+    New requests are asked in portions of about ``calls_per_portion``, each stored before the next, so a stop wastes
+    at most one portion.
     """
 
-    def __init__(self, spark: SparkSession, root: str, portions: int = 1):
+    def __init__(self, spark: SparkSession, root: str, calls_per_portion: int = 50_000):
         self._store = IncrementStore(spark, root)
-        self._portions = portions
+        self._calls_per_portion = calls_per_portion
 
-    def answer(self, requests: DataFrame, extractor: Extractor, occasion: str = "") -> DataFrame:
-        """Replace column ``request`` by its ``request_key`` and the reply's ``content``, or the call's ``error``.
+    def answer(
+        self,
+        requests: DataFrame,
+        extractor: Extractor,
+        occasion: str = "",
+        is_readable: Callable[[Column], Column] = F.isnotnull,
+        time_limit: float | None = None,
+    ) -> DataFrame:
+        """Replace column ``request`` by its ``request_key``, the reply's ``content`` or ``error``, and ``seconds``.
 
-        New replies are stored before anything sees them, so recomputing the result never calls the
-        extractor. A retry names another ``occasion``, or it would be served the reply that it wants to improve on.
+        New replies are stored before anything sees them, so recomputing the result never calls the extractor.
+        A stored reply costs 0 seconds. A retry names another ``occasion``, or it would be served the reply that it
+        wants to improve on. Where the requests have a true column ``can_divide``, a cut reply is remembered too,
+        since the caller will ask for that text in smaller parts.
         """
         keyed = requests.select("*", request_key(extractor, occasion))
-        known = self._store.read("replies", REPLIES_SCHEMA).where(F.isnull("error")).drop("increment")
-        unanswered = keyed.select("request_key", "request").join(known, "request_key", "left_anti").distinct()
-        portion = F.pmod(F.xxhash64("request_key"), F.lit(self._portions))
-        fresh = [self._ask(unanswered.where(portion == number), extractor) for number in range(self._portions)]
-        return attach(keyed.drop("request"), stack([known, *fresh]), ["request_key"])
+        stored = self._store.read("replies", REPLIES_SCHEMA).drop("increment")
+        known = stored.where("is_final").withColumn("seconds", F.lit(0.0))
+        can_divide = F.col("can_divide") if "can_divide" in requests.columns else F.lit(False)
+        asked = keyed.select("request_key", "request", can_divide.alias("can_divide"))
+        unanswered = asked.join(known, "request_key", "left_anti").dropDuplicates(["request_key"])
+        fresh = [self._ask(portion, extractor, is_readable, time_limit) for portion in self._portions(unanswered)]
+        replies = stack([known, *fresh]).withColumn("content", F.when(F.isnull("error"), F.col("content")))
+        return attach(keyed.drop("request"), replies.drop("is_final"), ["request_key"])
+
+    def _portions(self, requests: DataFrame) -> list[DataFrame]:
+        count = math.ceil(requests.count() / self._calls_per_portion)
+        if count <= 1:
+            return [requests] * count
+        dealt = requests.withColumn("portion", F.pmod(F.xxhash64("request_key"), F.lit(count)))
+        spark, writer = self._store.spark, dealt.repartition("portion").write.partitionBy("portion")
+        stored = spark.read.schema(dealt.schema).parquet(RunFolder(spark).write("portions", writer.parquet))
+        return [stored.where(F.col("portion") == number) for number in range(count)]
 
-    def _ask(self, requests: DataFrame, extractor: Extractor) -> DataFrame:
+    def _ask(
+        self, requests: DataFrame, extractor: Extractor, is_readable: Callable[
+            [Column], Column
+        ], time_limit: float | None
+    ) -> DataFrame:
         # Calls are slow but small, so their number of tasks must not be left to the size of the data.
         spark = self._store.spark
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        answered = requests.repartition(tasks, "request_key").withColumn("reply", extractor.answer(F.col("request")))
-        replies = answered.select(
+        spread = requests.repartition(tasks, "request_key")
+        answered = spread.withColumn("reply", extractor.answer(F.col("request"), time_limit))
+        replies = answered.withColumn("error", _failure(F.col("reply"), is_readable)).select(
             "request_key",
             F.col("reply.result").alias("content"),
-            F.coalesce("reply.error", F.when(F.isnull("reply.result"), "The reply is null.")).alias("error"),
+            "error",
+            (F.isnull("error") | (F.col("error") == CUT) & F.col("can_divide")).alias("is_final"),
+            "reply.seconds",
         )
-        increment = self._store.begin()
-        stored = increment.write("replies", replies)
+        increment, failures = self._store.begin(), Observation()
+        one_error = F.max(F.when(~F.col("is_final"), F.col("error"))).alias("error")
+        stored = increment.write("replies", replies.observe(failures, one_error))
         increment.commit()
-        if failure := stored.where(F.isnotnull("error")).first():
-            log.warning("Some calls failed; %s records them all. One error: %s", self._store.root, failure["error"])
+        if error := failures.get["error"]:
+            log.warning("Some calls failed; %s records them all. One error: %s", self._store.root, error)
         return stored

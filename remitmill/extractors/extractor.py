@@ -8,37 +8,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from remitmill.functions.isolation import isolated
-from remitmill.functions.layouts import wrapped_items
-from remitmill.functions.lines import text_lines
-from remitmill.functions.metadata import header_fields
-from remitmill.functions.strings import trim
+from remitmill.functions.isolation import isolated, timed
+
+
+class ReplyCutError(Exception):
+    """What an extractor raises if it knows that its reply broke off, as at a model's token limit."""
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """``answer`` maps a column of requests to ``struct<result, error>``. Cached replies are kept apart by ``name``."""
+    """``answer`` maps a column of requests, and the seconds that a call may take, to the outcome of a step.
+
+    Cached replies are kept apart by ``name``.
+    """
 
     name: str
-    answer: Callable[[Column], Column]
+    answer: Callable[[Column, float | None], Column]
 
     @classmethod
     def from_function(cls, name: str, function: Callable[[str], str], calls_per_task: int = 1) -> Extractor:
         """Wrap a plain function. It runs on the executors, and an exception fails only that one request."""
-        return cls(name, lambda request: isolated(function, "string", calls_per_task)(request))
-
+        return cls(name, lambda request, time_limit: isolated(function, "string", calls_per_task, time_limit)(request))
 
-def _answer_by_rules(request: Column) -> Column:
-    structure = F.struct(
-        F.struct(*header_fields(request)).alias("global_metadata"),
-        wrapped_items(text_lines(request)).alias("financial_entries"),
-    )
-    is_blank = trim(request) == ""
-    return F.struct(
-        F.when(~is_blank, F.to_json(structure, {"ignoreNullFields": "false"})).alias("result"),
-        F.when(is_blank, "The request holds no text.").alias("error"),
-    )
-
-
-# Needs no service: it takes the request for a printed mail and reads its header and its wrapped line items.
-RULE_EXTRACTOR = Extractor("rules", _answer_by_rules)
+    @classmethod
+    def from_expression(
+        cls, name: str, reply: Callable[[Column], Column], refusal: Callable[[Column], Column] = lambda _: F.lit(None)
+    ) -> Extractor:
+        """Wrap column expressions for the reply, and for the reason to fail, if there is one. They never wait."""
+        return cls(name, lambda request, _: timed(F.when(F.isnull(refusal(request)), reply(request)), refusal(request)))

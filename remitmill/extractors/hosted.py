@@ -10,7 +10,7 @@ import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from remitmill.extractors.extractor import Extractor
+from remitmill.extractors.extractor import Extractor, ReplyCutError
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,10 @@ def post(provider: Provider, body: bytes, timeout: float) -> bytes:
 
 @dataclass(frozen=True)
 class ChatClient:
-    """Asks one model. A call waits ``request_timeout`` seconds; a busy service is asked again until ``time_limit``."""
+    """Asks one model, and waits ``request_timeout`` seconds for each call.
+
+    A service that is busy, too slow or out of reach is asked again until ``time_limit``.
+    """
 
     provider: Provider
     model: str | None = None
@@ -62,7 +65,10 @@ class ChatClient:
     def __call__(self, request: str) -> str:
         """The model's reply to a request."""
         body = json.dumps(self._settings() | {"messages": [{"role": "user", "content": request}]}).encode()
-        return json.loads(self._send(body))["choices"][0]["message"]["content"]
+        choice = json.loads(self._send(body))["choices"][0]
+        if choice.get("finish_reason") == "length":
+            raise ReplyCutError(f"the reply reached {self.max_tokens} tokens")
+        return choice["message"]["content"]
 
     def as_extractor(self, calls_per_task: int = 4) -> Extractor:
         """The client as a Spark stage. Its cached replies are valid for this service and these settings only."""
@@ -81,8 +87,9 @@ class ChatClient:
         while True:
             try:
                 return self.transport(self.provider, body, min(self.request_timeout, deadline - time.monotonic()))
-            except urllib.error.HTTPError as error:
-                if error.code not in BUSY_STATUSES or time.monotonic() + pause >= deadline:
+            except OSError as error:
+                is_refusal = isinstance(error, urllib.error.HTTPError) and error.code not in BUSY_STATUSES
+                if is_refusal or time.monotonic() + pause >= deadline:
                     raise
             time.sleep(pause)
             pause *= 2

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitmill.extractors import requests
+from remitmill.extractors import requests, rules
 from remitmill.extractors.cache import ReplyCache
 from remitmill.extractors.extractor import Extractor
 from remitmill.extractors.hosted import ChatClient
+from remitmill.extractors.long_texts import ask_in_parts
 from remitmill.extractors.retries import ask_until_complete
+from remitmill.functions.dates import micros_between
+from remitmill.functions.json_values import parse_json
 from remitmill.functions.metadata import with_preamble
-from remitmill.operators.extraction_replies import merge_parts, reopened
-from remitmill.operators.timings import TIME_LIMITS
+from remitmill.operators.extraction_replies import extracted_structures, is_structure, merge_parts, reopened
+from remitmill.operators.relational import attach, stack
+from remitmill.operators.timings import EXTRACTION, NORMALIZATION, TIME_LIMITS
 from remitmill.schemas import ATTEMPT_KEY, BATCH_KEY, TRY_KEY
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
@@ -25,10 +31,16 @@ class Model(Protocol):
     """Where a run's replies come from. A failed call is a reply whose ``content`` is null."""
 
     def extract(self, documents: DataFrame, try_no: int) -> DataFrame:
-        """``doc_id, try_no, content``: the metadata and tables of documents given as ``doc_id, text, header``."""
+        """The ``extracted_structures`` of documents given as ``doc_id, text, header``."""
 
     def normalize(self, structures: DataFrame, try_no: int) -> DataFrame:
-        """The ``batch_replies`` rows for all batches of the try's ``extracted_structures``, retries included."""
+        """The ``batch_replies`` rows for all batches of the try's structures, retries included."""
+
+    def within(self, limits: Mapping[str, float]) -> Model:
+        """The model that spends nothing more on a document once that has used up a stage's seconds."""
+
+    def stage_times(self, documents: DataFrame, chosen: DataFrame) -> DataFrame:
+        """``doc_id, extraction_micros, normalization_micros`` of the first try, which ended in ``chosen_replies``."""
 
 
 @dataclass(frozen=True)
@@ -46,46 +58,85 @@ class RecordedModel:
     def extract(self, documents: DataFrame, try_no: int) -> DataFrame:
         """The recorded extraction replies for these documents."""
         recorded = self.extraction_replies.where(F.col("try_no") == try_no)
-        return recorded.join(documents.select("doc_id"), "doc_id", "left_semi")
+        return extracted_structures(recorded.join(documents.select("doc_id"), "doc_id", "left_semi"))
 
     def normalize(self, structures: DataFrame, try_no: int) -> DataFrame:
         """All recorded replies of the try. Those that the structures don't call for are never chosen."""
         return self.batch_replies.where(F.col("try_no") == try_no)
 
+    def within(self, limits: Mapping[str, float]) -> RecordedModel:
+        """This model, since replaying costs nothing."""
+        return self
+
+    def stage_times(self, documents: DataFrame, chosen: DataFrame) -> DataFrame:
+        """The times between each document's ``received_at``, its extraction reply and its last chosen reply."""
+        first_replies = self.extraction_replies.where(F.col("try_no") == 0)
+        extracted = first_replies.groupBy("doc_id").agg(F.max("replied_at").alias("extracted_at"))
+        normalized = chosen.groupBy("doc_id").agg(F.max("replied_at").alias("normalized_at"))
+        moments = documents.join(extracted, "doc_id").join(normalized, "doc_id", "left")
+        return moments.select(
+            "doc_id",
+            micros_between(F.col("received_at"), F.col("extracted_at")).alias("extraction_micros"),
+            micros_between(F.col("extracted_at"), F.col("normalized_at")).alias("normalization_micros"),
+        )
+
 
 @dataclass(frozen=True)
 class LiveModel:
-    """Asks extractors through a reply cache, and keeps every batch's input and answers in the folder."""
+    """Asks extractors through a reply cache, and keeps the inputs and answers of every part and batch in the folder.
+
+    No call may take longer than its stage's time limit. With ``document_limits``, neither may all calls for one
+    document together.
+    """
 
     table_extractor: Extractor
     normalizer: Extractor
     cache: ReplyCache
     folder: RunFolder
     add_preamble: bool = False
+    request_chars: int = requests.PART_CHARS
+    document_limits: Mapping[str, float] | None = None
+    _calls: dict[str, list[DataFrame]] = field(default_factory=lambda: defaultdict(list), init=False)
 
     @classmethod
     def hosted(cls, client: ChatClient, cache: ReplyCache, folder: RunFolder) -> LiveModel:
         """One hosted model for both questions, with the token and time limits of each."""
-        tables = replace(client, max_tokens=requests.EXTRACTION_MAX_TOKENS, time_limit=TIME_LIMITS["table_extraction"])
-        items = replace(client, max_tokens=requests.NORMALIZATION_MAX_TOKENS, time_limit=TIME_LIMITS["normalize"])
+        tables = replace(client, max_tokens=requests.EXTRACTION_MAX_TOKENS, time_limit=TIME_LIMITS[EXTRACTION])
+        items = replace(client, max_tokens=requests.NORMALIZATION_MAX_TOKENS, time_limit=TIME_LIMITS[NORMALIZATION])
         return cls(tables.as_extractor(), items.as_extractor(), cache, folder)
 
-    def extract(self, documents: DataFrame, try_no: int) -> DataFrame:
-        """Ask for the tables of each document that has any text, a long one in parts. Failures carry an ``error``."""
+    @classmethod
+    def by_rules(cls, cache: ReplyCache, folder: RunFolder) -> LiveModel:
+        """The layout rules in a model's place, for a run that costs nothing and needs no network."""
+        return cls(rules.part_extractor(), rules.RULE_NORMALIZER, cache, folder)
+
+    def within(self, limits: Mapping[str, float]) -> LiveModel:
+        """The model with these ``document_limits``."""
+        return replace(self, document_limits=limits)
+
+    def part_replies(self, documents: DataFrame, try_no: int = 0) -> DataFrame:
+        """Ask for the tables of each document that has any text, in as many parts as that takes."""
         texts = documents.where(F.col("text") != "")
         if self.add_preamble:
             texts = texts.withColumn("text", with_preamble(F.col("text"), F.col("header")))
-        replies = self.cache.answer(requests.part_requests(texts), self.table_extractor, f"try {try_no}")
-        return merge_parts(replies).withColumn("try_no", F.lit(try_no))
+
+        def ask(asked: DataFrame) -> DataFrame:
+            return self._answer(EXTRACTION, asked, self.table_extractor, f"try {try_no}", is_structure)
+
+        return ask_in_parts(texts, ask, self.folder.subfolder(f"parts_of_try_{try_no}"), self.request_chars)
+
+    def extract(self, documents: DataFrame, try_no: int) -> DataFrame:
+        """The structures that the replies to all parts add up to."""
+        return merge_parts(self.part_replies(documents, try_no)).withColumn("try_no", F.lit(try_no))
 
     def normalize(self, structures: DataFrame, try_no: int) -> DataFrame:
         """Ask for the items of all batches of these structures."""
-        return self.normalize_entries(reopened(structures), try_no)
+        return self.normalize_batches(requests.cut_batches(reopened(structures), TRY_KEY, "entries_before"), try_no)
 
-    def normalize_entries(self, structures: DataFrame, try_no: int = 0) -> DataFrame:
-        """Like ``normalize``, for structures given as ``doc_id, global_metadata, financial_entries``."""
+    def normalize_batches(self, batches: DataFrame, try_no: int = 0) -> DataFrame:
+        """Like ``normalize``, for the rows of ``cut_batches``."""
         folder = self.folder.subfolder(f"batches_of_try_{try_no}")
-        batches = folder.save("inputs", requests.cut_batches(structures.withColumn("try_no", F.lit(try_no)), TRY_KEY))
+        batches = folder.save("inputs", batches.withColumn("try_no", F.lit(try_no)))
 
         def ask(open_batches: DataFrame, attempt: int) -> DataFrame:
             asked = batches.join(open_batches, list(BATCH_KEY), "left_semi").select(
@@ -93,6 +144,34 @@ class LiveModel:
                 F.col("entry_count").alias("entries_sent"),
                 requests.normalization_request(is_retry=attempt > 0).alias("request"),
             )
-            return self.cache.answer(asked, self.normalizer, f"try {try_no}, attempt {attempt}")
+            return self._answer(NORMALIZATION, asked, self.normalizer, f"try {try_no}, attempt {attempt}", _is_json)
 
         return ask_until_complete(batches, ask, folder).select(*ATTEMPT_KEY, "entries_sent", "content")
+
+    def stage_times(self, documents: DataFrame, chosen: DataFrame) -> DataFrame:
+        """The measured times of all calls that this model made for each document, retries included."""
+        times = documents.select("doc_id")
+        for stage, name in ((EXTRACTION, "extraction_micros"), (NORMALIZATION, "normalization_micros")):
+            spent = self._spent(stage).select("doc_id", F.ceil(F.col("seconds") * 1e6).alias(name))
+            times = times.join(spent, "doc_id", "left")
+        return times.fillna({"extraction_micros": 0})
+
+    def _spent(self, stage: str) -> DataFrame:
+        return stack(self._calls[stage]).groupBy("doc_id").agg(F.sum("seconds").alias("seconds"))
+
+    def _answer(
+        self, stage: str, asked: DataFrame, extractor: Extractor, occasion: str, is_readable: Callable[[Column], Column]
+    ) -> DataFrame:
+        limit, refused = (self.document_limits or TIME_LIMITS)[stage], []
+        if self.document_limits and self._calls[stage]:
+            overdue = self._spent(stage).where(F.col("seconds") > limit)
+            too_late = attach(asked, overdue, ["doc_id"], "left_semi").drop("request")
+            refused.append(too_late.withColumn("error", F.lit("The document has used up its time.")))
+            asked = attach(asked, overdue, ["doc_id"], "left_anti")
+        answered = self.cache.answer(asked, extractor, occasion, is_readable, limit)
+        self._calls[stage].append(answered.select("doc_id", "seconds"))
+        return stack([answered, *refused])
+
+
+def _is_json(content: Column) -> Column:
+    return F.isnotnull(parse_json(content))

@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 from remitmill.functions.amounts import unsigned_amount
 from remitmill.functions.arrays import numbers_up_to
 from remitmill.functions.entries import BDPO_WORDS, DEBIT_WORDS, TDS_MARK
-from remitmill.functions.sections import focus_window, text_parts
-from remitmill.functions.strings import fill_template, or_empty
+from remitmill.functions.metadata import METADATA_FIELDS
+from remitmill.functions.sections import focus_window, invoice_section
+from remitmill.functions.strings import fill_template, non_empty, or_empty
 from remitmill.operators.batch_replies import batch_count
 from remitmill.operators.normalization import with_payment_info
 from remitmill.operators.relational import explode_numbered
-from remitmill.operators.texts import METADATA_FIELDS
-from remitmill.schemas import BATCH_SIZE, HEADINGS
+from remitmill.schemas import ADVICE_FIELDS, BATCH_SIZE, BDPO, GLOBAL_METADATA_TYPE, HEADINGS
 
 EXTRACTION_MAX_TOKENS = 4_000
 NORMALIZATION_MAX_TOKENS = 2_000
 
-# The rows of a part this long fit into one reply, and the context holds the rest of a wrapped row.
+# Most replies to a part this long keep the token limit. Where one doesn't, the part is divided and asked again.
 PART_CHARS = 6_000
-CONTEXT_CHARS = 400
 
 WINDOW_TEMPLATE = """\
 Return JSON like {"global_metadata": {}, "financial_entries": []}.
@@ -33,16 +32,18 @@ List every row."""
 
 PART_TEMPLATE = f"""\
 Below is a payment advice, or a part of one. Answer with one JSON object that has two members.
-"global_metadata" is an object with {", ".join(METADATA_FIELDS)}; use null for what isn't stated.
-Its payment_amount is the positive total of the transfer, and payment_utr is the bank's number for it.
+"global_metadata" is an object with {", ".join(METADATA_FIELDS)} and total_row_count; use null for what isn't stated.
+Its payment_amount is the positive total of the transfer, payment_utr is the bank's number for it, and
+total_row_count is the number of rows that you count between the advice tags.
 "financial_entries" has one object for each row of each table, in order, keyed by the table's own headings.
 Rejoin rows that are wrapped over several lines, and give deductions as negative numbers.
-List only rows whose amount stands between the advice tags. The text before and after may complete them.
-<before>{{before}}</before>
+List only table rows whose amount stands between the advice tags, and labelled blocks that start there.
+The lines above and below are excerpts that may complete those rows or hold their headings.
+Lines above: {{above}}
+Lines below: {{below}}
 <advice>
 {{text}}
-</advice>
-<after>{{after}}</after>"""
+</advice>"""
 
 DIRECT_TEMPLATE = """\
 List what this payment advice settles, as JSON:
@@ -66,7 +67,7 @@ Entries: {{entries}}"""
 
 RETRY_NOTE = "\nAn earlier answer left entries out. Merge none and skip none, however incomplete they look."
 PAYMENT_NOTES = {
-    "create": 'End with one more item for the payment: type "BDPO", amount {amount}, other document number {number}.',
+    "create": "End with one more item, for the payment, as given here.\nPayment: {payment}",
     "do_not_create": "The payment is listed elsewhere. Add no item for it.",
     "no_info": "Nothing is known about the payment. Add no item for it.",
 }
@@ -77,20 +78,38 @@ def window_request(text: Column | str, template: str = WINDOW_TEMPLATE) -> Colum
     return fill_template(template, text=focus_window(or_empty(text)))
 
 
-def part_requests(documents: DataFrame, template: str = PART_TEMPLATE) -> DataFrame:
-    """``doc_id, part_no, request``: as many extraction requests as it takes to cover each whole ``text``."""
-    parts = text_parts(F.col("text"), PART_CHARS, CONTEXT_CHARS)
-    request = fill_template(template, **{name: F.col(f"part.{name}") for name in ("before", "text", "after")})
-    return explode_numbered(documents, ["doc_id"], parts, "part_no", "part").withColumn("request", request).drop("part")
+def part_request(part: Column, template: str = PART_TEMPLATE) -> Column:
+    """The extraction request for a part of a text."""
+    return fill_template(template, above=F.to_json(part["above"]), text=part["text"], below=F.to_json(part["below"]))
+
+
+def direct_request(text: Column, template: str = DIRECT_TEMPLATE) -> Column:
+    """The one-step request for a document: the template around its invoice section."""
+    return fill_template(template, text=invoice_section(or_empty(text)))
+
 
+def advice_in(request: Column) -> Column:
+    """What stands between the advice tags that end a request. It may hold such tags itself."""
+    return F.regexp_extract(request, r"(?s)\n<advice>\n(.*)\n</advice>\z", 1)
 
-def cut_batches(structures: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
+
+def json_line_in(request: Column, label: str) -> Column:
+    """The JSON that a request gives on the first line with that label, or null."""
+    return non_empty(F.regexp_extract(request, rf"(?md)^{label}: (.*)", 1))
+
+
+def cut_batches(
+    structures: DataFrame, key: Sequence[str] = ("doc_id",), entries_before: str | None = None
+) -> DataFrame:
     """One row per batch of a structure's entries, with all that its request needs.
 
-    Only the first batch is told to create the payment row, so that a document gets it once.
+    Only the first batch is told to create the payment row, so that a document gets it once. Where a row holds
+    just a block of a document's batches, the column ``entries_before`` says where that starts.
     """
+    earlier_batches = batch_count(F.col(entries_before) if entries_before else F.lit(0)).cast("int")
     metadata_json = F.coalesce(F.to_json("global_metadata", {"ignoreNullFields": "false"}), F.lit("{}"))
-    advices = structures.select(*key, "financial_entries", "global_metadata.*", metadata_json.alias("metadata_json"))
+    derived = (metadata_json.alias("metadata_json"), earlier_batches.alias("earlier_batches"))
+    advices = structures.select(*key, "financial_entries", "global_metadata.*", *derived)
     advices = with_payment_info(advices.withColumn("payment_amount", unsigned_amount(F.col("payment_amount"))))
     slices = F.transform(
         numbers_up_to(batch_count(F.array_size("financial_entries")).cast("int")),
@@ -99,7 +118,8 @@ def cut_batches(structures: DataFrame, key: Sequence[str] = ("doc_id",)) -> Data
     kept = [*key, "metadata_json", "payment_reference", "payment_amount"]
     is_first = F.col("batch_no") == 1
     instruction = F.when(~F.col("has_payment_info"), "no_info").when(is_first, "create").otherwise("do_not_create")
-    return explode_numbered(advices, [*kept, "has_payment_info"], slices, "batch_no", "entries").select(
+    batches = explode_numbered(advices, [*kept, "has_payment_info", "earlier_batches"], slices, "batch_no", "entries")
+    return batches.withColumn("batch_no", F.col("batch_no") + F.col("earlier_batches")).select(
         *kept,
         "batch_no",
         ((F.col("batch_no") - 1) * BATCH_SIZE + 1).alias("first_entry_no"),
@@ -112,12 +132,12 @@ def cut_batches(structures: DataFrame, key: Sequence[str] = ("doc_id",)) -> Data
 
 def normalization_request(is_retry: bool = False, template: str = NORMALIZATION_TEMPLATE) -> Column:
     """The request for a row of ``cut_batches``. A retry insists on completeness."""
-    amount, number = (
-        F.coalesce(value.cast("string"), F.lit("null"))
-        for value in (F.col("payment_amount").try_cast("decimal(38,2)"), F.col("payment_reference"))
-    )
+    metadata = F.from_json("metadata_json", GLOBAL_METADATA_TYPE)
+    own = (F.lit(BDPO), F.col("payment_amount"), F.col("payment_reference"), F.lit(None).cast("string"))
+    fields = zip(HEADINGS.values(), (*(metadata[field] for field in ADVICE_FIELDS), *own), strict=True)
+    payment = F.to_json(F.struct(*(value.alias(heading) for heading, value in fields)), {"ignoreNullFields": "false"})
     notes = (
-        F.when(F.col("payment_instruction") == instruction, fill_template(note, amount=amount, number=number))
+        F.when(F.col("payment_instruction") == instruction, fill_template(note, payment=payment))
         for instruction, note in PAYMENT_NOTES.items()
     )
     return fill_template(

@@ -20,6 +20,11 @@ def printed_date(text: Column) -> Column:
     return F.when(month != "", iso_date.try_cast("date"))
 
 
+def uniform_date(text: Column) -> Column:
+    """A ``printed_date`` as ``DD-MM-YYYY``."""
+    return F.date_format(printed_date(text), "dd-MM-yyyy")
+
+
 def month_of(moment: Column) -> Column:
     """The ``YYYY-MM`` of a date or timestamp."""
     return F.substring(moment.cast("date").cast("string"), 1, 7)

@@ -14,12 +14,13 @@ from remitmill.functions.arrays import first_where, let
 from remitmill.functions.strings import contains_any, equals_any, non_empty, trim
 from remitmill.schemas import BANK_RECEIPT, BDPO, DEBIT_NOTE, INVOICE, TDS
 
-# The headings under which payers print each role, and those of line numbers.
+# The headings under which payers print each role, and those of dates and line numbers.
 ROLE_HEADINGS = {
     "number": ("Invoice Number", "Invoice #", "Doc No", "Document No", "Document", "Ref No"),
     "description": ("Invoice description", "Description", "Type of Document"),
     "amount": ("Amount Paid", "Amount", "Net Amount"),
 }
+DATE_HEADINGS = ("Invoice Date", "Doc Date", "Date")
 SERIAL_HEADINGS = ("sr no.", "sr.no", "sno", "s.no", "#", "row", "line")
 
 # The words that give an entry's type away.
@@ -50,6 +51,12 @@ def entry_from_map(entry: Column) -> Column:
     return entry_from_cells(F.map_keys(entry), F.map_values(entry))
 
 
+def entry_from_reply(entry: Column) -> Column:
+    """The plain entry of an extractor's map, which either spells one out or is keyed by the document's headings."""
+    given = plain_entry(entry["number"], entry["description"], signed_amount(entry["amount"]))
+    return F.when(F.map_contains_key(entry, "number"), given).otherwise(entry_from_map(entry))
+
+
 def serial_of(entry: Column) -> Column:
     """The positive line number that a heading-to-value map carries, else null."""
     serial = first_where(
@@ -71,6 +78,17 @@ def entry_type(entry: Column) -> Column:
     )
 
 
+def routed_fields(entry: Column, kind: Column | None = None) -> dict[str, Column]:
+    """The four final fields of a plain entry. ``kind`` is its ``entry_type``, if that is known already."""
+    kind = entry_type(entry) if kind is None else kind
+    return {
+        "entry_type": kind,
+        "amount_settled": entry["amount"],
+        "other_document_number": F.when(kind != INVOICE, entry["number"]),
+        "invoice_number": F.when(kind == INVOICE, entry["number"]),
+    }
+
+
 def document_number() -> Column:
     """The number of a final row, whichever of the two fields holds it."""
     return F.coalesce(non_empty("invoice_number"), non_empty("other_document_number"))

@@ -10,6 +10,8 @@ from remitmill.functions.arrays import let
 # How ``schema_of_variant`` names numbers, and among them those written like ``12.0``.
 NUMBER_TYPES = "^(?:BIGINT|DECIMAL|DOUBLE)"
 ZERO_FRACTION_TYPES = r"^DECIMAL\((?:\d|1[0-8]),0\)"
+# Spark's parser rejects longer strings. Shorter texts are within all its limits of size.
+LONGEST_STRING = 20_000_000
 
 
 def parse_json(text: Column) -> Column:
@@ -28,6 +30,11 @@ def parse_json(text: Column) -> Column:
     )
 
 
+def is_too_large(text: Column) -> Column:
+    """Whether a text that didn't parse may be well-formed JSON that is beyond the parser's limits of size."""
+    return F.octet_length(text) > LONGEST_STRING
+
+
 def member(value: Column, name: str) -> Column:
     """An object's member. It is null if absent; a JSON ``null`` is a value."""
     return F.try_variant_get(value, f'$["{name}"]', "variant")
@@ -63,6 +70,11 @@ def as_number(value: Column) -> Column:
     return F.when(F.rlike(F.schema_of_variant(value), F.lit(NUMBER_TYPES)), F.try_variant_get(value, "$", "double"))
 
 
+def as_integer(value: Column) -> Column:
+    """The value of a number that is written as an integer and fits 64 bits; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+
 def as_text(value: Column) -> Column:
     """A string unchanged, a number as its shortest text (``12``, ``12.0``, ``12.5``); null for any other value."""
     type_name, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
@@ -73,6 +85,21 @@ def as_text(value: Column) -> Column:
     )
 
 
+def text_maps(elements: Column, array_text: Column) -> Column:
+    """Each object among an array's elements as a map from name to ``as_text``; null for other elements.
+
+    A parsed object has lost the order of its members, so that is taken from the array's text.
+    """
+
+    def in_order(members: Column, text: Column) -> Column:
+        written, parsed = F.coalesce(F.json_object_keys(text), F.array()), F.map_keys(members)
+        names = F.array_intersect(F.concat(written, parsed), parsed)
+        return F.map_from_entries(F.transform(names, lambda name: F.struct(name, as_text(members[name]))))
+
+    texts = F.slice(F.coalesce(F.from_json(array_text, "array<string>"), F.array()), 1, F.array_size(elements))
+    return F.zip_with(F.transform(elements, as_object), texts, in_order)
+
+
 def kind_of(value: Column) -> Column:
     """The JSON type: ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
     type_name = F.schema_of_variant(value)

@@ -31,6 +31,7 @@ EVERYTHING_WRAPS = rf"(?d)^{DAY_AND_MONTH} .+\n{YEAR} .+\z"
 PIPED_TABLE = r"(?md)^[^\d\n]+$(?:\n[^\d\n]*\d.*)*+"
 
 BLOCK_OPENING = r"(?md)^Invoice Number:[ \t\r]*+(?=[^ \n]+$)"
+BLOCK_LABELS = ("Date:", "Description:", "Amount Paid:", "Amount Remaining:")
 
 # A letter gives each entry as a sentence: "For Invoice No AB/12 (Order 7F), Amount: Rs. 1,202.50;".
 LETTER_SENTENCE = r"(?is)^for (?:note|invoice|inv)(?: (?:no|number)\b)?[ :.#-]*([^ ]+) \((.*?)\), (.*)"
@@ -90,17 +91,21 @@ def _wrapped_item(lines: Column, line: Column, position: Column) -> Column:
     return F.when(has_amounts, F.coalesce(*fitting))
 
 
-def wrapped_items(lines: Column) -> Column:
-    """Line items of a printed mail, each wrapped over three or five lines. Amounts stay as printed."""
+def wrapped_slots(lines: Column) -> Column:
+    """For each line that isn't print furniture, the line item whose middle line it is, or null."""
     return let(
         without_furniture(lines),
-        lambda body: F.array_compact(F.transform(body, lambda line, position: _wrapped_item(body, line, position))),
+        lambda body: F.transform(body, lambda line, position: _wrapped_item(body, line, position)),
     )
 
 
+def wrapped_items(lines: Column) -> Column:
+    """Line items of a printed mail, each wrapped over three or five lines. Amounts stay as printed."""
+    return F.array_compact(wrapped_slots(lines))
+
+
 def _block_item(block: Column) -> Column:
-    labels = ("Date:", "Description:", "Amount Paid:", "Amount Remaining:")
-    values = (non_blank(F.regexp_extract(block, rf"(?d)\n{label}(.*)", 1)) for label in labels)
+    values = (non_blank(F.regexp_extract(block, rf"(?d)\n{label}(.*)", 1)) for label in BLOCK_LABELS)
     return _line_item(F.substring_index(block, "\n", 1), *values)
 
 
@@ -125,13 +130,14 @@ def piped_rows(lines: Column) -> Column:
     return F.flatten(F.transform(F.regexp_extract_all(barred, F.lit(PIPED_TABLE), 0), _table_rows))
 
 
-def _entry_from_item(item: Column) -> Column:
+def entry_from_item(item: Column) -> Column:
+    """The plain entry of a line item."""
     return plain_entry(item["document_number"], item["description"], signed_amount(item["amount_paid"]))
 
 
 def wrapped_entries(lines: Column) -> Column:
     """The plain entries of a printed mail."""
-    return F.transform(wrapped_items(lines), _entry_from_item)
+    return F.transform(wrapped_items(lines), entry_from_item)
 
 
 def piped_entries(lines: Column) -> Column:
@@ -141,7 +147,7 @@ def piped_entries(lines: Column) -> Column:
 
 def block_entries(lines: Column) -> Column:
     """The plain entries of labelled blocks."""
-    return F.transform(block_items(lines), _entry_from_item)
+    return F.transform(block_items(lines), entry_from_item)
 
 
 def _entry_from_sentence(sentence: Column) -> Column:

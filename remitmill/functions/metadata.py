@@ -38,6 +38,18 @@ HEADER_PATTERNS = {
 }
 HEADER_FIELDS = tuple(HEADER_PATTERNS)
 
+METADATA_FIELDS = (
+    "payment_advice_number",
+    "sendor_mail",
+    "original_sendor_mail",
+    "vendor_name",
+    "customer_name",
+    "payment_date",
+    "payment_amount",
+    "payment_utr",
+    "payment_number",
+)
+
 # The labels with which a line announces each document-wide field. Each ends at its only colon.
 LINE_LABELS = {
     "sendor_mail": ("From:",),
@@ -106,3 +118,15 @@ def stated_total(lines: Column) -> Column:
     """The largest positive amount on the lines that state a total."""
     amounts = F.transform(_after_labels(lines, LINE_LABELS["payment_amount"]), signed_amount)
     return F.array_max(F.filter(amounts, lambda amount: amount > 0))
+
+
+def metadata_fields(text: Column | str, labelled: Column) -> dict[str, Column]:
+    """The ``METADATA_FIELDS`` of a text whose ``metadata_lines`` are given."""
+    special = {
+        "payment_advice_number": header_field(text, "payment_advice_no"),
+        "payment_date": header_field(text, "payment_date"),
+        "sendor_mail": sender_mail(labelled),
+        "customer_name": paying_customer(labelled),
+        "payment_amount": stated_total(labelled),
+    }
+    return {field: special[field] if field in special else labelled_value(labelled, field) for field in METADATA_FIELDS}

@@ -30,18 +30,18 @@ def _item_text(field: str) -> Column:
     return F.col("item")[HEADINGS[field]]
 
 
-def presence_flags(items: DataFrame) -> DataFrame:
-    """Whether each item has a document number, an amount and an entry type."""
+def presence_checks() -> dict[str, Column]:
+    """Whether the map in column ``item`` has a document number, an amount and an entry type."""
     invoice, other, kind = (
         F.isnotnull(non_blank(_item_text(field))) for field in ("invoice_number", "other_document_number", "entry_type")
     )
-    return counted_once(
-        items,
-        (invoice | other).alias("has_document_number"),
-        F.isnotnull(_item_text("amount_settled")).alias("has_amount"),
-        kind.alias("has_entry_type"),
-        key=ITEM_KEY,
-    )
+    has_amount = F.isnotnull(_item_text("amount_settled"))
+    return {"has_document_number": invoice | other, "has_amount": has_amount, "has_entry_type": kind}
+
+
+def presence_flags(items: DataFrame) -> DataFrame:
+    """The ``presence_checks`` of each item."""
+    return counted_once(items, *(check.alias(name) for name, check in presence_checks().items()), key=ITEM_KEY)
 
 
 def coercion_problems(items: DataFrame) -> DataFrame:
@@ -129,12 +129,11 @@ def heading_inventory(structures: DataFrame) -> DataFrame:
     )
 
 
-def structure_sizes(structures: DataFrame, *carried: str) -> DataFrame:
+def structure_sizes(structures: DataFrame) -> DataFrame:
     """A few fields of each structure and how many entries, cells and characters it has, to compare two copies by."""
     values = F.flatten(F.array_compact(F.transform("financial_entries", F.map_values)))
     return structures.withColumn("values", values).select(
         "doc_id",
-        *carried,
         "header.payment_advice_no",
         *(f"global_metadata.{field}" for field in ("vendor_name", "payment_amount", "total_row_count")),
         F.array_size("financial_entries").cast("bigint").alias("entry_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.arrays import first_where, length_of, let, numbers_up_to
-from remitmill.functions.json_values import array_member, as_array, as_string, is_object, member, parse_json
+from remitmill.functions.json_values import array_member, as_array, as_string, is_object, member, parse_json, text_maps
 from remitmill.operators.extraction_replies import parse_replies, reply_sizes
 from remitmill.operators.final_table import fields_from_json
 from remitmill.operators.relational import attach, best_per_group, counted_once, explode_numbered, running_total, stack
@@ -78,33 +78,44 @@ def choose_attempts(replies: DataFrame) -> DataFrame:
 
 
 def due_replies(replies: DataFrame, structures: DataFrame) -> DataFrame:
-    """The replies to batches that an extraction with ``entry_count`` entries really calls for."""
-    due = structures.select(*TRY_KEY, batch_count(F.col("entry_count")).alias("due_batches"))
+    """The replies to batches that the structures, by their ``entry_count``, really call for."""
+    due = structures.groupBy(*TRY_KEY).agg(batch_count(F.sum("entry_count")).alias("due_batches"))
     return attach(replies, due, TRY_KEY).where(F.col("batch_no").between(1, F.col("due_batches"))).drop("due_batches")
 
 
 def chosen_replies(replies: DataFrame, structures: DataFrame) -> DataFrame:
-    """The raw reply that counts for each due batch, with the number of ``rows_before`` it in its document.
-
-    Choosing and counting work on a few integers per batch. The reply texts are fetched afterwards, by batch,
-    so that a long document is spread over many tasks.
-    """
-    chosen, item_count = choose_attempts(due_replies(replies, structures)), F.col("item_count")
-    counted = running_total(chosen, "rows_so_far", item_count, TRY_KEY, "batch_no")
-    places = counted.select(*ATTEMPT_KEY, (F.col("rows_so_far") - item_count).alias("rows_before"))
-    fetched = replies.join(places, list(ATTEMPT_KEY))
-    return counted_once(fetched, "rows_before", "entries_sent", "content", key=ATTEMPT_KEY)
+    """The raw reply that counts for each due batch, with its ``item_count``."""
+    counted = unwrap(allowed_attempts(due_replies(replies, structures))).drop("items", "wrapper")
+    return best_per_group(counted, BATCH_KEY, attempt_rank())
 
 
 def normalized_items(chosen: DataFrame) -> DataFrame:
-    """The nine fields of the items of ``chosen_replies``, with ``row_no`` counting through a document's batches."""
-    return explode_numbered(unwrap(chosen), [*TRY_KEY, "rows_before"], "items", "item_no", "item").select(
+    """The nine fields of the items of ``chosen_replies``, with ``row_no`` counting through a document's batches.
+
+    Counting works on a few integers per batch. The reply texts are joined afterwards, by batch, so that a long
+    document is spread over many tasks.
+    """
+    counted = running_total(chosen.select(*BATCH_KEY, "item_count"), "so_far", F.col("item_count"), TRY_KEY, "batch_no")
+    places = counted.select(*BATCH_KEY, (F.col("so_far") - F.col("item_count")).alias("rows_before"))
+    placed = unwrap(chosen.join(places, list(BATCH_KEY)))
+    return explode_numbered(placed, [*TRY_KEY, "rows_before"], "items", "item_no", "item").select(
         *TRY_KEY,
         (F.col("rows_before") + F.col("item_no")).cast("int").alias("row_no"),
         *(value.alias(field) for field, value in fields_from_json(F.col("item")).items()),
     )
 
 
+def item_maps(chosen: DataFrame) -> DataFrame:
+    """``doc_id, item`` for the items of ``chosen_replies``, each as a map from heading to text."""
+    listed = (
+        F.when(F.col("wrapper") == "array", F.col("content"))
+        .when(F.col("wrapper") == "single", F.concat(F.lit("["), "content", F.lit("]")))
+        .otherwise(F.call_function("get_json_object", F.col("content"), F.concat(F.lit("$."), "wrapper")))
+    )
+    maps = text_maps(F.col("items"), listed)
+    return explode_numbered(unwrap(chosen), ["doc_id"], maps, "item_no", "item").drop("item_no")
+
+
 def count_audit(replies: DataFrame) -> DataFrame:
     """Class every reply by its item count against the request. One more item than sent is the payment row."""
     surplus = F.col("item_count").cast("bigint") - F.col("entries_sent")

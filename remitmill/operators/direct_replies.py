@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.amounts import signed_amount
@@ -16,6 +16,7 @@ from remitmill.functions.json_values import (
     as_string,
     as_text,
     is_object,
+    is_too_large,
     member,
     parse_json,
 )
@@ -40,6 +41,7 @@ def failed_calls(calls: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("status_code"), "timeout")
         .when(F.col("status_code") != HTTP_OK, "http_error")
+        .when(F.isnull("envelope") & is_too_large(F.col("body")), "body_too_large")
         .when(F.isnull("envelope"), "body_not_json")
         .when(F.isnull("content"), "no_message")
         .when(F.isnull("answer"), "message_not_json")
@@ -48,8 +50,8 @@ def failed_calls(calls: DataFrame) -> DataFrame:
     return where_found(_with_answer(calls), ["call_id", "doc_id", "status_code"], reason, "reason")
 
 
-def invoice_elements(calls: DataFrame) -> DataFrame:
-    """One JSON ``element`` per invoice: from ``invoices``, else the first non-empty array, else the answer itself."""
+def _elements() -> Column:
+    """The invoices of an ``answer``: its member ``invoices``, else its first non-empty array, else itself."""
     answer = F.col("answer")
     # A parsed object has lost the order of its members, so their names come from the text.
     arrays = let(
@@ -57,14 +59,29 @@ def invoice_elements(calls: DataFrame) -> DataFrame:
         lambda members: F.transform(F.json_object_keys("content"), lambda name: as_array(members[name])),
     )
     first_filled = first_where(arrays, lambda elements: F.array_size(elements) > 0)
-    elements = F.coalesce(array_member(answer, "invoices"), first_filled, F.array(answer))
-    return explode_numbered(
-        _with_answer(calls), ["call_id", "doc_id"], F.when(is_object(answer), elements), "row_no", "element"
-    )
+    return F.when(is_object(answer), F.coalesce(array_member(answer, "invoices"), first_filled, F.array(answer)))
+
+
+def invoice_elements(calls: DataFrame) -> DataFrame:
+    """One JSON ``element`` per invoice of each call."""
+    return explode_numbered(_with_answer(calls), ["call_id", "doc_id"], _elements(), "row_no", "element")
 
 
 def invoice_rows(calls: DataFrame) -> DataFrame:
     """Number, date, description and signed amount of every invoice element."""
+    return _read_elements(invoice_elements(calls))
+
+
+def answered_invoices(replies: DataFrame) -> DataFrame:
+    """The invoice rows in replies ``doc_id, content, error``. One without any leaves a row 0 with its ``status``."""
+    answers = replies.withColumn("answer", parse_json(F.col("content")))
+    exploded = answers.select("doc_id", "error", F.posexplode_outer(_elements()).alias("position", "element"))
+    status = F.when(F.isnotnull("position"), "ok").when(F.isnotnull("error"), "failed").otherwise("empty")
+    row_no = F.coalesce(F.col("position") + 1, F.lit(0))
+    return _read_elements(exploded.select("doc_id", row_no.alias("row_no"), status.alias("status"), "element"))
+
+
+def _read_elements(elements: DataFrame) -> DataFrame:
     element = F.col("element")
     number, date, other_date, description = (
         as_text(member(element, name)) for name in ("invoice_number", "date", "invoice_date", "description")
@@ -76,7 +93,7 @@ def invoice_rows(calls: DataFrame) -> DataFrame:
         "description": description,
         "amount": F.coalesce(as_number(amount), signed_amount(as_string(amount)).cast("double")),
     }
-    return invoice_elements(calls).withColumns(fields).drop("element")
+    return elements.withColumns(fields).drop("element")
 
 
 def agreement(invoices: DataFrame, entries: DataFrame) -> DataFrame:

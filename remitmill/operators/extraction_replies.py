@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitmill.functions.arrays import length_of
+from remitmill.functions.arrays import length_of, let
 from remitmill.functions.dates import month_of
 from remitmill.functions.json_values import (
     array_member,
     as_array,
+    as_integer,
     as_number,
     as_object,
     as_string,
@@ -17,19 +18,38 @@ from remitmill.functions.json_values import (
     kind_of,
     member,
     parse_json,
+    text_maps,
 )
-from remitmill.operators.relational import counted_once, explode_numbered
-from remitmill.schemas import GLOBAL_METADATA_TYPE, TRY_KEY
+from remitmill.operators.relational import attach, counted_once, explode_numbered, running_total
+from remitmill.schemas import BATCH_SIZE, GLOBAL_METADATA_TYPE, TRY_KEY
 
 FENCE = "```"
 JSON_FENCE = "```json"
 REPLY_CLASSES = ("failed", "invalid", "empty", "recovered", "clean")
+# The metadata field in which the reply to a part may rank the layout that it read. A document keeps only its best.
+LAYOUT_RANK = "layout_rank"
+# A document that was read in parts is stored in blocks of whole batches.
+BLOCK_ENTRIES = 200 * BATCH_SIZE
+STRUCTURE_FORMAT = '{"global_metadata":%s,"financial_entries":[%s]}'
+
+
+def _in_fence(content: Column | str) -> Column:
+    return F.substring_index(F.get(F.split(content, JSON_FENCE, 2), 1), FENCE, 1)
+
+
+def _is_proper(value: Column) -> Column:
+    return is_object(member(value, "global_metadata")) & F.isnotnull(array_member(value, "financial_entries"))
+
+
+def is_structure(content: Column) -> Column:
+    """Whether ``parse_replies`` finds a usable shape in a reply."""
+    value = F.coalesce(parse_json(content), parse_json(_in_fence(content)))
+    return let(value, lambda parsed: _is_proper(parsed) | F.isnotnull(as_array(parsed)))
 
 
 def _with_json_value(replies: DataFrame) -> DataFrame:
     """Add the reply's JSON ``value``, and whether a code fence had to be tried for it: ``fenced``."""
-    after_opening = F.get(F.split("content", JSON_FENCE, 2), 1)
-    fenced_value = parse_json(F.substring_index(after_opening, FENCE, 1))
+    fenced_value = parse_json(_in_fence("content"))
     needs_fence = F.isnull("value") & F.coalesce(F.col("content").contains(JSON_FENCE), F.lit(False))
     return (
         replies.withColumn("value", parse_json(F.col("content")))
@@ -67,8 +87,12 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 
 def extracted_structures(replies: DataFrame) -> DataFrame:
-    """Each reply once, ready to be stored: its shape, its size, and its ``content`` as the model wrote it."""
-    return parse_replies(replies).select(*TRY_KEY, "shape", "entry_count", "content").dropDuplicates(TRY_KEY)
+    """Each reply once, ready to be stored: its shape, its size, and its ``content`` as the model wrote it.
+
+    A document's structure may take several such rows, told apart by ``entries_before``. Here it takes one.
+    """
+    once = parse_replies(replies).select(*TRY_KEY, "shape", "entry_count", "content").dropDuplicates(TRY_KEY)
+    return once.withColumn("entries_before", F.lit(0).cast("bigint"))
 
 
 def reply_sizes(replies: DataFrame) -> DataFrame:
@@ -80,33 +104,73 @@ def reopened(structures: DataFrame) -> DataFrame:
     """Stored ``extracted_structures`` with a typed ``global_metadata`` and an array of ``financial_entries``."""
     return parse_replies(structures).select(
         *TRY_KEY,
+        "entries_before",
         F.try_variant_get("metadata", "$", GLOBAL_METADATA_TYPE).alias("global_metadata"),
         F.col("entries").alias("financial_entries"),
     )
 
 
-def _first_stated(earlier: Column, later: Column) -> Column:
-    return F.map_zip_with(earlier, later, lambda _, first, second: F.coalesce(first, second))
+def entry_maps(structures: DataFrame) -> DataFrame:
+    """Stored structures with ``financial_entries``, maps from heading to text, in place of their ``content``."""
+    text = F.when(F.col("fenced"), _in_fence("content")).otherwise(F.col("content"))
+    listed = F.when(F.col("shape") == "list", text).otherwise(F.get_json_object(text, "$.financial_entries"))
+    maps = text_maps(F.col("entries"), listed).alias("financial_entries")
+    return parse_replies(structures).select(*structures.drop("content").columns, maps)
 
 
-def merge_parts(replies: DataFrame) -> DataFrame:
-    """One reply per document from the replies to its parts: all entries in order, and each field as first stated.
+def _parts_that_count(replies: DataFrame) -> DataFrame:
+    """``doc_id, start, entry_count`` of the parts with entries in the best layout of a wholly answered document."""
+    rank = F.coalesce(as_integer(member(F.col("metadata"), LAYOUT_RANK)), F.lit(0))
+    standing = F.when(F.isnotnull("error"), -1).when(F.col("entry_count") > 0, rank).alias("standing")
+    parts = parse_replies(replies).select("doc_id", "start", "entry_count", standing)
+    best = parts.groupBy("doc_id").agg(F.min("standing").alias("standing")).where(F.col("standing") >= 0)
+    return attach(parts, best, ["doc_id", "standing"]).drop("standing")
 
-    If any part failed, the document's ``content`` is null, so that it is never taken for whole.
+
+def part_entries(replies: DataFrame) -> DataFrame:
+    """From the replies of ``ask_in_parts``, one row ``doc_id, entry_no, entry`` per JSON entry, in text order.
+
+    A document with an unanswered part gives none, so that it is never taken for whole.
     """
-    stated = F.map_filter(as_object(F.col("metadata")), lambda _, value: ~F.is_variant_null(value))
-    failure = F.when(F.col("shape") == "invalid", F.coalesce("error", F.lit("The reply can't be read.")))
-    part = F.struct("part_no", stated.alias("stated"), "entries")
-    in_order = F.array_sort(F.collect_list(part), lambda one, other: one["part_no"] - other["part_no"])
-    documents = parse_replies(replies).groupBy("doc_id").agg(in_order.alias("parts"), F.min(failure).alias("error"))
-
-    nothing_stated = as_object(F.parse_json(F.lit("{}")))
-    structure = F.struct(
-        F.aggregate(F.array_compact("parts.stated"), nothing_stated, _first_stated).alias("global_metadata"),
-        F.flatten("parts.entries").alias("financial_entries"),
+    counted = running_total(_parts_that_count(replies), "so_far", F.col("entry_count"), ["doc_id"], "start")
+    places = counted.select("doc_id", "start", (F.col("so_far") - F.col("entry_count")).alias("entries_before"))
+    parts = parse_replies(replies.join(places, ["doc_id", "start"]))
+    entries = explode_numbered(parts, ["doc_id", "entries_before"], "entries", "position", "entry")
+    entry_no = (F.col("entries_before") + F.col("position")).cast("int")
+    return entries.select("doc_id", entry_no.alias("entry_no"), "entry")
+
+
+def part_summaries(replies: DataFrame) -> DataFrame:
+    """Per document, its number of ``parts``, one of their errors, and ``metadata_json`` if there is none.
+
+    Each field is as the first part states it, but for the row count, which is the sum over all parts.
+    """
+    key, value = F.col("key"), F.col("value")
+    listed = parse_replies(replies).select("doc_id", "start", F.explode_outer(as_object(F.col("metadata"))))
+    stated = listed.where(~F.is_variant_null(value) & (key != LAYOUT_RANK))
+    summed = F.when(key == "total_row_count", F.try_sum(as_integer(value)).cast("string"))
+    fields = stated.groupBy("doc_id", key).agg(F.coalesce(summed, F.min_by(F.to_json(value), "start")).alias("json"))
+    members = F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "json"))))
+    as_json = F.to_json(F.transform_values(members, lambda _, text: F.try_parse_json(text)))
+    documents = replies.groupBy("doc_id").agg(F.count("*").alias("parts"), F.min("error").alias("error"))
+    described = documents.join(fields.groupBy("doc_id").agg(as_json.alias("metadata_json")), "doc_id", "left")
+    return described.withColumn("metadata_json", F.when(F.isnull("error"), F.coalesce("metadata_json", F.lit("{}"))))
+
+
+def merge_parts(replies: DataFrame) -> DataFrame:
+    """The ``extracted_structures`` of documents that were read in parts, in blocks of at most ``BLOCK_ENTRIES``."""
+    entries_before = (F.floor((F.col("entry_no") - 1) / BLOCK_ENTRIES) * BLOCK_ENTRIES).alias("entries_before")
+    in_order = F.sort_array(F.collect_list(F.struct("entry_no", F.to_json("entry").alias("json"))))["json"]
+    blocks = part_entries(replies).groupBy("doc_id", entries_before).agg(in_order.alias("entries"))
+    content = F.format_string(STRUCTURE_FORMAT, "metadata_json", F.concat_ws(",", "entries"))
+    described = part_summaries(replies).join(blocks, "doc_id", "left")
+    return described.select(
+        "doc_id",
+        F.when(F.isnull("error"), "object").otherwise("invalid").alias("shape"),
+        length_of("entries").cast("bigint").alias("entry_count"),
+        F.when(F.isnull("error"), content).alias("content"),
+        F.coalesce("entries_before", F.lit(0)).alias("entries_before"),
     )
-    content = F.when(F.isnull("error"), F.to_json(structure))
-    return documents.select("doc_id", F.size("parts").alias("calls"), content.alias("content"), "error")
 
 
 def entry_cells(replies: DataFrame) -> DataFrame:

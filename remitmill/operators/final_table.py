@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.amounts import coerced_amount
-from remitmill.functions.dates import printed_date
+from remitmill.functions.dates import uniform_date
 from remitmill.functions.json_values import as_number, as_string, as_text, member
 from remitmill.operators.relational import attach, document_rows
 from remitmill.schemas import HEADINGS, ROW_KEY, TDS
@@ -84,7 +84,7 @@ def declared_form(entries: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("amount_settled").alias("amount_paid"),
     )
     derived = {
-        "payment_date": F.date_format(printed_date(F.col("payment_date")), "dd-MM-yyyy"),
+        "payment_date": uniform_date(F.col("payment_date")),
         "tds_deducted": F.when(F.col("doc_type") == TDS, -F.col("amount_paid")),
         **dict.fromkeys(("invoice_date", "utr", "pa_link"), F.lit(None).cast("string")),
     }

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.amounts import unsigned_amount
-from remitmill.functions.entries import BDPO_WORDS, entry_from_map, entry_type
+from remitmill.functions.entries import BDPO_WORDS, entry_from_map, entry_type, routed_fields
 from remitmill.functions.strings import contains_any, non_empty
 from remitmill.operators.final_table import fill_from_header
 from remitmill.operators.relational import explode_numbered
-from remitmill.schemas import ADVICE_FIELDS, BATCH_SIZE, BDPO, ENTRY_FIELDS, FINAL_FIELDS, INVOICE
+from remitmill.schemas import ADVICE_FIELDS, BATCH_SIZE, BDPO, ENTRY_FIELDS, FINAL_FIELDS
 
 # The metadata fields that can identify a payment, best first.
 PAYMENT_REFERENCE_FIELDS = ("payment_utr", "payment_number", "payment_advice_number")
@@ -42,13 +42,9 @@ def structure_advices(structures: DataFrame) -> DataFrame:
 
 def classify(rows: DataFrame) -> DataFrame:
     """Replace the plain entry in column ``entry`` by its type, its amount and its number in the right field."""
-    entry, is_invoice = F.col("entry"), F.col("entry_type") == INVOICE
-    routed = {
-        "amount_settled": entry["amount"],
-        "other_document_number": F.when(~is_invoice, entry["number"]),
-        "invoice_number": F.when(is_invoice, entry["number"]),
-    }
-    return rows.withColumn("entry_type", entry_type(entry)).withColumns(routed).drop("entry")
+    entry = F.col("entry")
+    typed = rows.withColumn("entry_type", entry_type(entry))
+    return typed.withColumns(routed_fields(entry, F.col("entry_type"))).drop("entry")
 
 
 def classify_entries(structures: DataFrame) -> DataFrame:

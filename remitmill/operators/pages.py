@@ -34,23 +34,26 @@ def marked_text(pages: Column | str) -> Column:
     return or_empty(F.array_join(marked, ""))
 
 
-def join_pages(pages: DataFrame) -> DataFrame:
-    """``doc_id, text, pages_used`` of each document that has a page with text.
+def gather_pages(pages: DataFrame) -> DataFrame:
+    """``doc_id, pages`` of each document that has a page with text.
 
     Empty pages are left out but keep their number. Copies of a page merge before the shuffle, so a
     group is bounded by the text of one file, which is also the one value that it has to produce.
     """
-    gathered = (
-        pages.where(F.col("page_text") != "")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("page_no", "page_text")).alias("pages"))
-    )
+    with_text = pages.where(F.col("page_text") != "")
+    return with_text.groupBy("doc_id").agg(F.collect_set(F.struct("page_no", "page_text")).alias("pages"))
+
+
+def join_pages(pages: DataFrame) -> DataFrame:
+    """``doc_id, text, pages_used`` of each document that has a page with text."""
+    gathered = gather_pages(pages)
     return gathered.select("doc_id", marked_text("pages").alias("text"), length_of("pages").alias("pages_used"))
 
 
-def assemble_documents(files: DataFrame, pages: DataFrame) -> DataFrame:
+def assemble_documents(files: DataFrame, pages: DataFrame, *carried: str) -> DataFrame:
     """``doc_id, text, pages_used`` of every file. A file without usable pages has the empty text."""
-    return files.select("doc_id").join(join_pages(pages), "doc_id", "left").fillna({"text": "", "pages_used": 0})
+    documents = files.select("doc_id", *carried).join(join_pages(pages), "doc_id", "left")
+    return documents.fillna({"text": "", "pages_used": 0})
 
 
 def split_pages(texts: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +31,18 @@ def _entry_count() -> Column:
     return length_of("financial_entries").cast("bigint").alias("original_count")
 
 
+def count_status() -> Column:
+    """Whether ``final_count`` is ``short`` of ``original_count``, ``ok``, or ``extra`` beyond one payment row."""
+    original, final = F.col("original_count"), F.col("final_count")
+    return F.when(final < original, "short").when(final > original + 1, "extra").otherwise("ok")
+
+
 def row_counts(structures: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document, whether the items are ``short`` of the entries, ``ok``, or ``extra`` beyond one payment row."""
+    """Per document, its numbers of entries and items, the number that it states, and the ``count_status``."""
     extracted = structures.select("doc_id", _entry_count(), "global_metadata.total_row_count")
     counts = extracted.join(_item_counts(items), "doc_id", "full").fillna(0, ["original_count", "final_count"])
-    original, final = F.col("original_count"), F.col("final_count")
-    status = F.when(final < original, "short").when(final > original + 1, "extra").otherwise("ok")
-    return counts.select(
-        "doc_id", original, final, F.coalesce("total_row_count", original).alias("stated_count"), status.alias("status")
-    )
+    stated_count = F.coalesce("total_row_count", "original_count").alias("stated_count")
+    return counts.select("doc_id", "original_count", "final_count", stated_count, count_status().alias("status"))
 
 
 def require_row_per_entry(structures: DataFrame, rows: DataFrame) -> None:
@@ -48,45 +54,90 @@ def require_row_per_entry(structures: DataFrame, rows: DataFrame) -> None:
         raise RowsLostError("Document {doc_id} has {original_count} entries but {count} rows".format_map(mismatch))
 
 
-def _unseen(structures: DataFrame, items: DataFrame, values: Column, seen: Column, fewest_items: int) -> DataFrame:
-    """For documents with fewer items than entries, the non-empty ``values`` that no item's ``seen`` array holds.
+@dataclass(frozen=True)
+class Trace:
+    """A way to tell which entries were lost, for documents with fewer items than entries but ``fewest_items`` at least.
+
+    ``heading`` gives ``struct<rank, heading>`` for an array of entries and whether they are the document's first; the
+    lowest counts. ``values`` gives what entries hold under that heading, and ``shown`` what an item shows of it.
+    """
+
+    heading_column: str
+    missing_column: str
+    fewest_items: int
+    heading: Callable[[Column, Column], Column]
+    values: Callable[[Column, Column], Column]
+    shown: Callable[[Column], Column]
+
+
+def _ranked(rank: int, heading: Column | str) -> Column:
+    return F.struct(F.lit(rank).alias("rank"), F.lit(heading).alias("heading"))
+
+
+def _identifier_heading(entries: Column, _: Column) -> Column:
+    def is_used(option: Column) -> Column:
+        return F.exists(entries, lambda entry: F.map_contains_key(entry, option.heading))
+
+    return first_where(F.array(*(_ranked(*numbered) for numbered in enumerate(IDENTIFIER_HEADINGS))), is_used)
+
+
+def _serial_heading(entries: Column, are_first: Column) -> Column:
+    heading = first_where(F.map_keys(F.get(entries, 0)), lambda name: equals_any(name, SERIAL_HEADINGS))
+    return F.when(are_first, _ranked(0, heading))
+
+
+def _shown_numbers(item: Column) -> Column:
+    return F.array(*(trim(item[HEADINGS[field]]) for field in ("invoice_number", "other_document_number")))
+
+
+def _shown_serial(item: Column) -> Column:
+    carriers = (*SERIAL_HEADINGS, HEADINGS["invoice_number"])
+    shown = first_where(F.map_entries(item), lambda cell: equals_any(cell["key"], carriers) & (cell["value"] != ""))
+    return F.array(shown["value"])
+
+
+def _values_under(entries: Column, heading: Column) -> Column:
+    return F.transform(entries, lambda entry: entry[heading])
+
+
+def _trimmed_values_under(entries: Column, heading: Column) -> Column:
+    return F.transform(_values_under(entries, heading), trim)
+
+
+IDENTIFIERS = Trace("identifier_heading", "missing_ids", 1, _identifier_heading, _trimmed_values_under, _shown_numbers)
+SERIALS = Trace("serial_heading", "missing_serials", 0, _serial_heading, _values_under, _shown_serial)
+
+
+def _unseen(structures: DataFrame, items: DataFrame, trace: Trace) -> DataFrame:
+    """For documents with fewer items than entries, the non-empty values that no item shows.
 
     What is gathered per document is a part of its one structure row, and therefore bounded.
     """
-    wanted = structures.select("doc_id", "heading", _entry_count(), F.array_distinct(values).alias("values"))
+    entries = F.col("financial_entries")
+    headed = structures.withColumn("heading", trace.heading(entries, F.lit(True))["heading"])
+    values = F.array_distinct(trace.values(entries, F.col("heading")))
+    wanted = headed.select("doc_id", "heading", _entry_count(), values.alias("values"))
     item_count = F.coalesce("final_count", F.lit(0))
     short = wanted.join(_item_counts(items), "doc_id", "left").where(
-        item_count.between(fewest_items, F.col("original_count") - 1)
+        item_count.between(trace.fewest_items, F.col("original_count") - 1)
     )
     expected = explode_numbered(short, ["doc_id", "heading"], "values", "position", "value")
-    shown = items.select("doc_id", F.explode(F.array_compact(seen)).alias("value")).distinct()
+    shown = items.select("doc_id", F.explode(F.array_compact(trace.shown(F.col("item")))).alias("value")).distinct()
     missing = expected.where(F.col("value") != "").join(shown, ["doc_id", "value"], "left_anti")
-    return missing.groupBy("doc_id", "heading").agg(
-        F.count("*"), F.array_join(F.sort_array(F.collect_list("value")), ", ")
+    return missing.groupBy("doc_id", F.col("heading").alias(trace.heading_column)).agg(
+        F.count("*").alias("missing_count"),
+        F.array_join(F.sort_array(F.collect_list("value")), ", ").alias(trace.missing_column),
     )
 
 
 def missing_identifiers(structures: DataFrame, items: DataFrame) -> DataFrame:
     """For documents that lost some of their rows, the identifiers that no item carries as its number."""
-    heading = first_where(
-        F.lit(list(IDENTIFIER_HEADINGS)),
-        lambda name: F.exists("financial_entries", lambda entry: F.array_contains(F.map_keys(entry), name)),
-    )
-    identifiers = F.transform("financial_entries", lambda entry: trim(entry[F.col("heading")]))
-    numbers = F.array(*(trim(F.col("item")[HEADINGS[field]]) for field in ("invoice_number", "other_document_number")))
-    missing = _unseen(structures.withColumn("heading", heading), items, identifiers, numbers, fewest_items=1)
-    return missing.toDF("doc_id", "identifier_heading", "missing_count", "missing_ids")
+    return _unseen(structures, items, IDENTIFIERS)
 
 
 def missing_serials(structures: DataFrame, items: DataFrame) -> DataFrame:
     """For documents that lost rows, the line numbers that no item shows. The first entry decides on the heading."""
-    heading = first_where(F.map_keys(F.get("financial_entries", 0)), lambda name: equals_any(name, SERIAL_HEADINGS))
-    serials = F.transform("financial_entries", lambda entry: entry[F.col("heading")])
-    carriers = (*SERIAL_HEADINGS, HEADINGS["invoice_number"])
-    shown = first_where(F.map_entries("item"), lambda cell: equals_any(cell["key"], carriers) & (cell["value"] != ""))
-    with_heading = structures.withColumn("heading", heading)
-    missing = _unseen(with_heading, items, serials, F.array(shown["value"]), fewest_items=0)
-    return missing.toDF("doc_id", "serial_heading", "missing_count", "missing_serials")
+    return _unseen(structures, items, SERIALS)
 
 
 def serial_gaps(structures: DataFrame) -> DataFrame:

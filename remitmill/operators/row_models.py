@@ -1,4 +1,4 @@
-"""Check loosely shaped JSON rows against a declared row model, without converting between types."""
+"""Hold rows against a declared row model: loosely shaped JSON as it is, or extracted entries once they are typed."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitmill.functions.arrays import let
+from remitmill.functions.dates import uniform_date
+from remitmill.functions.entries import DATE_HEADINGS, cell_under, entry_from_map, entry_type
 from remitmill.functions.json_values import as_number, as_string, is_object, member
+from remitmill.functions.strings import non_blank
+from remitmill.operators.relational import explode_numbered
+from remitmill.schemas import BDPO, DEBIT_NOTE, INVOICE
 
 # From each field's name to the reader of its JSON member. A reader gives null for what it doesn't accept.
 RowModel = Mapping[str, Callable[[Column], Column]]
@@ -34,15 +40,45 @@ NORMALIZED_ITEM: RowModel = {
     "currency": as_string,
     "customer_name": as_string,
 }
+# An item's ``doc_type`` for each entry type that isn't simply a deduction.
+DOC_TYPES = {INVOICE: "Invoice", DEBIT_NOTE: "Return", BDPO: "Chargeback"}
+
+
+def _with_verdict(rows: DataFrame, model: RowModel) -> DataFrame:
+    bad_fields = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in model))
+    return rows.withColumn("bad_fields", bad_fields).withColumn("is_valid", F.col("bad_fields") == "")
 
 
 def project(rows: DataFrame, column: str, model: RowModel) -> DataFrame:
     """Replace a JSON column by the model's fields. Those it breaks are null and are named in ``bad_fields``."""
     value = F.col(column)
     fields = {name: F.when(is_object(value), read(member(value, name))) for name, read in model.items()}
-    return (
-        rows.withColumns(fields)
-        .withColumn("bad_fields", F.concat_ws(",", *(F.when(F.isnull(name), name) for name in model)))
-        .withColumn("is_valid", F.col("bad_fields") == "")
-        .drop(column)
-    )
+    return _with_verdict(rows.withColumns(fields).drop(column), model)
+
+
+def typed_items(structures: DataFrame) -> DataFrame:
+    """Every extracted entry as a ``NORMALIZED_ITEM`` with uniform dates, and the fields that it lacks."""
+
+    def stated(field: str, header_field: str) -> Column:
+        return F.coalesce(non_blank(f"global_metadata.{field}"), non_blank(f"header.{header_field}"))
+
+    def with_date(entry: Column) -> Column:
+        printed = cell_under(F.map_keys(entry), F.map_values(entry), DATE_HEADINGS)
+        return entry_from_map(entry).withField("date", let(printed, uniform_date))
+
+    shared = {
+        "payment_date": let(stated("payment_date", "payment_date"), uniform_date),
+        "payment_advice_number": stated("payment_advice_number", "payment_advice_no"),
+        "currency": non_blank("header.currency"),
+        "customer_name": stated("customer_name", "customer_name"),
+    }
+    dated = F.transform("financial_entries", with_date)
+    entries = explode_numbered(structures.withColumns(shared), ["doc_id", *shared], dated, "entry_no", "entry")
+    entry, doc_types = F.col("entry"), F.create_map(*(F.lit(name) for pair in DOC_TYPES.items() for name in pair))
+    own = {
+        "invoice_number": entry["number"],
+        "invoice_date": entry["date"],
+        "amount_paid": entry["amount"].cast("double"),
+        "doc_type": F.coalesce(doc_types[entry_type(entry)], F.lit("Deduction")),
+    }
+    return _with_verdict(entries.withColumns(own).select("doc_id", "entry_no", *NORMALIZED_ITEM), NORMALIZED_ITEM)

@@ -18,18 +18,6 @@ from remitmill.operators.normalization import with_payment_info
 from remitmill.operators.relational import explode_numbered
 from remitmill.schemas import INVOICE
 
-METADATA_FIELDS = (
-    "payment_advice_number",
-    "sendor_mail",
-    "original_sendor_mail",
-    "vendor_name",
-    "customer_name",
-    "payment_date",
-    "payment_amount",
-    "payment_utr",
-    "payment_number",
-)
-
 
 def with_header(texts: DataFrame) -> DataFrame:
     """Add the struct ``header`` with the four fields found by pattern."""
@@ -38,19 +26,10 @@ def with_header(texts: DataFrame) -> DataFrame:
 
 def with_metadata(texts: DataFrame) -> DataFrame:
     """Add the document's ``lines`` and the ``METADATA_FIELDS`` read from them."""
-    labelled = F.col("labelled")
-    fields = {
-        "payment_advice_number": metadata.header_field("text", "payment_advice_no"),
-        "payment_date": metadata.header_field("text", "payment_date"),
-        "sendor_mail": metadata.sender_mail(labelled),
-        "customer_name": metadata.paying_customer(labelled),
-        "payment_amount": metadata.stated_total(labelled),
-    }
-    plain_fields = {field: metadata.labelled_value(labelled, field) for field in METADATA_FIELDS if field not in fields}
     return (
         texts.withColumn("lines", text_lines("text"))
         .withColumn("labelled", metadata.metadata_lines(F.col("lines")))
-        .withColumns(fields | plain_fields)
+        .withColumns(metadata.metadata_fields("text", F.col("labelled")))
         .drop("labelled")
     )
 

@@ -1,18 +1,20 @@
-"""Compare model providers by the time their stages take."""
+"""Hold documents to time limits, and compare model providers by the time their stages take."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitmill.operators.batch_replies import batch_count
 from remitmill.operators.relational import attach, counted_once
 from remitmill.schemas import TABLES
 
-STAGES = ("pdf_extraction", "table_extraction", "normalize")
+ASSEMBLY, EXTRACTION, NORMALIZATION = STAGES = ("pdf_extraction", "table_extraction", "normalize")
 # The seconds that each model stage may take for one document.
-TIME_LIMITS = {"table_extraction": 300, "normalize": 60}
+TIME_LIMITS = {EXTRACTION: 300, NORMALIZATION: 60}
 QUANTILES = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
 
 
@@ -20,6 +22,40 @@ def _valid_duration() -> Column:
     return F.when(F.col("duration_s").between(0, sys.float_info.max), F.col("duration_s"))
 
 
+def timed_outcomes(
+    documents: DataFrame, structures: DataFrame, chosen: DataFrame, times: DataFrame, limits: Mapping[str, float]
+) -> DataFrame:
+    """Per document, whether it kept the limits, its two stage ``times``, and the rows that it delivers or loses.
+
+    A stage that never ended, for lack of a reply, has no time and counts as timed out.
+    """
+    due = structures.groupBy("doc_id").agg(batch_count(F.sum("entry_count")).alias("due"))
+    answered = chosen.groupBy("doc_id").agg(F.count("*").alias("answered"), F.sum("item_count").alias("rows"))
+    facts = documents.select("doc_id").join(times, "doc_id", "left").join(due, "doc_id", "left")
+    extraction = F.col("extraction_micros")
+    normalization = F.when(F.col("answered") == F.col("due"), F.col("normalization_micros"))
+
+    def is_late(micros: Column, stage: str) -> Column:
+        return micros.isNull() | (micros > round(limits[stage] * 1_000_000))
+
+    outcome = (
+        F.when(is_late(extraction, EXTRACTION), "extraction_timeout")
+        .when(F.coalesce("due", F.lit(0)) == 0, "no_entries")
+        .when(is_late(normalization, NORMALIZATION), "normalization_timeout")
+        .when(F.col("rows") == 0, "no_items")
+        .otherwise("ok")
+    )
+    rows = F.coalesce("rows", F.lit(0))
+    return facts.join(answered, "doc_id", "left").select(
+        "doc_id",
+        outcome.alias("outcome"),
+        extraction,
+        normalization.alias("normalization_micros"),
+        F.when(outcome == "ok", rows).otherwise(0).alias("record_count"),
+        F.when(outcome == "ok", 0).otherwise(rows).alias("rows_withheld"),
+    )
+
+
 def compare_runs(timings: DataFrame) -> DataFrame:
     """One row per run: its stage times and records, and how far it is behind the best run on its document."""
     stage = F.col("stage")

@@ -31,7 +31,7 @@ def header_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_metadata_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document-wide fields that a model would be asked for, read from labelled lines instead."""
-    return texts.with_metadata(_texts(spark, data_dir)).select("doc_id", *texts.METADATA_FIELDS)
+    return texts.with_metadata(_texts(spark, data_dir)).select("doc_id", *metadata.METADATA_FIELDS)
 
 
 def metadata_preamble(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
-"""One-step extraction: a single call asks for a document's invoices, and its HTTP answer is recorded."""
+"""One-step extraction: a single call asks for a document's invoices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitmill.extractors.cache import ReplyCache
+from remitmill.extractors.extractor import Extractor
 from remitmill.extractors.models import RecordedModel
-from remitmill.extractors.requests import DIRECT_TEMPLATE
+from remitmill.extractors.requests import direct_request
+from remitmill.extractors.rules import INVOICE_EXTRACTOR
+from remitmill.functions.json_values import is_object, parse_json
 from remitmill.functions.sections import invoice_section
-from remitmill.functions.strings import fill_template
 from remitmill.operators import direct_replies, row_models
 from remitmill.operators.pages import join_pages, readable_pdfs
 from remitmill.plans.runs.stages import model_items
@@ -25,11 +28,10 @@ def direct_invoice_extraction(spark: SparkSession, data_dir: str, output: str |
     """The invoice rows of all successful calls. Stores each document's request, and why the other calls failed."""
     folder = RunFolder(spark, output)
     calls = _calls(spark, data_dir)
-    section = invoice_section(F.col("text"))
     requests = join_pages(read_table(spark, data_dir, "advice_pages")).select(
         "doc_id",
-        F.length(section).alias("section_chars"),
-        fill_template(DIRECT_TEMPLATE, text=section).alias("request"),
+        F.length(invoice_section(F.col("text"))).alias("section_chars"),
+        direct_request(F.col("text")).alias("request"),
     )
     stored_requests, _ = side_by_side(
         spark,
@@ -42,6 +44,28 @@ def direct_invoice_extraction(spark: SparkSession, data_dir: str, output: str |
     )
 
 
+def one_step_extractor_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    extractor: Extractor = INVOICE_EXTRACTOR,
+    time_limit: float = 30,
+) -> DataFrame:
+    """Send each text's invoice section to an extractor, and read the invoice rows from its stored replies.
+
+    A call may take ``time_limit`` seconds. Those that fail are listed with their reason in ``failed_calls``.
+    """
+    folder = RunFolder(spark, output)
+    texts = read_table(spark, data_dir, "advice_texts")
+    requests = texts.select("doc_id", direct_request(F.col("text")).alias("request"))
+    answered = ReplyCache(spark, folder.path("reply_cache")).answer(
+        requests, extractor, is_readable=lambda content: is_object(parse_json(content)), time_limit=time_limit
+    )
+    replies = folder.save("replies", answered)
+    folder.report("failed_calls", replies.where(F.isnotnull("error")).select("doc_id", "error"))
+    return direct_replies.answered_invoices(replies)
+
+
 def typed_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same invoice rows held against the six-field row model, with the fields in which each breaks it."""
     elements = direct_replies.invoice_elements(_calls(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Jobs that call a hosted model. Without a client they use the first provider whose key is in the environment."""
+"""Jobs that put their questions to a hosted model. Without a client, the layout rules answer the same requests."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.extractors.cache import ReplyCache
-from remitmill.extractors.hosted import ChatClient, provider_from_environment
+from remitmill.extractors.hosted import ChatClient
 from remitmill.extractors.models import LiveModel
+from remitmill.extractors.requests import cut_batches
 from remitmill.operators.batch_replies import chosen_replies, normalized_items
-from remitmill.operators.extraction_replies import parse_replies
+from remitmill.operators.extraction_replies import part_entries, part_summaries
+from remitmill.operators.relational import stack
 from remitmill.plans.runs.stages import final_rows
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
@@ -18,22 +20,20 @@ from remitmill.sources.tables import read_table
 def _model(spark: SparkSession, output: str | None, client: ChatClient | None) -> LiveModel:
     folder = RunFolder(spark, output)
     cache = ReplyCache(spark, folder.path("reply_cache"))
-    return LiveModel.hosted(client or ChatClient(provider_from_environment()), cache, folder)
+    return LiveModel.hosted(client, cache, folder) if client else LiveModel.by_rules(cache, folder)
 
 
 def hosted_model_table_extraction(
     spark: SparkSession, data_dir: str, output: str | None = None, client: ChatClient | None = None
 ) -> DataFrame:
-    """The metadata and entries that the model finds in the whole of each non-empty text, as JSON, or an ``error``."""
-    replies = _model(spark, output, client).extract(read_table(spark, data_dir, "advice_texts"), try_no=0)
-    return parse_replies(replies).select(
-        "doc_id",
-        "calls",
-        "entry_count",
-        F.to_json("metadata").alias("metadata_json"),
-        F.to_json("entries").alias("entries_json"),
-        "error",
-    )
+    """The metadata and the entries that the model finds in the whole of each non-empty text, as JSON.
+
+    Row 0 of a document holds its metadata or an ``error``, and the number of parts in which it was read.
+    Each further row holds one entry.
+    """
+    replies = _model(spark, output, client).part_replies(read_table(spark, data_dir, "advice_texts"))
+    entries = part_entries(replies).select("doc_id", "entry_no", F.to_json("entry").alias("entry_json"))
+    return stack([entries, part_summaries(replies).withColumn("entry_no", F.lit(0))])
 
 
 def hosted_model_entry_normalization(
@@ -41,6 +41,6 @@ def hosted_model_entry_normalization(
 ) -> DataFrame:
     """The final rows that the model makes of the saved structures, batch by batch, with retries for short batches."""
     structures = read_table(spark, data_dir, "saved_structures")
-    replies = _model(spark, output, client).normalize_entries(structures)
+    replies = _model(spark, output, client).normalize_batches(cut_batches(structures))
     sizes = structures.select("doc_id", F.lit(0).alias("try_no"), F.size("financial_entries").alias("entry_count"))
     return final_rows(normalized_items(chosen_replies(replies, sizes)), structures)

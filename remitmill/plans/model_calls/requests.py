@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 
 from remitmill.extractors import requests
 from remitmill.extractors.cache import ReplyCache, request_key
-from remitmill.extractors.extractor import RULE_EXTRACTOR, Extractor
+from remitmill.extractors.extractor import Extractor
+from remitmill.extractors.long_texts import ask_in_parts
+from remitmill.extractors.rules import RULE_EXTRACTOR, part_extractor
+from remitmill.functions.entries import entry_from_reply
 from remitmill.functions.json_values import as_text, member
-from remitmill.functions.sections import focus_window
+from remitmill.functions.layouts import TABLE_LAYOUTS
+from remitmill.functions.sections import WINDOW_CHARS, focus_window
 from remitmill.functions.strings import or_empty
-from remitmill.operators.extraction_replies import parse_replies
+from remitmill.operators.extraction_replies import is_structure, parse_replies, part_entries
+from remitmill.operators.normalization import classify
 from remitmill.operators.relational import attach
+from remitmill.operators.timings import EXTRACTION, TIME_LIMITS
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
 
+# The entries that fit into a reply of the default extractor, as they would within a model's token limit.
+REPLY_ENTRIES = 50
+
 
 def extraction_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, template: str = requests.WINDOW_TEMPLATE
@@ -60,7 +69,7 @@ def cached_extractor_stage(
     folder = RunFolder(spark, output)
     texts = read_table(spark, data_dir, "advice_texts")
     windows = texts.select("doc_id", focus_window(or_empty("text")).alias("request"))
-    answered = ReplyCache(spark, folder.path("reply_cache")).answer(windows, extractor)
+    answered = ReplyCache(spark, folder.path("reply_cache")).answer(windows, extractor, is_readable=is_structure)
     first_askers = windows.groupBy(request_key(extractor)).agg(F.min("doc_id").alias("served_by"))
     return parse_replies(attach(answered, first_askers, ["request_key"])).select(
         "doc_id",
@@ -70,3 +79,27 @@ def cached_extractor_stage(
         as_text(member(F.col("metadata"), "payment_advice_no")).alias("payment_advice_no"),
         "content",
     )
+
+
+def long_advice_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    extractor: Extractor | None = None,
+    request_chars: int = WINDOW_CHARS,
+) -> DataFrame:
+    """Every entry of texts of any length, through an extractor whose requests and replies are limited.
+
+    A part whose reply breaks off is divided and asked again. A rerun into the same output asks only for text without
+    a readable reply. Until all its text has one, a document gives no rows and is listed in ``unanswered_parts``.
+    The default extractor reads by the table layouts' rules and breaks off after ``REPLY_ENTRIES`` entries.
+    """
+    folder, extractor = RunFolder(spark, output), extractor or part_extractor(tuple(TABLE_LAYOUTS), REPLY_ENTRIES)
+    cache = ReplyCache(spark, folder.path("reply_cache"))
+
+    def ask(asked: DataFrame) -> DataFrame:
+        return cache.answer(asked, extractor, is_readable=is_structure, time_limit=TIME_LIMITS[EXTRACTION])
+
+    entries = part_entries(ask_in_parts(read_table(spark, data_dir, "advice_texts"), ask, folder, request_chars))
+    cells = entries.withColumn("entry", F.try_variant_get("entry", "$", "map<string, string>"))
+    return classify(cells.withColumn("entry", entry_from_reply(F.col("entry"))))

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from remitmill.extractors import trials
 from remitmill.operators import timings
+from remitmill.operators.pages import gather_pages, readable_pdfs
+from remitmill.operators.relational import stack
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
 
@@ -15,6 +21,28 @@ def provider_comparison_run(spark: SparkSession, data_dir: str, output: str | No
     return RunFolder(spark, output).report("comparison", comparison)
 
 
+def timed_provider_trial(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    providers: Sequence[trials.TrialProvider] = (trials.RULES, trials.PATTERNS),
+) -> DataFrame:
+    """Take every readable PDF through each provider in three timed stages, and count what each finds.
+
+    Providers run one after the other, so that they don't slow each other. Each one's entries and records are stored
+    below ``providers``, the measured times in ``stage_timings``, and their summary in the report ``comparison``.
+    """
+    folder = RunFolder(spark, output)
+    files = readable_pdfs(read_table(spark, data_dir, "advice_files"))
+    documents = files.join(gather_pages(read_table(spark, data_dir, "advice_pages")), "doc_id", "left")
+    by_provider = folder.subfolder("providers")
+    runs = [by_provider.save(provider.name, trials.run_provider(documents, provider)) for provider in providers]
+    measured = folder.save("stage_timings", stack(map(trials.run_timings, runs)))
+    folder.report("comparison", timings.compare_runs(measured))
+    timed = measured.groupBy("doc_id", "provider").agg(F.count("duration_s").cast("int").alias("stages_timed"))
+    return stack(map(trials.run_counts, runs)).join(timed, ["doc_id", "provider"])
+
+
 def approx_stage_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail times per provider and stage, as a basis for time limits."""
     return timings.stage_quantiles(read_table(spark, data_dir, "stage_timings"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from remitmill.operators.file_outcomes import HARMLESS_OUTCOMES, file_outcomes
 from remitmill.operators.pages import assemble_documents, join_pages, readable_pdfs
 from remitmill.operators.relational import in_range_of
 from remitmill.operators.texts import with_header
+from remitmill.operators.timings import TIME_LIMITS
 from remitmill.plans.runs import stages
 from remitmill.sinks.file_table import FileTable
 from remitmill.sinks.run_folder import RunFolder
@@ -24,7 +26,7 @@ def _inbox_texts(spark: SparkSession, data_dir: str, source: str | None = None)
     if source:
         files = files.where((F.col("path") == source) | F.col("path").startswith(source.rstrip("/") + "/"))
         pages = pages.join(files, "doc_id", "left_semi")
-    return assemble_documents(files, pages)
+    return assemble_documents(files, pages, "received_at")
 
 
 def folder_to_csv_run(
@@ -50,6 +52,20 @@ def retry_then_fallback_run(spark: SparkSession, data_dir: str, output: str | No
     return stages.run_with_fallback(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output))
 
 
+def folder_run_loss_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The main job, returning per document how its items compare with its entries, and which entries were lost."""
+    texts = _inbox_texts(spark, data_dir)
+    return stages.checked_run(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output))
+
+
+def document_time_limit_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, limits: Mapping[str, float] = TIME_LIMITS
+) -> DataFrame:
+    """The main job with each document held to the seconds of each stage. Returns who kept them, and what that cost."""
+    texts = _inbox_texts(spark, data_dir)
+    return stages.limited_run(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output), limits)
+
+
 def file_outcome_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What the main job makes of each file, or where it fails. The failed files also go to a quarantine table."""
     folder = RunFolder(spark, output)
@@ -72,7 +88,7 @@ def _rows_of_files(pages: DataFrame, model: RecordedModel, files: DataFrame) ->
 
 
 def resumable_folder_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, use_cache: bool = True, rehearse_stop: bool = True
+    spark: SparkSession, data_dir: str, output: str | None = None, use_cache: bool = True, rehearse_stop: bool = False
 ) -> DataFrame:
     """The main job month by month, into a stored table that shows the rows of each path's newest file.
 
@@ -91,3 +107,8 @@ def resumable_folder_run(
         table = FileTable(spark, root, process, use_cache)
     table.merge(increments)
     return table.entries()
+
+
+def recovery_drill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The resumable run with a stop rehearsed, to show on your storage that a restart loses and doubles nothing."""
+    return resumable_folder_run(spark, data_dir, output, rehearse_stop=True)

@@ -1,11 +1,14 @@
-"""The three kinds of run, from documents to final rows, with any model.
+"""The kinds of run, from documents to final rows, with any model.
 
 Documents are rows of ``doc_id, text``. A document for which a stage fails gives no rows and affects no other.
+Every run lists the documents that lost rows in ``short_documents``. That is a warning: they still deliver the rest.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +16,13 @@ from pyspark.sql import functions as F
 from remitmill.extractors.models import Model
 from remitmill.extractors.requests import cut_batches
 from remitmill.operators.batch_replies import chosen_replies, normalized_items
-from remitmill.operators.extraction_replies import extracted_structures, reopened
+from remitmill.operators.extraction_replies import reopened
 from remitmill.operators.final_table import fill_from_documents
-from remitmill.operators.relational import stack
+from remitmill.operators.relational import attach, stack
+from remitmill.operators.run_losses import loss_report, short_documents
 from remitmill.operators.summary import document_profiles, run_totals
 from remitmill.operators.texts import fallback_items, with_header
+from remitmill.operators.timings import TIME_LIMITS, timed_outcomes
 from remitmill.schemas import FINAL_FIELDS, MAX_TRIES, ROW_KEY, TRY_KEY
 from remitmill.session import side_by_side
 from remitmill.sinks.exports import publish_entries, write_csv, write_json
@@ -26,14 +31,33 @@ from remitmill.sinks.run_folder import RunFolder
 log = logging.getLogger(__name__)
 
 
-def _batch_outputs(structures: DataFrame, model: Model, try_no: int = 0) -> DataFrame:
-    return chosen_replies(model.normalize(structures, try_no), structures)
+@dataclass(frozen=True)
+class _Try:
+    """What one try at the documents stored."""
+
+    structures: DataFrame
+    chosen: DataFrame
+    items: DataFrame
+    short: DataFrame
+
+
+def _normalize(structures: DataFrame, model: Model, folder: RunFolder, try_no: int = 0) -> _Try:
+    structures = folder.save("structures", structures)
+    chosen = folder.save("batch_outputs", chosen_replies(model.normalize(structures, try_no), structures))
+    items, (short, any_short) = side_by_side(
+        folder.spark,
+        lambda: folder.save("items", normalized_items(chosen)),
+        lambda: folder.save_and_check("short_documents", short_documents(structures, chosen), F.lit(True)),
+    )
+    if any_short:
+        log.warning("Some documents have fewer items than entries; see %s", folder.path("short_documents"))
+    return _Try(structures, chosen, items, short)
 
 
 def model_items(documents: DataFrame, model: Model, try_no: int = 0) -> DataFrame:
     """One try at the documents, with no stage saved: the numbered items that the model makes of them."""
-    structures = extracted_structures(model.extract(documents, try_no))
-    return normalized_items(_batch_outputs(structures, model, try_no))
+    structures = model.extract(documents, try_no)
+    return normalized_items(chosen_replies(model.normalize(structures, try_no), structures))
 
 
 def final_rows(items: DataFrame, documents: DataFrame, *carried: str) -> DataFrame:
@@ -41,7 +65,7 @@ def final_rows(items: DataFrame, documents: DataFrame, *carried: str) -> DataFra
     return fill_from_documents(items, documents).select(*ROW_KEY, *carried, *FINAL_FIELDS)
 
 
-def deliver(entries: DataFrame, folder: RunFolder) -> DataFrame:
+def deliver(entries: DataFrame, folder: RunFolder, order: Sequence[str] = ROW_KEY) -> DataFrame:
     """Report the totals of a run's published rows, write them as CSV unless there are none, and return them."""
 
     def report_totals() -> None:
@@ -51,18 +75,48 @@ def deliver(entries: DataFrame, folder: RunFolder) -> DataFrame:
         if entries.isEmpty():
             log.warning("No entries were found, so no CSV is written.")
         else:
-            write_csv(entries, folder)
+            write_csv(entries, folder, order=order)
 
     side_by_side(folder.spark, report_totals, write_rows)
     return entries
 
 
+def _delivered_try(texts: DataFrame, model: Model, folder: RunFolder) -> tuple[_Try, DataFrame]:
+    documents = folder.save("texts", with_header(texts))
+    made = _normalize(model.extract(documents, 0), model, folder)
+    return made, deliver(publish_entries(final_rows(made.items, documents), folder), folder)
+
+
 def plain_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     """Extract and normalize once. Saves texts, structures and items, delivers the CSV, and returns the final rows."""
-    documents = folder.save("texts", with_header(texts))
-    structures = folder.save("structures", extracted_structures(model.extract(documents, 0)))
-    items = folder.save("items", normalized_items(_batch_outputs(structures, model)))
-    return deliver(publish_entries(final_rows(items, documents), folder), folder)
+    return _delivered_try(texts, model, folder)[1]
+
+
+def checked_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
+    """A ``plain_run`` that stores and returns the ``loss_report`` on all its documents."""
+    made, _ = _delivered_try(texts, model, folder)
+    return folder.save("loss_report", loss_report(made.structures, made.chosen, made.short))
+
+
+def limited_run(
+    texts: DataFrame, model: Model, folder: RunFolder, limits: Mapping[str, float] = TIME_LIMITS
+) -> DataFrame:
+    """A ``plain_run`` that delivers only the documents whose calls, retries included, kept each stage's seconds.
+
+    Returns every document's ``timed_outcomes``. The report ``timed_out`` lists the late ones with their stage.
+    """
+    documents, model = folder.save("texts", with_header(texts)), model.within(limits)
+    made = _normalize(model.extract(documents, 0), model, folder)
+    times = model.stage_times(documents, made.chosen)
+    outcomes = folder.save("outcomes", timed_outcomes(documents, made.structures, made.chosen, times, limits))
+    in_time = attach(made.items, outcomes.where(F.col("outcome") == "ok"), ["doc_id"], "left_semi")
+    late = outcomes.where(F.col("outcome").endswith("_timeout"))
+    side_by_side(
+        folder.spark,
+        lambda: deliver(publish_entries(final_rows(in_time, documents), folder), folder),
+        lambda: folder.report("timed_out", late.select("doc_id", F.substring_index("outcome", "_", 1).alias("stage"))),
+    )
+    return outcomes
 
 
 def audited_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
@@ -71,18 +125,16 @@ def audited_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     Returns the processing summary: per document with rows, their profile and whether entries were lost.
     """
     documents = folder.save("texts", with_header(texts))
-    headers = documents.select("doc_id", "header")
-    structures = folder.save("structures", extracted_structures(model.extract(documents, 0)).join(headers, "doc_id"))
-    _, chosen = side_by_side(
+    made = _normalize(model.extract(documents, 0).join(documents.select("doc_id", "header"), "doc_id"), model, folder)
+    entries, _ = side_by_side(
         folder.spark,
-        lambda: folder.save("batch_inputs", cut_batches(reopened(structures), TRY_KEY)),
-        lambda: folder.save("batch_outputs", _batch_outputs(structures, model)),
+        lambda: publish_entries(final_rows(made.items, documents), folder),
+        lambda: folder.save("batch_inputs", cut_batches(reopened(made.structures), TRY_KEY, "entries_before")),
     )
-    items = folder.save("items", normalized_items(chosen))
-    entries = publish_entries(final_rows(items, documents), folder)
 
+    sizes = made.structures.groupBy("doc_id", "header").agg(F.sum("entry_count").alias("entry_count"))
     profiles = document_profiles(entries)
-    summary = profiles.join(structures, "doc_id").select(
+    summary = profiles.join(sizes, "doc_id").select(
         "doc_id",
         F.col("entry_count").alias("extracted_count"),
         "record_count",
@@ -105,12 +157,13 @@ def run_with_fallback(texts: DataFrame, model: Model, folder: RunFolder, tries:
     """Try the model again for the documents that have no rows yet, and scan the rest by pattern.
 
     Returns the final rows with their ``source`` and ``try_no``. The report ``fell_back`` lists the scanned documents.
+    Each try keeps its stages and its short documents in a folder of its own.
     """
     documents = folder.save("texts", with_header(texts))
     pending, found = documents, []
     for try_no in range(tries):
-        items = folder.save(f"items_of_try_{try_no}", model_items(pending, model, try_no))
-        found.append(items.withColumn("source", F.lit("model")))
+        made = _normalize(model.extract(pending, try_no), model, folder.subfolder(f"try_{try_no}"), try_no)
+        found.append(made.items.withColumn("source", F.lit("model")))
         pending = documents.join(stack(found).where(F.col("row_no") == 1), "doc_id", "left_anti")
     found.append(fallback_items(pending).withColumn("source", F.lit("fallback")))
     entries, _ = side_by_side(

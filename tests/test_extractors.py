@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import time
 import urllib.error
 import uuid
 from string import ascii_lowercase
@@ -14,11 +15,15 @@ from remitmill.extractors.cache import ReplyCache
 from remitmill.extractors.extractor import Extractor
 from remitmill.extractors.hosted import PROVIDERS, ChatClient, Provider
 from remitmill.extractors.requests import RETRY_NOTE
-from remitmill.plans.model_calls.hosted import hosted_model_entry_normalization, hosted_model_table_extraction
+from remitmill.extractors.trials import RULES, TrialProvider
+from remitmill.operators.extraction_replies import is_structure
+from remitmill.plans.model_calls.direct import one_step_extractor_run
+from remitmill.plans.model_calls.hosted import hosted_model_entry_normalization
 from remitmill.plans.model_calls.requests import cached_extractor_stage
+from remitmill.plans.model_calls.timings import timed_provider_trial
 from remitmill.sinks.increments import Increment
 from tests.samples import PRINTED_MAIL
-from tests.support import frame, rows_of, write_tables
+from tests.support import frame, json_records, rows_of, write_tables
 
 SERVICE = Provider("https://model.example/chat", "small", "MODEL_EXAMPLE_KEY")
 
@@ -61,11 +66,11 @@ def test_each_distinct_request_is_paid_for_once_and_failures_are_asked_again(spa
 
 
 def test_a_stop_wastes_only_the_portion_under_way(spark, folder, call_log, monkeypatch):
-    cache, commit = ReplyCache(spark, folder.root, portions=3), Increment.commit
+    cache, commit = ReplyCache(spark, folder.root, calls_per_portion=9), Increment.commit
     asked = frame(spark, "request string", [(letter,) for letter in ascii_lowercase])
 
     def stop_at_the_second(increment):
-        if increment.store.committed():
+        if increment.store.is_committed(0):
             raise InterruptedError
         commit(increment)
 
@@ -112,36 +117,68 @@ def test_the_rule_extractor_answers_with_a_proper_structure(spark, tmp_path):
     assert [entry["document_number"] for entry in reply["financial_entries"]][:3] == ["9001", "AC/1-TDS-W1", "AC/1"]
 
 
-def test_hosted_extraction_isolates_a_failed_call(spark, tmp_path):
-    def service(provider, body, timeout):
-        call = json.loads(body)
-        if "slow advice" in call["messages"][0]["content"]:
-            raise TimeoutError(f"after {timeout:.0f} s")
-        content = {"global_metadata": {"tokens": call["max_tokens"]}, "financial_entries": [{"Doc No": "A/1"}]}
-        return json.dumps({"choices": [{"message": {"content": json.dumps(content)}}]}).encode()
-
-    data_dir = write_tables(tmp_path, advice_texts=[(1, None, "an advice"), (2, None, "slow advice"), (3, None, "")])
-    replies = hosted_model_table_extraction(spark, data_dir, client=ChatClient(SERVICE, transport=service))
-    assert rows_of(replies, "doc_id", "metadata_json", "entries_json", "error") == [
-        (1, '{"tokens":4000}', '[{"Doc No":"A/1"}]', None),
-        (2, None, None, "TimeoutError: after 60 s"),
+def test_a_reply_that_cannot_be_used_is_stored_with_its_reason_and_asked_again(spark, folder, call_log):
+    def reply(request):
+        (call_log / uuid.uuid4().hex).write_text(request)
+        return json.dumps(["x" * 21_000_000]) if request == "huge" else request
+
+    asked = frame(spark, "doc_id int, request string", enumerate(["[]", '[{"a": 1}, {', "Sorry.", "{}", "huge"]))
+    for _ in range(2):
+        answered = ReplyCache(spark, folder.root).answer(
+            asked, Extractor.from_function("echo", reply), "", is_structure
+        )
+    reasons = [None, "The reply breaks off.", *["The reply can't be read."] * 2, "The reply is too large to parse."]
+    assert rows_of(answered, "doc_id", "error") == list(enumerate(reasons))
+    assert rows_of(answered.dropna(subset="content"), "content") == [("[]",)]
+    assert len(logged_calls(call_log)) == 1 + 2 * 4
+
+
+def test_a_one_step_call_has_a_time_limit_and_may_answer_in_other_shapes(spark, tmp_path, folder):
+    def extract(request):
+        if "slow" in request:
+            time.sleep(30)
+        return '{"invoices": []}' if "none" in request else '{"notes": [], "rows": [{"amount": "(1.50)"}, 7]}'
+
+    data_dir = write_tables(tmp_path, advice_texts=[(1, None, "some"), (2, None, "none"), (3, None, "slow")])
+    invoices = one_step_extractor_run(
+        spark, data_dir, folder.root, Extractor.from_function("own", extract), time_limit=1
+    )
+    assert rows_of(invoices, "doc_id", "row_no", "status", "amount") == [
+        (1, 1, "ok", -1.5),
+        (1, 2, "ok", None),
+        (2, 0, "empty", None),
+        (3, 0, "failed", None),
+    ]
+    assert json_records(folder.current("failed_calls")) == [
+        {"doc_id": 3, "error": "TimeoutError: no result within 1 s"}
     ]
 
 
-def test_hosted_extraction_covers_a_long_text_and_never_returns_half_of_one(spark, tmp_path):
-    def service(provider, body, timeout):
-        lines = json.loads(body)["messages"][0]["content"].split("<advice>")[1].split("</advice>")[0].split()
-        metadata = {"first": lines[0], "total": "stated" if "last" in lines else None}
-        content = "Sorry." if "bad" in lines else json.dumps({"global_metadata": metadata, "financial_entries": lines})
-        return json.dumps({"choices": [{"message": {"content": content}}]}).encode()
+def test_a_trial_measures_each_document_and_a_failure_ends_only_its_own_run(spark, tmp_path, folder):
+    def extract(text):
+        time.sleep(0.3)
+        return [{"Doc No": text.split("No. ")[1].strip()}]
+
+    own = TrialProvider.from_functions("own", extract, lambda entries: [{"invoice_number": entries[0]["Doc No"]}] * 2)
+    table = "Doc No | Amount\n" + "A/1 | 5.00\n" * 20_000
+    pages = [(1, 1, "Advice No. 7"), (2, 1, table), (3, 1, "Advice No. 8")]
+    data_dir = write_tables(tmp_path, advice_files=[(doc_id, "a.pdf") for doc_id in (1, 2, 3)], advice_pages=pages)
+    counts = timed_provider_trial(spark, data_dir, folder.root, [RULES, own]).where("doc_id < 3")
+    assert rows_of(counts) == [
+        (1, "own", 1, 2, 3),
+        (1, "rules", 0, 0, 3),
+        (2, "own", 0, 0, 1),
+        (2, "rules", 20_000, 20_000, 3),
+    ]
 
-    lines = [*(f"row😀{number}" for number in range(10_000)), "last"]
-    data_dir = write_tables(tmp_path, advice_texts=[(1, None, "\n".join(lines)), (2, None, "\n".join([*lines, "bad"]))])
-    replies = hosted_model_table_extraction(spark, data_dir, client=ChatClient(SERVICE, transport=service))
-    whole, failed = replies.orderBy("doc_id").collect()
-    assert json.loads(whole.entries_json) == lines
-    assert json.loads(whole.metadata_json) == {"first": lines[0], "total": "stated"}
-    assert (failed.entry_count, failed.error) == (0, "The reply can't be read.")
+    timings = spark.read.parquet(folder.current("stage_timings"))
+    assert timings.dtypes == frame(spark, "stage_timings", []).dtypes
+    seconds = {
+        (row.doc_id, row.provider): row.duration_s for row in timings.where("stage = 'table_extraction'").collect()
+    }
+    assert seconds[1, "own"] >= 0.3 and seconds[2, "own"] is None
+    assert seconds[2, "rules"] > 10 * min(seconds[1, "rules"], seconds[3, "rules"]) > 0
+    assert len(json_records(folder.current("comparison"))) == 6
 
 
 def test_hosted_normalization_asks_again_only_for_short_batches(spark, tmp_path, call_log):
@@ -181,13 +218,13 @@ def test_a_call_carries_the_key_and_the_settings(monkeypatch):
     assert calls == [(SERVICE.url, "Bearer made-up-key", body, 5)]
 
 
-@pytest.mark.parametrize(("status", "expected_pauses"), [(429, [1, 2, 4]), (401, [])])
-def test_only_a_busy_service_is_asked_again_and_only_within_the_time_limit(monkeypatch, status, expected_pauses):
+@pytest.mark.parametrize(("status", "expected_pauses"), [(429, [1, 2, 4]), (None, [1, 2, 4]), (401, [])])
+def test_only_a_busy_or_slow_service_is_asked_again_within_the_time_limit(monkeypatch, status, expected_pauses):
     def refuse(provider, body, timeout):
-        raise urllib.error.HTTPError(provider.url, status, "refused", None, None)
+        raise urllib.error.HTTPError(provider.url, status, "refused", None, None) if status else TimeoutError
 
     pauses = []
-    with monkeypatch.context() as patched, pytest.raises(urllib.error.HTTPError):
+    with monkeypatch.context() as patched, pytest.raises(urllib.error.HTTPError if status else TimeoutError):
         patched.setattr(hosted.time, "sleep", pauses.append)
         patched.setattr(hosted.time, "monotonic", lambda: sum(pauses))
         ChatClient(SERVICE, time_limit=10, transport=refuse)("Hello")
