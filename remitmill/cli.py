@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -18,19 +19,25 @@ from remitmill.plans.runs import files, stages
 from remitmill.session import build_session
 from remitmill.sinks.run_folder import RunFolder
 
-RUNS = {"plain": stages.plain_run, "audited": stages.audited_run, "fallback": stages.run_with_fallback}
+RUNS = {
+    "plain": stages.plain_run,
+    "checked": stages.checked_run,
+    "audited": stages.audited_run,
+    "limited": stages.limited_run,
+    "fallback": stages.run_with_fallback,
+}
 PREVIEW_ROWS = 5
 
 
 def _extract(options: argparse.Namespace, folder: RunFolder) -> DataFrame:
     if options.provider is None:
-        return files.extract_by_rules(options.source, options.type, folder)
+        return files.extract_by_rules(options.source, options.type, folder, options.pdf_decoder)
     provider = PROVIDERS.get(options.provider) or provider_from_environment()
     cache_folder = RunFolder(folder.spark) if options.no_cache else folder
-    cache = ReplyCache(folder.spark, cache_folder.path("reply_cache"), options.portions)
+    cache = ReplyCache(folder.spark, cache_folder.path("reply_cache"), options.portion)
     model = LiveModel.hosted(ChatClient(provider, options.model), cache, folder)
     model = replace(model, add_preamble=options.run == "fallback")
-    return files.extract_by_model(options.source, options.type, folder, model, RUNS[options.run])
+    return files.extract_by_model(options.source, options.type, folder, model, RUNS[options.run], options.pdf_decoder)
 
 
 def _run_job(options: argparse.Namespace, folder: RunFolder) -> DataFrame:
@@ -51,12 +58,18 @@ def _parser() -> argparse.ArgumentParser:
 
     extract = commands.add_parser("extract", parents=[shared], help="turn advice files into the final table")
     extract.add_argument("source", help="one file, or a folder that is searched at any depth")
-    extract.add_argument("-t", "--type", choices=files.READERS, default="pdf", help="which files to read")
+    extract.add_argument("-t", "--type", choices=files.INPUT_TYPES, default="pdf", help="which files to read")
     extract.add_argument("--provider", choices=[*PROVIDERS, "any"], help="ask a hosted model instead of using rules")
     extract.add_argument("--model", help="the provider's model, if not its default")
     extract.add_argument("--run", choices=RUNS, default="plain", help="the kind of model run")
     extract.add_argument("--no-cache", action="store_true", help="ask again even if the output folder holds a reply")
-    extract.add_argument("--portions", type=int, default=1, help="store replies in this many steps, for long runs")
+    extract.add_argument("--portion", type=int, default=10_000, help="store the replies after every so many calls")
+    extract.add_argument(
+        "--pdf-decoder",
+        type=pkgutil.resolve_name,
+        metavar="MODULE:FUNCTION",
+        help="read PDFs with this function from bytes to page texts",
+    )
     extract.set_defaults(action=_extract)
 
     run = commands.add_parser("run", parents=[shared], help="run a ready-made job and save its result")

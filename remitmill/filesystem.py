@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+# With these options, Spark's readers look at any depth, and go on when a file vanishes or can't be read.
+SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "ignoreCorruptFiles": True}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,6 +24,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """The path for Spark's readers, which would take some characters for wildcards."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
+def on_executor(qualified_path: str) -> tuple[FileSystem, str]:
+    """The file system and the plain path under which Python code in a task reaches a ``qualified`` path."""
+    scheme, authority, path = re.fullmatch(r"(?s)([\w.+-]+):(?://([^/]*))?(.*)", qualified_path).groups("")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}{quote(path)}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)

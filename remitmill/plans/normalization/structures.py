@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitmill.operators import audits, normalization, reconciliation
+from remitmill.operators import audits, normalization, reconciliation, row_models
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.files import scan_files
-from remitmill.sources.structures import file_structures, unreadable_files, write_structures
+from remitmill.sources.structures import read_structures, write_structures
 from remitmill.sources.tables import read_table
 
 
@@ -29,6 +28,11 @@ def classify_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.classify_entries(_structures(spark, data_dir))
 
 
+def typed_normalized_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry in the eight-field item model, with uniform dates, and the required fields that it lacks."""
+    return row_models.typed_items(_structures(spark, data_dir))
+
+
 def flag_bdpo_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's description, marked where it shows a marketing claim."""
     return normalization.flag_bdpo(_structures(spark, data_dir))
@@ -67,7 +71,4 @@ def save_and_reload_structures(spark: SparkSession, data_dir: str, output: str |
     Files that can't be read are listed in the report ``unreadable_files``.
     """
     folder = RunFolder(spark, output)
-    files = scan_files(spark, write_structures(_structures(spark, data_dir), folder), "*.json")
-    digest = folder.save("reloaded", audits.structure_sizes(file_structures(files), "relative_path", "is_readable"))
-    folder.report("unreadable_files", unreadable_files(files, digest))
-    return digest.where("is_readable").drop("relative_path", "is_readable")
+    return audits.structure_sizes(read_structures(write_structures(_structures(spark, data_dir), folder), folder))

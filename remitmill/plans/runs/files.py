@@ -1,4 +1,7 @@
-"""The run over real files: PDFs, workbooks or texts, read by rules or by a hosted model."""
+"""The run over a folder of files: PDFs, workbooks or texts, read by rules or by a model.
+
+Every file that is found either gives a document or is listed in the report ``unreadable_files``.
+"""
 
 from __future__ import annotations
 
@@ -10,51 +13,51 @@ from pyspark.sql import functions as F
 from remitmill.extractors.models import Model
 from remitmill.functions.layouts import ALL_LAYOUTS
 from remitmill.operators.pages import assemble_documents
-from remitmill.operators.sheets import render_sheets, sheet_entries
+from remitmill.operators.relational import stack
+from remitmill.operators.sheets import SHEET_KEY, render_sheets
 from remitmill.plans.documents.texts import settle_texts
 from remitmill.plans.runs import stages
+from remitmill.plans.runs.uploads import settle_worksheets
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources import pdf, workbooks
-from remitmill.sources.files import file_texts, scan_files, skipped_files
-
-
-def _readable(files: DataFrame, decoded: DataFrame, folder: RunFolder) -> DataFrame:
-    """Store what was decoded, list the files that couldn't be read or decoded, and go on with the others."""
-    stored = folder.save("decoded", decoded)
-    undecodable = stored.where(F.isnotnull("read_error")).select("relative_path", "read_error")
-    unread = skipped_files(files, stored).withColumn("read_error", F.lit("The file can't be read."))
-    folder.report("unreadable_files", undecodable.union(unread))
-    return stored.where(F.isnull("read_error"))
-
+from remitmill.sources.files import read_texts, scan_files
 
-def _pdf_texts(source: str, folder: RunFolder) -> DataFrame:
-    files = scan_files(folder.spark, source, "*.pdf")
-    pages = _readable(files, pdf.page_rows(files), folder)
-    return assemble_documents(pages.select("doc_id").distinct(), pages)
+INPUT_TYPES = ("pdf", "excel", "text")
 
 
-def _sheet_rows(source: str, folder: RunFolder) -> DataFrame:
-    files = scan_files(folder.spark, source, "*.xlsx")
-    return workbooks.sheets_as_documents(_readable(files, workbooks.workbook_rows(files), folder))
+def _decoded(
+    source: str, pattern: str, folder: RunFolder, decode: Callable[[DataFrame, RunFolder], DataFrame]
+) -> DataFrame:
+    """Read and decode the files, report those for which either fails, and return what the others hold."""
+    files = folder.save("files", scan_files(folder.spark, source, pattern))
+    decoded = decode(files.where(F.isnull("read_error")), folder.subfolder("decoding"))
+    undecodable = files.select("doc_id", "relative_path").join(decoded.where(F.isnotnull("read_error")), "doc_id")
+    errors = stack(rows.select("relative_path", "read_error") for rows in (files, undecodable))
+    folder.report("unreadable_files", errors.dropna())
+    return decoded.where(F.isnull("read_error"))
 
 
-def _plain_texts(source: str, folder: RunFolder) -> DataFrame:
-    files = scan_files(folder.spark, source, "*.txt")
-    return _readable(files, file_texts(files).withColumn("read_error", F.lit(None).cast("string")), folder)
+def _cells(source: str, folder: RunFolder) -> DataFrame:
+    return _decoded(source, "*.xlsx", folder, workbooks.workbook_cells)
 
 
-READERS = {"pdf": _pdf_texts, "excel": _sheet_rows, "text": _plain_texts}
+def _texts(source: str, input_type: str, folder: RunFolder, decoder: pdf.Decoder | None) -> DataFrame:
+    """One text per file, or per worksheet."""
+    if input_type == "text":
+        return read_texts(folder.spark, source, folder=folder)
+    if input_type == "excel":
+        return render_sheets(workbooks.cell_rows(_cells(source, folder)).withColumn("doc_id", F.xxhash64(*SHEET_KEY)))
+    pages = _decoded(source, "*.pdf", folder, lambda files, stored_in: pdf.page_rows(files, stored_in, decoder))
+    return assemble_documents(pages.select("doc_id").distinct(), pages)
 
 
-def extract_by_rules(source: str, input_type: str, folder: RunFolder) -> DataFrame:
+def extract_by_rules(source: str, input_type: str, folder: RunFolder, decoder: pdf.Decoder | None = None) -> DataFrame:
     """The final rows of one file or of all files of a type below a folder, without any model call."""
-    documents = READERS[input_type](source, folder)
     if input_type == "excel":
-        entries = publish_entries(sheet_entries(documents), folder)
-    else:
-        entries = settle_texts(documents, folder, ALL_LAYOUTS)
-    return stages.deliver(entries, folder)
+        entries = publish_entries(settle_worksheets(_cells(source, folder), folder), folder)
+        return stages.deliver(entries, folder, (*SHEET_KEY, "row_no"))
+    return stages.deliver(settle_texts(_texts(source, input_type, folder, decoder), folder, ALL_LAYOUTS), folder)
 
 
 def extract_by_model(
@@ -63,7 +66,7 @@ def extract_by_model(
     folder: RunFolder,
     model: Model,
     run: Callable[[DataFrame, Model, RunFolder], DataFrame] = stages.plain_run,
+    decoder: pdf.Decoder | None = None,
 ) -> DataFrame:
     """The result of one of the runs in ``stages`` over the same files. The model sees sheets as aligned text."""
-    documents = READERS[input_type](source, folder)
-    return run(render_sheets(documents) if input_type == "excel" else documents, model, folder)
+    return run(_texts(source, input_type, folder, decoder), model, folder)

@@ -48,6 +48,7 @@ GLOBAL_METADATA_TYPE = (
     " payment_number string, total_row_count bigint>"
 )
 FINANCIAL_ENTRIES_TYPE = "array<map<string, string>>"
+UPLOAD_SCHEMA = "doc_id bigint, path string, content binary, received_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -96,4 +97,6 @@ TABLES = {
         " record_count int",
     ),
     "customer_accounts": Table(("customer_id",), "customer_id bigint, customer_name string"),
+    "pdf_files": Table(("doc_id",), UPLOAD_SCHEMA),
+    "workbook_files": Table(("doc_id",), UPLOAD_SCHEMA),
 }

@@ -1,19 +1,37 @@
-"""Find files below a folder and read each one whole."""
+"""Find files below a folder and read each one whole, so that every file has an outcome.
+
+Spark's own readers silently pass over empty files and names that start with a dot or an underscore. So the executors
+list the folders of each level side by side into a manifest, and then read the files that it names.
+"""
 
 from __future__ import annotations
 
-import re
+import itertools
+import math
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill import filesystem
-from remitmill.functions.strings import non_empty
+from remitmill.operators.relational import stack
 from remitmill.session import configure
+from remitmill.sinks.run_folder import RunFolder
+
+LARGEST_FILE_BYTES = 256 << 20
+BYTES_PER_TASK = 128 << 20
+BYTES_PER_BATCH = 16 << 20
+# Opening a file takes about as long as reading this much.
+OPENING_BYTES = 64 << 10
 
-# Look at any depth, and go on when a file vanishes or can't be read.
-SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "ignoreCorruptFiles": True}
-GLOB_CHARACTER = re.compile(r"[*?\[\]{}]")
+LISTING = {"relative_path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_(), "read_error": pa.string()}
+LISTING_SCHEMA = "relative_path string, size_bytes bigint, is_folder boolean, read_error string"
+CONTENTS = {"relative_path": pa.string(), "size_bytes": pa.int64(), "content": pa.binary(), "read_error": pa.string()}
+CONTENTS_SCHEMA = "relative_path string, size_bytes bigint, content binary, read_error string"
 
 
 def id_from_path() -> Column:
@@ -26,35 +44,96 @@ def id_from_name() -> Column:
     return F.regexp_extract("relative_path", r"(?:^|/)(-?\d+)\.[^/]*\z", 1).try_cast("bigint")
 
 
-def scan_files(spark: SparkSession, path: str, pattern: str, doc_id: Column | None = None) -> DataFrame:
-    """``doc_id, relative_path, size_bytes, content`` of one file, or of all files below a folder that match.
-
-    As everywhere in Spark, empty files and names that start with a dot or an underscore are passed over.
+def _list_folders(root: str, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = filesystem.on_executor(root)
+    for batch in batches:
+        for folder in batch["relative_path"].to_pylist():
+            try:
+                found = [
+                    (f"{folder}/{entry.base_name}".lstrip("/"), entry.size, entry.type == FileType.Directory, None)
+                    for entry in system.get_file_info(FileSelector(f"{base}/{folder}"))
+                    if entry.type == FileType.Directory or fnmatchcase(entry.base_name.lower(), pattern)
+                ]
+            except OSError as error:
+                found = [(folder, None, False, f"The folder can't be listed: {error}")]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(LISTING)))
+
+
+def _read_files(root: str, largest_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = filesystem.on_executor(root)
+
+    def outcome(file: dict) -> dict:
+        if file["read_error"]:
+            return file
+        try:
+            with system.open_input_file(f"{base}/{file['relative_path']}") as opened:
+                if opened.size() > largest_bytes:
+                    return file | {"read_error": f"The file has more than {largest_bytes} bytes."}
+                return file | ({"content": opened.read()} if opened.size() else {"read_error": "The file is empty."})
+        except OSError as error:
+            return file | {"read_error": f"The file can't be read: {error}"}
+
+    read, held_bytes = [], 0
+    for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        read.append(outcome(file))
+        held_bytes += OPENING_BYTES + len(read[-1].get("content", b""))
+        if held_bytes >= BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(read, pa.schema(CONTENTS))
+            read, held_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(read, pa.schema(CONTENTS))
+
+
+def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The stored manifest ``relative_path, size_bytes, read_error`` of the files at any depth below a folder.
+
+    Their names must match the lower-case pattern, case ignored. A folder that can't be listed has a row with an error.
     """
-    reader = configure(spark).read.format("binaryFile").options(**SCAN_OPTIONS)
-    if filesystem.file_size(spark, path) is None:
-        reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(GLOB_CHARACTER.sub(r"\\\g<0>", path))
-    below_root = F.substr("path", F.lit(len(filesystem.qualified(spark, path).rstrip("/")) + 2))
-    relative_path = F.coalesce(non_empty(below_root), F.substring_index("path", "/", -1))
-    return files.withColumn("relative_path", relative_path).select(
-        (id_from_path() if doc_id is None else doc_id).alias("doc_id"),
-        "relative_path",
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-
-
-def skipped_files(files: DataFrame, results: DataFrame) -> DataFrame:
-    """The ``relative_path`` of the scanned files from which no result came. This opens none of them again."""
-    return files.select("relative_path").join(results.select("relative_path").distinct(), "relative_path", "left_anti")
-
-
-def file_texts(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``text``, exactly as written. Bytes that aren't UTF-8 become U+FFFD."""
+    list_level = partial(_list_folders, filesystem.qualified(spark, root), pattern)
+    folders, levels, scratch = spark.range(0, 1, 1, 1).select(F.lit("").alias("relative_path")), [], RunFolder(spark)
+    for depth in itertools.count():
+        listed = folders.mapInArrow(list_level, LISTING_SCHEMA)
+        level, goes_deeper = scratch.save_and_check(f"level_{depth}", listed, F.col("is_folder"))
+        levels.append(level.where(~F.col("is_folder")).drop("is_folder"))
+        if not goes_deeper:
+            return stack(levels)
+        folders = level.where("is_folder").repartition(spark.sparkContext.defaultParallelism, "relative_path")
+
+
+def read_listed(manifest: DataFrame, root: str, largest_bytes: int = LARGEST_FILE_BYTES) -> DataFrame:
+    """The manifest with each file's ``content``, or the ``read_error`` of one that is gone, empty or too large."""
+    spark = manifest.sparkSession
+    work = manifest.agg(F.sum(F.coalesce("size_bytes", F.lit(0)) + OPENING_BYTES)).first()[0] or 1
+    tasks = max(math.ceil(work / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    read = partial(_read_files, filesystem.qualified(spark, root), largest_bytes)
+    return manifest.repartition(tasks, "relative_path").mapInArrow(read, CONTENTS_SCHEMA)
+
+
+def scan_files(
+    spark: SparkSession, path: str, pattern: str, doc_id: Column | None = None, largest_bytes: int = LARGEST_FILE_BYTES
+) -> DataFrame:
+    """``doc_id, relative_path, size_bytes, content, read_error`` of one file, or of all below a folder that match."""
+    if not filesystem.exists(configure(spark), path):
+        raise FileNotFoundError(path)
+    root, size = filesystem.qualified(spark, path), filesystem.file_size(spark, path)
+    if size is None:
+        manifest = list_files(spark, root, pattern)
+    else:
+        root, _, name = root.rpartition("/")
+        manifest = spark.createDataFrame([(name, size, False, None)], LISTING_SCHEMA).drop("is_folder")
+    files = read_listed(manifest, root, largest_bytes)
+    return files.select((id_from_path() if doc_id is None else doc_id).alias("doc_id"), "*")
+
+
+def readable(files: DataFrame, folder: RunFolder) -> DataFrame:
+    """Store scanned files, list those with an error in the report ``unreadable_files``, and return the others."""
+    stored = folder.save("files", files)
+    folder.report("unreadable_files", stored.where(F.isnotnull("read_error")).select("relative_path", "read_error"))
+    return stored.where(F.isnull("read_error")).drop("read_error")
+
+
+def read_texts(
+    spark: SparkSession, path: str, doc_id: Column | None = None, folder: RunFolder | None = None
+) -> DataFrame:
+    """Each ``readable`` ``*.txt`` file with its ``text``, exactly as written. Bytes that aren't UTF-8 become U+FFFD."""
+    files = readable(scan_files(spark, path, "*.txt", doc_id), folder or RunFolder(spark))
     return files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
-
-
-def read_texts(spark: SparkSession, path: str, doc_id: Column | None = None) -> DataFrame:
-    """Each ``*.txt`` file below a folder as one document."""
-    return file_texts(scan_files(spark, path, "*.txt", doc_id))

@@ -2,51 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitmill import filesystem
+from remitmill.operators.relational import attach, stack
 from remitmill.schemas import FINANCIAL_ENTRIES_TYPE, GLOBAL_METADATA_TYPE, HEADER_TYPE
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.files import skipped_files
+from remitmill.sources.files import LARGEST_FILE_BYTES, list_files, read_listed
 
-STRUCTURE_TYPE = (
-    f"struct<doc_id bigint, metadata {HEADER_TYPE},"
-    f" table_data struct<global_metadata {GLOBAL_METADATA_TYPE}, financial_entries {FINANCIAL_ENTRIES_TYPE}>>"
+STRUCTURE_FIELDS = (
+    f"doc_id bigint, metadata {HEADER_TYPE},"
+    f" table_data struct<global_metadata {GLOBAL_METADATA_TYPE}, financial_entries {FINANCIAL_ENTRIES_TYPE}>"
 )
-# A file is read back whole, so its size is bounded.
-STRUCTURES_PER_FILE = 5_000
 # JSON strings hold no raw line break, so this occurs only between two top-level objects.
 BETWEEN_OBJECTS = r"\}[ \t\r]*\n\s*\{"
 
 
 def write_structures(structures: DataFrame, folder: RunFolder, name: str = "structures_json") -> str:
-    """Write one object of ``doc_id``, ``metadata`` and ``table_data`` per document. Returns the files' folder."""
+    """Write one line of ``doc_id``, ``metadata`` and ``table_data`` per document. Returns the files' folder."""
     objects = structures.select(
         "doc_id",
         F.col("header").alias("metadata"),
         F.struct("global_metadata", "financial_entries").alias("table_data"),
     )
-    return folder.write(name, objects.write.options(maxRecordsPerFile=STRUCTURES_PER_FILE, ignoreNullFields=False).json)
+    return folder.write(name, objects.write.option("ignoreNullFields", False).json)
 
 
-def file_structures(files: DataFrame) -> DataFrame:
-    """The structures in scanned JSON files, be they one per line, indented over many lines, or in an array.
+def _by_line(path: str, folder: RunFolder) -> DataFrame:
+    """One stored row per line of every file, however large, read in splits. A bad line has a null ``doc_id``."""
+    options = filesystem.SCAN_OPTIONS | {"pathGlobFilter": "*.json", "columnNameOfCorruptRecord": "bad_line"}
+    lines = folder.spark.read.options(**options).json(filesystem.literal(path), f"{STRUCTURE_FIELDS}, bad_line string")
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = filesystem.qualified(folder.spark, path)
+    below_root = F.substr(F.regexp_replace(file, "^file:/+", "file:/"), F.lit(len(root) + 2))
+    located = lines.withColumns({"relative_path": below_root, "doc_id": F.when(F.isnull("bad_line"), F.col("doc_id"))})
+    return folder.save("reloaded_lines", located.drop("bad_line"))
 
-    A file or an object that can't be read gives one row whose ``is_readable`` is false.
-    """
-    text = F.regexp_replace(F.col("content").cast("string"), BETWEEN_OBJECTS, "},{")
+
+def _objects_in(content: Column) -> Column:
+    text = F.regexp_replace(content.cast("string"), BETWEEN_OBJECTS, "},{")
     listed = F.when(text.rlike(r"^\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    saved = F.explode_outer(F.from_json(listed, f"array<{STRUCTURE_TYPE}>")).alias("saved")
-    return files.select("relative_path", saved).select(
-        "saved.doc_id",
-        F.col("saved.metadata").alias("header"),
-        "saved.table_data.*",
-        "relative_path",
-        F.isnotnull("saved.doc_id").alias("is_readable"),
-    )
+    return F.from_json(listed, f"array<struct<{STRUCTURE_FIELDS}>>")
+
+
+def read_structures(path: str, folder: RunFolder, largest_whole_bytes: int = LARGEST_FILE_BYTES) -> DataFrame:
+    """The structures in the JSON files below a path, be they one per line, indented, or in an array.
+
+    All files are read line by line. Only one that gives nothing that way, or several bad lines as objects that span
+    lines do, is also tried as a whole. The report ``unreadable_files`` lists those that still have a fault; their good
+    lines are returned all the same.
+    """
+    lines = _by_line(path, folder)
+    counts = lines.groupBy("relative_path").agg(F.count_if(F.isnull("doc_id")).alias("bad_lines"))
+    manifest = list_files(folder.spark, path, "*.json").where(~F.col("size_bytes").eqNullSafe(0))
+    judged = manifest.join(counts, "relative_path", "left").where(~F.col("bad_lines").eqNullSafe(0))
+    may_span_lines = ~F.col("bad_lines").eqNullSafe(1)
+    suspects, any_spanning = folder.save_and_check("suspect_files", judged, may_span_lines)
 
+    if any_spanning:
+        files = read_listed(suspects.where(may_span_lines).drop("bad_lines"), path, largest_whole_bytes)
+        parsed = files.select("relative_path", _objects_in(F.col("content")).alias("objects"))
+        whole = folder.save("reloaded_files", parsed).where(F.forall("objects", lambda saved: saved.doc_id.isNotNull()))
+        suspects = suspects.join(whole, "relative_path", "left_anti")
+        lines = stack([attach(lines, whole, ["relative_path"], "left_anti"), whole.select(F.inline("objects"))])
 
-def unreadable_files(files: DataFrame, structures: DataFrame) -> DataFrame:
-    """The files that couldn't be opened, or that hold anything but structures."""
-    malformed = structures.where(~F.col("is_readable")).select("relative_path").distinct()
-    return malformed.union(skipped_files(files, structures))
+    reason = F.when(F.isnull("bad_lines"), "The file can't be read.").otherwise("Some lines are no structures.")
+    folder.report("unreadable_files", suspects.withColumn("read_error", F.coalesce("read_error", reason)))
+    return lines.where(F.isnotnull("doc_id")).select("doc_id", F.col("metadata").alias("header"), "table_data.*")

@@ -1,64 +1,41 @@
-"""Turn advices into final rows as they arrive, as texts or as mail messages."""
+"""Turn advices into final rows as they arrive as texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from remitmill.operators.normalization import settle
 from remitmill.operators.texts import text_advices
 from remitmill.schemas import FINAL_FIELDS, FINAL_SCHEMA
-from remitmill.session import configure
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.files import SCAN_OPTIONS
-from remitmill.sources.mail import message_parts
 
-TEXT_ORIGIN = "received_date date"
-MAIL_ORIGIN = "path string, part_no int, part_name string, read_error string"
-MESSAGE_FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+STORED_SCHEMA = f"doc_id bigint, row_no int, received_date date, is_payment boolean, {FINAL_SCHEMA}, outcome string"
 
 
-def _append(rows: DataFrame, folder: RunFolder) -> DataStreamWriter:
-    """One file sink for both outcomes, so that a document is parsed once and committed once."""
-    outcome = F.when(F.isnull("row_no"), "set_aside").otherwise("settled")
-    writer = rows.withColumn("outcome", outcome).writeStream.format("parquet").partitionBy("outcome")
-    return writer.options(path=folder.path("entries"), checkpointLocation=folder.path("_checkpoint"))
-
-
-def _stored(folder: RunFolder, origin: str, outcome: str) -> DataFrame:
-    schema = f"doc_id bigint, row_no int, {origin}, is_payment boolean, {FINAL_SCHEMA}, outcome string"
-    rows = folder.spark.read.schema(schema).parquet(folder.path("entries"))
+def _stored(folder: RunFolder, outcome: str) -> DataFrame:
+    rows = folder.spark.read.schema(STORED_SCHEMA).parquet(folder.path("entries"))
     return rows.where(F.col("outcome") == outcome).drop("outcome")
 
 
 def settle_texts(texts: DataFrame, folder: RunFolder) -> DataStreamWriter:
-    """Append the final rows of a stream of ``advice_texts`` to the folder. The job keeps no state."""
-    advices = text_advices(texts.withColumn("received_date", F.col("received_at").cast("date")))
-    return _append(settle(advices, "received_date", keep_empty=True), folder)
-
+    """Append the final rows of a stream of ``advice_texts`` to the folder. The job keeps no state.
 
-def watch_mailbox(spark: SparkSession, mailbox: str, files_per_increment: int = 100_000) -> DataFrame:
-    """The ``*.eml`` files that arrive at any depth below a folder."""
-    reader = configure(spark).readStream.format("binaryFile").schema(MESSAGE_FILES_SCHEMA)
-    return reader.options(**SCAN_OPTIONS, pathGlobFilter="*.eml", maxFilesPerTrigger=files_per_increment).load(mailbox)
-
-
-def settle_mail(messages: DataFrame, folder: RunFolder) -> DataStreamWriter:
-    """Append the final rows of every body and attachment. The envelope supplies the addresses that a text lacks."""
-    addresses = {
-        "sendor_mail": F.coalesce("sendor_mail", "sender"),
-        "original_sendor_mail": F.coalesce("original_sendor_mail", "reply_to"),
-    }
-    advices = text_advices(message_parts(messages)).withColumns(addresses)
-    return _append(settle(advices, "path", "part_no", "part_name", "read_error", keep_empty=True), folder)
+    One file sink takes both outcomes, so that a document is parsed once and committed once.
+    """
+    advices = text_advices(texts.withColumn("received_date", F.col("received_at").cast("date")))
+    outcome = F.when(F.isnull("row_no"), "set_aside").otherwise("settled")
+    rows = settle(advices, "received_date", keep_empty=True).withColumn("outcome", outcome)
+    writer = rows.writeStream.format("parquet").partitionBy("outcome")
+    return writer.options(path=folder.path("entries"), checkpointLocation=folder.path("_checkpoint"))
 
 
-def settled_entries(folder: RunFolder, origin: str = TEXT_ORIGIN) -> DataFrame:
-    """The final rows that have been committed so far. Pass ``MAIL_ORIGIN`` for those of ``settle_mail``."""
-    return _stored(folder, origin, "settled")
+def settled_entries(folder: RunFolder) -> DataFrame:
+    """The final rows that have been committed so far."""
+    return _stored(folder, "settled")
 
 
-def set_aside(folder: RunFolder, origin: str = TEXT_ORIGIN) -> DataFrame:
+def set_aside(folder: RunFolder) -> DataFrame:
     """The documents in which no entries were found."""
-    return _stored(folder, origin, "set_aside").drop("row_no", "is_payment", *FINAL_FIELDS)
+    return _stored(folder, "set_aside").drop("row_no", "is_payment", *FINAL_FIELDS)

@@ -70,6 +70,12 @@ class OddTables:
     def all(self):
         return {name: self._with_copies(getattr(self, name)(), table.key) for name, table in TABLES.items()}
 
+    def pdf_files(self):
+        return [(1, "a.pdf", None, self._moment())]
+
+    def workbook_files(self):
+        return [(1, "a.xlsx", b"", self._moment())]
+
     def _with_copies(self, rows, key):
         rows += self._some(rows, 0.2) if len(key) > 1 else []
         return self.random.sample(rows, len(rows))

@@ -63,19 +63,21 @@ Total: ₹1,201.30
 """
 
 
-def pdf_file(*pages, trailer=b"", character_map=None):
-    """A PDF whose pages hold the given drawing commands. They are stored last page first."""
-    font = b"/Subtype /Type0 /ToUnicode 4 0 R" if character_map else b"/Subtype /Type1 /BaseFont /Helvetica"
+def pdf_file(*pages, trailer=b"", character_map=None, font=b"", form=b""):
+    """A PDF whose pages, and whose form X1, hold the given drawing commands. Pages are stored last first."""
+    font += b"/Subtype /Type0 /ToUnicode 4 0 R" if character_map else b"/Subtype /Type1 /BaseFont /Helvetica"
+    in_text = b"BT /F1 9 Tf 12 TL 20 800 Td %b ET"
     kids = b" ".join(b"%d 0 R" % (100 - index) for index in range(len(pages)))
     objects = {
         1: b"<< /Type /Catalog /Pages 2 0 R >>",
         2: b"<< /Type /Pages /Kids [%b] /Resources 5 0 R >>" % kids,
         3: b"<< /Type /Font %b >>" % font,
         4: b"<< >>\nstream\n%b\nendstream" % (character_map or b""),
-        5: b"<< /Font << /F1 3 0 R >> >>",
+        5: b"<</Font<</F1 3 0 R>>/XObject<</X1 6 0 R>>>>",
+        6: b"<< /Subtype /Form >>\nstream\n%b\nendstream" % (in_text % form),
     }
     for index, commands in enumerate(pages):
-        drawing = zlib.compress(b"BT /F1 9 Tf 20 800 Td %b ET" % commands)
+        drawing = zlib.compress(in_text % commands)
         objects[100 - index] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (200 - index)
         objects[200 - index] = b"<< /Filter /FlateDecode >>\nstream\n%b\nendstream" % drawing
     body = b"".join(b"%d 0 obj\n%b\nendobj\n" % numbered for numbered in sorted(objects.items()))
@@ -87,10 +89,29 @@ def pdf_of(text):
     return pdf_file(b" T* ".join(b"(%b) Tj" % line for line in text.encode("cp1252").splitlines()))
 
 
-def workbook_file(*sheets):
-    """A workbook as spreadsheet programs write it: texts are shared, and empty cells are left out."""
+def workbook_of(sheets, texts=(), uses_1904=False):
+    """A workbook of sheets given as the XML of their rows. Style 1 shows amounts, and styles 2 and 3 show dates."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    tabs = "".join(f'<sheet r:id="id{index}"/>' for index in range(len(sheets)))
+    targets = "".join(f'<Relationship Id="id{index}" Target="/xl/{9 - index}.xml"/>' for index in range(len(sheets)))
+    shared = "".join(f"<si><r><t>{text[:1]}</t></r><r><t>{text[1:]}</t></r></si>" for text in texts)
+    formats = r'<numFmt numFmtId="164" formatCode="0.00;[Red]\(0.00\)"/><numFmt numFmtId="165" formatCode="dd\-mmm"/>'
+    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 164, 165, 14))
+    settings = f'<workbookPr date1904="{int(uses_1904)}"/>'
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w") as archive:
+        archive.writestr("xl/workbook.xml", f"<workbook {main} {links}>{settings}<sheets>{tabs}</sheets></workbook>")
+        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
+        archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{shared}</sst>")
+        archive.writestr("xl/styles.xml", f"<all><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></all>")
+        for index, rows in enumerate(sheets):
+            archive.writestr(f"xl/{9 - index}.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
+    return file.getvalue()
+
+
+def workbook_file(*sheets):
+    """A workbook as spreadsheet programs write it: texts are shared, and empty cells are left out."""
     texts = sorted({cell for rows in sheets for row in rows for cell in row if isinstance(cell, str)})
 
     def row_xml(row_no, row):
@@ -103,15 +124,4 @@ def workbook_file(*sheets):
         )
         return f'<row r="{row_no}">{"".join(cells)}</row>'
 
-    file = io.BytesIO()
-    with zipfile.ZipFile(file, "w") as archive:
-        tabs = "".join(f'<sheet r:id="id{index}"/>' for index in range(len(sheets)))
-        targets = "".join(f'<Relationship Id="id{index}" Target="/xl/{index}.xml"/>' for index in range(len(sheets)))
-        shared = "".join(f"<si><r><t>{text[:1]}</t></r><r><t>{text[1:]}</t></r></si>" for text in texts)
-        archive.writestr("xl/workbook.xml", f"<workbook {main} {links}><sheets>{tabs}</sheets></workbook>")
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
-        archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{shared}</sst>")
-        for index, rows in enumerate(sheets):
-            body = "".join(row_xml(*numbered) for numbered in enumerate(rows, start=1))
-            archive.writestr(f"xl/{index}.xml", f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>")
-    return file.getvalue()
+    return workbook_of(["".join(row_xml(*numbered) for numbered in enumerate(rows, 1)) for rows in sheets], texts)

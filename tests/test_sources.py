@@ -5,10 +5,14 @@ from email.message import EmailMessage
 
 import pytest
 
-from remitmill.sources import files, mail, pdf, workbooks
-from remitmill.sources.structures import file_structures, unreadable_files
-from tests.samples import pdf_file, pdf_of, workbook_file
-from tests.support import put_files, rows_of
+from remitmill.functions.markup import html_text
+from remitmill.sources import files, mail
+from remitmill.sources.structures import read_structures
+from tests.support import evaluate, json_records, put_files, rows_of
+
+
+def reported(folder):
+    return {record["relative_path"]: record for record in json_records(folder.current("unreadable_files"))}
 
 
 def test_texts_are_found_at_any_depth_and_read_exactly(spark, tmp_path):
@@ -18,12 +22,14 @@ def test_texts_are_found_at_any_depth_and_read_exactly(spark, tmp_path):
         (-8, "é b/c=1/-8.txt", len(text.encode()), text),
         (7, "7.txt", 3, "top"),
     ]
-    assert rows_of(files.read_texts(spark, f"{root}/7.txt"), "relative_path") == [("7.txt",)]
 
 
 def test_a_single_file_is_taken_by_its_literal_name_whatever_its_ending(spark, tmp_path):
-    root = put_files(tmp_path, {"advice [1].TXT": b"wanted", "advice 1.TXT": b"other"})
-    assert rows_of(files.read_texts(spark, f"{root}/advice [1].TXT"), "text") == [("wanted",)]
+    root = put_files(tmp_path, {"advice [1].text": b"wanted", "advice 1.text": b"other"})
+    found = files.read_texts(spark, f"{root}/advice [1].text")
+    assert rows_of(found, "relative_path", "text") == [("advice [1].text", "wanted")]
+    with pytest.raises(FileNotFoundError):
+        files.read_texts(spark, f"{root}/absent")
 
 
 def test_an_empty_folder_gives_no_rows_in_the_same_columns(spark, tmp_path):
@@ -31,88 +37,75 @@ def test_an_empty_folder_gives_no_rows_in_the_same_columns(spark, tmp_path):
     assert (texts.columns, texts.count()) == (["doc_id", "relative_path", "size_bytes", "text"], 0)
 
 
-def test_a_file_that_vanishes_or_is_not_utf8_does_not_stop_the_scan(spark, tmp_path):
-    texts = files.read_texts(spark, put_files(tmp_path, {"1.txt": b"gone", "2.txt": b"caf\xe9"}))
-    (tmp_path / "1.txt").unlink()
-    assert rows_of(texts, "text") == [("caf\ufffd",)]
-
-
-def test_pdf_pages_come_in_page_order_with_their_lines():
-    first = rb"(Caf\351 \(1.50\) (net) a\\b) Tj 0 -12 Td [(To) 20 (tal:)] TJ 30 0 Td <37> Tj"
-    assert pdf.decode_plain_pdf(pdf_file(first, b"", b"(last) Tj")) == ["Café (1.50) (net) a\\b\nTotal: 7", "", "last"]
-
-
-def test_pdf_cells_drawn_one_by_one_share_their_line():
-    cells = b"(A/1) Tj ET BT 90 800 Td (5.00) Tj 1 0 0 1 20 788.5 Tm (A/2) Tj 1 0 0 1 90 788.5 Tm (6.00) Tj"
-    assert pdf.decode_plain_pdf(pdf_file(cells)) == ["A/1 5.00\nA/2 6.00"]
-
-
-def test_pdf_fonts_with_a_character_map():
-    character_map = b"2 beginbfchar <0001> <20B9> <0002> <D83DDE00> endbfchar"
-    assert pdf.decode_plain_pdf(pdf_file(b"<00020001> Tj", character_map=character_map)) == ["😀₹"]
-
-
-@pytest.mark.parametrize(
-    ("content", "error"),
-    [(b"hello", ValueError), (pdf_of("x")[:200], ValueError), (pdf_file(trailer=b"/Encrypt 9 0 R"), PermissionError)],
-)
-def test_pdfs_that_cannot_be_opened_are_rejected(content, error):
-    with pytest.raises(error):
-        pdf.decode_plain_pdf(content)
-
-
-def test_a_broken_pdf_affects_no_other(spark, tmp_path):
-    root = put_files(tmp_path, {"1.pdf": pdf_file(b"(a) Tj", b"(b) Tj"), "2.pdf": b"junk"})
-    pages = pdf.page_rows(files.scan_files(spark, root, "*.pdf", files.id_from_name()), pdf.decode_plain_pdf)
-    assert rows_of(pages, "doc_id", "page_no", "page_text", "read_error") == [
-        (1, 1, "a", None),
-        (1, 2, "b", None),
-        (2, None, None, "ValueError: not a complete plain PDF file"),
-    ]
-
-
-def test_workbook_cells_keep_their_columns_and_each_sheet_is_a_document(spark, tmp_path):
-    root = put_files(tmp_path, {"1.xlsx": workbook_file([["Doc No", None, "Amount"], [], [None, 2.5]], [["Café"]])})
-    rows = workbooks.workbook_rows(files.scan_files(spark, root, "*.xlsx"))
-    assert rows_of(rows, "sheet_no", "row_no", "cells") == [
-        (1, 1, ["Doc No", None, "Amount"]),
-        (1, 2, []),
-        (1, 3, [None, "2.5"]),
-        (2, 1, ["Café"]),
-    ]
-    assert workbooks.sheets_as_documents(rows).select("doc_id").distinct().count() == 2
+def test_every_listed_file_is_either_read_or_reported(spark, tmp_path, folder):
+    good = {"a.txt": b"a", "_b.txt": b"b", "_may/c.txt": b"c", ".old/.d:1.TXT": b"caf\xe9"}
+    bad = {"zero.txt": b"", "large.txt": b"x" * 101, "gone.txt": b"soon"}
+    scanned = files.scan_files(spark, put_files(tmp_path / "in", good | bad), "*.txt", largest_bytes=100)
+    (tmp_path / "in" / "gone.txt").unlink()
+    assert dict(rows_of(files.readable(scanned, folder), "relative_path", "content")) == good
+    assert {path: record["read_error"].split(":")[0] for path, record in reported(folder).items()} == {
+        "zero.txt": "The file is empty.",
+        "large.txt": "The file has more than 100 bytes.",
+        "gone.txt": "The file can't be read",
+    }
 
 
-def test_every_part_of_a_message_becomes_text_or_an_error():
+def test_every_part_of_a_message_gets_a_kind_or_an_error():
     message = EmailMessage()
     message["From"] = "Payables <pay@sample.example>"
     message.set_content("See attached, café.", charset="latin-1")
-    attachments = {"a.PDF": pdf_of("page"), "b.xlsx": workbook_file([["A", None, 1]]), "c.pdf": b"junk", "d.png": b"x"}
-    for name, content in attachments.items():
-        message.add_attachment(content, maintype="application", subtype="octet-stream", filename=name)
+    message.add_alternative("<p>See attached.</p>", subtype="html")
+    for name in ("a.PDF", "b.xlsx", "c.txt", "d.png"):
+        message.add_attachment(b"x", maintype="application", subtype="octet-stream", filename=name)
     decoded = mail.decode_message(message.as_bytes())
     assert (decoded["sender"], decoded["reply_to"]) == ("pay@sample.example", None)
-    texts = ["See attached, café.\n", "--- PAGE 1 ---\npage\n\n", "A |  | 1", None, None]
-    assert [(part["text"], bool(part["error"])) for part in decoded["parts"]] == [(text, not text) for text in texts]
+    assert [
+        (part["part_no"], part["kind"], part["text"] or part["content"] or part["error"]) for part in decoded["parts"]
+    ] == [
+        (1, "text", "See attached, café.\n"),
+        (1, "html", "<p>See attached.</p>\n"),
+        (2, "pdf", b"x"),
+        (3, "workbook", b"x"),
+        (4, "text", "x"),
+        (5, None, "There is no reader for application/octet-stream."),
+    ]
+
 
+def test_html_becomes_lines_with_bars_between_cells(spark):
+    page = """<html><head><title>Hidden</title></head><!-- x --><body><p>Payee:&nbsp;A &amp;
+        Caf&eacute; &#8377;&#x1F600; &unknown; R&D &#55296;<br>1 < 2</p><table><tr><th>Doc No</th> <th>Amount</th></tr>
+        <tr><td><p>A/1</p></td><TD align="right"><b>5.00</b></TD></tr></table><pre>one\ntwo</pre>"""
+    text, nothing = evaluate(spark, html_text, [page, None])
+    lines = [" ".join(line.split()) for line in text.splitlines() if line.strip()]
+    assert lines == [
+        "Payee: A & Café ₹😀 &unknown; R&D &#55296;",
+        "1 < 2",
+        "Doc No | Amount",
+        "A/1 | 5.00",
+        "one",
+        "two",
+    ]
+    assert nothing is None
 
-def test_saved_structures_are_read_in_any_json_layout(spark, tmp_path):
+
+def test_saved_structures_are_read_in_any_json_layout_and_a_cut_line_costs_no_other(spark, tmp_path, folder):
     def saved(doc_id):
         return {"doc_id": doc_id, "table_data": {"financial_entries": [{"Amount": "1000.00", "Note": "}\n{"}]}}
 
     contents = {
-        "lines.json": f"{json.dumps(saved(1))}\r\n{json.dumps(saved(2))}\n",
+        "a+b é/lines.json": f"{json.dumps(saved(1))}\r\n{json.dumps(saved(2))}\n",
         "indented.json": json.dumps(saved(3), indent=2),
-        "array.json": json.dumps([saved(4), saved(5)], indent=2),
-        "cut.json": json.dumps(saved(6))[:-9],
-        "prose.json": "Sorry.",
+        "array.json": f"[\n{json.dumps(saved(4))},\n{json.dumps(saved(5))}\n]",
+        "_one_line.json": json.dumps([saved(6), saved(7)]),
+        "too_large_to_read_whole.json": "\n".join(json.dumps(saved(doc_id)) for doc_id in range(8, 109))[:-9],
+        "prose.json": "Sorry.\nNo.",
     }
-    root = put_files(tmp_path, {name: text.encode() for name, text in contents.items()})
-    # A checksum file that doesn't fit makes the file system refuse the read.
-    put_files(tmp_path, {"rotten.json": json.dumps(saved(7)).encode(), ".rotten.json.crc": b"crc\0\0\0\2\0\0\0\0\0"})
-    scanned = files.scan_files(spark, root, "*.json")
-    structures = file_structures(scanned)
+    structures = read_structures(
+        put_files(tmp_path / "in [1]", {name: text.encode() for name, text in contents.items()}), folder, 1_000
+    )
     entries = saved(0)["table_data"]["financial_entries"]
-    readable = rows_of(structures.where("is_readable"), "doc_id", "financial_entries")
-    assert readable == [(doc_id, entries) for doc_id in range(1, 6)]
-    assert rows_of(unreadable_files(scanned, structures)) == [("cut.json",), ("prose.json",), ("rotten.json",)]
+    assert rows_of(structures, "doc_id", "financial_entries") == [(doc_id, entries) for doc_id in range(1, 108)]
+    assert {path: record["bad_lines"] for path, record in reported(folder).items()} == {
+        "too_large_to_read_whole.json": 1,
+        "prose.json": 2,
+    }

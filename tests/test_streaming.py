@@ -13,9 +13,9 @@ import pytest
 from remitmill.plans.streams.backfills import stream_inbox_to_entries
 from remitmill.schemas import ENTRY_FIELDS
 from remitmill.sinks.increments import Increment, IncrementStore
-from remitmill.streaming import batch_progress, inbox, ledger_feed, page_assembly, timeouts
+from remitmill.streaming import batch_progress, inbox, ledger_feed, mailbox, page_assembly, timeouts
 from remitmill.streaming.runtime import drain, read_stream
-from tests.samples import PIPED_ADVICE, PRINTED_MAIL, PRINTED_MAIL_ENTRIES, pdf_of
+from tests.samples import LETTER, PIPED_ADVICE, PRINTED_MAIL, PRINTED_MAIL_ENTRIES, pdf_of, workbook_file
 from tests.support import arrow_table, frame, put_files, rows_of
 
 NOON = datetime(2026, 5, 1, 12)
@@ -56,26 +56,80 @@ def test_texts_are_settled_once_and_those_without_entries_are_set_aside(spark, t
     assert rows_of(inbox.set_aside(folder)) == [(2, NOON.date())]
 
 
-def test_mail_bodies_and_attachments_are_settled_as_they_arrive(spark, tmp_path, folder):
-    # Both messages are made up for the test.
-    printed, attached = EmailMessage(), EmailMessage()
+def test_mail_bodies_and_attachments_are_settled_as_they_arrive(spark, tmp_path, store):
+    # All messages are made up for the test.
+    printed, letter, html_only, both, attached = (EmailMessage() for _ in range(5))
+    table = "<table><tr><th>Doc No</th><th>Amount</th></tr><tr><td>H/1</td><td>4.00</td></tr></table>"
     printed.set_content(PRINTED_MAIL)
+    printed.add_alternative(f"<pre>{PRINTED_MAIL}</pre>", subtype="html")
+    letter.set_content(LETTER)
+    html_only.set_content(f"<p>Advice No. 9</p>{table}", subtype="html")
+    both.set_content("Please view this message as HTML.")
+    both.add_alternative(table, subtype="html")
     attached["From"] = "pay@sample.example"
     attached.set_content("Advice attached.")
-    attached.add_attachment(pdf_of(PIPED_ADVICE), maintype="application", subtype="pdf", filename="advice.pdf")
-    for name, message in {"1.eml": printed, "later/2.eml": attached}.items():
-        mailbox = put_files(tmp_path / "mailbox", {name: message.as_bytes(), "notes.txt": b"no message"})
-        drain(spark, inbox.settle_mail(inbox.watch_mailbox(spark, mailbox), folder))
+    sheet = [["Advice No", "Payee", "Customer Name", "Doc No", "Amount"], [11, "Acme", "Sample", "S/1", 2.5]]
+    files = {
+        "a.pdf": pdf_of(PIPED_ADVICE),
+        "b.txt": PIPED_ADVICE.encode(),
+        "c.xlsx": workbook_file(sheet),
+        "d.pdf": b"junk",
+    }
+    for name, content in files.items():
+        attached.add_attachment(content, maintype="application", subtype="octet-stream", filename=name)
+    for messages in ({"1.eml": printed, "2.eml": letter}, {"3.eml": html_only, "4.eml": both, "later/5.eml": attached}):
+        contents = {name: message.as_bytes() for name, message in messages.items()}
+        root = put_files(tmp_path / "mailbox", contents | {"notes.txt": b"no message"})
+        drain(spark, mailbox.settle_mail(mailbox.watch_mailbox(spark, root), store))
+
+    def found(message, *columns):
+        return rows_of(mailbox.mailed_entries(store).where(f"path like '%/{message}.eml'"), *columns)
+
+    assert found(1, "row_no", *ENTRY_FIELDS) == PRINTED_MAIL_ENTRIES
+    assert found(2, "row_no", "amount_settled") == [(1, 1202.5), (2, -1.2), (3, None), (4, 1201.3)]
+    assert found(3, "row_no", *ENTRY_FIELDS) == [(1, "Invoice", 4, None, "H/1"), (2, "BDPO", None, "9", None)]
+    assert found(4, "invoice_number") == [("H/1",)]
+    assert found(5, "part_name", "sendor_mail", "payment_advice_number", "vendor_name", "customer_name") == [
+        *[("a.pdf", "pay@sample.example", "7", None, None)] * 3,
+        *[("b.txt", "pay@sample.example", "7", None, None)] * 3,
+        ("c.xlsx", "pay@sample.example", "11", "Acme", "Sample"),
+    ]
+    assert rows_of(mailbox.set_aside(store), "part_no", "read_error") == [(1, None), (5, "The file is no PDF.")]
+
+
+def spoil(folder):
+    """Make every data file below a folder unreadable, and return their names."""
+    names = sorted(Path(folder).rglob("*.parquet"))
+    for name in names:
+        name.write_bytes(b"spoilt by the test")
+    return names
+
 
-    entries = inbox.settled_entries(folder, inbox.MAIL_ORIGIN)
-    assert rows_of(entries.where("part_name is null"), "row_no", *ENTRY_FIELDS) == PRINTED_MAIL_ENTRIES
-    assert rows_of(entries.where("part_name = 'advice.pdf'"), "sendor_mail") == [("pay@sample.example",)] * 3
-    assert rows_of(inbox.set_aside(folder, inbox.MAIL_ORIGIN), "part_no") == [(1,)]
+def test_a_page_increment_neither_reads_nor_rewrites_other_days(spark, tmp_path, store):
+    pages = Feed(spark, tmp_path, "advice_pages")
+    files = frame(
+        spark, "advice_files", [(2, "a", NOON, 1, 2), *((doc_id, "b", after(86_400), 1, 1) for doc_id in (1, 3))]
+    )
+    drain(spark, page_assembly.assemble_pages(pages.deliver((2, 1, "waits", NOON)), files, store))
+    history = spoil(f"{store.root}/pages/day=2026-05-01")
+    drain(spark, page_assembly.assemble_pages(pages.deliver((1, 1, "", NOON), (3, 1, "", NOON)), files, store))
+    assert rows_of(page_assembly.released_documents(store), "doc_id") == [(1,), (3,)]
+    assert history == spoil(f"{store.root}/pages/day=2026-05-01") != []
+
+
+def test_a_summary_increment_neither_reads_nor_rewrites_other_days(spark, tmp_path, store):
+    entries = Feed(spark, tmp_path, "settled_entries")
+    drain(spark, ledger_feed.summarize_days(entries.deliver(entry(1, 5, day=2), entry(2, 1)), store))
+    history = spoil(f"{store.root}/seen/day=2026-05-02")
+    drain(spark, ledger_feed.summarize_days(entries.deliver(entry(2, 1), entry(3, 7, day=3)), store))
+    assert rows_of(ledger_feed.daily_summary(store), "total_amount") == [(1,), (5,), (7,)]
+    assert history == spoil(f"{store.root}/seen/day=2026-05-02") != []
+    assert not Path(f"{store.root}/_checkpoint/state").exists()
 
 
 def test_a_document_is_released_once_when_its_last_page_is_in(spark, tmp_path, store):
     pages = Feed(spark, tmp_path, "advice_pages")
-    files = frame(spark, "doc_id bigint, page_count int", [(1, 2), (2, 1), (3, None)])
+    files = frame(spark, "advice_files", [(1, "a", NOON, 1, 2), (2, "b", NOON, 1, 1), (3, "c", NOON)])
 
     def deliver(*rows):
         drain(spark, page_assembly.assemble_pages(pages.deliver(*rows), files, store))
@@ -103,7 +157,8 @@ def test_a_late_complete_attempt_replaces_a_later_one(spark, tmp_path, store):
 def test_entries_seen_before_a_restart_are_not_passed_on_again(spark, tmp_path, store):
     entries = Feed(spark, tmp_path, "settled_entries")
     for rows in ([entry(1, 5), entry(2, 5)], [entry(3, 5), entry(4, 6)], [entry(5, 6)]):
-        drain(spark, ledger_feed.pass_on_new_entries(entries.deliver(*rows), store))
+        drain(spark, ledger_feed.pass_on_new_entries(entries.deliver(*rows), store), state_partitions=3)
+    assert len(list(Path(f"{store.root}/_checkpoint/state/0").glob("[0-9]*"))) == 3
     assert rows_of(ledger_feed.passed_entries(store), "amount_settled") == [(5,), (6,)]
 
 
@@ -134,6 +189,7 @@ def test_only_timestamps_decide_on_a_timeout(spark, tmp_path, store):
     files.deliver((4, "a.pdf", NOON))
     replies.deliver((1, 0, "one", after(300), "{}"), (2, 0, "one", after(300.000001), "{}"), (3, 1, "one", NOON, "{}"))
     drain(spark, timeouts.match_replies(files.stream, replies.stream, store))
+    assert rows_of(timeouts.current_outcomes(store), "doc_id", "status")[1:3] == [(2, "timed_out"), (3, "waiting")]
     assert rows_of(timeouts.final_outcomes(store)) == [
         (1, "answered", "one", 300_000_000),
         (2, "timed_out", None, None),
