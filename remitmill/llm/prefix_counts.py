@@ -25,8 +25,9 @@ from remitmill.functions.strings import or_empty
 from remitmill.llm.batches import Parts, map_texts, offsets_of
 
 SPACE_MARK = "▁"
-# No piece holds a space after another character, so these segments are encoded independently.
-SEGMENT = re.compile(r" +[^ ]*")
+# No piece holds a line feed, or a space after another character, so these segments are encoded independently.
+SEGMENT = re.compile(r" +[^ \n]*|\n[^ \n]*")
+ACROSS_SEGMENTS = re.compile(r"[^ ] |\n")
 # Every normalization rule that SentencePiece offers would change this text.
 NORMALIZATION_PROBE = " Ａﬁ  A\t\n"
 
@@ -46,7 +47,7 @@ class PieceModel:
         plain = [number for number in ids if not any(is_reserved(number) for is_reserved in reserved)]
         order = {model.id_to_piece(number).replace(SPACE_MARK, " "): -model.get_score(number) for number in plain}
         unchanged = model.normalize(NORMALIZATION_PROBE).replace(SPACE_MARK, " ") == f" {NORMALIZATION_PROBE}"
-        if not unchanged or not any(map(model.is_byte, ids)) or any(" " in piece.lstrip(" ") for piece in order):
+        if not unchanged or not any(map(model.is_byte, ids)) or any(map(ACROSS_SEGMENTS.search, order)):
             raise ValueError(f"{path} normalizes texts, lacks byte fallback, or has pieces that span words.")
         return cls(order)
 
@@ -56,15 +57,15 @@ class PieceModel:
         There are no begin or end tokens, and their spellings are ordinary text. Null and empty texts give ``[0]``.
         The work is linear in the length of a text, equal texts get equal counts, and no other column is read.
         """
-        return map_texts(text, self._count, "array<int>", megabytes=8)
+        return map_texts(text, self._count, "array<int>", megabytes=11)
 
     def _count(self, texts: pa.Array) -> pa.ListArray:
         spaced = (f" {text.as_py()}".replace(SPACE_MARK, " ") for text in texts)
         segments = Parts.of(map(SEGMENT.findall, spaced))
         by_text = segments.expand(_PrefixTable(self.merge_order).steps(segments.distinct))
         starts, steps = by_text.offsets.to_numpy()[:-1], by_text.values.to_numpy().copy()
-        steps[starts[1:]] -= np.add.reduceat(steps, starts)[:-1]
-        counts = np.cumsum(steps, out=steps)
+        steps[starts[1:]] -= np.add.reduceat(steps, starts, dtype=np.int32)[:-1]
+        counts = np.cumsum(steps, dtype=np.int32, out=steps)
         # The space before a text is encoded only once a character follows it.
         counts[starts] = 0
         return pa.ListArray.from_arrays(by_text.offsets, counts)
