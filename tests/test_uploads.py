@@ -2,7 +2,6 @@
 
 import io
 import zipfile
-from collections import Counter
 
 import pyarrow.parquet as pq
 
@@ -12,11 +11,17 @@ from remitmill.operators.reconciliation import balances
 from remitmill.operators.texts import text_advices
 from remitmill.plans.runs.uploads import pdf_page_text, uploaded_files_to_entries, workbook_cell_rows
 from remitmill.schemas import ENTRY_FIELDS
+from remitmill.sources.tables import read_table
 from tests.samples import LETTER, PRINTED_MAIL, PRINTED_MAIL_ENTRIES, pdf_file, pdf_of, workbook_file, workbook_of
 from tests.support import csv_rows, json_records, rows_of, write_tables
 
 UNICODE_MAP = b"""2 beginbfchar <0001> <20B9> <0002> <D83DDE00> endbfchar
 2 beginbfrange <0010> <0012> <0041> <0020> <0021> [<00660069> <0021>] endbfrange"""
+# A later revision that packs a new page tree and a new catalog into an object stream.
+PACKED_REVISION = b"""
+9 0 obj << /Type /ObjStm /N 2 /First 9 >> stream
+1 0 2 17 <</Pages 2 0 R>> <</Kids [99 0 R] /Resources 5 0 R>>
+endstream endobj %%EOF"""
 PDF_CASES = [
     (
         pdf_file(
@@ -45,6 +50,7 @@ PDF_CASES = [
         ),
         ["AB C"],
     ),
+    (pdf_file(b"(dropped) Tj", b"(kept) Tj") + PACKED_REVISION, ["kept"]),
     (None, "The file is missing."),
     (b"", "The file is empty."),
     (b"hello", "The file is no PDF."),
@@ -150,7 +156,7 @@ def test_every_upload_gives_final_rows_or_an_outcome_that_says_why_not(spark, tm
     assert json_records(folder.current("totals"))[0]["total_records"] == 12
 
 
-def test_the_sample_pdfs_of_all_writers_add_up_to_the_totals_that_they_state(spark, sample_tables):
+def test_the_sample_pdfs_of_all_writers_add_up_to_their_totals_as_often_as_plain_texts(spark, sample_tables):
     pages = pdf_page_text(spark, sample_tables)
     stored = pq.read_table(f"{sample_tables}/pdf_files.parquet").to_pylist()
     intact = {
@@ -158,8 +164,10 @@ def test_the_sample_pdfs_of_all_writers_add_up_to_the_totals_that_they_state(spa
     }
     assert {doc_id for (doc_id,) in rows_of(pages.where("read_error is null"), "doc_id")} == intact
 
-    advices = text_advices(join_pages(pages), ALL_LAYOUTS).where("layout is not null")
-    statuses = Counter(
-        row.status for row in balances(advices, advices["entries.amount"], advices.payment_amount).collect()
-    )
-    assert statuses["balanced"] > 0.8 * len(intact) and statuses["unbalanced"] < 0.08 * len(intact)
+    def balanced_share(texts):
+        advices = text_advices(texts, ALL_LAYOUTS)
+        statuses = [row.status for row in balances(advices, advices["entries.amount"], advices.payment_amount).collect()]
+        return statuses.count("balanced") / len(statuses)
+
+    # Both tables hold notices, and advices with wrong or missing totals.
+    assert balanced_share(join_pages(pages)) > 0.95 * balanced_share(read_table(spark, sample_tables, "advice_texts"))
