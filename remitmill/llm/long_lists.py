@@ -37,23 +37,33 @@ def _linkable(crowded: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     return crowded.join(private, "doc_id", "left").where(at_best).withColumn("n_shared", n_shared)
 
 
+def _block(cell: str, part: Column) -> Column:
+    return F.struct(F.col(cell).alias("cell"), part.alias("part"))
+
+
 def _in_blocks(documents: DataFrame) -> DataFrame:
-    """Add ``block``. A block's documents have one leader, and either all or none of them are linked with it."""
+    """Add ``block``, a part of a cell. A cell's documents have one leader, and all or none are linked with it."""
     sorted_out = documents.withColumn("is_led", F.col("label") == F.col("leader"))
     hashes = F.sum(F.col("n_shingles") + F.size("signature") + F.size("prefix"))
     sizes = sorted_out.groupBy("leader", "is_led").agg(F.ceil(hashes / HASHES_PER_BLOCK).alias("n_parts"))
-    block = F.struct("leader", "is_led", F.pmod(F.xxhash64("doc_id"), "n_parts").alias("part"))
-    return attach(sorted_out, sizes, ["leader", "is_led"]).withColumn("block", block)
+    in_cells = attach(sorted_out, sizes, ["leader", "is_led"]).withColumn("cell", F.struct(*sizes.columns))
+    return in_cells.withColumn("block", _block("cell", F.pmod(F.xxhash64("doc_id"), "n_parts")))
 
 
 def _meeting_blocks(documents: DataFrame, short_list: int) -> DataFrame:
-    """``block, other`` for blocks that share a long list, unless one leader connects them both."""
-    postings = documents.select("block", F.inline("prefix")).where(F.col("list_length") > short_list)
-    present = postings.select("posting", "block").distinct()
-    block, other = F.col("block"), F.col("other")
-    connected = block.is_led & other.is_led & (block.leader == other.leader)
-    met = present.join(present.toDF("posting", "other"), "posting")
-    return met.where((block <= other) & ~connected).select("block", "other").distinct()
+    """``block, other`` for the blocks of cells that share a long list. A cell that its leader connects needs none."""
+    postings = documents.select("cell", F.inline("prefix")).where(F.col("list_length") > short_list)
+    present = postings.select("posting", "cell").distinct()
+    ours, theirs = F.col("cell"), F.col("other_cell")
+    met = present.join(present.toDF("posting", "other_cell"), "posting")
+    cells = met.where((ours < theirs) | (ours == theirs) & ~ours.is_led).select(ours, theirs).distinct()
+
+    def each_part(cell: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), cell.n_parts - 1)).alias("part")
+
+    halves = cells.select("*", each_part(ours)).select(_block("cell", F.col("part")).alias("block"), theirs)
+    pairs = halves.repartition("block", "other_cell").select("*", each_part(theirs))
+    return pairs.select("block", _block("other_cell", F.col("part")).alias("other"))
 
 
 def join_blocks(ours: pa.StructArray, theirs: pa.StructArray, similarity: Similarity) -> Iterator[tuple[int, int]]:
