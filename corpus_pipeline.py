@@ -34,9 +34,12 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut from every text the lines that its source repeats too often, and bring ``n_chars`` up to date."""
+    """Cut from every text the lines that its source repeats too often, and bring ``n_chars`` up to date.
+
+    A text that has no other lines is one of many copies. It stays whole, so that the next stage keeps one of them.
+    """
     configure(spark)
-    return remove_boilerplate(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
+    return remove_boilerplate(docs, "source", spare_copies=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

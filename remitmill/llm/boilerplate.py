@@ -37,7 +37,12 @@ def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFra
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: Column | str, ratio: float = 0.02, min_pages: int = 3, count_as: str | None = None
+    docs: DataFrame,
+    host: Column | str,
+    ratio: float = 0.02,
+    min_pages: int = 3,
+    spare_copies: bool = False,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Every row of ``doc_id, text, ...`` without its boilerplate lines, whose number goes to the column ``count_as``.
 
@@ -46,8 +51,9 @@ def remove_boilerplate(
     outer white space. A line counts once per page and is cut wherever it stands; blank lines always stay.
 
     Every row is a page of its host, also a repeated one or one whose text is null or empty; such texts come back
-    unchanged, as do those without a host. A page of nothing but boilerplate becomes empty. The work is linear in
-    the length of a text. Other columns pass through, whatever their names, and no rows give no rows.
+    unchanged, as do those without a host. A page of nothing but boilerplate becomes blank, unless
+    ``spare_copies`` leaves it whole for a deduplication that keeps one of its kind. The work is linear in the length
+    of a text. Other columns pass through, whatever their names, and no rows give no rows.
     """
     pages = docs.select(F.struct("*"), host, "doc_id", "text").toDF("row", "host", "doc_id", "text")
     # Ids may be null or shared, so a page is known by its id and its content. Unlike the host, that is never hot.
@@ -58,7 +64,10 @@ def remove_boilerplate(
     cuts = doomed.groupBy(*page).agg(F.collect_set("position").alias("positions"))
 
     marked = attach(pages.select("row", *page), cuts, page, "left")
-    cleaned = marked.row.withField("text", _without_lines(marked.row["text"], F.col("positions")))
+    text = F.col("row.text")
+    shortened = marked.withColumn("rest", _without_lines(text, F.col("positions")))
+    is_spared = F.lit(spare_copies) & (trim("rest") == "")
+    cleaned = F.col("row").withField("text", F.when(is_spared, text).otherwise(F.col("rest")))
     if count_as:
-        cleaned = cleaned.withField(count_as, length_of("positions"))
-    return marked.select(cleaned.alias("row")).select("row.*")
+        cleaned = cleaned.withField(count_as, F.when(is_spared, 0).otherwise(length_of("positions")))
+    return shortened.select(cleaned.alias("cleaned")).select("cleaned.*")

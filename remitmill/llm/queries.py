@@ -22,12 +22,6 @@ from remitmill.llm.toxicity import SpanTagger, train_on_documents
 from remitmill.session import configure
 from remitmill.sinks.run_folder import RunFolder
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>",
-}
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.5
@@ -37,7 +31,7 @@ NEIGHBOURS = 5
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which has at least the columns listed in ``TABLES``."""
+    """The table ``<data_dir>/<name>.parquet``: ``documents``, ``labels``, ``pages`` or ``embeddings``."""
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 

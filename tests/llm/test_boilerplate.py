@@ -43,6 +43,11 @@ def test_repeated_rows_and_shared_or_missing_ids_keep_their_own_texts(spark):
     assert cleaned(spark, rows) == [(None, "w\nv", 0), (None, "z", 1), (1, "x", 1), (1, "x", 1), (1, "y", 1)]
 
 
+def test_copies_can_be_spared_where_they_would_lose_every_line(spark):
+    rows = [*((number, "a", "Menu\n\nStory") for number in range(3)), (3, "a", "Menu\nOwn")]
+    assert cleaned(spark, rows, spare_copies=True) == [*((number, rows[0][2], 0) for number in range(3)), (3, "Own", 1)]
+
+
 def test_very_long_pages(spark):
     shared = "\n".join(f"line {number}" for number in range(60_000))
     rows = [(number, "a", f"{shared}\nown {number}") for number in range(3)]

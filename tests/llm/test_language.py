@@ -3,8 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitmill.llm.language import TextModel, content_text, declared_language, identify_languages
-from remitmill.llm.queries import TABLES, page_languages, read_corpus
-from tests.llm.support import with_clashing
+from remitmill.llm.queries import page_languages, read_corpus
+from tests.llm.support import TABLES, with_clashing
 from tests.support import evaluate, frame, rows_of
 
 ENGLISH = "the weather is nice and the children are playing with their friends in the garden "

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from remitmill.llm import queries
 from remitmill.sinks.run_folder import RunFolder
-from tests.llm.support import ODD_TEXTS, prose, stored_rows, with_clashing, write_corpus
+from tests.llm.support import ODD_TEXTS, TABLES, prose, stored_rows, with_clashing, write_corpus
 from tests.support import frame, rows_of
 
 JOBS = (
@@ -74,7 +74,7 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path, stage, kept):
     rows = [*enumerate(ODD_TEXTS), (LONG, prose(1, 80_000)), *[(REPEATED, prose(2, 50), "en", "a")] * 2]
     rows.append((NAMELESS, prose(3, 50)))
     docs = with_clashing(
-        frame(spark, queries.TABLES["documents"], rows), "kept", "score", "row", "toxic", "quality", "start"
+        frame(spark, TABLES["documents"], rows), "kept", "score", "row", "toxic", "quality", "start"
     )
     result = stage(spark, docs, write_corpus(tmp_path))
     if stage is corpus_pipeline.pack:
