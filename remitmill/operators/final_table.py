@@ -57,6 +57,14 @@ def fill_from_header(rows: DataFrame, fills: dict[str, str] = HEADER_FILLS) -> D
     return rows.withColumns(filled).drop("header")
 
 
+def fill_by_name(rows: DataFrame) -> DataFrame:
+    """Let each field of the struct ``header`` fill the nulls in the column of its name, or become that column."""
+    stated = {field: F.col(f"header.{field}") for field in rows.schema["header"].dataType.names}
+    return rows.withColumns(
+        {field: F.coalesce(field, value) if field in rows.columns else value for field, value in stated.items()}
+    )
+
+
 def fill_from_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """Fill null fields from the ``header`` of each row's document, if there is one."""
     needed = F.struct(*(f"header.{source}" for source in HEADER_FILLS.values()))

@@ -11,7 +11,9 @@ from remitmill.functions.arrays import let
 from remitmill.functions.dates import uniform_date
 from remitmill.functions.entries import DATE_HEADINGS, cell_under, entry_from_map, entry_type
 from remitmill.functions.json_values import as_number, as_string, is_object, member
+from remitmill.functions.metadata import HEADER_FIELDS
 from remitmill.functions.strings import non_blank
+from remitmill.operators.final_table import fill_by_name, fill_from_header
 from remitmill.operators.relational import explode_numbered
 from remitmill.schemas import BDPO, DEBIT_NOTE, INVOICE
 
@@ -59,21 +61,19 @@ def project(rows: DataFrame, column: str, model: RowModel) -> DataFrame:
 def typed_items(structures: DataFrame) -> DataFrame:
     """Every extracted entry as a ``NORMALIZED_ITEM`` with uniform dates, and the fields that it lacks."""
 
-    def stated(field: str, header_field: str) -> Column:
-        return F.coalesce(non_blank(f"global_metadata.{field}"), non_blank(f"header.{header_field}"))
+    def trimmed(struct: str, *fields: str) -> list[Column]:
+        return [non_blank(f"{struct}.{field}").alias(field) for field in fields]
 
     def with_date(entry: Column) -> Column:
         printed = cell_under(F.map_keys(entry), F.map_values(entry), DATE_HEADINGS)
         return entry_from_map(entry).withField("date", let(printed, uniform_date))
 
-    shared = {
-        "payment_date": let(stated("payment_date", "payment_date"), uniform_date),
-        "payment_advice_number": stated("payment_advice_number", "payment_advice_no"),
-        "currency": non_blank("header.currency"),
-        "customer_name": stated("customer_name", "customer_name"),
-    }
+    stated = trimmed("global_metadata", "payment_date", "payment_advice_number", "customer_name")
+    header = F.struct(*trimmed("header", *HEADER_FIELDS)).alias("header")
+    filled = fill_from_header(fill_by_name(structures.select("doc_id", "financial_entries", *stated, header)))
+    advices = filled.withColumn("payment_date", uniform_date(F.col("payment_date")))
     dated = F.transform("financial_entries", with_date)
-    entries = explode_numbered(structures.withColumns(shared), ["doc_id", *shared], dated, "entry_no", "entry")
+    entries = explode_numbered(advices, advices.drop("financial_entries").columns, dated, "entry_no", "entry")
     entry, doc_types = F.col("entry"), F.create_map(*(F.lit(name) for pair in DOC_TYPES.items() for name in pair))
     own = {
         "invoice_number": entry["number"],

@@ -166,7 +166,9 @@ def test_the_sample_pdfs_of_all_writers_add_up_to_their_totals_as_often_as_plain
 
     def balanced_share(texts):
         advices = text_advices(texts, ALL_LAYOUTS)
-        statuses = [row.status for row in balances(advices, advices["entries.amount"], advices.payment_amount).collect()]
+        statuses = [
+            row.status for row in balances(advices, advices["entries.amount"], advices.payment_amount).collect()
+        ]
         return statuses.count("balanced") / len(statuses)
 
     # Both tables hold notices, and advices with wrong or missing totals.
