@@ -163,6 +163,8 @@ def _fit_field(
 
 def fit_tagger(tokens: Tokens, labels: np.ndarray, toxic_texts: np.ndarray) -> SpanTagger:
     """Fit the field to the labels of the tokens, and the weights of its summary to those of the texts."""
+    if not labels.any():
+        return SpanTagger({}, UNTRAINED_BIAS, 0.0)
     field = _fit_field(tokens, labels)
     summaries = _summaries(tokens, field.token_marginals(tokens))
     return replace(field, summary_weights=_fit_summary_weights(summaries, toxic_texts))
@@ -220,7 +222,7 @@ def train_on_documents(
 
     It draws up to ``texts_per_label`` ids per label by hash, and learns from those of their texts that have at most
     ``longest_text`` characters. Null labels are passed over. Equal texts count once, as toxic if any of them is.
-    Without toxic examples, the tagger finds nothing toxic.
+    If they convict no word, the tagger finds nothing toxic.
     """
     harmless, toxic = (
         sample_ids(labels.where(F.col("toxic") == label), texts_per_label).withColumn("toxic", F.lit(label == 1))
