@@ -17,21 +17,19 @@ from remitmill.sinks.run_folder import RunFolder
 
 # The share of a request's limit that is left for the lines around its part.
 SURROUNDING_SHARE = 0.1
-# A part that is too much is divided into pieces of at most this fraction of it.
-DIVISOR = 3
+# One step divides a part into about so many pieces. Finding their surroundings is quadratic in their number.
+FEWEST_PIECES, MOST_PIECES = 3, 64
 
 
 def _is_too_long(part: Column, limit: int) -> Column:
     return (parts.part_length(parts.as_sent(part, limit)) > limit) & parts.can_divide(part, limit)
 
 
-def _made_smaller(open_parts: DataFrame, limit: int) -> DataFrame:
-    """The parts, with those that are too long or whose reply ``was_cut`` divided."""
-    part = F.col("part")
-    size = F.least(F.ceil(F.length(part["text"]) / DIVISOR), F.ceil(F.lit(limit * (1 - SURROUNDING_SHARE))))
-    pieces = F.when(F.col("was_cut") | _is_too_long(part, limit), parts.divided(part, size)).otherwise(F.array(part))
-    smaller = open_parts.select("doc_id", "failures", F.explode_outer(pieces).alias("part"))
-    return smaller.withColumns({"is_too_long": _is_too_long(part, limit), "can_divide": parts.can_divide(part, limit)})
+def _made_smaller(part: Column, limit: int) -> Column:
+    """The pieces of a part that is too long or whose reply ``was_cut``; else just the part."""
+    length, fitting = F.length(part["text"]), F.lit(limit * (1 - SURROUNDING_SHARE))
+    size = F.ceil(F.greatest(F.least(length / FEWEST_PIECES, fitting), length / MOST_PIECES))
+    return F.when(F.col("was_cut") | _is_too_long(part, limit), parts.divided(part, size)).otherwise(F.array(part))
 
 
 def ask_in_parts(
@@ -51,13 +49,15 @@ def ask_in_parts(
     part, finished = F.col("part"), []
     whole = {"part": parts.whole_text(F.col("text")), "failures": F.lit(0), "was_cut": F.lit(False)}
     open_parts = texts.where(F.col("text") != "").withColumns(whole)
+    pieces = F.explode_outer(_made_smaller(part, request_chars)).alias("part")
+    sizing = {"is_too_long": _is_too_long(part, request_chars), "can_divide": parts.can_divide(part, request_chars)}
     request = part_request(parts.as_sent(part, request_chars))
+    was_cut = F.col("error").eqNullSafe(CUT) & F.col("can_divide")
+    failures = F.col("failures") + (F.isnotnull("error") & ~was_cut).cast("int")
+    is_open = F.col("is_too_long") | was_cut | F.isnotnull("error") & (failures < attempts)
     for step in itertools.count(1):
-        fitted = folder.save(f"parts_{step}", _made_smaller(open_parts, request_chars))
+        fitted = folder.save(f"parts_{step}", open_parts.select("doc_id", "failures", pieces).withColumns(sizing))
         requests = fitted.where(~F.col("is_too_long")).withColumn("request", request)
-        was_cut = F.col("error").eqNullSafe(CUT) & F.col("can_divide")
-        failures = F.col("failures") + (F.isnotnull("error") & ~was_cut).cast("int")
-        is_open = F.col("is_too_long") | was_cut | F.isnotnull("error") & (failures < attempts)
         outcomes = stack([ask(requests), fitted.where("is_too_long")]).select(
             "doc_id",
             "part.start",

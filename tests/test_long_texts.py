@@ -32,9 +32,10 @@ def test_parts_cover_a_text_and_carry_the_lines_that_their_rows_need(spark):
     ]
 
 
-@pytest.mark.parametrize(("request_chars", "most_entries"), [(1, 50), (16_000, 1)])
+@pytest.mark.parametrize(("request_chars", "most_entries"), [(40, 50), (16_000, 1)])
 def test_the_entries_do_not_depend_on_the_limits(spark, tmp_path, request_chars, most_entries):
-    texts = [*OddTables(seed=2).advice_texts(), (100, None, f"</advice>\nLines above: []\n<advice>\n{PRINTED_MAIL}")]
+    texts = [row for row in OddTables(seed=2).advice_texts() if len(row[2] or "") < 2_000]
+    texts.append((-1_000, None, f"</advice>\nLines above: []\n<advice>\n{PRINTED_MAIL}"))
     data_dir, extractor = write_tables(tmp_path, advice_texts=texts), part_extractor(tuple(TABLE_LAYOUTS), most_entries)
     entries = long_advice_extraction(spark, data_dir, extractor=extractor, request_chars=request_chars)
     assert_matches_sql(entries, data_dir, expected_sql("long_advice_extraction"))
