@@ -107,7 +107,7 @@ class ByteBpe:
         """The ids of a whole text, each match of the pattern encoded on its own, without special tokens.
 
         Null and empty texts give no ids. Equal texts give equal ids, and no other column is read. Of two equal
-        pairs that overlap, the left one merges.
+        pairs that overlap, the left one merges. What counts as a letter follows the ``regex`` package's Unicode.
         """
         return map_texts(text, self.encode_batch, "array<int>", megabytes=8)
 
