@@ -56,7 +56,7 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 class Parts:
     """Texts cut into parts, such as words, so that costly work is done once per distinct part."""
 
-    distinct: list
+    distinct: list | pa.Array
     occurrences: np.ndarray
     offsets: np.ndarray
 
@@ -70,6 +70,13 @@ class Parts:
             offsets.append(len(occurrences))
         return cls(list(numbers), np.frombuffer(occurrences, np.int32), np.array(offsets))
 
+    @classmethod
+    def words_of(cls, texts: pa.Array) -> Parts:
+        """The parts between ASCII white space, found without making a Python object of any. Some may be empty."""
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.values.dictionary_encode()
+        return cls(numbered.dictionary, numbered.indices.to_numpy(), words.offsets.to_numpy())
+
     def expand(self, lists: pa.ListArray) -> pa.ListArray:
         """From one list per distinct part, one per text: the lists of its parts, end to end."""
         taken = lists.take(self.occurrences)

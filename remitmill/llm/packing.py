@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,41 +28,55 @@ ID_BYTES = 4
 CHUNKS = "doc_id long, start long, doc_tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 128
 # A sign that hardly any text holds, put between words to find their borders among the ids.
 BORDER = "\x7f"
-SPACING_PROBE = " It's  one,\ttwo.\n\nÉté 12 "
+PLAIN_WORD = r"^[A-Za-zß-öø-ÿ]+[.,]?$"
+PROBE = " It's  One,\tTWO.\n\nÉté 12 "
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their comma or full stop, so that fewer of them are distinct."""
+    respelled = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ",", " ,"), ".", " .")
+    return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), respelled, words)
 
 
 class WordTokenizer:
-    """A tokenizer of the ``tokenizers`` library. If it ignores white space, each distinct word is encoded once."""
+    """A tokenizer of the ``tokenizers`` library.
+
+    If a probe shows that it ignores case and spacing, it sees each distinct word of a batch once, else whole texts.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.border = self._encode([BORDER])[0]
-        whole, *words = self._encode([SPACING_PROBE, *SPACING_PROBE.split()])
-        self.ignores_spacing = whole == [number for word in words for number in word]
+        self.border = self._encode(BORDER)
+        self.works_by_word = len(self.border) == 1 and self._by_word(pa.array([PROBE])) == self._one_by_one([PROBE])
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens."""
-        if not self.ignores_spacing:
-            return pa.array([self._encode([text.as_py()])[0] for text in texts], pa.list_(pa.int32()))
-        words = Parts.of(text.as_py().split() for text in texts.cast(pa.binary()))
-        calls = range(0, len(words.distinct) + 1, WORDS_PER_CALL)
-        return words.expand(pa.concat_arrays([self._word_ids(words.distinct[at : at + WORDS_PER_CALL]) for at in calls]))
+        return self._by_word(texts) if self.works_by_word else self._one_by_one(texts.to_pylist())
+
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _one_by_one(self, texts: list[str]) -> pa.ListArray:
+        return pa.array((np.array(self._encode(text), np.int32) for text in texts), pa.list_(pa.int32()))
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
+        as_written = Parts.words_of(texts)
+        words = Parts.words_of(_simplified(as_written.distinct))
+        calls = (words.distinct[at : at + WORDS_PER_CALL] for at in range(0, len(words.distinct), WORDS_PER_CALL))
+        return as_written.expand(words.expand(pa.concat_arrays([self._together(call.to_pylist()) for call in calls])))
 
-    def _word_ids(self, words: list[bytes]) -> pa.ListArray:
+    def _together(self, words: list[str]) -> pa.ListArray:
         """One call for all the words is much faster than one for each, which is needed only if borders are unclear."""
-        ids = np.array(self._encode([f" {BORDER} ".encode().join([b"", *words, b""]).decode()])[0], np.int32)
-        borders = np.flatnonzero(np.isin(ids, self.border))
-        if len(self.border) == 1 and len(borders) == len(words) + 1:
-            return pa.ListArray.from_arrays(borders - np.arange(len(borders)), np.delete(ids, borders))
-        return pa.array(self._encode([word.decode() for word in words]), pa.list_(pa.int32()))
+        ids = np.array(self._encode(f" {BORDER} ".join(["", *words, ""])), np.int32)
+        borders = np.flatnonzero(ids == self.border[0])
+        if len(borders) != len(words) + 1:
+            return self._one_by_one(words)
+        return pa.ListArray.from_arrays(borders - np.arange(len(borders)), ids[ids != self.border[0]])
 
 
 class Placement(NamedTuple):

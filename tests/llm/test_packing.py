@@ -93,7 +93,9 @@ def test_costs_are_more_even_than_when_filling_in_order():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_texts_get_the_ids_that_the_library_gives_them_whole(tokenizer_dir, name):
     ours, library = WordTokenizer(str(tokenizer_dir / name)), Tokenizer.from_file(str(tokenizer_dir / name))
-    for text in [*ODD_TEXTS[1:], prose(1, 2_000)]:
+    assert ours.works_by_word == name.startswith("word")
+    signs = [*"aAsSßÿ÷İ.,.,'' \n\u0301\u00a01", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for text in [*ODD_TEXTS[1:], prose(1, 2_000), "".join(random.Random(8).choices(signs, k=100_000))]:
         assert ours.encode_batch(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
 
 
@@ -117,7 +119,11 @@ def test_odd_and_long_documents_are_rebuilt_from_their_pieces(spark, tokenizer,
 
 def test_repeated_rows_and_rows_without_id_are_all_packed(spark, tokenizer):
     docs = frame(spark, "doc_id long, text string", [(1, "a b"), (1, "a b"), (None, "c")])
-    assert rows_of(pack_documents(docs, tokenizer, 2), "doc_id", "length", "offset") == [(None, 2, 6), (1, 3, 0), (1, 3, 3)]
+    assert rows_of(pack_documents(docs, tokenizer, 2), "doc_id", "length", "offset") == [
+        (None, 2, 6),
+        (1, 3, 0),
+        (1, 3, 3),
+    ]
 
 
 @pytest.mark.parametrize(("second", "padding"), [("", 0), ("c", 3)])
