@@ -22,6 +22,7 @@ from remitmill.llm.joins import sample_ids
 
 AFFIX = 4
 FEATURES_PER_WORD = 3
+TOKENS_PER_SCAN = 50_000
 TOXICITY = "struct<score: double, spans: array<struct<start: int, end: int, probability: double>>>"
 # Fainter marginals don't add up in a document's score, or any text would turn toxic by its length alone.
 NOISE_FLOOR = 0.1
@@ -51,10 +52,10 @@ class Tokens:
     def of(cls, texts: Sequence[str]) -> Tokens:
         """Cut the texts into tokens."""
         codes, offsets = folded_code_points(texts)
-        folded = codes.tobytes().decode("utf-32-le")
+        folded, edges = str(codes.data, "utf-32-le"), np.flatnonzero(np.diff(codes != ord(" ")))
+        del codes
         words = Parts.of(folded[start:end].split() for start, end in itertools.pairwise(offsets.tolist()))
         text_no = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-        edges = np.flatnonzero(np.diff(codes != ord(" ")))
         return cls(words, text_no, edges[::2] - offsets[text_no], edges[1::2] - offsets[text_no])
 
     @property
@@ -62,6 +63,11 @@ class Tokens:
         """Whether each token has one before it in its text."""
         return np.diff(self.text_no, prepend=-1) == 0
 
+    def runs(self, n_tokens: int) -> list[slice]:
+        """The tokens in runs of whole texts, each of about that many."""
+        offsets = self.words.offsets
+        return [slice(offsets[run.start], offsets[run.stop]) for run in runs_of(np.diff(offsets), n_tokens)]
+
     def word_features(self) -> tuple[list[str], np.ndarray]:
         """The distinct features, and one row of feature numbers per distinct word."""
         features = Parts.of(map(_features, self.words.distinct))
@@ -91,7 +97,10 @@ class SpanTagger:
         features = itertools.chain.from_iterable(map(_features, tokens.words.distinct))
         weights = np.fromiter(map(self.weights.get, features, itertools.repeat(0.0)), float)
         word_scores = weights.reshape(-1, FEATURES_PER_WORD).sum(axis=1) + self.bias
-        return marginals(word_scores[tokens.words.occurrences], self.cohesion, tokens.continues)[0]
+        toxic, continues = np.zeros(len(tokens.text_no)), tokens.continues
+        for run in tokens.runs(TOKENS_PER_SCAN):
+            toxic[run], _ = marginals(word_scores[tokens.words.occurrences[run]], self.cohesion, continues[run])
+        return toxic
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:
         tokens = Tokens.of(texts.to_pylist())
@@ -142,14 +151,12 @@ def _fit_field(
 ) -> SpanTagger:
     """Raise the conditional likelihood of the token labels by AdaGrad steps over runs of whole texts."""
     names, word_features = tokens.word_features()
-    features, offsets, continues = word_features[tokens.words.occurrences], tokens.words.offsets, tokens.continues
+    features, continues = word_features[tokens.words.occurrences], tokens.continues
     neighbours = labels & np.roll(labels, 1) & continues
     # The features' weights, then the bias and the cohesion.
     parameters = np.concatenate((np.zeros(len(names)), [UNTRAINED_BIAS, 0.0]))
     squares = np.ones(len(parameters))
-    runs = list(runs_of(np.diff(offsets), len(labels) // steps_per_epoch + 1))
-    for run in runs * epochs:
-        part = slice(offsets[run.start], offsets[run.stop])
+    for part in tokens.runs(len(labels) // steps_per_epoch + 1) * epochs:
         scores = parameters[features[part]].sum(axis=1) + parameters[-2]
         single, double = marginals(scores, parameters[-1], continues[part])
         errors = labels[part] - single
