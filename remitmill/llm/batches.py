@@ -52,6 +52,14 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def padded_matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarray:
+    """One row of doubles per vector, the shorter ones filled up with zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=least_width)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
+
+
 @dataclass(frozen=True)
 class Parts:
     """Texts cut into parts, such as words, so that costly work is done once per distinct part."""

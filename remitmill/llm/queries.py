@@ -11,6 +11,8 @@ from remitmill.functions.strings import or_empty
 from remitmill.llm.bit_sliced import BitSlicedIndex, quantize
 from remitmill.llm.boilerplate import remove_boilerplate
 from remitmill.llm.byte_bpe import ByteBpe
+from remitmill.llm.divergence import source_divergences
+from remitmill.llm.forest_index import ForestIndex
 from remitmill.llm.joins import sample_among
 from remitmill.llm.language import TextModel, identify_languages
 from remitmill.llm.minhash import Similarity
@@ -31,7 +33,7 @@ NEIGHBOURS = 5
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``: ``documents``, ``labels``, ``pages`` or ``embeddings``."""
+    """The table ``<data_dir>/<name>.parquet``, such as ``documents``, ``labels`` or ``embeddings``."""
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -138,3 +140,16 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = folder.save("vectors", quantize(read_corpus(spark, data_dir, "embeddings")))
     index = BitSlicedIndex.build(vectors, folder=folder)
     return index.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from every other source and the ten terms that are most its own."""
+    return source_divergences(read_corpus(spark, data_dir, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five nearest found by cosine, and the measured recall."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    found, recall = ForestIndex.build(embeddings).search_with_recall(asked, NEIGHBOURS)
+    return found.withColumn("measured_recall", F.lit(recall))
