@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions import metadata
@@ -14,6 +14,7 @@ from remitmill.functions.invoice_scan import SCAN_MODES, invoice_matches
 from remitmill.functions.layouts import TABLE_LAYOUTS, Layout, piped_rows, read_layout
 from remitmill.functions.lines import text_lines
 from remitmill.functions.sections import WINDOW_CHARS, focus_window
+from remitmill.functions.spaced_tables import spaced_rows, spaced_tables
 from remitmill.operators.normalization import with_payment_info
 from remitmill.operators.relational import explode_numbered
 from remitmill.schemas import INVOICE
@@ -41,6 +42,12 @@ def text_advices(texts: DataFrame, layouts: Mapping[str, Layout] = TABLE_LAYOUTS
     return advices.select(*advices.drop("text", "lines").columns, found)
 
 
+def is_proven() -> Column:
+    """Whether a row of ``text_advices`` has entries, all with number and amount, that add up to its stated payment."""
+    are_whole = F.forall("entries", lambda entry: (entry["number"] != "") & entry["amount"].isNotNull())
+    return F.coalesce(are_whole & (array_total("entries.amount") == F.col("payment_amount")), F.lit(False))
+
+
 def line_items(texts: DataFrame, read_items: Layout) -> DataFrame:
     """The line items that ``wrapped_items`` or ``block_items`` finds, numbered and with signed amounts."""
     items = explode_numbered(texts, ["doc_id"], read_items(text_lines("text")), "line_no", "item")
@@ -50,7 +57,21 @@ def line_items(texts: DataFrame, read_items: Layout) -> DataFrame:
 
 def piped_cells(texts: DataFrame) -> DataFrame:
     """One row per table row and heading of all bar-separated tables. A short row has null cells."""
-    rows = explode_numbered(texts, ["doc_id"], piped_rows(text_lines("text")), "row_no", "row")
+    return _table_cells(texts, piped_rows(text_lines("text")))
+
+
+def spaced_cells(texts: DataFrame) -> DataFrame:
+    """One row per table row and heading of all tables that are set out by spacing. No cell is null."""
+    return _table_cells(texts, spaced_rows("text"))
+
+
+def stray_lines(texts: DataFrame, text: str = "text") -> DataFrame:
+    """``doc_id, stray_no, line`` for the lines in spaced tables that look like rows but don't keep to the columns."""
+    return explode_numbered(texts, ["doc_id"], F.flatten(spaced_tables(text)["stray_lines"]), "stray_no", "line")
+
+
+def _table_cells(texts: DataFrame, table_rows: Column) -> DataFrame:
+    rows = explode_numbered(texts, ["doc_id"], table_rows, "row_no", "row")
     pairs = F.transform(
         "row.headings", lambda heading, i: F.struct(heading.alias("heading"), F.get("row.cells", i).alias("cell_text"))
     )
