@@ -20,12 +20,12 @@ def signed_amount(text: Column) -> Column:
     return F.concat(sign, digits).try_cast(AMOUNT_TYPE)
 
 
-def coerced_amount(text: Column) -> Column:
+def coerced_amount(text: Column, number_type: str = "double") -> Column:
     """The final table's conversion: keep digits, dots and minus signs, and read what is left.
 
     Parentheses are dropped too, so ``(1.50)`` comes out positive; ``1.50-`` is null.
     """
-    return F.regexp_replace(text, "[^0-9.-]", "").try_cast("double")
+    return F.regexp_replace(text, "[^0-9.-]", "").try_cast(number_type)
 
 
 def unsigned_amount(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitmill.functions.amounts import coerced_amount
 from remitmill.functions.dates import uniform_date
 from remitmill.functions.json_values import as_number, as_string, as_text, member
+from remitmill.functions.strings import non_blank
 from remitmill.operators.relational import attach, document_rows
 from remitmill.schemas import HEADINGS, ROW_KEY, TDS
 
@@ -45,6 +46,12 @@ def fields_from_json(item: Column) -> dict[str, Column]:
     return {field: amount if field == "amount_settled" else as_text(value) for field, value in members.items()}
 
 
+def item_number() -> Column:
+    """The ``document_number`` of the map in column ``item``: its invoice number, else its other one, trimmed."""
+    numbers = (non_blank(F.col("item")[HEADINGS[field]]) for field in ("invoice_number", "other_document_number"))
+    return F.coalesce(*numbers).alias("document_number")
+
+
 def item_fields(items: DataFrame, fields: tuple[str, ...] = tuple(HEADINGS)) -> DataFrame:
     """The chosen final fields of saved items, as the model gave them, each item once."""
     values = fields_from_map(F.col("item"))
