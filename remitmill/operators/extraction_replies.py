@@ -37,6 +37,11 @@ def _in_fence(content: Column | str) -> Column:
     return F.substring_index(F.get(F.split(content, JSON_FENCE, 2), 1), FENCE, 1)
 
 
+def json_text(content: Column) -> Column:
+    """The part of a reply that should be JSON: what stands in its code fence, if it has one and needs it, else all."""
+    return F.when(content.contains(JSON_FENCE) & F.isnull(parse_json(content)), _in_fence(content)).otherwise(content)
+
+
 def _is_proper(value: Column) -> Column:
     return is_object(member(value, "global_metadata")) & F.isnotnull(array_member(value, "financial_entries"))
 

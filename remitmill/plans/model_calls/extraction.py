@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitmill.operators import extraction_replies
+from remitmill.operators import cut_replies, extraction_replies
 from remitmill.operators.relational import counted_once
 from remitmill.schemas import TRY_KEY
 from remitmill.sinks.run_folder import RunFolder
@@ -43,3 +43,8 @@ def default_missing_structure_keys(spark: SparkSession, data_dir: str) -> DataFr
 def provider_reply_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and month, how many answers were clean, needed recovery, or were of no use."""
     return extraction_replies.reply_quality(_replies(spark, data_dir))
+
+
+def salvage_cut_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete entries and items in the extraction and batch answers that broke off, marked as partial."""
+    return cut_replies.salvage(_replies(spark, data_dir), read_table(spark, data_dir, "batch_replies"))
