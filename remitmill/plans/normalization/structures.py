@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitmill.operators import audits, normalization, reconciliation, row_models
+from remitmill.operators import audits, normalization, reconciliation, regional_amounts, row_models
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.structures import read_structures, write_structures
@@ -28,6 +28,14 @@ def classify_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.classify_entries(_structures(spark, data_dir))
 
 
+def classify_regional_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Like ``classify_entries``, for payers anywhere: each document's number format is inferred from its amounts.
+
+    The report ``doubtful_formats`` lists the documents whose amounts fit no single format; theirs stay null.
+    """
+    return regional_amounts.regional_entries(_structures(spark, data_dir), RunFolder(spark, output))
+
+
 def typed_normalized_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry in the eight-field item model, with uniform dates, and the required fields that it lacks."""
     return row_models.typed_items(_structures(spark, data_dir))
