@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from remitmill.learning import column_roles, entry_types, layout_clusters
+from remitmill.learning import column_roles, entry_types, layout_clusters, metadata_labels
 from remitmill.learning.evaluation import held_out_accuracy
 from remitmill.session import side_by_side
 from remitmill.sinks.run_folder import RunFolder
@@ -45,6 +45,25 @@ def learn_column_roles(spark: SparkSession, data_dir: str, output: str | None =
     return predictions
 
 
+def learn_metadata_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None, most_rules: int = metadata_labels.MOST_RULES
+) -> DataFrame:
+    """Learn from the model's earlier answers which labels announce each document-wide field, and fill all by them.
+
+    Writes the learned ``labels``, of which ``most_rules`` are tried per field, and their held-out
+    ``precision_and_recall``.
+    """
+    folder = RunFolder(spark, output)
+    pages = folder.save("pages", metadata_labels.masked_pages(read_table(spark, data_dir, "advice_pages")))
+    replies = read_table(spark, data_dir, "extraction_replies")
+    fields = folder.save("fields", metadata_labels.known_values(pages, replies))
+    rules = folder.report("labels", metadata_labels.train(pages, fields.where("data_split = 'train'"), most_rules))
+    predicted = fields.join(metadata_labels.predict(pages, rules), metadata_labels.FIELD_KEY, "left")
+    predictions = folder.save("predictions", predicted)
+    folder.report("precision_and_recall", metadata_labels.precision_and_recall(predictions))
+    return predictions
+
+
 def cluster_advice_layouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each text's cluster of look-alikes. A cluster with many ``unread_documents`` deserves a rule parser."""
     folder = RunFolder(spark, output)
