@@ -18,6 +18,7 @@ from remitmill.sinks.run_folder import RunFolder
 log = logging.getLogger(__name__)
 
 REPLIES_SCHEMA = "request_key string, content string, error string, is_final boolean, seconds double"
+CALLS_PER_PORTION = 50_000
 CUT = "The reply breaks off."
 TOO_LARGE = "The reply is too large to parse."
 UNREADABLE = "The reply can't be read."
@@ -43,6 +44,17 @@ def _failure(reply: Column, is_readable: Callable[[Column], Column]) -> Column:
     )
 
 
+def in_portions(requests: DataFrame, key: str, size: int) -> list[DataFrame]:
+    """The requests in portions of about that size, dealt by their key; none if there are no requests."""
+    count = math.ceil(requests.count() / size)
+    if count <= 1:
+        return [requests] * count
+    dealt = requests.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(count)))
+    spark, writer = requests.sparkSession, dealt.repartition("portion").write.partitionBy("portion")
+    stored = spark.read.schema(dealt.schema).parquet(RunFolder(spark).write("portions", writer.parquet))
+    return [stored.where(F.col("portion") == number).drop("portion") for number in range(count)]
+
+
 class ReplyCache:
     """Stored replies by request. Failed calls and unreadable replies are recorded, and asked again next time.
 
@@ -50,7 +62,7 @@ class ReplyCache:
     at most one portion.
     """
 
-    def __init__(self, spark: SparkSession, root: str, calls_per_portion: int = 50_000):
+    def __init__(self, spark: SparkSession, root: str, calls_per_portion: int = CALLS_PER_PORTION):
         self._store = IncrementStore(spark, root)
         self._calls_per_portion = calls_per_portion
 
@@ -60,44 +72,35 @@ class ReplyCache:
         extractor: Extractor,
         occasion: str = "",
         is_readable: Callable[[Column], Column] = F.isnotnull,
-        time_limit: float | None = None,
+        time_limit: Column | float | None = None,
     ) -> DataFrame:
         """Replace column ``request`` by its ``request_key``, the reply's ``content`` or ``error``, and ``seconds``.
 
         New replies are stored before anything sees them, so recomputing the result never calls the extractor.
-        A stored reply costs 0 seconds. A retry names another ``occasion``, or it would be served the reply that it
-        wants to improve on. Where the requests have a true column ``can_divide``, a cut reply is remembered too,
-        since the caller will ask for that text in smaller parts.
+        A stored reply keeps the seconds that it once took. A retry names another ``occasion``, or it would be served
+        the reply that it wants to improve on. Where the requests have a true column ``can_divide``, a cut reply is
+        remembered too, since the caller will ask for that text in smaller parts.
         """
         keyed = requests.select("*", request_key(extractor, occasion))
-        stored = self._store.read("replies", REPLIES_SCHEMA).drop("increment")
-        known = stored.where("is_final").withColumn("seconds", F.lit(0.0))
+        known = self._store.read("replies", REPLIES_SCHEMA).drop("increment").where("is_final")
         can_divide = F.col("can_divide") if "can_divide" in requests.columns else F.lit(False)
-        asked = keyed.select("request_key", "request", can_divide.alias("can_divide"))
-        unanswered = asked.join(known, "request_key", "left_anti").dropDuplicates(["request_key"])
-        fresh = [self._ask(portion, extractor, is_readable, time_limit) for portion in self._portions(unanswered)]
+        unanswered = keyed.join(known, "request_key", "left_anti").groupBy("request_key")
+        asked = unanswered.agg(
+            F.first("request").alias("request"),
+            F.max(can_divide).alias("can_divide"),
+            F.max(F.lit(time_limit).cast("double")).alias("time_limit"),
+        )
+        portions = in_portions(asked, "request_key", self._calls_per_portion)
+        fresh = [self._ask(portion, extractor, is_readable) for portion in portions]
         replies = stack([known, *fresh]).withColumn("content", F.when(F.isnull("error"), F.col("content")))
         return attach(keyed.drop("request"), replies.drop("is_final"), ["request_key"])
 
-    def _portions(self, requests: DataFrame) -> list[DataFrame]:
-        count = math.ceil(requests.count() / self._calls_per_portion)
-        if count <= 1:
-            return [requests] * count
-        dealt = requests.withColumn("portion", F.pmod(F.xxhash64("request_key"), F.lit(count)))
-        spark, writer = self._store.spark, dealt.repartition("portion").write.partitionBy("portion")
-        stored = spark.read.schema(dealt.schema).parquet(RunFolder(spark).write("portions", writer.parquet))
-        return [stored.where(F.col("portion") == number) for number in range(count)]
-
-    def _ask(
-        self, requests: DataFrame, extractor: Extractor, is_readable: Callable[
-            [Column], Column
-        ], time_limit: float | None
-    ) -> DataFrame:
+    def _ask(self, requests: DataFrame, extractor: Extractor, is_readable: Callable[[Column], Column]) -> DataFrame:
         # Calls are slow but small, so their number of tasks must not be left to the size of the data.
         spark = self._store.spark
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        spread = requests.repartition(tasks, "request_key")
-        answered = spread.withColumn("reply", extractor.answer(F.col("request"), time_limit))
+        spread = requests.repartition(extractor.tasks or tasks, "request_key")
+        answered = spread.withColumn("reply", extractor.answer(F.col("request"), F.col("time_limit")))
         replies = answered.withColumn("error", _failure(F.col("reply"), is_readable)).select(
             "request_key",
             F.col("reply.result").alias("content"),

@@ -19,11 +19,13 @@ class ReplyCutError(Exception):
 class Extractor:
     """``answer`` maps a column of requests, and the seconds that a call may take, to the outcome of a step.
 
-    Cached replies are kept apart by ``name``.
+    Cached replies are kept apart by ``name``. An extractor that holds a share of a call limit names the ``tasks`` among
+    which that limit was divided.
     """
 
     name: str
-    answer: Callable[[Column, float | None], Column]
+    answer: Callable[[Column, Column | float | None], Column]
+    tasks: int | None = None
 
     @classmethod
     def from_function(cls, name: str, function: Callable[[str], str], calls_per_task: int = 1) -> Extractor:

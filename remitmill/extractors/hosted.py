@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import contextlib
+import email.utils
 import json
 import os
+import re
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+
+from pyspark.sql import SparkSession
 
 from remitmill.extractors.extractor import Extractor, ReplyCutError
+from remitmill.extractors.throttle import CallLimit, Gate
+from remitmill.functions.isolation import seconds_left
 
 
 @dataclass(frozen=True)
@@ -46,11 +53,21 @@ def post(provider: Provider, body: bytes, timeout: float) -> bytes:
         return response.read()
 
 
+def demanded_wait(error: OSError) -> float:
+    """The seconds that a refusal's ``Retry-After`` header asks for, be it a number or a date; 0 without one."""
+    value = (getattr(error, "headers", None) or {}).get("Retry-After", "").strip()
+    if re.fullmatch(r"[0-9]+(\.[0-9]+)?", value):
+        return float(value)
+    moment = email.utils.parsedate_tz(value)
+    return max(0.0, email.utils.mktime_tz(moment) - time.time()) if moment else 0.0
+
+
 @dataclass(frozen=True)
 class ChatClient:
     """Asks one model, and waits ``request_timeout`` seconds for each call.
 
-    A service that is busy, too slow or out of reach is asked again until ``time_limit``.
+    A service that is busy, too slow or out of reach is asked again, never before a wait that it demands is over, until
+    ``time_limit`` or the end of the document's time. With a ``call_limit``, repeated calls count against it too.
     """
 
     provider: Provider
@@ -61,18 +78,23 @@ class ChatClient:
     request_timeout: float = 60.0
     time_limit: float = 60.0
     transport: Callable[[Provider, bytes, float], bytes] = post
+    call_limit: CallLimit | None = None
 
-    def __call__(self, request: str) -> str:
+    def __call__(self, request: str, gate: Gate | None = None) -> str:
         """The model's reply to a request."""
         body = json.dumps(self._settings() | {"messages": [{"role": "user", "content": request}]}).encode()
-        choice = json.loads(self._send(body))["choices"][0]
+        choice = json.loads(self._send(body, gate))["choices"][0]
         if choice.get("finish_reason") == "length":
             raise ReplyCutError(f"the reply reached {self.max_tokens} tokens")
         return choice["message"]["content"]
 
     def as_extractor(self, calls_per_task: int = 4) -> Extractor:
         """The client as a Spark stage. Its cached replies are valid for this service and these settings only."""
-        return Extractor.from_function(f"{self.provider.url} {json.dumps(self._settings())}", self, calls_per_task)
+        name = f"{self.provider.url} {json.dumps(self._settings())}"
+        if self.call_limit is None:
+            return Extractor.from_function(name, self, calls_per_task)
+        tasks, gate = self.call_limit.shared_out(SparkSession.active())
+        return replace(Extractor.from_function(name, lambda request: self(request, gate), gate.slots), tasks=tasks)
 
     def _settings(self) -> dict:
         return {
@@ -82,14 +104,18 @@ class ChatClient:
             "response_format": {"type": "json_object" if self.json_mode else "text"},
         }
 
-    def _send(self, body: bytes) -> bytes:
-        deadline, pause = time.monotonic() + self.time_limit, 1.0
+    def _send(self, body: bytes, gate: Gate | None) -> bytes:
+        deadline, backoff = time.monotonic() + min(self.time_limit, seconds_left()), 1.0
         while True:
             try:
-                return self.transport(self.provider, body, min(self.request_timeout, deadline - time.monotonic()))
+                with gate.passage(deadline - time.monotonic()) if gate else contextlib.nullcontext():
+                    return self.transport(self.provider, body, min(self.request_timeout, deadline - time.monotonic()))
             except OSError as error:
                 is_refusal = isinstance(error, urllib.error.HTTPError) and error.code not in BUSY_STATUSES
-                if is_refusal or time.monotonic() + pause >= deadline:
+                wait = demanded_wait(error)
+                if gate:
+                    gate.close_for(wait)
+                if is_refusal or time.monotonic() + max(wait, backoff) >= deadline:
                     raise
-            time.sleep(pause)
-            pause *= 2
+            time.sleep(max(wait, backoff))
+            backoff *= 2

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from remitmill.extractors.cache import CUT
 from remitmill.extractors.requests import part_request
 from remitmill.functions import parts
+from remitmill.functions.arrays import let
 from remitmill.operators.relational import stack
 from remitmill.schemas import MAX_ATTEMPTS
 from remitmill.sinks.run_folder import RunFolder
@@ -22,7 +23,7 @@ FEWEST_PIECES, MOST_PIECES = 3, 64
 
 
 def _is_too_long(part: Column, limit: int) -> Column:
-    return (parts.part_length(parts.as_sent(part, limit)) > limit) & parts.can_divide(part, limit)
+    return (let(parts.as_sent(part, limit), parts.part_length) > limit) & parts.can_divide(part, limit)
 
 
 def _made_smaller(part: Column, limit: int) -> Column:
@@ -42,7 +43,7 @@ def ask_in_parts(
     """``doc_id, start, content, error`` for parts that together cover every non-empty ``text`` exactly.
 
     ``ask`` answers requests as ``ReplyCache.answer`` does. A request shows at most ``request_chars`` characters of its
-    document, unless a single line and those that it depends on are longer. A part whose reply is cut is divided and
+    document, unless the lines of a single row are longer. A part whose reply is cut is divided and
     asked again, down to single lines; one that fails otherwise is asked up to ``attempts`` times. Those that still
     have an error are listed in the report ``unanswered_parts``.
     """
@@ -51,7 +52,7 @@ def ask_in_parts(
     open_parts = texts.where(F.col("text") != "").withColumns(whole)
     pieces = F.explode_outer(_made_smaller(part, request_chars)).alias("part")
     sizing = {"is_too_long": _is_too_long(part, request_chars), "can_divide": parts.can_divide(part, request_chars)}
-    request = part_request(parts.as_sent(part, request_chars))
+    request = let(parts.as_sent(part, request_chars), part_request)
     was_cut = F.col("error").eqNullSafe(CUT) & F.col("can_divide")
     failures = F.col("failures") + (F.isnotnull("error") & ~was_cut).cast("int")
     is_open = F.col("is_too_long") | was_cut | F.isnotnull("error") & (failures < attempts)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from remitmill.extractors import requests, rules
 from remitmill.extractors.cache import ReplyCache
+from remitmill.extractors.deadlines import Deadline
 from remitmill.extractors.extractor import Extractor
 from remitmill.extractors.hosted import ChatClient
 from remitmill.extractors.long_texts import ask_in_parts
@@ -20,12 +20,14 @@ from remitmill.functions.dates import micros_between
 from remitmill.functions.json_values import parse_json
 from remitmill.functions.metadata import with_preamble
 from remitmill.operators.extraction_replies import extracted_structures, is_structure, merge_parts, reopened
-from remitmill.operators.relational import attach, stack
 from remitmill.operators.timings import EXTRACTION, NORMALIZATION, TIME_LIMITS
 from remitmill.schemas import ATTEMPT_KEY, BATCH_KEY, TRY_KEY
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
 
+# By stage, what puts a document's requests in order.
+REQUEST_POSITIONS = {EXTRACTION: "part.start", NORMALIZATION: "batch_no"}
+
 
 class Model(Protocol):
     """Where a run's replies come from. A failed call is a reply whose ``content`` is null."""
@@ -85,8 +87,8 @@ class RecordedModel:
 class LiveModel:
     """Asks extractors through a reply cache, and keeps the inputs and answers of every part and batch in the folder.
 
-    No call may take longer than its stage's time limit. With ``document_limits``, neither may all calls for one
-    document together.
+    No call may take longer than its stage's time limit. With ``deadlines``, neither may all calls for one document
+    together.
     """
 
     table_extractor: Extractor
@@ -95,8 +97,7 @@ class LiveModel:
     folder: RunFolder
     add_preamble: bool = False
     request_chars: int = requests.PART_CHARS
-    document_limits: Mapping[str, float] | None = None
-    _calls: dict[str, list[DataFrame]] = field(default_factory=lambda: defaultdict(list), init=False)
+    deadlines: Mapping[str, Deadline] | None = None
 
     @classmethod
     def hosted(cls, client: ChatClient, cache: ReplyCache, folder: RunFolder) -> LiveModel:
@@ -111,8 +112,9 @@ class LiveModel:
         return cls(rules.part_extractor(), rules.RULE_NORMALIZER, cache, folder)
 
     def within(self, limits: Mapping[str, float]) -> LiveModel:
-        """The model with these ``document_limits``."""
-        return replace(self, document_limits=limits)
+        """The model with new ``deadlines`` of so many seconds per stage."""
+        deadlines = {stage: Deadline(limits[stage], self.folder.subfolder(f"{stage}_waves")) for stage in limits}
+        return replace(self, deadlines=deadlines)
 
     def part_replies(self, documents: DataFrame, try_no: int = 0) -> DataFrame:
         """Ask for the tables of each document that has any text, in as many parts as that takes."""
@@ -152,25 +154,19 @@ class LiveModel:
         """The measured times of all calls that this model made for each document, retries included."""
         times = documents.select("doc_id")
         for stage, name in ((EXTRACTION, "extraction_micros"), (NORMALIZATION, "normalization_micros")):
-            spent = self._spent(stage).select("doc_id", F.ceil(F.col("seconds") * 1e6).alias(name))
+            spent = self.deadlines[stage].accounts.select("doc_id", F.ceil(F.col("spent") * 1e6).alias(name))
             times = times.join(spent, "doc_id", "left")
         return times.fillna({"extraction_micros": 0})
 
-    def _spent(self, stage: str) -> DataFrame:
-        return stack(self._calls[stage]).groupBy("doc_id").agg(F.sum("seconds").alias("seconds"))
-
     def _answer(
         self, stage: str, asked: DataFrame, extractor: Extractor, occasion: str, is_readable: Callable[[Column], Column]
     ) -> DataFrame:
-        limit, refused = (self.document_limits or TIME_LIMITS)[stage], []
-        if self.document_limits and self._calls[stage]:
-            overdue = self._spent(stage).where(F.col("seconds") > limit)
-            too_late = attach(asked, overdue, ["doc_id"], "left_semi").drop("request")
-            refused.append(too_late.withColumn("error", F.lit("The document has used up its time.")))
-            asked = attach(asked, overdue, ["doc_id"], "left_anti")
-        answered = self.cache.answer(asked, extractor, occasion, is_readable, limit)
-        self._calls[stage].append(answered.select("doc_id", "seconds"))
-        return stack([answered, *refused])
+        def ask(wave: DataFrame, seconds: Column | float) -> DataFrame:
+            return self.cache.answer(wave, extractor, occasion, is_readable, seconds)
+
+        if self.deadlines is None:
+            return ask(asked, TIME_LIMITS[stage])
+        return self.deadlines[stage].answer(asked, F.col(REQUEST_POSITIONS[stage]), ask)
 
 
 def _is_json(content: Column) -> Column:

@@ -39,6 +39,7 @@ total_row_count is the number of rows that you count between the advice tags.
 Rejoin rows that are wrapped over several lines, and give deductions as negative numbers.
 List only table rows whose amount stands between the advice tags, and labelled blocks that start there.
 The lines above and below are excerpts that may complete those rows or hold their headings.
+They are null if the text is a piece of one very long line.
 Lines above: {{above}}
 Lines below: {{below}}
 <advice>
@@ -80,7 +81,8 @@ def window_request(text: Column | str, template: str = WINDOW_TEMPLATE) -> Colum
 
 def part_request(part: Column, template: str = PART_TEMPLATE) -> Column:
     """The extraction request for a part of a text."""
-    return fill_template(template, above=F.to_json(part["above"]), text=part["text"], below=F.to_json(part["below"]))
+    around = {side: F.coalesce(F.to_json(part[side]), F.lit("null")) for side in ("above", "below")}
+    return fill_template(template, text=part["text"], **around)
 
 
 def direct_request(text: Column, template: str = DIRECT_TEMPLATE) -> Column:

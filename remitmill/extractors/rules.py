@@ -44,7 +44,7 @@ def part_extractor(layouts: Sequence[str] = tuple(ALL_LAYOUTS), most_entries: in
 
     def read(above: Column, lines: Column, below: Column) -> Column:
         readers = layouts_between(above, below)
-        return read_layout(lines, {name: readers[name] for name in layouts})
+        return F.when(above.isNotNull(), read_layout(lines, {name: readers[name] for name in layouts}))
 
     def told(text: Column, labelled: Column, found: Column) -> Column:
         count = length_of(found.entries)

@@ -3,6 +3,8 @@
 A part is ``struct<start, above, text, below>``: a piece of the text, where it starts, and those few lines above and
 below it on which its rows can depend. A row belongs to the part that holds its *anchor*: the line with its amounts,
 its bars or its opening label. So wherever the cuts fall, every row is found whole, and once.
+
+A line that is too long and no anchor is cut into pieces. Those have null for the lines around them, and hold no row.
 """
 
 from __future__ import annotations
@@ -15,14 +17,19 @@ from pyspark.sql import functions as F
 from remitmill.functions import layouts
 from remitmill.functions.arrays import let, let_all
 from remitmill.functions.lines import PRINT_FURNITURE, text_lines, without_furniture
+from remitmill.functions.strings import any_of
 
 BODY_LINE = f"^(?!{PRINT_FURNITURE})"
 HEADING_LINE = r"(?s)^(?=.*\|)\D+\z"
 # How many of the nearest lines of each kind a row can depend on, above its anchor and below it.
 NEEDED_ABOVE = {BODY_LINE: 2, HEADING_LINE: 1}
 NEEDED_BELOW = {BODY_LINE: 2, layouts.BLOCK_OPENING: 1, **{f"^{label}": 1 for label in layouts.BLOCK_LABELS}}
-# No piece of a text without any of these can be an anchor.
-ANCHOR_SIGNS = r"\||Invoice Number:|\.\d\d\)? \d|\), "
+BLOCK_LINE = f"{layouts.BLOCK_OPENING}|^{any_of(layouts.BLOCK_LABELS)}"
+# The lines next to a wrapped row's anchor end with a piece of its date or, if the row has five lines, start with one.
+DATE_PIECE = f"(?:{layouts.DAY_AND_MONTH}|{layouts.YEAR})"
+NEXT_TO_AMOUNTS = rf"(?:^| ){DATE_PIECE}\z|^{DATE_PIECE} "
+FIVE_LINE_ROW = f"^{layouts.DAY_AND_MONTH} "
+LEFT_OUT = "…"
 
 
 def whole_text(text: Column) -> Column:
@@ -62,13 +69,29 @@ def _has_several_lines(part: Column) -> Column:
     return part["text"].rlike(r"(?s)\n.")
 
 
-def _is_plain_prose(part: Column) -> Column:
-    return ~part["text"].rlike(ANCHOR_SIGNS)
+def _any_line(lines: Column, pattern: str) -> Column:
+    return F.coalesce(F.exists(lines, lambda line: line.rlike(pattern)), F.lit(False))
+
+
+def _anchors(part: Column) -> Column:
+    """For each layout, whether one of the part's own lines is the anchor of a row."""
+
+    def among(lines: Column) -> Column:
+        has_headings = _any_line(F.concat(part["above"], lines), HEADING_LINE)
+        return F.struct(
+            _any_line(lines, layouts.AMOUNTS_LINE).alias("wrapped"),
+            (has_headings & _any_line(lines, r"(?s)^(?=.*\|).*\d")).alias("piped"),
+            _any_line(lines, layouts.BLOCK_OPENING).alias("blocks"),
+            _any_line(lines, layouts.LETTER_SENTENCE).alias("letter"),
+        )
+
+    return let(text_lines(part["text"]), among)
 
 
 def can_divide(part: Column, limit: int) -> Column:
-    """Whether ``divided`` makes a part smaller. One line is divided only if it is over the limit and has no anchor."""
-    return _has_several_lines(part) | (F.length(part["text"]) > limit) & _is_plain_prose(part)
+    """Whether ``divided`` makes a part smaller. One line is divided only if it is over the limit and no anchor."""
+    is_anchor = let(_anchors(part), lambda found: found.wrapped | found.piped | found.blocks | found.letter)
+    return _has_several_lines(part) | (F.length(part["text"]) > limit) & (part["above"].isNull() | ~is_anchor)
 
 
 def divided(part: Column, size: Column) -> Column:
@@ -83,7 +106,14 @@ def divided(part: Column, size: Column) -> Column:
         return _nearest(F.concat(text_lines(piece), nearest), NEEDED_BELOW)
 
     def placed(pieces: Column, starts: Column, above: Column, below: Column) -> Column:
-        return F.transform(pieces, lambda piece, at: _part(starts[at], F.reverse(above[at]), piece, below[at + 1]))
+        def between_lines(piece: Column, at: Column) -> Column:
+            return _part(starts[at], F.reverse(above[at]), piece, below[at + 1])
+
+        def within_line(piece: Column, at: Column) -> Column:
+            return _part(starts[at], F.lit(None), piece, F.lit(None))
+
+        whole_lines = F.transform(pieces, between_lines)
+        return F.when(_has_several_lines(part), whole_lines).otherwise(F.transform(pieces, within_line))
 
     def with_surroundings(pieces: Column) -> Column:
         starts = _running(pieces, part["start"], lambda start, piece: start + F.length(piece), "bigint")
@@ -95,9 +125,23 @@ def divided(part: Column, size: Column) -> Column:
 
 
 def as_sent(part: Column, limit: int) -> Column:
-    """The part as a request shows it: without the surrounding lines if no row needs them and they break the limit."""
-    needless = _is_plain_prose(part) & (part_length(part) > limit)
-    return F.when(needless, whole_text(part["text"])).otherwise(part)
+    """The part as a request shows it. If it breaks the limit, it keeps only the surrounding lines that a row needs."""
+
+    def pruned(anchors: Column, has_five_lines: Column) -> Column:
+        def shown(line: Column) -> Column:
+            is_needed = (
+                anchors.wrapped & (has_five_lines | line.rlike(NEXT_TO_AMOUNTS))
+                | anchors.piped & line.rlike(HEADING_LINE)
+                | anchors.blocks & line.rlike(BLOCK_LINE)
+            )
+            # A wrapped row depends on how far away each line is, so one that is left out keeps its place.
+            return F.when(is_needed, line).when(anchors.wrapped, LEFT_OUT)
+
+        above, below = (F.array_compact(F.transform(part[side], shown)) for side in ("above", "below"))
+        return _part(part["start"], above, part["text"], below)
+
+    may_have_five_lines = _any_line(F.concat(part["above"], text_lines(part["text"])), FIVE_LINE_ROW)
+    return F.when(part_length(part) > limit, let_all([_anchors(part), may_have_five_lines], pruned)).otherwise(part)
 
 
 def part_length(part: Column) -> Column:

@@ -10,6 +10,8 @@ from remitmill.extractors.extractor import Extractor
 from remitmill.extractors.models import RecordedModel
 from remitmill.extractors.requests import direct_request
 from remitmill.extractors.rules import INVOICE_EXTRACTOR
+from remitmill.extractors.service_calls import ReplayedService, Service, audited_answers, call_within
+from remitmill.extractors.throttle import CallLimit
 from remitmill.functions.json_values import is_object, parse_json
 from remitmill.functions.sections import invoice_section
 from remitmill.operators import direct_replies, row_models
@@ -19,6 +21,8 @@ from remitmill.session import side_by_side
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
 
+REPLAY_LIMIT = CallLimit(in_flight=4, starts=200, seconds=0.1)
+
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "direct_replies")
@@ -66,6 +70,22 @@ def one_step_extractor_run(
     return direct_replies.answered_invoices(replies)
 
 
+def rate_limited_model_calls(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: Service | None = None,
+    limit: CallLimit = REPLAY_LIMIT,
+) -> DataFrame:
+    """Send every request to a service within one limit for the whole cluster, and prove from the log that it held.
+
+    Without a ``service``, the recorded answers are replayed. The tables ``call_log_<n>`` hold every call's times.
+    """
+    requests = _calls(spark, data_dir)
+    log = call_within(requests, service or ReplayedService(), limit, RunFolder(spark, output))
+    return requests.select("call_id", "doc_id").join(audited_answers(log, limit), "call_id")
+
+
 def typed_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same invoice rows held against the six-field row model, with the fields in which each breaks it."""
     elements = direct_replies.invoice_elements(_calls(spark, data_dir))

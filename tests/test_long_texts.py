@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from remitmill.extractors.extractor import Extractor
 from remitmill.extractors.hosted import ChatClient, Provider
+from remitmill.extractors.requests import PART_TEMPLATE
 from remitmill.extractors.rules import part_extractor
 from remitmill.functions import parts
 from remitmill.functions.layouts import TABLE_LAYOUTS
@@ -41,6 +42,21 @@ def test_the_entries_do_not_depend_on_the_limits(spark, tmp_path, request_chars,
     assert_matches_sql(entries, data_dir, expected_sql("long_advice_extraction"))
 
 
+def test_only_a_line_that_is_an_entry_may_exceed_the_limit(spark, tmp_path, folder):
+    prose = "as agreed (see below), For INV 7 (Order), this | 5.00 1 that " * 900
+    table = f"Doc No | Description | Amount\nB/1 | Order | 1.00\n{prose.replace('|', '')}\nB/2 | {'x' * 20_000} | 2.00"
+    mail = PRINTED_MAIL.replace("12-APR-", f"{prose}\n12-APR-")
+    data_dir = write_tables(tmp_path, advice_texts=[(1, None, prose), (2, None, table), (3, None, mail)])
+    rules, is_long = part_extractor(tuple(TABLE_LAYOUTS)), F.length("request") > 16_100 + len(PART_TEMPLATE)
+
+    def answer_unless_long(request, seconds):
+        return F.when(~is_long | request.contains("<advice>\nB/2"), rules.answer(request, seconds))
+
+    entries = long_advice_extraction(spark, data_dir, folder.root, Extractor("strict", answer_unless_long))
+    assert json_records(folder.current("unanswered_parts")) == []
+    assert_matches_sql(entries, data_dir, expected_sql("long_advice_extraction"))
+
+
 def test_a_rerun_asks_only_for_the_text_that_has_no_readable_reply(spark, tmp_path, folder):
     calls, recovered = tmp_path / "calls", tmp_path / "recovered"
     calls.mkdir()
