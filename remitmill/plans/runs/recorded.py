@@ -52,6 +52,12 @@ def retry_then_fallback_run(spark: SparkSession, data_dir: str, output: str | No
     return stages.run_with_fallback(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output))
 
 
+def rules_first_hybrid_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The main job at less cost: rules read every advice, and only those that don't add up go to the model."""
+    texts = _inbox_texts(spark, data_dir)
+    return stages.hybrid_run(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output))
+
+
 def folder_run_loss_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job, returning per document how its items compare with its entries, and which entries were lost."""
     texts = _inbox_texts(spark, data_dir)

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from remitmill.extractors.models import Model
 from remitmill.extractors.requests import cut_batches
+from remitmill.functions.layouts import ALL_LAYOUTS
 from remitmill.operators.batch_replies import chosen_replies, normalized_items
 from remitmill.operators.extraction_replies import reopened
 from remitmill.operators.final_table import fill_from_documents
+from remitmill.operators.normalization import settle
 from remitmill.operators.relational import attach, stack
 from remitmill.operators.run_losses import loss_report, short_documents
 from remitmill.operators.summary import document_profiles, run_totals
-from remitmill.operators.texts import fallback_items, with_header
+from remitmill.operators.texts import fallback_items, is_proven, text_advices, with_header
 from remitmill.operators.timings import TIME_LIMITS, timed_outcomes
 from remitmill.schemas import FINAL_FIELDS, MAX_TRIES, ROW_KEY, TRY_KEY
 from remitmill.session import side_by_side
@@ -153,6 +155,36 @@ def audited_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     return reported.drop("run_stage_seconds")
 
 
+def hybrid_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
+    """Read every document by rules, and ask the model only about those whose entries aren't proven by their total.
+
+    Returns the final rows with their ``source``: ``rules``, ``model``, or ``unproven`` for rule rows that stand because
+    the model gave none. The report ``to_review`` lists the documents that end unproven or ``without_rows``, and
+    ``sources`` counts documents and rows.
+    """
+    documents, source = folder.save("texts", with_header(texts)), F.col("source")
+    advices = text_advices(documents.select("doc_id", "text"), ALL_LAYOUTS)
+    judged = advices.withColumn("source", F.when(is_proven(), "rules").otherwise("unproven"))
+    by_rules = folder.save("rule_rows", settle(judged, "source").drop("is_payment"))
+    doubtful = documents.join(by_rules.where((F.col("row_no") == 1) & (source == "rules")), "doc_id", "left_anti")
+
+    items = _normalize(model.extract(doubtful, 0), model, folder).items.withColumn("source", F.lit("model"))
+    standing = attach(by_rules, items.where(F.col("row_no") == 1).select("doc_id"), ["doc_id"], "left_anti")
+    entries = publish_entries(stack([standing, final_rows(items, documents, "source")]), folder)
+
+    counts = entries.groupBy("doc_id", "source").agg(F.count("*").alias("record_count"))
+    without_rows = {"source": "without_rows", "record_count": 0}
+    outcomes = documents.select("doc_id").join(counts, "doc_id", "left").fillna(without_rows)
+    per_source = F.count("*").alias("document_count"), F.sum("record_count").alias("record_count")
+    side_by_side(
+        folder.spark,
+        lambda: folder.report("to_review", outcomes.where(~source.isin("rules", "model"))),
+        lambda: folder.report("sources", outcomes.groupBy("source").agg(*per_source)),
+        lambda: deliver(entries, folder),
+    )
+    return entries
+
+
 def run_with_fallback(texts: DataFrame, model: Model, folder: RunFolder, tries: int = MAX_TRIES) -> DataFrame:
     """Try the model again for the documents that have no rows yet, and scan the rest by pattern.
 
