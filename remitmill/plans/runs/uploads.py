@@ -17,6 +17,7 @@ from remitmill.session import side_by_side
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources import pdf, workbooks
+from remitmill.sources.limits import USUAL_LIMITS, SizeLimits
 from remitmill.sources.tables import read_table
 
 FILE_KEY = ["file_kind", "doc_id"]
@@ -24,15 +25,22 @@ UPLOADED_ROW_KEY = (*FILE_KEY, "sheet_no", "row_no")
 
 
 def pdf_page_text(
-    spark: SparkSession, data_dir: str, output: str | None = None, decoder: pdf.Decoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    decoder: pdf.Decoder | None = None,
+    limits: SizeLimits = USUAL_LIMITS,
 ) -> DataFrame:
     """The text of every page of every uploaded PDF. A file that can't be read gives one row with the reason."""
-    return pdf.page_rows(read_table(spark, data_dir, "pdf_files"), RunFolder(spark, output), decoder)
+    return pdf.page_rows(read_table(spark, data_dir, "pdf_files"), RunFolder(spark, output), decoder, limits.pdf_stream)
 
 
-def workbook_cell_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def workbook_cell_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None, limits: SizeLimits = USUAL_LIMITS
+) -> DataFrame:
     """Every filled cell of every uploaded workbook, as text. An unreadable file gives one row with the reason."""
-    return workbooks.workbook_cells(read_table(spark, data_dir, "workbook_files"), RunFolder(spark, output))
+    files = read_table(spark, data_dir, "workbook_files")
+    return workbooks.workbook_cells(files, RunFolder(spark, output), limits.unzipped_workbook)
 
 
 def settle_worksheets(cells: DataFrame, folder: RunFolder) -> DataFrame:
@@ -44,7 +52,11 @@ def settle_worksheets(cells: DataFrame, folder: RunFolder) -> DataFrame:
 
 
 def uploaded_files_to_entries(
-    spark: SparkSession, data_dir: str, output: str | None = None, decoder: pdf.Decoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    decoder: pdf.Decoder | None = None,
+    limits: SizeLimits = USUAL_LIMITS,
 ) -> DataFrame:
     """The whole job from bytes: the final rows of all uploaded PDFs and worksheets, delivered as CSV.
 
@@ -53,11 +65,11 @@ def uploaded_files_to_entries(
     folder = RunFolder(spark, output)
 
     def from_pdfs() -> tuple[DataFrame, DataFrame]:
-        pages = pdf_page_text(spark, data_dir, folder.path("pdf"), decoder)
+        pages = pdf_page_text(spark, data_dir, folder.path("pdf"), decoder, limits)
         return pages, settle(text_advices(join_pages(pages), ALL_LAYOUTS)).withColumn("sheet_no", F.lit(0))
 
     def from_workbooks() -> tuple[DataFrame, DataFrame]:
-        cells = workbook_cell_rows(spark, data_dir, folder.path("workbooks"))
+        cells = workbook_cell_rows(spark, data_dir, folder.path("workbooks"), limits)
         return cells, settle_worksheets(cells, folder)
 
     def of_both_kinds(pdfs: DataFrame, books: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Turn PDF files into one text per page, as a series of tables.
 
 A file is exploded into its objects. Joins on object numbers follow the page tree and bring together each page's
-content, forms and fonts. The content is exploded into commands, windows carry the text state from one to the next,
-and the pieces of text are grouped into lines by where they stand. Python only inflates streams.
+content, forms and fonts. Its text is exploded into words, which windows place and group into lines. Python only undoes
+the filters of streams and keeps the stack of the graphics state.
 
-This covers upright text in unencrypted files with plain or deflated streams. For others, pass a ``decoder``.
+This covers unencrypted files with plain, deflated, ASCII85 and hexadecimal streams; pages turned by any angle; standard
+fonts and those that list their widths; and Unicode maps, the usual encodings and differences from them. Anything else
+gives a ``read_error`` and never a guess. For such files, pass a ``decoder``.
 """
 
 from __future__ import annotations
@@ -16,36 +18,61 @@ from pyspark.sql import functions as F
 
 from remitmill.functions.isolation import isolated
 from remitmill.operators.relational import attach, stack
+from remitmill.session import side_by_side
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.pdf.objects import file_objects
+from remitmill.sources.pdf.fonts import file_fonts
+from remitmill.sources.pdf.objects import LARGEST_STREAM_BYTES, OBJECT_STREAM, file_objects
 from remitmill.sources.pdf.page_tree import page_canvases, page_list
-from remitmill.sources.pdf.text import page_texts, text_runs
+from remitmill.sources.pdf.text import page_texts
 
 # From the bytes of a file to the texts of its pages.
 Decoder = Callable[[bytes], list[str]]
+NO_PAGES = "The file has no pages."
 
 
-def page_rows(files: DataFrame, folder: RunFolder, decoder: Decoder | None = None) -> DataFrame:
+def _decoded_pages(files: DataFrame, decoder: Decoder) -> DataFrame:
+    decoded = files.select("doc_id", isolated(decoder, "array<string>")(F.col("content")).alias("decoded"))
+    numbered = decoded.select("doc_id", F.posexplode_outer("decoded.result"), "decoded.error")
+    pages = numbered.withColumn("pos", F.coalesce(F.col("pos") + 1, F.lit(0)))
+    with_reason = pages.withColumn("error", F.when(F.col("pos") == 0, F.coalesce("error", F.lit(NO_PAGES))))
+    return with_reason.toDF("doc_id", "page_no", "page_text", "read_error")
+
+
+def page_rows(
+    files: DataFrame,
+    folder: RunFolder,
+    decoder: Decoder | None = None,
+    largest_bytes: int = LARGEST_STREAM_BYTES,
+    keep_columns: bool = False,
+) -> DataFrame:
     """From files ``doc_id, content``, the stored rows ``doc_id, page_no, page_text, read_error``.
 
     A page's text has its lines from top to bottom, with single spaces between words. A blank page has the empty text.
-    A file of which anything can't be read gives just one row, with the reason.
+    With ``keep_columns`` there is also a ``page_layout``, in which cells keep their places, for ``spaced_tables``.
+    A file of which anything can't be read gives just one row, with page 0 and the reason. So does one with a stream
+    that inflates to more than ``largest_bytes``.
     """
     if decoder:
-        decoded = files.select("doc_id", isolated(decoder, "array<string>")(F.col("content")).alias("decoded"))
-        numbered = decoded.select("doc_id", F.posexplode_outer("decoded.result"), "decoded.error")
-        rows = numbered.withColumn("pos", F.col("pos") + 1).toDF("doc_id", "page_no", "page_text", "read_error")
-        return folder.save("pages", rows)
-
-    objects = folder.save("objects", file_objects(files))
-    pages = page_list(objects, folder)
-    canvases = page_canvases(pages, objects, folder)
-    texts = folder.save("texts", page_texts(text_runs(canvases), objects))
-
-    trailers = objects.where(F.col("object_no") == 0)
-    pageless = trailers.where(F.isnull("read_error")).join(pages, "doc_id", "left_anti")
-    suspects = (trailers, pageless.withColumn("read_error", F.lit("The file has no pages.")), pages, canvases, texts)
+        layout = {"page_layout": F.col("page_text")} if keep_columns else {}
+        return folder.save("pages", _decoded_pages(files, decoder).withColumns(layout))
+
+    objects = folder.save("objects", file_objects(files, largest_bytes))
+
+    def drawn_pages() -> tuple[DataFrame, DataFrame]:
+        listed = page_list(objects, folder)
+        return listed, page_canvases(listed, objects, folder)
+
+    (pages, canvases), fonts = side_by_side(
+        folder.spark, drawn_pages, lambda: folder.save("fonts", file_fonts(objects))
+    )
+    texts = folder.save("texts", page_texts(canvases, fonts, keep_columns))
+
+    is_trailer = F.col("object_no") == 0
+    vital = objects.where(is_trailer | F.col("dictionary").rlike(OBJECT_STREAM))
+    pageless = objects.where(is_trailer & F.isnull("read_error")).join(pages, "doc_id", "left_anti")
+    suspects = (vital, pageless.withColumn("read_error", F.lit(NO_PAGES)), pages, canvases, texts)
     errors = stack(rows.select("doc_id", "read_error") for rows in suspects).dropna()
     failed = errors.groupBy("doc_id").agg(F.min("read_error").alias("read_error"))
-    read = pages.select("doc_id", "page_no").join(texts, ["doc_id", "page_no"], "left").fillna({"page_text": ""})
-    return folder.save("pages", stack([attach(read, failed, ["doc_id"], "left_anti"), failed]))
+    read = pages.select("doc_id", "page_no").join(texts.drop("read_error"), ["doc_id", "page_no"], "left").fillna("")
+    unread = failed.withColumn("page_no", F.lit(0))
+    return folder.save("pages", stack([attach(read, failed, ["doc_id"], "left_anti"), unread]))

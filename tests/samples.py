@@ -63,9 +63,11 @@ Total: ₹1,201.30
 """
 
 
-def pdf_file(*pages, trailer=b"", character_map=None, font=b"", form=b""):
+def pdf_file(*pages, trailer=b"", character_map=None, font=b"", form=b"", replaced=None):
     """A PDF whose pages, and whose form X1, hold the given drawing commands. Pages are stored last first."""
-    font += b"/Subtype /Type0 /ToUnicode 4 0 R" if character_map else b"/Subtype /Type1 /BaseFont /Helvetica"
+    if character_map:
+        font += b"/Subtype /Type0 /Encoding /Identity-H /ToUnicode 4 0 R"
+    font = font or b"/Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding"
     in_text = b"BT /F1 9 Tf 12 TL 20 800 Td %b ET"
     kids = b" ".join(b"%d 0 R" % (100 - index) for index in range(len(pages)))
     objects = {
@@ -80,6 +82,7 @@ def pdf_file(*pages, trailer=b"", character_map=None, font=b"", form=b""):
         drawing = zlib.compress(in_text % commands)
         objects[100 - index] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (200 - index)
         objects[200 - index] = b"<< /Filter /FlateDecode >>\nstream\n%b\nendstream" % drawing
+    objects |= replaced or {}
     body = b"".join(b"%d 0 obj\n%b\nendobj\n" % numbered for numbered in sorted(objects.items()))
     return b"%%PDF-1.4\n%btrailer\n<< /Root 1 0 R %b >>\n%%%%EOF" % (body, trailer)
 

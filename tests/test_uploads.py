@@ -1,7 +1,10 @@
 """PDFs and workbooks from their bytes. All files that the tests build, the damaged ones too, are made up."""
 
+import base64
 import io
+import time
 import zipfile
+import zlib
 
 import pyarrow.parquet as pq
 
@@ -11,6 +14,7 @@ from remitmill.operators.reconciliation import balances
 from remitmill.operators.texts import text_advices
 from remitmill.plans.runs.uploads import pdf_page_text, uploaded_files_to_entries, workbook_cell_rows
 from remitmill.schemas import ENTRY_FIELDS
+from remitmill.sources.limits import SizeLimits
 from remitmill.sources.tables import read_table
 from tests.samples import LETTER, PRINTED_MAIL, PRINTED_MAIL_ENTRIES, pdf_file, pdf_of, workbook_file, workbook_of
 from tests.support import csv_rows, json_records, rows_of, write_tables
@@ -22,6 +26,24 @@ PACKED_REVISION = b"""
 9 0 obj << /Type /ObjStm /N 2 /First 9 >> stream
 1 0 2 17 <</Pages 2 0 R>> <</Kids [99 0 R] /Resources 5 0 R>>
 endstream endobj %%EOF"""
+ONE_ROW = b"BT /F1 9 Tf 20 800 Td (A/1 5.00) Tj ET"
+PACKED_TWICE = base64.a85encode(zlib.compress(ONE_ROW), wrapcol=9) + b"~>"
+MAC_WITH_RUPEE = b"<</BaseEncoding/MacRomanEncoding/Differences[65/uni20B9]>>"
+TURNED_ROWS = b" ".join(
+    b"0 1 -1 0 %d %d Tm (%b) Tj" % cell
+    for cell in [(50, 300, b"5.00"), (50, 40, b"A/1"), (64, 40, b"B/2"), (64, 300, b"7.00")]
+)
+
+
+def with_content(data, entries=b""):
+    """A one-page PDF whose content stream is stored as given."""
+    return pdf_file(b"", replaced={200: b"<< /Length %d %b >>\nstream\n%b\nendstream" % (len(data), entries, data)})
+
+
+def in_font(commands, name, entries=b"", **others):
+    return pdf_file(commands, font=b"/Subtype /Type1 /BaseFont /%b %b" % (name, entries), **others)
+
+
 PDF_CASES = [
     (
         pdf_file(
@@ -61,6 +83,45 @@ PDF_CASES = [
     (pdf_of("x").replace(b"/FlateDecode", b"/LZWDecode"), "A stream can't be decoded."),
     (pdf_file(b"<0001> Tj", character_map=b"nothing"), "A font's characters are unknown."),
     (pdf_of("x").replace(b"/Kids [", b"/Kids [2 0 R "), ["x"]),
+    # Standard fonts: "Bill 1/1" is 27 points wide in Helvetica, "WMé" 21, and in bold Times "Wide" 20.5.
+    (pdf_file(b"(Bill 1/1) Tj 33 0 Td (5.00) Tj T* (WM\xe9) Tj 21.5 0 Td (1) Tj"), ["Bill 1/1 5.00\nWMé1"]),
+    (
+        in_font(b"(Wide) Tj 23.4 0 Td (r) Tj -23.4 -12 Td (Wide) Tj 23.6 0 Td (r's) Tj", b"Times-Bold"),
+        ["Wider\nWide r’s"],
+    ),
+    (in_font(b"(A) Tj", b"Elsewhere", b"/Encoding /WinAnsiEncoding"), "A font's widths are unknown."),
+    # Turned pages.
+    (pdf_file(TURNED_ROWS).replace(b"/Type /Page ", b"/Type /Page /Rotate 90 "), ["A/1 5.00\nB/2 7.00"]),
+    (with_content(b"1 0 0 -1 0 842 cm BT /F1 9 Tf 1 0 0 -1 9 9 Tm (top) Tj 0 -12 Td (next) Tj ET"), ["top\nnext"]),
+    (pdf_file(b"(upright) Tj " + TURNED_ROWS), "A page's text runs in several directions."),
+    (pdf_file(b"-1 0 0 1 90 700 Tm (51) Tj"), "Some text is mirrored."),
+    # Encodings.
+    (in_font(b"(ABCC D) Tj", b"Helvetica", b"/Encoding <</Differences [65/five/period/zero 68 /Eacute]>>"), ["5.00 É"]),
+    (in_font(b"(\x8eA) Tj", b"Courier", b"/Encoding 7 0 R", replaced={7: MAC_WITH_RUPEE}), ["é₹"]),
+    (in_font(b"(A) Tj", b"Courier", b"/Encoding <</Differences [65 /g17]>>"), "A font's characters are unknown."),
+    (in_font(b"(A) Tj", b"Symbol", b"/FirstChar 65 /Widths [700]"), "A font's characters are unknown."),
+    (pdf_file(b"<0010 0099> Tj", character_map=UNICODE_MAP), "A font's characters are unknown."),
+    (pdf_file(b"/F7 9 Tf (A) Tj"), "A font's characters are unknown."),
+    # Streams.
+    (pdf_file(b"(A/1) Tj", replaced={100: b"<< /Type /Page /Contents 7 0 R >>", 7: b"[200 0 R]"}), ["A/1"]),
+    (with_content(b"BT /F1 9 Tf (endobj) Tj 0 -12 Td (endstream 5) Tj ET"), ["endobj\nendstream 5"]),
+    (with_content(ONE_ROW + b" % endstream endobj\n" + ONE_ROW), "A stream is shorter than it says."),
+    (with_content(PACKED_TWICE, b"/Filter [/ASCII85Decode /FlateDecode]"), ["A/1 5.00"]),
+    (with_content(ONE_ROW.hex(" ").encode() + b">", b"/Filter /ASCIIHexDecode"), ["A/1 5.00"]),
+    (
+        with_content(zlib.compress(ONE_ROW), b"/Filter /FlateDecode /DecodeParms <</Predictor 12>>"),
+        "A stream can't be decoded.",
+    ),
+    (pdf_file(b" " * 2_000), "A stream inflates to more than 1000 bytes."),
+    # The state of text, and what is no text.
+    (pdf_file(b"(1) Tj (2) Tj 11 0 Td (3) Tj T* 4 Tc (45) Tj 0 Tc T* 50 Tz (67) Tj 9 0 Td (8) Tj"), ["123\n4 5\n67 8"]),
+    (pdf_file(b"40 Tw (A C) Tj 20 0 Td (B) Tj 0 -3 Td 50 0 Td (D) Tj -4 Ts (E) Tj"), ["A B C D\nE"]),
+    (pdf_file(b"ET q /F1 90 Tf 9 Tc Q BT (1) Tj 9 0 Td (2) Tj"), ["1 2"]),
+    (pdf_file(b"% (no) Tj\n/P <</Alt (q) /On true>> BDC (yes) Tj EMC ET BI /W 1 ID (\xff Tj\nEI BT"), ["yes"]),
+    (pdf_file(b"(1,000.00) Tj 5 0 Td (7) Tj"), "Some text is printed over other text."),
+    (pdf_file(b"(open Tj"), "A page's content is malformed."),
+    (pdf_file(b"1 2 3 Td (x) Tj"), "A page's content is malformed."),
+    (pdf_file(b"(x) Tj /X9 Do"), "An object is missing."),
 ]
 
 
@@ -69,14 +130,24 @@ def uploads(contents):
 
 
 def test_pdf_pages_give_their_lines_in_reading_order_or_their_file_gives_a_reason(spark, tmp_path):
-    pages = pdf_page_text(spark, write_tables(tmp_path, pdf_files=uploads(content for content, _ in PDF_CASES)))
+    data_dir = write_tables(tmp_path, pdf_files=uploads(content for content, _ in PDF_CASES))
+    pages = pdf_page_text(spark, data_dir, limits=SizeLimits(pdf_stream=1_000))
     expected = []
     for doc_id, (_, outcome) in enumerate(PDF_CASES):
         if isinstance(outcome, str):
-            expected.append((doc_id, None, None, outcome))
+            expected.append((doc_id, 0, None, outcome))
         else:
             expected += [(doc_id, page_no, text, None) for page_no, text in enumerate(outcome, start=1)]
-    assert rows_of(pages) == expected
+    found = rows_of(pages)
+    assert found == expected, set(found) ^ set(expected)
+
+
+def test_a_page_with_very_many_saved_states_takes_linear_time(spark, tmp_path):
+    drawing = b"q 1 0 0 1 1 1 cm 0 0 9 9 re f Q " * 40_000 + b"q " * 40_000 + b"Q " * 40_000
+    started = time.monotonic()
+    pages = pdf_page_text(spark, write_tables(tmp_path, pdf_files=uploads([with_content(drawing + ONE_ROW)])))
+    assert rows_of(pages) == [(0, 1, "A/1 5.00", None)]
+    assert time.monotonic() - started < 90
 
 
 def test_another_decoder_can_be_plugged_in(spark, tmp_path):
@@ -85,7 +156,7 @@ def test_another_decoder_can_be_plugged_in(spark, tmp_path):
     assert [(*row[:3], bool(row[3])) for row in rows_of(pages)] == [
         (0, 1, "a", False),
         (0, 2, "b", False),
-        (1, None, None, True),
+        (1, 0, None, True),
     ]
 
 
@@ -105,13 +176,16 @@ def test_workbook_cells_are_placed_and_typed(spark, tmp_path):
         other_archive.getvalue(),
         b"PK",
         None,
+        workbook_file([["x" * 9_000]]),
+        workbook_of(['<row><c s="3"><v>59</v></c><c s="3"><v>61</v></c><c s="3"><v>2958465</v></c></row>']),
     ]
-    found = workbook_cell_rows(spark, write_tables(tmp_path, workbook_files=uploads(contents)))
-    assert rows_of(found.drop("sheet_name", "is_hidden", "read_error")) == [
+    data_dir = write_tables(tmp_path, workbook_files=uploads(contents))
+    found = workbook_cell_rows(spark, data_dir, limits=SizeLimits(unzipped_workbook=9_000))
+    assert rows_of(found.drop("sheet_name", "read_error")) == [
         (0, 1, 2, 27, "text", "A & B "),
         (0, 1, 2, 28, "number", "9155.08"),
         (0, 1, 2, 30, "number", "10007654321"),
-        (0, 1, 3, 1, "date", "2025-11-28 18:00:00"),
+        (0, 1, 3, 1, "date", "2025-11-28T18:00:00"),
         (0, 1, 3, 2, "date", "1904-01-02"),
         (0, 1, 3, 3, "boolean", "TRUE"),
         (0, 1, 3, 4, "error", "#N/A"),
@@ -120,9 +194,18 @@ def test_workbook_cells_are_placed_and_typed(spark, tmp_path):
         (1, 1, 1, 3, "text", "Amount"),
         (1, 1, 3, 2, "number", "2.5"),
         (1, 3, 1, 1, "text", "Café"),
-        *((doc_id, *[None] * 5) for doc_id in range(2, 7)),
+        *((doc_id, 0, 0, 0, None, None) for doc_id in range(2, 8)),
+        (8, 1, 1, 1, "date", "1900-02-28"),
+        (8, 1, 1, 2, "date", "1900-03-01"),
+        (8, 1, 1, 3, "date", "9999-12-31"),
+    ]
+    assert [error.split(":")[0] for _, error in rows_of(found.dropna(subset="read_error"), "doc_id", "read_error")] == [
+        *["A part is damaged."] * 2,
+        "The archive is no workbook.",
+        "The file can't be unzipped",
+        "The file is missing.",
+        "The workbook unzips to more than 9000 bytes.",
     ]
-    assert found.where("read_error is not null").count() == 5
 
 
 def test_every_upload_gives_final_rows_or_an_outcome_that_says_why_not(spark, tmp_path, folder):
