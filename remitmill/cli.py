@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from remitmill.extractors.cache import ReplyCache
 from remitmill.extractors.hosted import PROVIDERS, ChatClient, provider_from_environment
 from remitmill.extractors.models import LiveModel
+from remitmill.extractors.throttle import CallLimit
 from remitmill.plans.catalog import all_jobs
 from remitmill.plans.runs import files, stages
 from remitmill.session import build_session
 from remitmill.sinks.run_folder import RunFolder
+from remitmill.sources.limits import USUAL_LIMITS, SizeLimits
 
 RUNS = {
     "plain": stages.plain_run,
@@ -25,19 +27,23 @@ RUNS = {
     "audited": stages.audited_run,
     "limited": stages.limited_run,
     "fallback": stages.run_with_fallback,
+    "hybrid": stages.hybrid_run,
 }
 PREVIEW_ROWS = 5
 
 
 def _extract(options: argparse.Namespace, folder: RunFolder) -> DataFrame:
+    limits = SizeLimits(**{name: getattr(options, f"largest_{name}") for name in vars(USUAL_LIMITS)})
+    reading = {"decoder": options.pdf_decoder, "limits": limits}
     if options.provider is None:
-        return files.extract_by_rules(options.source, options.type, folder, options.pdf_decoder)
+        return files.extract_by_rules(options.source, options.type, folder, **reading)
     provider = PROVIDERS.get(options.provider) or provider_from_environment()
     cache_folder = RunFolder(folder.spark) if options.no_cache else folder
     cache = ReplyCache(folder.spark, cache_folder.path("reply_cache"), options.portion)
-    model = LiveModel.hosted(ChatClient(provider, options.model), cache, folder)
-    model = replace(model, add_preamble=options.run == "fallback")
-    return files.extract_by_model(options.source, options.type, folder, model, RUNS[options.run], options.pdf_decoder)
+    client = ChatClient(provider, options.model)
+    client = replace(client, call_limit=CallLimit(options.calls_in_flight, options.calls_per_minute))
+    model = replace(LiveModel.hosted(client, cache, folder), add_preamble=options.run == "fallback")
+    return files.extract_by_model(options.source, options.type, folder, model, RUNS[options.run], **reading)
 
 
 def _run_job(options: argparse.Namespace, folder: RunFolder) -> DataFrame:
@@ -64,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--run", choices=RUNS, default="plain", help="the kind of model run")
     extract.add_argument("--no-cache", action="store_true", help="ask again even if the output folder holds a reply")
     extract.add_argument("--portion", type=int, default=10_000, help="store the replies after every so many calls")
+    extract.add_argument("--calls-in-flight", type=int, default=4, help="the most calls at once, over all executors")
+    extract.add_argument("--calls-per-minute", type=int, default=500, help="the most calls started within a minute")
+    for name, usual in vars(USUAL_LIMITS).items():
+        explained = f"report a {name.replace('_', ' ')} of more bytes instead of reading it (default: {usual})"
+        extract.add_argument(f"--largest-{name.replace('_', '-')}", type=int, default=usual, help=explained)
     extract.add_argument(
         "--pdf-decoder",
         type=pkgutil.resolve_name,

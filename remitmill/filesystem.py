@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from contextlib import closing
-from urllib.parse import quote
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 # With these options, Spark's readers look at any depth, and go on when a file vanishes or can't be read.
@@ -18,6 +20,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+@contextmanager
+def _for_reading(spark: SparkSession, path: str) -> Iterator[tuple]:
+    """Like ``_locate``, with Java's failures as ``OSError``. Local checksums are off, as they fail on some names."""
+    try:
+        system, location = _locate(spark, path)
+        is_local = is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.LocalFileSystem")
+        yield system.getRawFileSystem() if is_local else system, location
+    except Py4JJavaError as error:
+        raise OSError(error.java_exception.getMessage()) from error
+    except PySparkException as error:
+        raise OSError(str(error)) from error
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as Spark reports the paths of files below it."""
     system, location = _locate(spark, path)
@@ -26,15 +41,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def literal(path: str) -> str:
     """The path for Spark's readers, which would take some characters for wildcards."""
-    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
-
-
-def on_executor(qualified_path: str) -> tuple[FileSystem, str]:
-    """The file system and the plain path under which Python code in a task reaches a ``qualified`` path."""
-    scheme, authority, path = re.fullmatch(r"(?s)([\w.+-]+):(?://([^/]*))?(.*)", qualified_path).groups("")
-    if scheme == "file":
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}{quote(path)}")
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -57,6 +64,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, int | None]]:
+    """The name and size of everything directly inside a folder. A folder's size is None."""
+    with _for_reading(spark, folder) as (system, location):
+        found = system.listStatus(location)
+        return [(entry.getPath().getName(), None if entry.isDirectory() else entry.getLen()) for entry in found]
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one file."""
+    with _for_reading(spark, path) as (system, location), closing(system.open(location)) as file:
+        return bytes(file.readAllBytes())
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

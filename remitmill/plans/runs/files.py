@@ -6,15 +6,19 @@ Every file that is found either gives a document or is listed in the report ``un
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.extractors.models import Model
 from remitmill.functions.layouts import ALL_LAYOUTS
-from remitmill.operators.pages import assemble_documents
+from remitmill.functions.spaced_tables import spaced_entries
+from remitmill.operators.pages import assemble_documents, join_pages
 from remitmill.operators.relational import stack
 from remitmill.operators.sheets import SHEET_KEY, render_sheets
+from remitmill.operators.texts import stray_lines
 from remitmill.plans.documents.texts import settle_texts
 from remitmill.plans.runs import stages
 from remitmill.plans.runs.uploads import settle_worksheets
@@ -22,42 +26,69 @@ from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources import pdf, workbooks
 from remitmill.sources.files import read_texts, scan_files
+from remitmill.sources.limits import USUAL_LIMITS, SizeLimits
 
 INPUT_TYPES = ("pdf", "excel", "text")
 
 
-def _decoded(
-    source: str, pattern: str, folder: RunFolder, decode: Callable[[DataFrame, RunFolder], DataFrame]
+@dataclass(frozen=True)
+class _Reader:
+    """Reads one file, or all of a type below a folder."""
+
+    source: str
+    folder: RunFolder
+    decoder: pdf.Decoder | None
+    limits: SizeLimits
+
+    def cells(self) -> DataFrame:
+        """The cells of all workbooks."""
+        return self._decoded(".xlsx", partial(workbooks.workbook_cells, largest_bytes=self.limits.unzipped_workbook))
+
+    def texts(self, input_type: str, keep_columns: bool = False) -> DataFrame:
+        """One ``text`` per file, or per worksheet. With ``keep_columns``, ``as_printed`` has a file's own spacing."""
+        if input_type == "excel":
+            return render_sheets(workbooks.cell_rows(self.cells()).withColumn("doc_id", F.xxhash64(*SHEET_KEY)))
+        if input_type == "text":
+            texts = read_texts(self.folder.spark, self.source, folder=self.folder, largest_bytes=self.limits.file)
+            return texts.withColumn("as_printed", F.col("text")) if keep_columns else texts
+        settings = {"decoder": self.decoder, "largest_bytes": self.limits.pdf_stream, "keep_columns": keep_columns}
+        pages = self._decoded(".pdf", partial(pdf.page_rows, **settings))
+        texts = assemble_documents(pages.select("doc_id").distinct(), pages)
+        if not keep_columns:
+            return texts
+        layouts = join_pages(pages.withColumn("page_text", F.col("page_layout")))
+        return texts.join(layouts.select("doc_id", F.col("text").alias("as_printed")), "doc_id", "left")
+
+    def _decoded(self, ending: str, decode: Callable[[DataFrame, RunFolder], DataFrame]) -> DataFrame:
+        """Read and decode the files, report those for which either fails, and return what the others hold."""
+        files = scan_files(self.source, ending, self.folder, largest_bytes=self.limits.file)
+        decoded = decode(files.where(F.isnull("read_error")), self.folder.subfolder("decoding"))
+        undecodable = files.select("doc_id", "relative_path").join(decoded.where(F.isnotnull("read_error")), "doc_id")
+        errors = stack(rows.select("relative_path", "read_error") for rows in (files, undecodable))
+        self.folder.report("unreadable_files", errors.dropna())
+        return decoded.where(F.isnull("read_error"))
+
+
+def extract_by_rules(
+    source: str,
+    input_type: str,
+    folder: RunFolder,
+    decoder: pdf.Decoder | None = None,
+    limits: SizeLimits = USUAL_LIMITS,
 ) -> DataFrame:
-    """Read and decode the files, report those for which either fails, and return what the others hold."""
-    files = folder.save("files", scan_files(folder.spark, source, pattern))
-    decoded = decode(files.where(F.isnull("read_error")), folder.subfolder("decoding"))
-    undecodable = files.select("doc_id", "relative_path").join(decoded.where(F.isnotnull("read_error")), "doc_id")
-    errors = stack(rows.select("relative_path", "read_error") for rows in (files, undecodable))
-    folder.report("unreadable_files", errors.dropna())
-    return decoded.where(F.isnull("read_error"))
-
-
-def _cells(source: str, folder: RunFolder) -> DataFrame:
-    return _decoded(source, "*.xlsx", folder, workbooks.workbook_cells)
-
-
-def _texts(source: str, input_type: str, folder: RunFolder, decoder: pdf.Decoder | None) -> DataFrame:
-    """One text per file, or per worksheet."""
-    if input_type == "text":
-        return read_texts(folder.spark, source, folder=folder)
-    if input_type == "excel":
-        return render_sheets(workbooks.cell_rows(_cells(source, folder)).withColumn("doc_id", F.xxhash64(*SHEET_KEY)))
-    pages = _decoded(source, "*.pdf", folder, lambda files, stored_in: pdf.page_rows(files, stored_in, decoder))
-    return assemble_documents(pages.select("doc_id").distinct(), pages)
-
+    """The final rows of one file or of all files of a type below a folder, without any model call.
 
-def extract_by_rules(source: str, input_type: str, folder: RunFolder, decoder: pdf.Decoder | None = None) -> DataFrame:
-    """The final rows of one file or of all files of a type below a folder, without any model call."""
+    A text or PDF in none of the known layouts is searched for tables that are set out by spacing. The report
+    ``stray_lines`` lists the lines in such tables that don't keep to the columns.
+    """
+    reader = _Reader(source, folder, decoder, limits)
     if input_type == "excel":
-        entries = publish_entries(settle_worksheets(_cells(source, folder), folder), folder)
+        entries = publish_entries(settle_worksheets(reader.cells(), folder), folder)
         return stages.deliver(entries, folder, (*SHEET_KEY, "row_no"))
-    return stages.deliver(settle_texts(_texts(source, input_type, folder, decoder), folder, ALL_LAYOUTS), folder)
+    texts = reader.texts(input_type, keep_columns=True)
+    folder.report("stray_lines", stray_lines(texts, "as_printed"))
+    layouts = {**ALL_LAYOUTS, "spaced": lambda _: spaced_entries("as_printed")}
+    return stages.deliver(settle_texts(texts, folder, layouts), folder)
 
 
 def extract_by_model(
@@ -67,6 +98,7 @@ def extract_by_model(
     model: Model,
     run: Callable[[DataFrame, Model, RunFolder], DataFrame] = stages.plain_run,
     decoder: pdf.Decoder | None = None,
+    limits: SizeLimits = USUAL_LIMITS,
 ) -> DataFrame:
     """The result of one of the runs in ``stages`` over the same files. The model sees sheets as aligned text."""
-    return run(_texts(source, input_type, folder, decoder), model, folder)
+    return run(_Reader(source, folder, decoder, limits).texts(input_type), model, folder)

@@ -1,20 +1,20 @@
 """Find files below a folder and read each one whole, so that every file has an outcome.
 
-Spark's own readers silently pass over empty files and names that start with a dot or an underscore. So the executors
-list the folders of each level side by side into a manifest, and then read the files that it names.
+Spark's reader fetches the contents on the executors. But it silently passes over empty and damaged files, and over
+names that start with a dot or an underscore. So the folders are also listed into a manifest, one at a time and through
+the same Hadoop file system, and whatever the reader skipped is then fetched or explained one by one.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections.abc import Iterator
-from fnmatch import fnmatchcase
-from functools import partial
+import posixpath
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill import filesystem
@@ -23,15 +23,14 @@ from remitmill.session import configure
 from remitmill.sinks.run_folder import RunFolder
 
 LARGEST_FILE_BYTES = 256 << 20
-BYTES_PER_TASK = 128 << 20
+# Rows that are made outside the executors are stored whenever they take this much. One without content counts a little.
 BYTES_PER_BATCH = 16 << 20
-# Opening a file takes about as long as reading this much.
-OPENING_BYTES = 64 << 10
-
-LISTING = {"relative_path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_(), "read_error": pa.string()}
-LISTING_SCHEMA = "relative_path string, size_bytes bigint, is_folder boolean, read_error string"
-CONTENTS = {"relative_path": pa.string(), "size_bytes": pa.int64(), "content": pa.binary(), "read_error": pa.string()}
-CONTENTS_SCHEMA = "relative_path string, size_bytes bigint, content binary, read_error string"
+ROW_BYTES = 128
+FILES = pa.schema(
+    {"relative_path": pa.string(), "size_bytes": pa.int64(), "content": pa.binary(), "read_error": pa.string()}
+)
+# The names of folders that Spark's readers enter only if they start there.
+HIDDEN = re.compile(r"(?s)\..*|_(?!metadata|common_metadata)[^=]*|.*\._COPYING_")
 
 
 def id_from_path() -> Column:
@@ -44,96 +43,126 @@ def id_from_name() -> Column:
     return F.regexp_extract("relative_path", r"(?:^|/)(-?\d+)\.[^/]*\z", 1).try_cast("bigint")
 
 
-def _list_folders(root: str, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = filesystem.on_executor(root)
-    for batch in batches:
-        for folder in batch["relative_path"].to_pylist():
-            try:
-                found = [
-                    (f"{folder}/{entry.base_name}".lstrip("/"), entry.size, entry.type == FileType.Directory, None)
-                    for entry in system.get_file_info(FileSelector(f"{base}/{folder}"))
-                    if entry.type == FileType.Directory or fnmatchcase(entry.base_name.lower(), pattern)
-                ]
-            except OSError as error:
-                found = [(folder, None, False, f"The folder can't be listed: {error}")]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(LISTING)))
+def _stored(files: Iterable[dict], folder: RunFolder, name: str) -> DataFrame:
+    """A table of ``FILES`` rows, of which only one batch is held at a time."""
+
+    def write(path: str) -> None:
+        def append(batch: list[dict]) -> None:
+            folder.spark.createDataFrame(pa.Table.from_pylist(batch, FILES)).write.mode("append").parquet(path)
+
+        held, held_bytes = [], 0
+        for file in files:
+            held.append(file)
+            held_bytes += ROW_BYTES + len(file.get("content") or b"")
+            if held_bytes >= BYTES_PER_BATCH:
+                append(held)
+                held, held_bytes = [], 0
+        append(held)
+
+    return folder.spark.read.parquet(folder.write(name, write))
+
 
+def _scan_roots(listed: list[str], unlistable: list[str]) -> list[str]:
+    """The folders from which Spark's reader gets into all that were listed, and into none that can't be."""
+    blocked = {"/".join(parent.parts) for path in unlistable for parent in PurePosixPath(path).parents}
 
-def _read_files(root: str, largest_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = filesystem.on_executor(root)
+    def needs_own_start(path: str) -> bool:
+        return not path or posixpath.dirname(path) in blocked or bool(HIDDEN.fullmatch(posixpath.basename(path)))
 
-    def outcome(file: dict) -> dict:
-        if file["read_error"]:
-            return file
+    return [path for path in listed if path not in blocked and needs_own_start(path)]
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The stored ``manifest`` of the files with one ending below a root, and where Spark's reader starts for them."""
+
+    root: str
+    ending: str
+    starts: list[str]
+    manifest: DataFrame
+
+    @classmethod
+    def of(cls, path: str, ending: str, folder: RunFolder) -> Listing:
+        """One file, or all at any depth whose names end like that, case ignored. An unlistable folder gets an error."""
+        spark, listed, unlistable = configure(folder.spark), [], []
+        if not filesystem.exists(spark, path):
+            raise FileNotFoundError(path)
+        root, size = filesystem.qualified(spark, path).rstrip("/"), filesystem.file_size(spark, path)
+        if size is not None:
+            root, _, name = root.rpartition("/")
+            return cls(root, "", [name], _stored([{"relative_path": name, "size_bytes": size}], folder, "manifest"))
+
+        def walk(below: str) -> Iterator[dict]:
+            try:
+                entries = filesystem.list_entries(spark, f"{root}/{below}")
+            except OSError as error:
+                unlistable.append(below)
+                yield {"relative_path": below, "read_error": f"The folder can't be listed: {error}"}
+                return
+            listed.append(below)
+            for name, size_bytes in entries:
+                if size_bytes is None:
+                    yield from walk(posixpath.join(below, name))
+                elif name.lower().endswith(ending):
+                    yield {"relative_path": posixpath.join(below, name), "size_bytes": size_bytes}
+
+        manifest = _stored(walk(""), folder, "manifest")
+        return cls(root, ending, _scan_roots(listed, unlistable), manifest)
+
+    def read(self, folder: RunFolder, largest_bytes: int, only: DataFrame | None = None) -> DataFrame:
+        """The stored ``FILES`` rows, with each file's ``content`` or its ``read_error``; ``only`` may name some."""
+
+        def wanted(files: DataFrame) -> DataFrame:
+            return files if only is None else files.join(only, "relative_path", "left_semi")
+
+        scanned = folder.save("files", wanted(self._scanned(folder.spark, largest_bytes)))
+        skipped = wanted(self.manifest).join(scanned, "relative_path", "left_anti").toLocalIterator()
+        fetched = (file.asDict() | self._outcome(folder.spark, file, largest_bytes) for file in skipped)
+        return stack([scanned, _stored(fetched, folder, "skipped_files")])
+
+    def _scanned(self, spark: SparkSession, largest_bytes: int) -> DataFrame:
+        if not self.starts:
+            return self.manifest.limit(0)
+        any_case = "*" + re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", self.ending)
+        reader = spark.read.format("binaryFile").options(**filesystem.SCAN_OPTIONS, pathGlobFilter=any_case)
+        files = reader.load([filesystem.literal(f"{self.root}/{start}") for start in self.starts])
+        relative_path = F.substr("path", F.lit(len(self.root) + 2))
+        in_bounds = files.where(F.col("length").between(1, largest_bytes))
+        return in_bounds.select(relative_path.alias("relative_path"), F.col("length").alias("size_bytes"), "content")
+
+    def _outcome(self, spark: SparkSession, file: Row, largest_bytes: int) -> dict:
+        if file.read_error or not file.size_bytes:
+            return {"read_error": file.read_error or "The file is empty."}
+        if file.size_bytes > largest_bytes:
+            return {"read_error": f"The file has more than {largest_bytes} bytes."}
         try:
-            with system.open_input_file(f"{base}/{file['relative_path']}") as opened:
-                if opened.size() > largest_bytes:
-                    return file | {"read_error": f"The file has more than {largest_bytes} bytes."}
-                return file | ({"content": opened.read()} if opened.size() else {"read_error": "The file is empty."})
-        except OSError as error:
-            return file | {"read_error": f"The file can't be read: {error}"}
-
-    read, held_bytes = [], 0
-    for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        read.append(outcome(file))
-        held_bytes += OPENING_BYTES + len(read[-1].get("content", b""))
-        if held_bytes >= BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(read, pa.schema(CONTENTS))
-            read, held_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(read, pa.schema(CONTENTS))
-
-
-def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The stored manifest ``relative_path, size_bytes, read_error`` of the files at any depth below a folder.
-
-    Their names must match the lower-case pattern, case ignored. A folder that can't be listed has a row with an error.
-    """
-    list_level = partial(_list_folders, filesystem.qualified(spark, root), pattern)
-    folders, levels, scratch = spark.range(0, 1, 1, 1).select(F.lit("").alias("relative_path")), [], RunFolder(spark)
-    for depth in itertools.count():
-        listed = folders.mapInArrow(list_level, LISTING_SCHEMA)
-        level, goes_deeper = scratch.save_and_check(f"level_{depth}", listed, F.col("is_folder"))
-        levels.append(level.where(~F.col("is_folder")).drop("is_folder"))
-        if not goes_deeper:
-            return stack(levels)
-        folders = level.where("is_folder").repartition(spark.sparkContext.defaultParallelism, "relative_path")
-
-
-def read_listed(manifest: DataFrame, root: str, largest_bytes: int = LARGEST_FILE_BYTES) -> DataFrame:
-    """The manifest with each file's ``content``, or the ``read_error`` of one that is gone, empty or too large."""
-    spark = manifest.sparkSession
-    work = manifest.agg(F.sum(F.coalesce("size_bytes", F.lit(0)) + OPENING_BYTES)).first()[0] or 1
-    tasks = max(math.ceil(work / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-    read = partial(_read_files, filesystem.qualified(spark, root), largest_bytes)
-    return manifest.repartition(tasks, "relative_path").mapInArrow(read, CONTENTS_SCHEMA)
+            return {"content": filesystem.read_bytes(spark, f"{self.root}/{file.relative_path}")}
+        except OSError as failure:
+            return {"read_error": f"The file can't be read: {failure}"}
 
 
 def scan_files(
-    spark: SparkSession, path: str, pattern: str, doc_id: Column | None = None, largest_bytes: int = LARGEST_FILE_BYTES
+    path: str, ending: str, folder: RunFolder, doc_id: Column | None = None, largest_bytes: int = LARGEST_FILE_BYTES
 ) -> DataFrame:
-    """``doc_id, relative_path, size_bytes, content, read_error`` of one file, or of all below a folder that match."""
-    if not filesystem.exists(configure(spark), path):
-        raise FileNotFoundError(path)
-    root, size = filesystem.qualified(spark, path), filesystem.file_size(spark, path)
-    if size is None:
-        manifest = list_files(spark, root, pattern)
-    else:
-        root, _, name = root.rpartition("/")
-        manifest = spark.createDataFrame([(name, size, False, None)], LISTING_SCHEMA).drop("is_folder")
-    files = read_listed(manifest, root, largest_bytes)
+    """``doc_id, relative_path, size_bytes, content, read_error`` of one file, or of all with an ending in a folder."""
+    files = Listing.of(path, ending, folder).read(folder, largest_bytes)
     return files.select((id_from_path() if doc_id is None else doc_id).alias("doc_id"), "*")
 
 
 def readable(files: DataFrame, folder: RunFolder) -> DataFrame:
-    """Store scanned files, list those with an error in the report ``unreadable_files``, and return the others."""
-    stored = folder.save("files", files)
-    folder.report("unreadable_files", stored.where(F.isnotnull("read_error")).select("relative_path", "read_error"))
-    return stored.where(F.isnull("read_error")).drop("read_error")
+    """List the files with an error in the report ``unreadable_files``, and return the others."""
+    folder.report("unreadable_files", files.where(F.isnotnull("read_error")).select("relative_path", "read_error"))
+    return files.where(F.isnull("read_error")).drop("read_error")
 
 
 def read_texts(
-    spark: SparkSession, path: str, doc_id: Column | None = None, folder: RunFolder | None = None
+    spark: SparkSession,
+    path: str,
+    doc_id: Column | None = None,
+    folder: RunFolder | None = None,
+    largest_bytes: int = LARGEST_FILE_BYTES,
 ) -> DataFrame:
     """Each ``readable`` ``*.txt`` file with its ``text``, exactly as written. Bytes that aren't UTF-8 become U+FFFD."""
-    files = readable(scan_files(spark, path, "*.txt", doc_id), folder or RunFolder(spark))
+    folder = folder or RunFolder(spark)
+    files = readable(scan_files(path, ".txt", folder, doc_id, largest_bytes), folder)
     return files.withColumn("text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")

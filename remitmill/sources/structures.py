@@ -9,7 +9,7 @@ from remitmill import filesystem
 from remitmill.operators.relational import attach, stack
 from remitmill.schemas import FINANCIAL_ENTRIES_TYPE, GLOBAL_METADATA_TYPE, HEADER_TYPE
 from remitmill.sinks.run_folder import RunFolder
-from remitmill.sources.files import LARGEST_FILE_BYTES, list_files, read_listed
+from remitmill.sources.files import LARGEST_FILE_BYTES, Listing
 
 STRUCTURE_FIELDS = (
     f"doc_id bigint, metadata {HEADER_TYPE},"
@@ -34,8 +34,8 @@ def _by_line(path: str, folder: RunFolder) -> DataFrame:
     options = filesystem.SCAN_OPTIONS | {"pathGlobFilter": "*.json", "columnNameOfCorruptRecord": "bad_line"}
     lines = folder.spark.read.options(**options).json(filesystem.literal(path), f"{STRUCTURE_FIELDS}, bad_line string")
     file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    root = filesystem.qualified(folder.spark, path)
-    below_root = F.substr(F.regexp_replace(file, "^file:/+", "file:/"), F.lit(len(root) + 2))
+    root = filesystem.qualified(folder.spark, path).rstrip("/")
+    below_root = F.substr(F.regexp_replace(file, "^([^:/]+):///", "$1:/"), F.lit(len(root) + 2))
     located = lines.withColumns({"relative_path": below_root, "doc_id": F.when(F.isnull("bad_line"), F.col("doc_id"))})
     return folder.save("reloaded_lines", located.drop("bad_line"))
 
@@ -55,13 +55,14 @@ def read_structures(path: str, folder: RunFolder, largest_whole_bytes: int = LAR
     """
     lines = _by_line(path, folder)
     counts = lines.groupBy("relative_path").agg(F.count_if(F.isnull("doc_id")).alias("bad_lines"))
-    manifest = list_files(folder.spark, path, "*.json").where(~F.col("size_bytes").eqNullSafe(0))
+    listing = Listing.of(path, ".json", folder)
+    manifest = listing.manifest.drop("content").where(~F.col("size_bytes").eqNullSafe(0))
     judged = manifest.join(counts, "relative_path", "left").where(~F.col("bad_lines").eqNullSafe(0))
     may_span_lines = ~F.col("bad_lines").eqNullSafe(1)
     suspects, any_spanning = folder.save_and_check("suspect_files", judged, may_span_lines)
 
     if any_spanning:
-        files = read_listed(suspects.where(may_span_lines).drop("bad_lines"), path, largest_whole_bytes)
+        files = listing.read(folder, largest_whole_bytes, only=suspects.where(may_span_lines))
         parsed = files.select("relative_path", _objects_in(F.col("content")).alias("objects"))
         whole = folder.save("reloaded_files", parsed).where(F.forall("objects", lambda saved: saved.doc_id.isNotNull()))
         suspects = suspects.join(whole, "relative_path", "left_anti")

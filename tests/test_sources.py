@@ -5,6 +5,7 @@ from email.message import EmailMessage
 
 import pytest
 
+from remitmill import filesystem
 from remitmill.functions.markup import html_text
 from remitmill.sources import files, mail
 from remitmill.sources.structures import read_structures
@@ -40,9 +41,11 @@ def test_an_empty_folder_gives_no_rows_in_the_same_columns(spark, tmp_path):
 def test_every_listed_file_is_either_read_or_reported(spark, tmp_path, folder):
     good = {"a.txt": b"a", "_b.txt": b"b", "_may/c.txt": b"c", ".old/.d:1.TXT": b"caf\xe9"}
     bad = {"zero.txt": b"", "large.txt": b"x" * 101, "gone.txt": b"soon"}
-    scanned = files.scan_files(spark, put_files(tmp_path / "in", good | bad), "*.txt", largest_bytes=100)
+    listing = files.Listing.of(put_files(tmp_path / "in", good | bad), ".txt", folder)
     (tmp_path / "in" / "gone.txt").unlink()
-    assert dict(rows_of(files.readable(scanned, folder), "relative_path", "content")) == good
+    scanned = listing.read(folder, largest_bytes=100)
+    assert rows_of(files.readable(scanned, folder), "relative_path", "content") == sorted(good.items())
+    assert rows_of(spark.read.parquet(folder.current("files")), "relative_path") == [("_may/c.txt",), ("a.txt",)]
     assert {path: record["read_error"].split(":")[0] for path, record in reported(folder).items()} == {
         "zero.txt": "The file is empty.",
         "large.txt": "The file has more than 100 bytes.",
@@ -50,6 +53,33 @@ def test_every_listed_file_is_either_read_or_reported(spark, tmp_path, folder):
     }
 
 
+def test_files_are_read_on_a_mount_that_only_hadoop_knows(spark, tmp_path, folder):
+    saved = {"doc_id": 1, "table_data": {"financial_entries": [{"Amount": "5"}]}}
+    contents = {"a b/1.txt": b"one", "_2.txt": b"two", "3.txt": b"", "4.txt": b"too long"}
+    contents |= {"a b/indented.json": json.dumps(saved, indent=1).encode(), "line.json": b'{"doc_id": 2}'}
+    put_files(tmp_path / "in", contents)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.advices.link./inbox", (tmp_path / "in").as_uri())
+
+    texts = files.read_texts(spark, "viewfs://advices/inbox", folder=folder, largest_bytes=5)
+    assert rows_of(texts, "relative_path", "text") == [("_2.txt", "two"), ("a b/1.txt", "one")]
+    assert set(reported(folder)) == {"3.txt", "4.txt"}
+    assert rows_of(read_structures("viewfs://advices/inbox", folder), "doc_id") == [(1,), (2,)]
+    assert reported(folder) == {}
+
+
+def test_a_folder_that_cannot_be_listed_is_reported_and_hides_no_other(spark, tmp_path, folder, monkeypatch):
+    def list_entries(session, path):
+        if path.endswith("locked"):
+            raise OSError("permission denied")
+        return listed_as_usual(session, path)
+
+    listed_as_usual = filesystem.list_entries
+    monkeypatch.setattr(filesystem, "list_entries", list_entries)
+    root = put_files(tmp_path / "in", {"1.txt": b"1", "a/locked/2.txt": b"2", "a/open/3.txt": b"3", "b/c/4.txt": b"4"})
+    assert rows_of(files.read_texts(spark, root, folder=folder), "text") == [("1",), ("3",), ("4",)]
+    assert set(reported(folder)) == {"a/locked"}
+
+
 def test_every_part_of_a_message_gets_a_kind_or_an_error():
     message = EmailMessage()
     message["From"] = "Payables <pay@sample.example>"
