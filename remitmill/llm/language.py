@@ -55,15 +55,27 @@ COUNTRY_SUFFIXES = {
     "zh": ("cn", "tw"),
 }
 
-NOT_CONTENT = (
-    r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^<>]*+>|&#?\w{1,10};"
+# What follows the name in an opening tag that doesn't close itself.
+OPENED = r"(?=[\s>])[^<>]*+(?<!/)>"
+NOT_CONTENT = "(?is)" + "|".join(
+    (
+        rf"<(script|style){OPENED}.*?(?:</\1(?=[\s/>])[^<>]*+>|\z)",
+        # The search for the closing tag ends at the next tag of that name, so unclosed ones cost linear time.
+        rf"<(nav|footer|aside){OPENED}(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>",
+        r"<!--(?:-?>|.*?(?:--!?>|\z))",
+        r"<[a-z/!?][^<>]*+>",
+        r"&#?\w{1,10};",
+    )
 )
 ROOT_LANGUAGE = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 META_LANGUAGE = r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 
 
 def content_text(html: Column | str) -> Column:
-    """A page without its tags, entities, comments, scripts, styles, navigation, asides and footers."""
+    """A page without its tags, entities, comments, scripts, styles, navigation, asides and footers.
+
+    As in a browser, a script, style or comment that never ends hides what follows. Other unclosed elements don't.
+    """
     return F.regexp_replace(html, NOT_CONTENT, " ")
 
 

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,47 @@ def test_markup_gives_its_text_and_its_declared_language(spark):
     ]
 
 
+def test_custom_self_closing_and_unclosed_elements_hide_no_text(spark):
+    pages = {
+        "<nav-bar>m</nav-bar><p>text": "m text",
+        "<svg><style/><style a='b' /></svg><script-box>text": "text",
+        "<aside>note<p>text<footer>end</FOOTER >": "note text",
+        "<nav>outer<nav id=a><a>inner</a></nav>text<!-->more": "outer text more",
+        "<aside>" * 100_000 + "text": "text",
+        "<nav>" + "<b>menu</b>" * 100_000 + "</nav>text": "text",
+    }
+    assert [" ".join(text.split()) for text in evaluate(spark, content_text, pages)] == list(pages.values())
+
+
+def posteriors_by_hand(pages):
+    """For pages ``host, tag, log-likelihoods`` in German and English, each judged by sums over all the others."""
+    likelihoods = [np.exp(logs) for *_, logs in pages]
+    beliefs = np.array([found / found.sum() if found.min() < 1 else 0 * found for found in likelihoods])
+    keys = [(host.split(".")[-1], host.split(".", 1)[1], host, tag) for host, tag, _ in pages]
+    for number, (suffix, *_, tag) in enumerate(keys):
+        others = [at for at in range(len(pages)) if at != number]
+        *levels, tagged = (sum(beliefs[at] for at in others if keys[at][k] == keys[number][k]) for k in range(4))
+        corpus = beliefs[others].sum(axis=0)
+        prior = 0.3 * (corpus + 1) / (corpus + 1).sum() + 0.7 * np.array([suffix == "de", suffix == "uk"])
+        for mass in levels:
+            prior = mass + 10 * prior / prior.sum()
+        by_tag = (tagged + 10 * np.where([tag == "de", tag == "en"], 0.9, 0.05)) / (corpus + 10) if tag else 1
+        fused = likelihoods[number] * prior * by_tag
+        yield fused / fused.sum()
+
+
+def test_short_pages_get_the_posteriors_of_a_plain_calculation(spark, model):
+    chooser = random.Random(2)
+    hosts = [f"{name}.{site}.{suffix}" for name in "ab" for site in ("kiosk", "mall") for suffix in ("com", "de", "uk")]
+    words = [*(ENGLISH + GERMAN).split(), *"dent", "in", "", "1"]
+    drawn = [(chooser.choice(hosts), chooser.choice([None, "de", "en"]), chooser.choice(words)) for _ in range(150)]
+    logs = evaluate(spark, model.log_likelihoods, [word for *_, word in drawn])
+    expected = posteriors_by_hand([(host, tag, found) for (host, tag, _), found in zip(drawn, logs, strict=True)])
+    found = identified(spark, model, [(f"http://{host}/", page(word, tag)) for host, tag, word in drawn])
+    assert [row[1:] for row in found] == [(model.languages[p.argmax()], pytest.approx(p.max())) for p in expected]
+    assert any(text_lang not in (None, lang) for text_lang, lang, _ in found)
+
+
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark, model):
     background = [("http://a.kiosk.com/", page(GERMAN, "de"))] * 40 + [("http://news.org/", page(ENGLISH, "en"))] * 80
     background += [("http://intl.kiosk.com/", page(ENGLISH, "en"))] * 15 + [("http://mall.com/", page(ENGLISH))] * 60
