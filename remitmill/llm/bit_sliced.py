@@ -13,40 +13,38 @@ import math
 import operator
 from collections import defaultdict
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitmill.llm.batches import MEGABYTE, padded_matrix
 from remitmill.sinks.run_folder import RunFolder
 
-BLOCKS = "block long, vec_ids array<long>, lowest array<long>, depth long, slices binary"
-HITS = "query_id long, vec_id long, score long"
-LARGEST_COMPONENT = float(1 << 62)
-LONG = np.iinfo(np.int64)
+BLOCKS = "block long, vec_ids array<long>, lowest array<double>, depth long, slices binary"
+HITS = "query_id long, vec_id long, sort_key binary, digits string"
+# Quantized components below this size, and their differences, fit machine integers. Others are *wide*.
+NARROW = float(1 << 62)
 
 
-def quantize(embeddings: DataFrame, scale: float = 256) -> DataFrame:
-    """From ``vec_id, embedding``, rows ``vec_id, vector`` in which each component x is floor(scale * x).
+def finite_vectors(embeddings: DataFrame) -> DataFrame:
+    """From ``vec_id, embedding``, the rows ``vec_id, vector`` that take part in a search, whatever their size.
 
-    Rows take no part if the id or the vector is null, or if a component is null, not finite or 2 ** 62 or more
-    in size once scaled. Of rows that share an id, the greatest vector counts. Other columns are ignored.
+    Rows take no part if the id or the vector is null, or if a component is null or not finite. Of rows that share
+    an id, the greatest vector counts. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    usable = F.isnotnull("vec_id") & F.forall(scaled, lambda component: F.abs(component) < LARGEST_COMPONENT)
-    vector = F.transform(scaled, lambda component: F.floor(component))
+    usable = F.isnotnull("vec_id") & F.forall("embedding", lambda component: F.abs(component) < math.inf)
     by_id = embeddings.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.max(vector).alias("vector"))
+    return by_id.agg(F.max("embedding").alias("vector"))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """One row per vector, the shorter ones filled up with zeros."""
-    lists = vectors.combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return matrix
+def quantize(values: np.ndarray, scale: int) -> np.ndarray:
+    """floor(scale * x) for every x: as machine integers, or as Python's unbounded ones if any is wide."""
+    if np.abs(values).max(initial=0) < NARROW / scale:
+        return np.floor(values * scale).astype(np.int64)
+    return np.frompyfunc(lambda value: math.floor(Fraction(value) * scale), 1, 1)(values)
 
 
 def _bitmaps(bits: np.ndarray) -> np.ndarray:
@@ -60,20 +58,20 @@ def _rows_in(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool))
 
 
-def _slice_block(rows: pa.Table) -> pa.Table:
+def _slice_block(rows: pa.Table, scale: int) -> pa.Table:
     """The index of one block. Components are stored above their dimension's lowest, and rows in the order of ids."""
     rows = rows.sort_by("vec_id")
-    vectors = _matrix(rows["vector"])
+    vectors = padded_matrix(rows["vector"])
     lowest = vectors.min(axis=0)
-    raised = (vectors - lowest).T
+    quantized = quantize(vectors, scale)
+    raised = (quantized - quantized.min(axis=0)).T
     depth = int(raised.max(initial=1)).bit_length()
     slices = np.stack([_bitmaps(raised >> digit & 1) for digit in range(depth)])
-    lists = pa.list_(pa.int64())
     return pa.table(
         {
             "block": rows["block"][:1],
-            "vec_ids": pa.array([rows["vec_id"].to_numpy()], lists),
-            "lowest": pa.array([lowest], lists),
+            "vec_ids": pa.array([rows["vec_id"].to_numpy()], pa.list_(pa.int64())),
+            "lowest": pa.array([lowest], pa.list_(pa.float64())),
             "depth": [depth],
             "slices": [slices.tobytes()],
         }
@@ -119,29 +117,37 @@ def top_rows(slices: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate((certain, _rows_in(boundary)[: k - len(certain)]))
 
 
-def _search_block(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+def _sort_key(score: int) -> bytes:
+    """Bytes that sort as the integers do, however large: the signed length, and then the two's complement."""
+    length = score.bit_length() // 8 + 1
+    return (0x8000 + (length if score >= 0 else -length)).to_bytes(2, "big") + score.to_bytes(length, "big", signed=True)
+
+
+def _search_block(index: pa.Table, queries: pa.Table, k: int, scale: int) -> pa.Table:
     hits = []
     if index.num_rows and queries.num_rows:
         (block,) = index.to_pylist()
-        vec_ids, lowest, depth = np.array(block["vec_ids"]), block["lowest"], block["depth"]
+        vec_ids, depth = np.array(block["vec_ids"]), block["depth"]
+        lowest = quantize(np.array(block["lowest"]), scale).tolist()
         width = len(lowest)
         plain = np.frombuffer(block["slices"], np.uint64).reshape(depth, width, math.ceil(len(vec_ids) / 64))
         # A negative weight multiplies the attribute's complement, which shifts all scores of the block alike.
         slices = np.concatenate((plain, ~plain), axis=1)
-        for query_id, weights in zip(queries["vec_id"].to_pylist(), _matrix(queries["vector"])[:, :width], strict=True):
+        for query_id, vector in zip(queries["vec_id"].to_pylist(), padded_matrix(queries["vector"]), strict=True):
+            weights = quantize(vector[:width], scale)
             sums = weighted_sum(slices, np.arange(len(weights)) + width * (weights < 0), np.abs(weights))
             complemented = sum(weights[weights < 0].tolist())
             shift = sum(map(operator.mul, weights.tolist(), lowest)) + (2**depth - 1) * complemented
             for row in top_rows(sums, _bitmaps(vec_ids != query_id), k).tolist():
                 digits = np.packbits(sums[:, row // 64] >> row % 64 & 1, bitorder="little")
                 score = int.from_bytes(digits.tobytes(), "little") + shift
-                hits.append((query_id, vec_ids[row], min(max(score, LONG.min), LONG.max)))
-    return pa.table(list(np.array(hits, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
+                hits.append((query_id, vec_ids[row], _sort_key(score), str(score)))
+    fields = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "sort_key": pa.binary(), "digits": pa.string()})
+    return pa.Table.from_struct_array(pa.array(hits, fields))
 
 
-def _dealt(vectors: DataFrame, name: str, rows_per_block: int) -> tuple[DataFrame, int]:
-    n_blocks = max(1, math.ceil(vectors.count() / rows_per_block))
-    return vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias(name)), n_blocks
+def _one_of(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(max(n_blocks, 1)))
 
 
 def _to_each(rows: DataFrame, name: str, n_blocks: int) -> DataFrame:
@@ -150,33 +156,55 @@ def _to_each(rows: DataFrame, name: str, n_blocks: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class BitSlicedIndex:
-    """A stored table with the columns of ``BLOCKS``, and the number of blocks into which rows were dealt."""
+    """A stored table with the columns of ``BLOCKS``, the number of blocks, and the scale of the quantization."""
 
     blocks: DataFrame
     n_blocks: int
+    scale: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, rows_per_block: int = 16_384, folder: RunFolder | None = None) -> BitSlicedIndex:
-        """Index every row that ``quantize`` returned. Ids pick the block, so equal vectors don't crowd one."""
-        folder = folder or RunFolder(vectors.sparkSession)
-        dealt, n_blocks = _dealt(vectors, "block", rows_per_block)
-        return cls(folder.save("bit_slices", dealt.groupBy("block").applyInArrow(_slice_block, BLOCKS)), n_blocks)
-
-    def search(self, queries: DataFrame, k: int, queries_per_block: int = 512) -> DataFrame:
-        """``query_id, rank, vec_id, score``: the k highest inner products of each quantized query, or all if fewer.
-
-        The row with the query's own id is no candidate. Ties go to the smaller id. Components that a shorter or
-        empty vector lacks count as 0, and a score beyond 64 bits is returned as the nearest that fits.
-        An empty index or no queries give no rows.
+    def build(
+        cls, vectors: DataFrame, rows_per_block: int = 16_384, fraction_bits: int = 8, folder: RunFolder | None = None
+    ) -> BitSlicedIndex:
+        """Index every row of ``finite_vectors``, with each component x as floor(2 ** fraction_bits * x).
+
+        Ids pick the block, so equal vectors don't crowd one. Wide vectors need many slices, and get blocks of their own.
+        """
+        folder, scale = folder or RunFolder(vectors.sparkSession), 1 << fraction_bits
+        is_wide = F.exists("vector", lambda component: F.abs(component) >= NARROW / scale)
+        sizes = vectors.agg(F.greatest(F.count_if(~is_wide), F.lit(1)), F.count_if(is_wide)).first()
+        n_narrow, n_wide = (math.ceil(size / rows_per_block) for size in sizes)
+        dealt = vectors.withColumn("block", F.when(is_wide, n_narrow + _one_of(n_wide)).otherwise(_one_of(n_narrow)))
+        blocks = dealt.groupBy("block").applyInArrow(lambda rows: _slice_block(rows, scale), BLOCKS)
+        return cls(folder.save("bit_slices", blocks), n_narrow + n_wide, scale)
+
+    def search(
+        self, queries: DataFrame, k: int, query_block_bytes: int = 8 * MEGABYTE, score_type: str = "long"
+    ) -> DataFrame:
+        """``query_id, rank, vec_id, score``: the k highest inner products of each query, or all if there are fewer.
+
+        Queries are rows of ``finite_vectors``. The row with the query's own id is no candidate. Ties go to the smaller
+        id. Components that a shorter or empty vector lacks count as 0. An empty index or no queries give no rows.
+
+        Scores are ranked exactly at any size. If one that is returned doesn't fit ``score_type``, the search fails
+        and names it; the type ``string`` holds them all.
         """
-        dealt, n_query_blocks = _dealt(queries, "query_block", queries_per_block)
+        # The index is shuffled once per block of queries, so there are only as many as memory or idle cores call for.
+        n_bytes = queries.agg(F.sum(8 * (F.size("vector") + 1))).first()[0] or 0
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_query_blocks = math.ceil(max(n_bytes / query_block_bytes, 2 * cores / self.n_blocks))
+        dealt = queries.select("vec_id", "vector", _one_of(n_query_blocks).alias("query_block"))
         # A tile is little data and much work, so the number of tasks follows the tiles and not their bytes.
-        n_tasks = min(self.n_blocks * n_query_blocks, 100_000)
+        n_tasks, scale = min(self.n_blocks * n_query_blocks, 100_000), self.scale
         index_tiles, query_tiles = (
             side.repartition(n_tasks, "block", "query_block").groupBy("block", "query_block")
             for side in (_to_each(self.blocks, "query_block", n_query_blocks), _to_each(dealt, "block", self.n_blocks))
         )
-        hits = index_tiles.cogroup(query_tiles).applyInArrow(lambda block, asked: _search_block(block, asked, k), HITS)
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        tiles = index_tiles.cogroup(query_tiles)
+        hits = tiles.applyInArrow(lambda block, asked: _search_block(block, asked, k, scale), HITS)
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("sort_key"), "vec_id")
+        best = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+        complaint = f"The score %s of query %d doesn't fit a {score_type}; search with score_type='string'."
+        overflow = F.raise_error(F.format_string(complaint, "digits", "query_id"))
+        score = F.coalesce(F.col("digits").try_cast(score_type), overflow)
+        return best.select("query_id", "rank", "vec_id", score.alias("score"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.functions.strings import or_empty
-from remitmill.llm.bit_sliced import BitSlicedIndex, quantize
+from remitmill.llm.bit_sliced import BitSlicedIndex, finite_vectors
 from remitmill.llm.boilerplate import remove_boilerplate
 from remitmill.llm.byte_bpe import ByteBpe
 from remitmill.llm.divergence import source_divergences
@@ -137,7 +137,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest integer inner product."""
     folder = RunFolder(spark)
-    vectors = folder.save("vectors", quantize(read_corpus(spark, data_dir, "embeddings")))
+    vectors = folder.save("vectors", finite_vectors(read_corpus(spark, data_dir, "embeddings")))
     index = BitSlicedIndex.build(vectors, folder=folder)
     return index.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 

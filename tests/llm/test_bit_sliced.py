@@ -1,10 +1,11 @@
 import math
 import operator
 import random
+from fractions import Fraction
 
 import pytest
 
-from remitmill.llm.bit_sliced import BitSlicedIndex, quantize
+from remitmill.llm.bit_sliced import BitSlicedIndex, finite_vectors
 from remitmill.llm.queries import exact_neighbours
 from tests.llm.support import assert_matches_sql, plan_of, with_clashing
 from tests.support import frame, rows_of
@@ -12,14 +13,13 @@ from tests.support import frame, rows_of
 SCHEMA = "vec_id long, embedding array<double>"
 
 
-def search_all(spark, rows, k, **block_sizes):
-    vectors = quantize(with_clashing(frame(spark, SCHEMA, rows), "vector", "block", "score", "rank"))
-    index = BitSlicedIndex.build(vectors, block_sizes.get("rows_per_block", 100))
-    return index.search(vectors, k, block_sizes.get("queries_per_block", 100))
+def search_all(spark, rows, k, rows_per_block=100, **options):
+    vectors = finite_vectors(with_clashing(frame(spark, SCHEMA, rows), "vector", "block", "score", "rank"))
+    return BitSlicedIndex.build(vectors, rows_per_block).search(vectors, k, **options)
 
 
 def by_brute_force(rows, k):
-    vectors = {vec_id: [math.floor(256 * component) for component in vector] for vec_id, vector in rows}
+    vectors = {vec_id: [math.floor(256 * Fraction(component)) for component in vector] for vec_id, vector in rows}
     hits = []
     for query_id, query in sorted(vectors.items()):
         scored = sorted(
@@ -34,19 +34,34 @@ def test_blocks_together_find_what_brute_force_finds(spark, spread):
     chooser = random.Random(spread)
     rows = [(vec_id, [chooser.uniform(-spread, spread) for _ in range(7)]) for vec_id in range(-20, 200)]
     rows += [(vec_id, rows[0][1]) for vec_id in range(200, 310)]
-    assert rows_of(search_all(spark, rows, 5, rows_per_block=130, queries_per_block=200)) == by_brute_force(rows, 5)
+    assert rows_of(search_all(spark, rows, 5, rows_per_block=130, query_block_bytes=2_000)) == by_brute_force(rows, 5)
 
 
 def test_unusable_vectors_take_no_part_and_short_ones_count_as_filled_with_zeros(spark):
     usable = [(1, [1.0, -0.001, 2.0]), (2, [0.5]), (3, []), (4, [0.0, 0.0, 0.0]), (5, [-1.0, 3.0])]
-    unusable = [(6, None), (7, [None]), (8, [math.nan]), (9, [1.0, -math.inf]), (10, [1e30]), (None, [1.0])]
+    unusable = [(6, None), (7, [None]), (8, [math.nan]), (9, [1.0, -math.inf]), (None, [1.0])]
     repeated = [usable[0], (5, [-2.0, 9.0])]
     assert rows_of(search_all(spark, usable + unusable + repeated, 9, rows_per_block=2)) == by_brute_force(usable, 9)
 
 
-def test_a_score_beyond_64_bits_is_the_nearest_that_fits(spark):
-    found = rows_of(search_all(spark, [(1, [1e12]), (2, [1e12]), (3, [-1e12]), (4, [1.0])], 3).where("query_id = 1"))
-    assert found == [(1, 1, 2, 2**63 - 1), (1, 2, 4, 256 * 256 * 10**12), (1, 3, 3, -(2**63))]
+def test_a_huge_component_does_not_keep_a_vector_from_being_found(spark):
+    rows = [(1, [1.0, 0.0]), (2, [9.0, 2e16]), (3, [2.0, 0.0])]
+    found = rows_of(search_all(spark, rows, 2))
+    assert found[0] == (1, 1, 2, 9 * 256 * 256) and found == by_brute_force(rows, 2)
+
+
+def test_scores_of_any_size_are_ranked_exactly(spark):
+    sizes = [1.0, -0.5, 1e12, 1e12 + 1, -1e12, 3e38, -3e38, 1.7e308]
+    rows = [(vec_id, [size, vec_id / 3]) for vec_id, size in enumerate(sizes)]
+    found = rows_of(search_all(spark, rows, 5, rows_per_block=3, score_type="string"))
+    assert found == [(*hit, str(score)) for *hit, score in by_brute_force(rows, 5)]
+
+
+def test_only_a_returned_score_must_fit_its_type(spark):
+    rows = [(1, [1e12]), (2, [-1e12]), (3, [0.0])]
+    assert rows_of(search_all(spark, rows, 1)) == by_brute_force(rows, 1)
+    with pytest.raises(Exception, match="doesn't fit a long"):
+        search_all(spark, rows, 2).collect()
 
 
 def test_a_lone_vector_has_no_neighbours(spark):
