@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from remitmill.functions.arrays import length_of, let
 from remitmill.functions.strings import trim
-from remitmill.operators.relational import attach
+from remitmill.operators.relational import attach, where_found
+from remitmill.sinks.run_folder import RunFolder
+
+# Ids may be null or shared, so a page is known by its id and its content. Unlike the host, that is never hot.
+PAGE = ["doc_id", "content"]
+# A page with this share of its characters in frequent lines is taken for a copy rather than for a framed original.
+COPY_SHARE = 2 / 3
 
 
 def _line_keys(text: Column) -> Column:
@@ -36,6 +42,15 @@ def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFra
     return shares.where(F.col("pages") / F.col("host_pages") > ratio).select("host", "line_key")
 
 
+def _outside_copies(doomed: DataFrame) -> DataFrame:
+    """The doomed lines, but for those that a copy shares mostly with other copies: these are the copied text."""
+    frequent_share = (F.sum("line_size") / F.first("page_size")).alias("frequent_share")
+    shares = doomed.dropDuplicates([*PAGE, "position"]).groupBy(*PAGE).agg(frequent_share)
+    marked = attach(doomed, shares.select(*PAGE, (F.col("frequent_share") >= COPY_SHARE).alias("in_copy")), PAGE)
+    verdicts = marked.groupBy("host", "line_key").agg((2 * F.count_if("in_copy") > F.count("*")).alias("is_copied"))
+    return attach(marked, verdicts, ["host", "line_key"]).where(~(F.col("in_copy") & F.col("is_copied")))
+
+
 def remove_boilerplate(
     docs: DataFrame,
     host: Column | str,
@@ -43,6 +58,7 @@ def remove_boilerplate(
     min_pages: int = 3,
     spare_copies: bool = False,
     count_as: str | None = None,
+    fewest_words: int = 0,
 ) -> DataFrame:
     """Every row of ``doc_id, text, ...`` without its boilerplate lines, whose number goes to the column ``count_as``.
 
@@ -51,23 +67,30 @@ def remove_boilerplate(
     outer white space. A line counts once per page and is cut wherever it stands; blank lines always stay.
 
     Every row is a page of its host, also a repeated one or one whose text is null or empty; such texts come back
-    unchanged, as do those without a host. A page of nothing but boilerplate becomes blank, unless
-    ``spare_copies`` leaves it whole for a deduplication that keeps one of its kind. The work is linear in the length
-    of a text. Other columns pass through, whatever their names, and no rows give no rows.
+    unchanged, as do those without a host. A page of nothing but boilerplate becomes blank. The work is linear in the
+    length of a text. Other columns pass through, whatever their names, and no rows give no rows.
+
+    By frequency alone, an article that a host holds in many copies is boilerplate too. ``spare_copies`` leaves it in
+    its exact and near copies, for a deduplication that keeps one of them. A page that loses lines and is left with
+    under ``fewest_words`` words is dropped.
     """
     pages = docs.select(F.struct("*"), host, "doc_id", "text").toDF("row", "host", "doc_id", "text")
-    # Ids may be null or shared, so a page is known by its id and its content. Unlike the host, that is never hot.
     pages = pages.withColumn("content", F.xxhash64("host", F.isnull("host"), "text"))
-    page = ["doc_id", "content"]
-    lines = pages.select(*page, "host", F.posexplode(_line_keys(pages.text)).alias("position", "line_key"))
-    doomed = attach(lines.dropna(subset="line_key"), boilerplate_lines(pages, ratio, min_pages), ["host", "line_key"])
-    cuts = doomed.groupBy(*page).agg(F.collect_set("position").alias("positions"))
-
-    marked = attach(pages.select("row", *page), cuts, page, "left")
-    text = F.col("row.text")
-    shortened = marked.withColumn("rest", _without_lines(text, F.col("positions")))
-    is_spared = F.lit(spare_copies) & (trim("rest") == "")
-    cleaned = F.col("row").withField("text", F.when(is_spared, text).otherwise(F.col("rest")))
+    sized = pages.select(*PAGE, "host", "text", F.length(trim("text")).alias("page_size"))
+    split = sized.select(*PAGE, "host", "page_size", F.posexplode_outer(F.split("text", "\n")).alias("position", "line"))
+    measures = {"line_key": F.xxhash64(trim("line")), "line_size": F.length("line") + 1}
+    lines = split.where(trim("line") != "").withColumns(measures).drop("line")
+    doomed = attach(lines, boilerplate_lines(pages, ratio, min_pages), ["host", "line_key"])
+    if spare_copies:
+        doomed = _outside_copies(RunFolder(docs.sparkSession).save("frequent_lines", doomed))
+    cuts = doomed.groupBy(*PAGE).agg(F.collect_set("position").alias("positions"))
+
+    cleaned = F.col("row").withField("text", _without_lines(F.col("row.text"), F.col("positions")))
     if count_as:
-        cleaned = cleaned.withField(count_as, F.when(is_spared, 0).otherwise(length_of("positions")))
-    return shortened.select(cleaned.alias("cleaned")).select("cleaned.*")
+        cleaned = cleaned.withField(count_as, length_of("positions"))
+
+    def unless_stub(row: Column) -> Column:
+        return F.when(F.isnull("positions") | row["text"].rlike(rf"^(?:\s*+\S++){{{fewest_words}}}"), row)
+
+    marked = attach(pages.select("row", *PAGE), cuts, PAGE, "left")
+    return where_found(marked, [], let(cleaned, unless_stub), "cleaned").select("cleaned.*")

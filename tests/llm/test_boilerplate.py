@@ -1,9 +1,12 @@
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from remitmill.llm.boilerplate import remove_boilerplate
 from remitmill.llm.queries import site_line_dedup
 from remitmill.llm.urls import host_of
-from tests.llm.support import assert_matches_sql, assert_runs_no_python, with_clashing
+from tests.llm.support import assert_matches_sql, assert_runs_no_python, prose, with_clashing
 from tests.support import frame, rows_of
 
 SCHEMA = "doc_id long, site string, text string"
@@ -48,6 +51,36 @@ def test_copies_can_be_spared_where_they_would_lose_every_line(spark):
     assert cleaned(spark, rows, spare_copies=True) == [*((number, rows[0][2], 0) for number in range(3)), (3, "Own", 1)]
 
 
+def test_near_copies_keep_their_article_and_lose_the_sites_frame(spark):
+    article = "\n".join(prose(seed, 80) for seed in range(8))
+    bodies = [f"{article}\nviewed {count} times" for count in range(3)] + [prose(seed, 40) for seed in range(10, 107)]
+    rows = [(number, "a", f"Home | News\n{body}") for number, body in enumerate(bodies)]
+    assert cleaned(spark, rows, spare_copies=True) == [(number, body, 1) for number, body in enumerate(bodies)]
+
+
+def test_only_pages_that_the_cut_leaves_too_short_are_dropped(spark):
+    rows = [(1, "a", "Menu\none two\tthree"), (2, "a", "Menu\n one two "), (3, "a", "Menu"), (4, "a", "one"), (5, "a")]
+    assert cleaned(spark, rows, fewest_words=3) == [(1, "one two\tthree", 1), (4, "one", 0), (5, None, 0)]
+
+
+def test_random_sites_lose_the_lines_that_plain_counting_condemns(spark):
+    chooser = random.Random(3)
+
+    def page():
+        lines = (f"{' ' * chooser.randrange(2)}l{int(chooser.paretovariate(0.7))}" for _ in range(chooser.randrange(9)))
+        return "\n".join([*lines, chooser.choice(["", " \r", "end"])])
+
+    rows = [(number, chooser.choice("aaaabbc"), page()) for number in range(600)]
+    pages = Counter(site for _, site, _ in rows)
+    holders = Counter((site, line) for _, site, text in rows for line in set(map(str.strip, text.split("\n"))) - {""})
+    condemned = {key for key, count in holders.items() if count >= 3 and count / pages[key[0]] > 0.05}
+    expected = []
+    for number, site, text in rows:
+        kept = [line for line in text.split("\n") if (site, line.strip()) not in condemned]
+        expected.append((number, "\n".join(kept), text.count("\n") + 1 - len(kept)))
+    assert cleaned(spark, rows, ratio=0.05) == expected
+
+
 def test_very_long_pages(spark):
     shared = "\n".join(f"line {number}" for number in range(60_000))
     rows = [(number, "a", f"{shared}\nown {number}") for number in range(3)]
