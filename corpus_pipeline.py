@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from remitmill.llm import queries
 from remitmill.llm.boilerplate import remove_boilerplate
 from remitmill.llm.near_duplicates import drop_near_duplicates
-from remitmill.llm.quality import assessment
+from remitmill.llm.quality import FEWEST_WORDS, assessment
 from remitmill.session import configure
 from remitmill.sinks.run_folder import RunFolder
 
@@ -36,10 +36,12 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut from every text the lines that its source repeats too often, and bring ``n_chars`` up to date.
 
-    A text that has no other lines is one of many copies. It stays whole, so that the next stage keeps one of them.
+    An article that is frequent only through its copies stays in them, so that the next stage keeps one of them whole.
+    A text that the cut leaves too short for the quality rules goes.
     """
     configure(spark)
-    return remove_boilerplate(docs, "source", spare_copies=True).withColumn("n_chars", F.length("text").cast("long"))
+    cut = remove_boilerplate(docs, "source", spare_copies=True, fewest_words=FEWEST_WORDS)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
