@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from remitmill.llm import queries
+from remitmill.llm.boilerplate import remove_boilerplate
 from remitmill.sinks.run_folder import RunFolder
 from tests.llm.support import ODD_TEXTS, TABLES, prose, stored_rows, with_clashing, write_corpus
 from tests.support import frame, rows_of
@@ -17,6 +18,8 @@ JOBS = (
     queries.cost_balanced_packing,
     queries.near_duplicate_components,
     queries.exact_neighbours,
+    queries.source_divergence_audit,
+    queries.approximate_neighbours,
     corpus_pipeline.run,
 )
 LONG, REPEATED, NAMELESS = 100, 101, None
@@ -34,7 +37,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_table
     stored = [spark.read.parquet(folder.current(name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(docs.dtypes == queries.read_corpus(spark, sample_tables, "documents").dtypes for docs in stored)
     harmless, good, trimmed, distinct = ({doc.doc_id: doc for doc in docs.collect()} for docs in stored)
-    assert harmless.keys() > good.keys() == trimmed.keys() > distinct.keys()
+    assert harmless.keys() > good.keys() >= trimmed.keys() > distinct.keys()
+    cut = remove_boilerplate(stored[1], "source", spare_copies=True).collect()
+    assert trimmed.keys() == {doc.doc_id for doc in cut if len(doc.text.encode().split()) >= 20}
     assert {doc_id for (doc_id,) in rows_of(pieces, "doc_id")} == distinct.keys()
 
     def share_kept(kept, label, value, among):
@@ -60,6 +65,15 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_table
     assert len(texts) == len(set(texts))
 
 
+def test_an_article_in_near_copies_survives_once_and_whole(spark, tmp_path):
+    article = "\n".join(prose(seed, 80) for seed in range(8))
+    texts = [f"{article}\nviewed {count} times" for count in range(3)] + [prose(seed, 40) for seed in range(10, 107)]
+    docs = frame(spark, TABLES["documents"], [(number, text, "en", "a") for number, text in enumerate(texts)])
+    for stage in (corpus_pipeline.cut_boilerplate, corpus_pipeline.keep_one_of_each_group):
+        docs = stage(spark, docs, str(tmp_path))
+    assert rows_of(docs, "doc_id", "text") == [(0, texts[0]), *enumerate(texts[3:], start=3)]
+
+
 @pytest.mark.parametrize(
     ("stage", "kept"),
     [

@@ -1,9 +1,11 @@
+import itertools
 import math
 import random
 import re
 from collections import Counter
 
 import pytest
+import xxhash
 
 from remitmill.llm.quality import RatioModel, assess_quality, fit_ratio_model
 from remitmill.llm.queries import quality_verdicts, read_corpus, trained_ratio_model
@@ -14,6 +16,7 @@ from tests.llm.support import (
     documents,
     plan_of,
     prose,
+    stored_rows,
     with_clashing,
 )
 from tests.support import frame, rows_of
@@ -73,6 +76,27 @@ def test_documents_whose_labels_were_not_used_are_told_apart(spark, data_root):
     assert outcomes[0, True] < 0.1 * outcomes[0, False]
 
 
+def buckets_by_hand(text):
+    """Spark's xxhash64 is XXH64 with seed 42, and takes each value's hash as the seed for the next."""
+    hashes = [xxhash.xxh64_intdigest(word, 42) for word in (text or "").encode().split()]
+    pairs = itertools.pairwise(value.to_bytes(8, "little") for value in hashes)
+    paired = [xxhash.xxh64_intdigest(second, xxhash.xxh64_intdigest(first, 42)) for first, second in pairs]
+    return [value % (1 << 16) for value in hashes + paired]
+
+
+def test_the_jobs_scores_and_verdicts_are_those_of_plain_counting(spark, sample_tables):
+    texts = {doc["doc_id"]: doc["text"] or "" for doc in stored_rows(sample_tables, "documents")}
+    buckets = {doc_id: buckets_by_hand(text) for doc_id, text in texts.items()}
+    good = {label["doc_id"] for label in stored_rows(sample_tables, "labels") if label["quality"] == 1}
+    raw, trusted = (Counter(bucket for doc_id in ids for bucket in buckets[doc_id]) for ids in (texts, good))
+    scale = trusted.total() / raw.total()
+    weights = {bucket: round(1000 * math.log((trusted[bucket] + 10) / (n * scale + 10))) for bucket, n in raw.items()}
+    ratios = {doc_id: sum(map(weights.get, own)) / 1000 / max(len(own), 1) for doc_id, own in sorted(buckets.items())}
+    assert rows_of(quality_verdicts(spark, sample_tables), "doc_id", "log_ratio", "kept") == [
+        (doc_id, ratio, counts_by_hand(texts[doc_id])[-1] and ratio >= -0.12) for doc_id, ratio in ratios.items()
+    ]
+
+
 def test_the_job_matches_its_sql_and_neither_shuffles_texts_nor_runs_python(spark, sample_tables):
     result = quality_verdicts(spark, sample_tables)
     assert_matches_sql(result.drop("log_ratio", "kept"), sample_tables, "quality_counts")

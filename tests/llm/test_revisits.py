@@ -123,3 +123,50 @@ def test_a_hot_address_and_a_hot_response_resolve_as_by_brute_force(spark):
 
 def test_no_records_give_no_rows(spark):
     assert resolved(spark, []).isEmpty()
+
+
+def resolved_by_hand(asked, records):
+    """``outcome, original_id, headers, payload`` of one revisit, by a search through all records."""
+    earlier = [
+        record
+        for record in records
+        if (record["status"], record["target_uri"]) == (200, asked["target_uri"])
+        and record["captured_at"] < asked["captured_at"]
+    ]
+    if not earlier:
+        return "no_earlier_response", None, None, None
+    original = max(earlier, key=lambda record: (record["captured_at"], record["record_id"]))
+    old, new = ({header["name"]: header["value"] for header in record["headers"]} for record in (original, asked))
+    if "ETag" in old and "ETag" in new:
+        agrees = new["ETag"] in (old["ETag"], f"W/{old['ETag']}")
+    else:
+        agrees = new["Last-Modified"] == old.get("Last-Modified") if "Last-Modified" in new else "ETag" not in new
+    if not agrees:
+        return "validator_mismatch", original["record_id"], None, None
+    barred = {"Connection", "Content-Length", new.get("Connection")}
+    updates = {name: value for name, value in new.items() if name not in barred}
+    headers = [*((name, value) for name, value in old.items() if name not in updates), *updates.items()]
+    return "resolved", original["record_id"], headers, original["payload"]
+
+
+def test_a_random_archive_is_rebuilt_as_by_a_plain_search(spark):
+    chooser = random.Random(11)
+    values = {
+        "ETag": ['"1"', '"2"', 'W/"1"'],
+        "Last-Modified": ["Monday", "Tuesday"],
+        "Content-Length": ["0", "9"],
+        "Connection": ["close", "Age"],
+        "Age": ["1", "2"],
+    }
+
+    def record(number):
+        headers = [(name, chooser.choice(options)) for name, options in values.items() if chooser.random() < 0.5]
+        url, second = f"http://example.com/{chooser.randrange(12)}", 600 * chooser.randrange(40)
+        if chooser.random() < 0.5:
+            return revisit(f"r{number}", url, second, headers)
+        return response(f"r{number}", url, second, headers, status=chooser.choice([200, 200, 404]))
+
+    records = list(map(record, range(800)))
+    found = resolved(spark, records).select("record_id", "outcome", "original_id", "headers", "payload").collect()
+    expected = {asked["record_id"]: resolved_by_hand(asked, records) for asked in records if asked["status"] == 304}
+    assert {row[0]: tuple(row[1:]) for row in found} == expected and len(found) == len(expected)

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -51,6 +52,32 @@ def test_forward_backward_stays_finite_on_a_million_extreme_tokens():
     np.testing.assert_allclose(single, scores > 0, atol=1e-9)
 
 
+def assessed_by_enumeration(tagger, text):
+    words = list(re.finditer(r"[^\W_]+", text))
+    features = ((word, f"{word[:4]}-", f"-{word[-4:]}") for word in (found[0].lower() for found in words))
+    scores = np.array([tagger.bias + sum(tagger.weights.get(feature, 0) for feature in own) for own in features])
+    toxic = marginals_by_enumeration(scores, tagger.cohesion)[0]
+    runs = [list(run) for tagged, run in itertools.groupby(range(len(words)), lambda at: toxic[at] >= 0.5) if tagged]
+    spans = [(words[run[0]].start(), words[run[-1]].end(), pytest.approx(toxic[run].max())) for run in runs]
+    audible = toxic[toxic >= 0.1]
+    highest = audible.max(initial=0)
+    summary = [1, highest, np.log1p(audible.sum()), highest * np.log1p(len(words) / 100)]
+    return pytest.approx(1 / (1 + np.exp(-np.dot(summary, tagger.summary_weights))), abs=1e-8), spans
+
+
+def test_texts_get_the_spans_and_scores_of_summing_over_all_taggings(spark, tagger):
+    chooser = random.Random(9)
+    words = [*INSULTS, "GRUBNIK", "grubby", "Wackel", "w1", "w2", "w3", "été"]
+    texts = [
+        "".join(chooser.choice(words) + chooser.choice([" ", ", ", "\n", "_🙂"]) for _ in range(chooser.randint(1, 10)))
+        for _ in range(200)
+    ]
+    found = rows_of(documents(spark, texts), "doc_id", tagger.toxicity("text"))
+    assert [(score, list(map(tuple, spans))) for _, (score, spans) in found] == [
+        assessed_by_enumeration(tagger, text) for text in texts
+    ]
+
+
 def test_spans_give_code_point_offsets_and_join_neighbours(spark, tagger):
     texts = ["🙂 İé w1 Grubnik, snorfel! w2 w3 w4 w5 ZWACKEL zwackel", "snorfel grubnik w7", prose(7, 50, 200)]
     found = dict(rows_of(documents(spark, texts).coalesce(1), "doc_id", tagger.toxicity("text")))
