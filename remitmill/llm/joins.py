@@ -20,27 +20,34 @@ def sample_ids(rows: DataFrame, most: int) -> DataFrame:
 
 def sample_among(docs: DataFrame, eligible: DataFrame, most: int) -> DataFrame:
     """The documents of up to ``most`` of the eligible ids."""
-    return docs.join(_hinted(sample_ids(eligible, most), most), "doc_id", "left_semi")
+    return docs.join(hinted(sample_ids(eligible, most), most), "doc_id", "left_semi")
 
 
 def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is wanted. The ids are counted, and broadcast only if they are few enough."""
-    return docs.join(_hinted(wanted.select("doc_id"), wanted.count()), "doc_id", "left_semi")
+    return docs.join(hinted(wanted.select("doc_id"), wanted.count()), "doc_id", "left_semi")
 
 
-def _hinted(ids: DataFrame, most: int) -> DataFrame:
+def hinted(ids: DataFrame, most: int) -> DataFrame:
+    """A column of at most that many 64-bit values, marked for broadcast if they are few enough."""
     return F.broadcast(ids) if most <= MOST_BROADCAST_IDS else ids
 
 
 def attach_wide(rows: DataFrame, facts: DataFrame, keys: Sequence[str], crowd: int = 1_000) -> DataFrame:
     """Left-join wide facts, which were just grouped by the keys, to narrow rows among which a key may be frequent.
 
-    Most facts stay in the task that grouped them. Only those that more than ``crowd`` rows ask for are shuffled
-    again, into a join that adaptive execution can split.
+    Most facts stay in the task that grouped them. Those that more than ``crowd`` rows ask for are picked out before
+    the grouping, by the hashes of their keys, and go into a join that adaptive execution can split.
     """
     keys = list(keys)
-    crowded = rows.groupBy(*keys).agg((F.count("*") > crowd).alias("crowded")).where("crowded")
-    marked = attach(rows, crowded, keys, "left")
-    quiet = marked.where(F.isnull("crowded")).join(facts, keys, "left")
-    busy = attach(marked.where("crowded"), facts.join(crowded, keys, "left_semi"), keys, "left")
-    return quiet.unionByName(busy).drop("crowded")
+    asked = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    crowded = asked.where(F.col("count") > crowd).select("key_hash")
+    n_crowded = crowded.count()
+    if not n_crowded:
+        return rows.join(facts, keys, "left")
+
+    def picked(side: DataFrame, how: str) -> DataFrame:
+        return side.join(hinted(crowded, n_crowded), F.xxhash64(*keys) == F.col("key_hash"), how)
+
+    busy = attach(picked(rows, "left_semi"), picked(facts.dropna(subset=keys), "left_semi"), keys, "left")
+    return picked(rows, "left_anti").join(facts, keys, "left").unionByName(busy)

@@ -11,24 +11,31 @@ from __future__ import annotations
 import functools
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from remitmill.llm.batches import Parts, offsets_of, readable, text_runs
+from remitmill.llm.batches import MEGABYTE, Parts, offsets_of, readable, text_runs
 from remitmill.llm.byte_bpe import packed_ids
+from remitmill.llm.joins import hinted
+from remitmill.operators.relational import attach
 
 ID_BYTES = 4
-CHUNKS = "doc_id long, start long, doc_tokens long, ids binary"
+CHUNKS = "doc_id long, copy long, start long, doc_tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+COPIES_PER_LOT = 4096
+MOST_TASKS = 1_000_000
+
 WORDS_PER_CALL = 128
+KNOWN_WORD_BYTES = 48 * MEGABYTE
 # A sign that hardly any text holds, put between words to find their borders among the ids.
 BORDER = "\x7f"
 PLAIN_WORD = r"^[A-Za-zß-öø-ÿ]+[.,]?$"
@@ -41,16 +48,43 @@ def _simplified(words: pa.Array) -> pa.Array:
     return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), respelled, words)
 
 
+class KnownWords:
+    """The ids of the words that a process met first. Frequent words come early, so nothing need be evicted."""
+
+    def __init__(self):
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, distinct: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of each of the distinct words. Only the unknown ones are encoded."""
+        distinct, rows = distinct.cast(pa.string()), np.full(len(distinct), -1)
+        places = pc.index_in(self.words, distinct)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        unknown = np.flatnonzero(rows < 0)
+        rows[unknown] = len(self.words) + np.arange(len(unknown))
+        news = distinct.take(unknown)
+        words, ids = pa.concat_arrays([self.words, news]), pa.concat_arrays([self.ids, encode(news)])
+        if words.nbytes + ids.nbytes <= KNOWN_WORD_BYTES:
+            self.words, self.ids = words, ids
+        return ids.take(rows)
+
+
+@functools.lru_cache(maxsize=1)
+def _known_words(vocabulary_digest: bytes) -> KnownWords:
+    """Python workers outlive their tasks, so the tasks of one worker share what is known of a vocabulary."""
+    return KnownWords()
+
+
 class WordTokenizer:
     """A tokenizer of the ``tokenizers`` library.
 
-    If a probe shows that it ignores case and spacing, it sees each distinct word of a batch once, else whole texts.
+    If a probe shows that it ignores case and spacing, it sees only words that are new, else whole texts.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.digest = xxhash.xxh3_128_digest(self.tokenizer.to_str().encode())
         self.border = self._encode(BORDER)
         self.works_by_word = len(self.border) == 1 and self._by_word(pa.array([PROBE])) == self._one_by_one([PROBE])
 
@@ -67,8 +101,11 @@ class WordTokenizer:
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         as_written = Parts.words_of(texts)
         words = Parts.words_of(_simplified(as_written.distinct))
-        calls = (words.distinct[at : at + WORDS_PER_CALL] for at in range(0, len(words.distinct), WORDS_PER_CALL))
-        return as_written.expand(words.expand(pa.concat_arrays([self._together(call.to_pylist()) for call in calls])))
+        return as_written.expand(words.expand(_known_words(self.digest).ids_of(words.distinct, self._in_calls)))
+
+    def _in_calls(self, words: pa.Array) -> pa.ListArray:
+        calls = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words) + 1, WORDS_PER_CALL))
+        return pa.concat_arrays([self._together(call.to_pylist()) for call in calls])
 
     def _together(self, words: list[str]) -> pa.ListArray:
         """One call for all the words is much faster than one for each, which is needed only if borders are unclear."""
@@ -122,7 +159,7 @@ def _chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Each document's ids and the end id, in chunks that fit a sequence."""
     for batch in batches:
-        for run in text_runs(batch["text"], megabytes=24):
+        for run in text_runs(batch["text"], megabytes=8):
             encoded = tokenizer.encode_batch(batch["text"][run])
             ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
             doc_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
@@ -130,8 +167,17 @@ def _chunks(
             doc = np.repeat(np.arange(len(encoded)), n_chunks)
             start = (np.arange(len(doc)) - offsets_of(n_chunks)[doc]) * capacity
             cut = pa.ListArray.from_arrays(np.append(offsets_of(doc_tokens)[doc] + start, len(ids)), ids)
-            columns = [batch["doc_id"][run].take(doc), start, doc_tokens[doc], packed_ids(cut)]
-            yield pa.record_batch(columns, ["doc_id", "start", "doc_tokens", "ids"])
+            columns = [*(batch[name][run].take(doc) for name in ("doc_id", "copy")), start, doc_tokens[doc]]
+            yield pa.record_batch([*columns, packed_ids(cut)], ["doc_id", "copy", "start", "doc_tokens", "ids"])
+
+
+def _numbered_copies(texts: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts equal rows from 0. They are merged, then unfolded in lots that spread over tasks."""
+    last = F.col("count") - 1
+    counted = texts.groupBy("doc_id", "text").count()
+    lots = counted.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(COPIES_PER_LOT))))
+    copy = F.explode(F.sequence("first", F.least(last, F.col("first") + COPIES_PER_LOT - 1)))
+    return lots.repartition("doc_id", "text", "first").select("doc_id", "text", copy.alias("copy"))
 
 
 def _pack_group(chunks: pa.Table, n_groups: int, capacity: int, parity: float) -> pa.Table:
@@ -169,16 +215,26 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long one spreads over many sequences. Equal lengths are placed
     by ``doc_id``, so the result doesn't depend on the order of rows. Repeated rows and rows without an id are all
-    packed. Other columns are ignored, and no documents give no pieces.
+    packed, and equal ones go to the groups in turn. Other columns are ignored, and no documents give no pieces.
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     # A text has hardly more tokens than bytes, so this bounds the number of chunks before any is made.
-    most_chunks = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()[0] or 1
-    n_groups = math.ceil(most_chunks / chunks_per_group)
-    chunks = texts.mapInArrow(functools.partial(_chunks, tokenizer, end_id, capacity), CHUNKS)
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_groups))
+    chunks_at_most = F.sum(F.floor(F.octet_length("text") / capacity) + 1).alias("chunks")
+    by_id = texts.groupBy("doc_id").agg(chunks_at_most, (F.count("*") > 1).alias("is_shared"))
+    most_chunks, n_shared = by_id.agg(F.sum("chunks"), F.count_if("is_shared")).first()
+    n_groups = math.ceil((most_chunks or 1) / chunks_per_group)
+
+    numbered = texts.withColumn("copy", F.lit(0).cast("long"))
+    if n_shared:
+        shared = hinted(by_id.where("is_shared").select("doc_id"), n_shared)
+        copies = _numbered_copies(attach(texts, shared, ["doc_id"], "left_semi"))
+        numbered = attach(numbered, shared, ["doc_id"], "left_anti").union(copies)
+    chunks = numbered.mapInArrow(functools.partial(_chunks, tokenizer, end_id, capacity), CHUNKS)
+    group = (F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_groups)) + F.col("copy")) % n_groups
     return (
         chunks.withColumn("group", group)
+        .drop("copy")
+        .repartition(min(n_groups, MOST_TASKS), "group")
         .groupBy("group")
         .applyInArrow(lambda table: _pack_group(table, n_groups, capacity, parity), PIECES)
     )

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from remitmill.llm import packing
 from remitmill.llm.packing import WordTokenizer, balance, pack_documents, training_sequences
 from remitmill.llm.queries import cost_balanced_packing
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, with_clashing
@@ -126,6 +127,21 @@ def test_repeated_rows_and_rows_without_id_are_all_packed(spark, tokenizer):
     ]
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_equal_rows_are_spread_evenly_over_the_groups(spark, tokenizer, doc_id):
+    docs = frame(spark, "doc_id long, text string", [(doc_id, "a")] * 20_000 + [(1, "b")])
+    pieces = pack_documents(docs, tokenizer, 2).where("doc_id is distinct from 1")
+    assert rows_of(pieces.groupBy(pieces.sequence_id % 5).sum("length")) == [(group, 2 * 4_000) for group in range(5)]
+
+
+@pytest.mark.parametrize("room", [0, 2_000, 1 << 20])
+def test_words_get_the_same_ids_however_many_are_remembered(tokenizer, ids_of, monkeypatch, room):
+    monkeypatch.setattr(packing, "KNOWN_WORD_BYTES", room)
+    packing._known_words.cache_clear()
+    for text in [*(prose(seed, 60, 300) for seed in (1, 1, 2, 3, 4)), ""]:
+        assert tokenizer.encode_batch(pa.array([text])).to_pylist() == [ids_of(text)[:-1]]
+
+
 @pytest.mark.parametrize(("second", "padding"), [("", 0), ("c", 3)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer, ids_of, second, padding):
     pieces = pack_documents(documents(spark, ["a b", second]), tokenizer, end_id=2, capacity=8)
