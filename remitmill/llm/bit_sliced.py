@@ -120,7 +120,8 @@ def top_rows(slices: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
 def _sort_key(score: int) -> bytes:
     """Bytes that sort as the integers do, however large: the signed length, and then the two's complement."""
     length = score.bit_length() // 8 + 1
-    return (0x8000 + (length if score >= 0 else -length)).to_bytes(2, "big") + score.to_bytes(length, "big", signed=True)
+    magnitude = 0x8000 + (length if score >= 0 else -length)
+    return magnitude.to_bytes(2, "big") + score.to_bytes(length, "big", signed=True)
 
 
 def _search_block(index: pa.Table, queries: pa.Table, k: int, scale: int) -> pa.Table:
@@ -168,7 +169,7 @@ class BitSlicedIndex:
     ) -> BitSlicedIndex:
         """Index every row of ``finite_vectors``, with each component x as floor(2 ** fraction_bits * x).
 
-        Ids pick the block, so equal vectors don't crowd one. Wide vectors need many slices, and get blocks of their own.
+        Ids pick the block, so equal vectors don't crowd one. Wide vectors need many slices and get their own blocks.
         """
         folder, scale = folder or RunFolder(vectors.sparkSession), 1 << fraction_bits
         is_wide = F.exists("vector", lambda component: F.abs(component) >= NARROW / scale)

@@ -77,7 +77,7 @@ def remove_boilerplate(
     pages = docs.select(F.struct("*"), host, "doc_id", "text").toDF("row", "host", "doc_id", "text")
     pages = pages.withColumn("content", F.xxhash64("host", F.isnull("host"), "text"))
     sized = pages.select(*PAGE, "host", "text", F.length(trim("text")).alias("page_size"))
-    split = sized.select(*PAGE, "host", "page_size", F.posexplode_outer(F.split("text", "\n")).alias("position", "line"))
+    split = sized.select("*", F.posexplode_outer(F.split("text", "\n")).alias("position", "line")).drop("text")
     measures = {"line_key": F.xxhash64(trim("line")), "line_size": F.length("line") + 1}
     lines = split.where(trim("line") != "").withColumns(measures).drop("line")
     doomed = attach(lines, boilerplate_lines(pages, ratio, min_pages), ["host", "line_key"])

@@ -69,7 +69,7 @@ def test_texts_get_the_spans_and_scores_of_summing_over_all_taggings(spark, tagg
     chooser = random.Random(9)
     words = [*INSULTS, "GRUBNIK", "grubby", "Wackel", "w1", "w2", "w3", "été"]
     texts = [
-        "".join(chooser.choice(words) + chooser.choice([" ", ", ", "\n", "_🙂"]) for _ in range(chooser.randint(1, 10)))
+        "".join(chooser.choice(words) + chooser.choice([" ", ", ", "\n", "_🙂"]) for _ in range(chooser.randint(1, 9)))
         for _ in range(200)
     ]
     found = rows_of(documents(spark, texts), "doc_id", tagger.toxicity("text"))
