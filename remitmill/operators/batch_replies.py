@@ -11,6 +11,7 @@ from remitmill.operators.extraction_replies import parse_replies, reply_sizes
 from remitmill.operators.final_table import fields_from_json
 from remitmill.operators.relational import attach, best_per_group, counted_once, explode_numbered, running_total, stack
 from remitmill.schemas import ATTEMPT_KEY, BANK_RECEIPT, BATCH_KEY, BATCH_SIZE, HEADINGS, MAX_ATTEMPTS, TRY_KEY
+from remitmill.session import spread
 
 # The members under which models wrap their item list, in the order in which they are looked for.
 WRAPPER_NAMES = ("result", "results", "items", "data", "entries", "normalized_items", "normalized_entries")
@@ -97,7 +98,7 @@ def normalized_items(chosen: DataFrame) -> DataFrame:
     """
     counted = running_total(chosen.select(*BATCH_KEY, "item_count"), "so_far", F.col("item_count"), TRY_KEY, "batch_no")
     places = counted.select(*BATCH_KEY, (F.col("so_far") - F.col("item_count")).alias("rows_before"))
-    placed = unwrap(chosen.join(places, list(BATCH_KEY)))
+    placed = unwrap(spread(chosen, *BATCH_KEY).join(places, list(BATCH_KEY)))
     return explode_numbered(placed, [*TRY_KEY, "rows_before"], "items", "item_no", "item").select(
         *TRY_KEY,
         (F.col("rows_before") + F.col("item_no")).cast("int").alias("row_no"),

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_SETTINGS = {
     # Models sometimes repeat a member name in their JSON. The last one counts.
@@ -16,6 +16,14 @@ REQUIRED_SETTINGS = {
     # Split a hot join key over many tasks, even if that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# These can be set only as a session starts.
+STARTUP_SETTINGS = {
+    # Noting where each column expression was written takes far longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has more than the usual 100 generated classes, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+PARTITIONS_SETTING = "spark.remitmill.partitions"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -25,14 +33,25 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(workers: int | None = None) -> SparkSession:
-    """Start a session on the configured cluster, or on ``workers`` local threads if given."""
+def build_session(workers: int | None = None, partitions: int | None = None) -> SparkSession:
+    """Start a session on the cluster, or on ``workers`` local threads. ``spread`` explains ``partitions``."""
     builder = SparkSession.builder.appName("remitmill").config("spark.sql.session.timeZone", "UTC")
+    builder = builder.config(map=STARTUP_SETTINGS | ({PARTITIONS_SETTING: partitions} if partitions else {}))
     if workers is not None:
         builder = builder.master(f"local[{workers}]").config("spark.sql.shuffle.partitions", workers)
     return configure(builder.getOrCreate())
 
 
+def spread(rows: DataFrame, *key: str, partitions: int | None = None) -> DataFrame:
+    """Deal rows that are costly to parse over so many tasks, by default as many as ``PARTITIONS_SETTING`` names.
+
+    One task reads a whole row group, so this pays for a table that has fewer of those than the cluster has cores.
+    Without a number, nothing is shuffled and rows are parsed where they are stored.
+    """
+    partitions = partitions or int(rows.sparkSession.conf.get(PARTITIONS_SETTING, "0"))
+    return rows.repartition(partitions, *key) if partitions else rows
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

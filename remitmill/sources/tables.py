@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.schemas import TABLES
-from remitmill.session import configure
+from remitmill.session import configure, spread
+
+# The tables in which a row is a whole document or reply, which costs much more to parse than to read.
+PARSED = ("advice_texts", "saved_structures", "extraction_replies", "batch_replies", "pdf_files", "workbook_files")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder. Repeated rows are still in."""
-    return configure(spark).read.schema(TABLES[name].schema).parquet(f"{data_dir}/{name}.parquet")
+    rows = configure(spark).read.schema(TABLES[name].schema).parquet(f"{data_dir}/{name}.parquet")
+    return spread(rows, *TABLES[name].key) if name in PARSED else rows
 
 
 def by_month(rows: DataFrame, moment: str) -> list[DataFrame]:
