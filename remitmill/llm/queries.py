@@ -21,7 +21,7 @@ from remitmill.llm.packing import WordTokenizer, pack_documents
 from remitmill.llm.prefix_counts import PieceModel, longest_prefix_within, total_tokens
 from remitmill.llm.quality import RatioModel, assess_quality, fit_ratio_model
 from remitmill.llm.toxicity import SpanTagger, train_on_documents
-from remitmill.session import configure
+from remitmill.session import configure, spread
 from remitmill.sinks.run_folder import RunFolder
 
 CONTEXT_TOKENS = 4096
@@ -30,11 +30,13 @@ TOXIC_FROM = 0.5
 MOST_TRUSTED_DOCUMENTS = 50_000
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+TEXT_KEYS = {"documents": "doc_id", "pages": "page_id"}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, such as ``documents``, ``labels`` or ``embeddings``."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    rows = configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return spread(rows, TEXT_KEYS[name]) if name in TEXT_KEYS else rows
 
 
 def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
