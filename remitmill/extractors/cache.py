@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from remitmill.extractors.extractor import Extractor, ReplyCutError
 from remitmill.functions.json_values import is_too_large
-from remitmill.operators.relational import attach, stack
+from remitmill.operators.relational import attach
 from remitmill.sinks.increments import IncrementStore
 from remitmill.sinks.run_folder import RunFolder
 
@@ -81,8 +81,8 @@ class ReplyCache:
         the reply that it wants to improve on. Where the requests have a true column ``can_divide``, a cut reply is
         remembered too, since the caller will ask for that text in smaller parts.
         """
-        keyed = requests.select("*", request_key(extractor, occasion))
-        known = self._store.read("replies", REPLIES_SCHEMA).drop("increment").where("is_final")
+        keyed = RunFolder(self._store.spark).save("requests", requests.select("*", request_key(extractor, occasion)))
+        known, is_fresh = self._store.read("replies", REPLIES_SCHEMA).where("is_final"), self._store.is_from_now_on()
         can_divide = F.col("can_divide") if "can_divide" in requests.columns else F.lit(False)
         unanswered = keyed.join(known, "request_key", "left_anti").groupBy("request_key")
         asked = unanswered.agg(
@@ -90,12 +90,13 @@ class ReplyCache:
             F.max(can_divide).alias("can_divide"),
             F.max(F.lit(time_limit).cast("double")).alias("time_limit"),
         )
-        portions = in_portions(asked, "request_key", self._calls_per_portion)
-        fresh = [self._ask(portion, extractor, is_readable) for portion in portions]
-        replies = stack([known, *fresh]).withColumn("content", F.when(F.isnull("error"), F.col("content")))
-        return attach(keyed.drop("request"), replies.drop("is_final"), ["request_key"])
+        for portion in in_portions(asked, "request_key", self._calls_per_portion):
+            self._ask(portion, extractor, is_readable)
+        stored = self._store.read("replies", REPLIES_SCHEMA).where(F.col("is_final") | is_fresh)
+        replies = stored.withColumn("content", F.when(F.isnull("error"), F.col("content")))
+        return attach(keyed.drop("request"), replies.drop("is_final", "increment"), ["request_key"])
 
-    def _ask(self, requests: DataFrame, extractor: Extractor, is_readable: Callable[[Column], Column]) -> DataFrame:
+    def _ask(self, requests: DataFrame, extractor: Extractor, is_readable: Callable[[Column], Column]) -> None:
         # Calls are slow but small, so their number of tasks must not be left to the size of the data.
         spark = self._store.spark
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -110,8 +111,7 @@ class ReplyCache:
         )
         increment, failures = self._store.begin(), Observation()
         one_error = F.max(F.when(~F.col("is_final"), F.col("error"))).alias("error")
-        stored = increment.write("replies", replies.observe(failures, one_error))
+        increment.write("replies", replies.observe(failures, one_error))
         increment.commit()
         if error := failures.get["error"]:
             log.warning("Some calls failed; %s records them all. One error: %s", self._store.root, error)
-        return stored

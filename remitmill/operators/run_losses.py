@@ -11,6 +11,7 @@ from remitmill.operators.batch_replies import item_maps
 from remitmill.operators.extraction_replies import entry_maps, parse_replies
 from remitmill.operators.reconciliation import IDENTIFIERS, SERIALS, count_status
 from remitmill.operators.relational import attach
+from remitmill.sinks.run_folder import RunFolder
 
 TRACES = (IDENTIFIERS, SERIALS)
 
@@ -27,13 +28,14 @@ def _by_trace(rows: DataFrame, keep: list[str], arrays: list[Column]) -> DataFra
     return by_trace.select(*keep, "trace", F.explode("values").alias("value")).where(F.col("value") != "")
 
 
-def short_documents(structures: DataFrame, chosen: DataFrame) -> DataFrame:
+def short_documents(structures: DataFrame, chosen: DataFrame, folder: RunFolder) -> DataFrame:
     """The documents that have fewer items than entries, with the identifiers and line numbers that no item shows.
 
-    The counts are stored, so only the replies of these documents are parsed.
+    The counts are stored, so only the replies of these documents are parsed, and each just once.
     """
-    short = _counts(structures, chosen).where(F.col("final_count") < F.col("original_count"))
-    blocks, entries = entry_maps(attach(structures, short, ["doc_id"])), F.col("financial_entries")
+    short = folder.save("short_counts", _counts(structures, chosen).where("final_count < original_count"))
+    parsed, entries = entry_maps(attach(structures, short, ["doc_id"])), F.col("financial_entries")
+    blocks = folder.save("short_entries", parsed.select("doc_id", "final_count", "entries_before", entries))
     names = [trace.heading_column for trace in TRACES]
     best_headings = (
         F.min(F.when(F.col("final_count") >= trace.fewest_items, trace.heading(entries, F.col("entries_before") == 0)))

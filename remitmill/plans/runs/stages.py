@@ -7,7 +7,7 @@ Every run lists the documents that lost rows in ``short_documents``. That is a w
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,13 +43,20 @@ class _Try:
     short: DataFrame
 
 
-def _normalize(structures: DataFrame, model: Model, folder: RunFolder, try_no: int = 0) -> _Try:
+def _normalize(
+    structures: DataFrame,
+    model: Model,
+    folder: RunFolder,
+    try_no: int = 0,
+    finish: Callable[[DataFrame], DataFrame] = lambda items: items,
+) -> _Try:
+    """Store the items and ``finish`` them, while the check for lost rows runs beside that."""
     structures = folder.save("structures", structures)
     chosen = folder.save("batch_outputs", chosen_replies(model.normalize(structures, try_no), structures))
     items, (short, any_short) = side_by_side(
         folder.spark,
-        lambda: folder.save("items", normalized_items(chosen)),
-        lambda: folder.save_and_check("short_documents", short_documents(structures, chosen), F.lit(True)),
+        lambda: finish(folder.save("items", normalized_items(chosen))),
+        lambda: folder.save_and_check("short_documents", short_documents(structures, chosen, folder), F.lit(True)),
     )
     if any_short:
         log.warning("Some documents have fewer items than entries; see %s", folder.path("short_documents"))
@@ -83,20 +90,23 @@ def deliver(entries: DataFrame, folder: RunFolder, order: Sequence[str] = ROW_KE
     return entries
 
 
-def _delivered_try(texts: DataFrame, model: Model, folder: RunFolder) -> tuple[_Try, DataFrame]:
+def _delivered_try(texts: DataFrame, model: Model, folder: RunFolder) -> _Try:
     documents = folder.save("texts", with_header(texts))
-    made = _normalize(model.extract(documents, 0), model, folder)
-    return made, deliver(publish_entries(final_rows(made.items, documents), folder), folder)
+
+    def delivered(items: DataFrame) -> DataFrame:
+        return deliver(publish_entries(final_rows(items, documents), folder), folder)
+
+    return _normalize(model.extract(documents, 0), model, folder, finish=delivered)
 
 
 def plain_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     """Extract and normalize once. Saves texts, structures and items, delivers the CSV, and returns the final rows."""
-    return _delivered_try(texts, model, folder)[1]
+    return _delivered_try(texts, model, folder).items
 
 
 def checked_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     """A ``plain_run`` that stores and returns the ``loss_report`` on all its documents."""
-    made, _ = _delivered_try(texts, model, folder)
+    made = _delivered_try(texts, model, folder)
     return folder.save("loss_report", loss_report(made.structures, made.chosen, made.short))
 
 

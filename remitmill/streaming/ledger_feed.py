@@ -59,18 +59,21 @@ def summarize_days(entries: DataFrame, store: IncrementStore) -> DataStreamWrite
 
     def add_to_summary(arrived: DataFrame, increment: Increment) -> None:
         seen = store.read("seen", SEEN_SCHEMA, days_of(arrived))
-        new = arrived.distinct().join(seen, list(ROW_KEY), "left_anti")
+        new = arrived.distinct().join(seen, list(ROW_KEY), "left_anti").persist()
         counts = {"record_count": F.lit(1).cast("bigint"), "null_amounts": F.isnull("total_amount").cast("bigint")}
         added = new.withColumns(counts).withColumnRenamed("day", "processed_date").drop(*ROW_KEY)
         summary = added.unionByName(daily_summary(store)).groupBy(*SUMMARY_KEY).agg(
             total("total_amount").alias("total_amount"),
             *(F.sum(name).alias(name) for name in ("record_count", "null_amounts", "unnumbered_rows")),
         )
-        side_by_side(
-            store.spark,
-            lambda: increment.write_by_day("seen", new.select(*ROW_KEY, "day")),
-            lambda: increment.write("summary", summary),
-        )
+        try:
+            side_by_side(
+                store.spark,
+                lambda: increment.write_by_day("seen", new.select(*ROW_KEY, "day")),
+                lambda: increment.write("summary", summary),
+            )
+        finally:
+            new.unpersist()
 
     return into_store(shares, store, add_to_summary)
 
