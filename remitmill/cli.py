@@ -36,7 +36,7 @@ def _extract(options: argparse.Namespace, folder: RunFolder) -> DataFrame:
     limits = SizeLimits(**{name: getattr(options, f"largest_{name}") for name in vars(USUAL_LIMITS)})
     reading = {"decoder": options.pdf_decoder, "limits": limits}
     if options.provider is None:
-        return files.extract_by_rules(options.source, options.type, folder, **reading)
+        return files.extract_by_rules(options.source, options.type, folder, labels=options.labels, **reading)
     provider = PROVIDERS.get(options.provider) or provider_from_environment()
     cache_folder = RunFolder(folder.spark) if options.no_cache else folder
     cache = ReplyCache(folder.spark, cache_folder.path("reply_cache"), options.portion)
@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("-o", "--output", required=True, help="folder for results, stage outputs and reports")
     shared.add_argument("-w", "--workers", type=int, help="run on this many local threads instead of the cluster")
+    shared.add_argument("-p", "--partitions", type=int, help="deal stored documents over this many tasks to parse them")
 
     parser = argparse.ArgumentParser(prog="remitmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -65,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     extract = commands.add_parser("extract", parents=[shared], help="turn advice files into the final table")
     extract.add_argument("source", help="one file, or a folder that is searched at any depth")
     extract.add_argument("-t", "--type", choices=files.INPUT_TYPES, default="pdf", help="which files to read")
+    extract.add_argument("--labels", help="folder with learned labels, for fields that the built-in ones miss")
     extract.add_argument("--provider", choices=[*PROVIDERS, "any"], help="ask a hosted model instead of using rules")
     extract.add_argument("--model", help="the provider's model, if not its default")
     extract.add_argument("--run", choices=RUNS, default="plain", help="the kind of model run")
@@ -99,5 +101,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("remitmill").setLevel(logging.INFO)
-    result = options.action(options, RunFolder(build_session(options.workers), options.output))
+    result = options.action(options, RunFolder(build_session(options.workers, options.partitions), options.output))
     result.show(PREVIEW_ROWS)

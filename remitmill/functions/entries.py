@@ -14,7 +14,7 @@ from remitmill.functions.arrays import first_where, let
 from remitmill.functions.strings import contains_any, equals_any, non_empty, trim
 from remitmill.schemas import BANK_RECEIPT, BDPO, DEBIT_NOTE, INVOICE, TDS
 
-# The headings under which payers print each role, and those of dates and line numbers.
+# The headings under which payers print each role, and those of dates, line numbers and unpaid rests.
 ROLE_HEADINGS = {
     "number": ("Invoice Number", "Invoice #", "Doc No", "Document No", "Document", "Ref No"),
     "description": ("Invoice description", "Description", "Type of Document"),
@@ -22,6 +22,7 @@ ROLE_HEADINGS = {
 }
 DATE_HEADINGS = ("Invoice Date", "Doc Date", "Date")
 SERIAL_HEADINGS = ("sr no.", "sr.no", "sno", "s.no", "#", "row", "line")
+REST_HEADINGS = ("Amount Remaining", "Remaining", "Balance")
 
 # The words that give an entry's type away.
 BDPO_WORDS = ("bdpo", "co-op", "coop", "marketing")

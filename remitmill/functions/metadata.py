@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from remitmill.functions.amounts import signed_amount
 from remitmill.functions.arrays import first_where
+from remitmill.functions.number_formats import DEDUCTION
 from remitmill.functions.strings import non_blank, non_empty, starts_with_any, trim
 
 # Header patterns per field. The first one that matches anywhere wins, whatever its position in the text.
@@ -120,6 +121,17 @@ def stated_total(lines: Column) -> Column:
     return F.array_max(F.filter(amounts, lambda amount: amount > 0))
 
 
+def printed_total(lines: Column) -> Column:
+    """Like ``stated_total``, but as printed, for a document whose number format isn't known yet."""
+
+    def by_size(value: Column) -> Column:
+        figures = F.regexp_extract(value, r"\d(?:[\d.,'’\h]*\d)?", 0)
+        size = F.regexp_replace(figures, r"\D", "").try_cast("double")
+        return F.when((size > 0) & ~value.rlike(DEDUCTION), F.struct(size.alias("size"), figures.alias("figures")))
+
+    return F.array_max(F.transform(_after_labels(lines, LINE_LABELS["payment_amount"]), by_size))["figures"]
+
+
 def metadata_fields(text: Column | str, labelled: Column) -> dict[str, Column]:
     """The ``METADATA_FIELDS`` of a text whose ``metadata_lines`` are given."""
     special = {

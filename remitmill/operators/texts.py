@@ -14,7 +14,7 @@ from remitmill.functions.invoice_scan import SCAN_MODES, invoice_matches
 from remitmill.functions.layouts import TABLE_LAYOUTS, Layout, piped_rows, read_layout
 from remitmill.functions.lines import text_lines
 from remitmill.functions.sections import WINDOW_CHARS, focus_window
-from remitmill.functions.spaced_tables import spaced_rows, spaced_tables
+from remitmill.functions.spaced_tables import rows_of_tables, spaced_tables
 from remitmill.operators.normalization import with_payment_info
 from remitmill.operators.relational import explode_numbered
 from remitmill.schemas import INVOICE
@@ -62,12 +62,7 @@ def piped_cells(texts: DataFrame) -> DataFrame:
 
 def spaced_cells(texts: DataFrame) -> DataFrame:
     """One row per table row and heading of all tables that are set out by spacing. No cell is null."""
-    return _table_cells(texts, spaced_rows("text"))
-
-
-def stray_lines(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``doc_id, stray_no, line`` for the lines in spaced tables that look like rows but don't keep to the columns."""
-    return explode_numbered(texts, ["doc_id"], F.flatten(spaced_tables(text)["stray_lines"]), "stray_no", "line")
+    return _table_cells(texts, rows_of_tables(spaced_tables("text")))
 
 
 def _table_cells(texts: DataFrame, table_rows: Column) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.functions import layouts, metadata, sections
+from remitmill.functions.arrays import length_of
+from remitmill.learning.metadata_labels import read_labels, with_learned_fields
 from remitmill.operators import reprints, texts
+from remitmill.operators.any_layout import any_layout_advices, unproven_advices
 from remitmill.operators.normalization import settle
 from remitmill.operators.reconciliation import balances
+from remitmill.operators.relational import explode_numbered
+from remitmill.session import side_by_side
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
@@ -93,17 +96,41 @@ def fallback_invoice_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.scan_invoices(_texts(spark, data_dir))
 
 
-def settle_texts(documents: DataFrame, folder: RunFolder, readers: Mapping[str, layouts.Layout]) -> DataFrame:
-    """Publish the final rows of ``doc_id, text`` rows, and list the documents in which no entries were found."""
-    entries = publish_entries(settle(texts.text_advices(documents, readers)), folder)
+def text_advices_to_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole job without a model: from texts to the final table, payment rows included.
+
+    The table ``without_entries`` lists the documents in which none were found.
+    """
+    documents, folder = _texts(spark, data_dir), RunFolder(spark, output)
+    entries = publish_entries(settle(texts.text_advices(documents)), folder)
     first_rows = entries.where(F.col("row_no") == 1)
     folder.save("without_entries", documents.drop("text").join(first_rows, "doc_id", "left_anti"))
     return entries
 
 
-def text_advices_to_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole job without a model: from texts to the final table, payment rows included."""
-    return settle_texts(_texts(spark, data_dir), RunFolder(spark, output), layouts.TABLE_LAYOUTS)
+def settle_any_layout(documents: DataFrame, folder: RunFolder, labels: str | None = None) -> DataFrame:
+    """Publish the final rows of texts, and report ``without_entries``, ``unproven`` advices and ``stray_lines``."""
+    if labels:
+        documents = with_learned_fields(documents, read_labels(folder.spark, labels))
+    advices = any_layout_advices(documents, folder)
+    described = documents.drop("text", "as_printed", "learned").columns
+    return side_by_side(
+        folder.spark,
+        lambda: publish_entries(settle(advices, "layout", "is_proven"), folder),
+        lambda: folder.save("without_entries", advices.where(length_of("entries") == 0).select(described)),
+        lambda: folder.report("unproven", unproven_advices(advices)),
+        lambda: folder.report("stray_lines", explode_numbered(advices, ["doc_id"], "stray_lines", "stray_no", "line")),
+    )[0]
+
+
+def any_layout_advices_to_entries(
+    spark: SparkSession, data_dir: str, output: str | None = None, labels: str | None = None
+) -> DataFrame:
+    """The final rows of texts with tables under any headings and in any number format, and whether each is proven.
+
+    ``labels`` names the folder that ``learn_metadata_labels`` wrote, to fill the fields that built-in labels miss.
+    """
+    return settle_any_layout(_texts(spark, data_dir), RunFolder(spark, output), labels)
 
 
 def letter_advices_to_entries(spark: SparkSession, data_dir: str) -> DataFrame:

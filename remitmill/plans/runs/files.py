@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.extractors.models import Model
-from remitmill.functions.layouts import ALL_LAYOUTS
-from remitmill.functions.spaced_tables import spaced_entries
 from remitmill.operators.pages import assemble_documents, join_pages
 from remitmill.operators.relational import stack
 from remitmill.operators.sheets import SHEET_KEY, render_sheets
-from remitmill.operators.texts import stray_lines
-from remitmill.plans.documents.texts import settle_texts
+from remitmill.plans.documents.texts import settle_any_layout
 from remitmill.plans.runs import stages
 from remitmill.plans.runs.uploads import settle_worksheets
 from remitmill.sinks.exports import publish_entries
@@ -75,20 +72,17 @@ def extract_by_rules(
     folder: RunFolder,
     decoder: pdf.Decoder | None = None,
     limits: SizeLimits = USUAL_LIMITS,
+    labels: str | None = None,
 ) -> DataFrame:
     """The final rows of one file or of all files of a type below a folder, without any model call.
 
-    A text or PDF in none of the known layouts is searched for tables that are set out by spacing. The report
-    ``stray_lines`` lists the lines in such tables that don't keep to the columns.
+    Texts and PDFs may have any layout, and get the reports of ``settle_any_layout``.
     """
     reader = _Reader(source, folder, decoder, limits)
     if input_type == "excel":
         entries = publish_entries(settle_worksheets(reader.cells(), folder), folder)
         return stages.deliver(entries, folder, (*SHEET_KEY, "row_no"))
-    texts = reader.texts(input_type, keep_columns=True)
-    folder.report("stray_lines", stray_lines(texts, "as_printed"))
-    layouts = {**ALL_LAYOUTS, "spaced": lambda _: spaced_entries("as_printed")}
-    return stages.deliver(settle_texts(texts, folder, layouts), folder)
+    return stages.deliver(settle_any_layout(reader.texts(input_type, keep_columns=True), folder, labels), folder)
 
 
 def extract_by_model(

@@ -1,9 +1,10 @@
 """Tables that are set out by spacing. All texts are made up for the tests."""
 
+import itertools
 import random
-from decimal import Decimal
+import textwrap
 
-from remitmill.functions.spaced_tables import spaced_entries, spaced_tables
+from remitmill.functions.spaced_tables import rows_of_tables, spaced_tables, without_totals
 from remitmill.operators.texts import spaced_cells
 from remitmill.plans.runs.files import extract_by_rules
 from tests.samples import PRINTED_MAIL, pdf_file
@@ -41,8 +42,58 @@ def test_right_aligned_amounts_and_empty_cells_keep_their_columns_across_a_page_
     ]
     stray = "A/3 and its very long remark that runs on and on  9.00"
     assert read(spark, ADVICE) == [[(["Doc No", "Description", "Amount"], rows, [stray])]]
-    (entries,) = evaluate(spark, spaced_entries, [ADVICE])
-    assert [entry.amount for entry in entries] == [Decimal("1234567.89"), Decimal("-1.50"), Decimal("-2.00"), None]
+    (entries,) = evaluate(spark, lambda text: without_totals(rows_of_tables(spaced_tables(text))), [ADVICE])
+    assert [entry.cells for entry in entries] == rows[:-1]
+
+
+def test_headings_and_cells_on_several_lines_are_put_together_also_across_a_page_break(spark):
+    text = """\
+Deductions
+Invoice    What it was          Amount
+Number     for                    Paid
+A/1-       Tax withheld         (1.50)
+TDS-W1
+A/2        Twelve crates of   1,200.00
+           half-
+                    Page 1 of 2
+--- PAGE 2 ---
+           ripe limes, 7F
+B-31-      Return -              -2.00
+XY1        damaged
+           Rebate                -3.00
+    Thank you for your trust.
+"""
+    rows = [
+        ["A/1-TDS-W1", "Tax withheld", "(1.50)"],
+        ["A/2", "Twelve crates of half-ripe limes, 7F", "1,200.00"],
+        ["B-31-XY1", "Return - damaged", "-2.00"],
+        ["", "Rebate", "-3.00"],
+    ]
+    assert read(spark, text) == [[(["Invoice Number", "What it was for", "Amount Paid"], rows, [])]]
+
+
+def test_randomly_wrapped_tables_are_read_back(spark):
+    chooser = random.Random(8)
+
+    def words(most):
+        lengths = chooser.choices(range(1, 8), k=chooser.randint(1, most))
+        return " ".join("".join(chooser.choices("abÉ", k=length)) for length in lengths)
+
+    def printed(cells, widths):
+        pieces = (textwrap.wrap(cell, width) for cell, width in zip(cells, widths, strict=True))
+        for number, remark, amount in itertools.zip_longest(*pieces, fillvalue=""):
+            yield f"{number:<{widths[0]}}  {remark:<{widths[1]}}   {amount:>{widths[2]}}".rstrip()
+
+    def row():
+        number = f"AB/{chooser.randrange(1000)}" + chooser.choice(["", "-TDS", "-W12"])
+        return [number, words(8), f"{chooser.uniform(-999, 999):.2f}"]
+
+    tables = [([words(2) for _ in range(3)], [row() for _ in range(6)], []) for _ in range(100)]
+    texts = []
+    for headings, rows, _ in tables:
+        widths = 8, chooser.randint(8, 20), 8
+        texts.append("\n".join(line for cells in (headings, *rows) for line in printed(cells, widths)))
+    assert read(spark, *texts) == [[table] for table in tables]
 
 
 def test_texts_without_a_table_give_none(spark):
