@@ -30,11 +30,10 @@ def with_payment_info(advices: DataFrame) -> DataFrame:
     )
 
 
-def structure_advices(structures: DataFrame) -> DataFrame:
-    """One row per extracted structure, in the form that ``settle`` takes."""
-    advices = structures.select(
-        "doc_id", "header", "global_metadata.*", F.transform("financial_entries", entry_from_map).alias("entries")
-    )
+def structure_advices(structures: DataFrame, entries: Column | None = None) -> DataFrame:
+    """One row per extracted structure, in the form that ``settle`` takes. Its plain ``entries`` may be given."""
+    entries = F.transform("financial_entries", entry_from_map) if entries is None else entries
+    advices = structures.select("doc_id", "header", "global_metadata.*", entries.alias("entries"))
     with_amount = advices.withColumn("payment_amount", unsigned_amount(F.col("payment_amount")))
     # The payment is resolved first: an advice number that only the header knows doesn't identify it.
     return fill_from_header(with_payment_info(with_amount))
