@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitmill.extractors.throttle import MICROS
 from remitmill.operators.relational import attach, running_total, stack
 from remitmill.sinks.run_folder import RunFolder
 
@@ -63,3 +64,26 @@ def _charged(accounts: DataFrame, answered: DataFrame) -> DataFrame:
     added = {"sent": "made", "calls": "made", "spent": "took"}
     joined = accounts.join(costs, "doc_id", "left").fillna(0)
     return joined.withColumns({name: F.col(name) + F.col(cost) for name, cost in added.items()}).drop("made", "took")
+
+
+def rehearse(calls: DataFrame, seconds: float, folder: RunFolder) -> DataFrame:
+    """Send calls ``doc_id, position, micros`` of known length through a deadline, and sum up each document's course.
+
+    The columns are ``doc_id, calls_due, calls_made, calls_cut_off, seconds_needed, seconds_paid, in_time``. Time is
+    budgeted in whole microseconds, whose sums are exact, so the course doesn't depend on the order of rows.
+    """
+
+    def replayed(wave: DataFrame, left: Column) -> DataFrame:
+        outcome = {"seconds": F.least("micros", left), "error": F.when(F.col("micros") > left, OUT_OF_TIME)}
+        return wave.withColumns(outcome)
+
+    budget = round(seconds * MICROS)
+    answered = Deadline(budget, folder).answer(calls, F.col("position"), replayed).withColumnRenamed("seconds", "paid")
+    return answered.groupBy("doc_id").agg(
+        F.count("*").alias("calls_due"),
+        F.count("paid").alias("calls_made"),
+        F.count_if(F.col("paid") < F.col("micros")).alias("calls_cut_off"),
+        (F.sum("micros") / MICROS).alias("seconds_needed"),
+        (F.sum("paid") / MICROS).alias("seconds_paid"),
+        ((F.count("error") == 0) & (F.sum("paid") <= budget)).alias("in_time"),
+    )

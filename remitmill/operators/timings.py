@@ -8,9 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitmill.functions.dates import micros_between
 from remitmill.operators.batch_replies import batch_count
 from remitmill.operators.relational import attach, counted_once
-from remitmill.schemas import TABLES
+from remitmill.schemas import BATCH_KEY, TABLES, TRY_KEY
 
 ASSEMBLY, EXTRACTION, NORMALIZATION = STAGES = ("pdf_extraction", "table_extraction", "normalize")
 # The seconds that each model stage may take for one document.
@@ -88,3 +89,18 @@ def stage_quantiles(timings: DataFrame) -> DataFrame:
         F.count_if(F.col("duration_s") > limit).alias("over_limit_count"),
         *(estimates[position].alias(name) for position, name in enumerate(QUANTILES)),
     )
+
+
+def batch_durations(extraction_replies: DataFrame, batch_replies: DataFrame) -> DataFrame:
+    """``doc_id, batch_no, micros`` of the first try: from the reply before each batch to its own last one.
+
+    The extraction precedes batch 1. A batch whose predecessor is missing or later counts as taking no time.
+    """
+    batches = batch_replies.where(F.col("batch_no") > 0).select(*BATCH_KEY, "replied_at")
+    replies = batches.union(extraction_replies.select(*TRY_KEY, F.lit(0), "replied_at")).where(F.col("try_no") == 0)
+    ends = replies.groupBy("doc_id", "batch_no").agg(F.max("replied_at").alias("ended_at"))
+    following = (F.col("batch_no").cast("bigint") + 1).alias("batch_no")
+    starts = ends.select("doc_id", following, F.col("ended_at").alias("started_at"))
+    micros = F.greatest(micros_between(F.col("started_at"), F.col("ended_at")), F.lit(0)).alias("micros")
+    timed = ends.where(F.col("batch_no") > 0).join(starts, ["doc_id", "batch_no"], "left")
+    return timed.select("doc_id", "batch_no", micros)

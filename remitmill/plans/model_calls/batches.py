@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitmill.extractors.deadlines import rehearse
 from remitmill.extractors.retries import ask_until_complete, gains_per_attempt
 from remitmill.operators import batch_replies
 from remitmill.operators.relational import counted_once
+from remitmill.operators.timings import NORMALIZATION, TIME_LIMITS, batch_durations
 from remitmill.schemas import BATCH_KEY
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
@@ -56,3 +58,11 @@ def model_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_replies.call_budget(
         read_table(spark, data_dir, "extraction_replies"), read_table(spark, data_dir, "batch_replies")
     )
+
+
+def deadline_call_savings(
+    spark: SparkSession, data_dir: str, output: str | None = None, seconds: float = TIME_LIMITS[NORMALIZATION]
+) -> DataFrame:
+    """Replay the recorded batches under a deadline per document, to show which calls it stops and what that saves."""
+    batches = batch_durations(read_table(spark, data_dir, "extraction_replies"), _replies(spark, data_dir))
+    return rehearse(batches.withColumnRenamed("batch_no", "position"), seconds, RunFolder(spark, output))
