@@ -3,12 +3,18 @@
 A long list is never gathered, and its pairs are never written out. Most members are linked with their leader already.
 Of the others, most are proved to have no link, because too many of their shingles occur in no other document. The
 remainder is cut into blocks of bounded size. Blocks that meet in a list are joined inside one task, which returns
-only links that connect something new. That last step is quadratic in the number of such blocks.
+only links that connect something new.
+
+All pairs of blocks would be quadratic work, most of it wasted on a family that a few links connect. So while there are
+many pairs, each block first meets only one other of every cell. The components found are contracted into cells whose
+blocks need not meet any more. Only the pairs that then remain are all joined.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,12 +25,17 @@ from pyspark.sql import functions as F
 
 from remitmill.llm.batches import offsets_of
 from remitmill.llm.minhash import Similarity
-from remitmill.operators.relational import attach
+from remitmill.operators.components import component_roots
+from remitmill.operators.relational import attach, stack
 from remitmill.sinks.run_folder import RunFolder
 
 # Prefixes are so long that signatures which reach the match threshold collide in them this often.
 COLLISIONS = 2
 HASHES_PER_BLOCK = 200_000
+# Up to so many pairs per block cost no more than a contraction would.
+FEW_PAIRS = 3
+# Contractions go on as long as each leaves at most this share of the pairs.
+PROGRESS = 0.75
 
 
 def _linkable(crowded: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -41,31 +52,63 @@ def _block(cell: str, part: Column) -> Column:
     return F.struct(F.col(cell).alias("cell"), part.alias("part"))
 
 
-def _in_blocks(documents: DataFrame) -> DataFrame:
+def _in_blocks(documents: DataFrame, deal: int) -> DataFrame:
     """Add ``block``, a part of a cell. A cell's documents have one leader, and all or none are linked with it."""
-    sorted_out = documents.withColumn("is_led", F.col("label") == F.col("leader"))
+    sorted_out = documents.drop("n_parts").withColumn("is_led", F.col("label") == F.col("leader"))
     hashes = F.sum(F.col("n_shingles") + F.size("signature") + F.size("prefix"))
     sizes = sorted_out.groupBy("leader", "is_led").agg(F.ceil(hashes / HASHES_PER_BLOCK).alias("n_parts"))
     in_cells = attach(sorted_out, sizes, ["leader", "is_led"]).withColumn("cell", F.struct(*sizes.columns))
-    return in_cells.withColumn("block", _block("cell", F.pmod(F.xxhash64("doc_id"), "n_parts")))
+    return in_cells.withColumn("block", _block("cell", F.pmod(F.xxhash64("doc_id", F.lit(deal)), "n_parts")))
 
 
-def _meeting_blocks(documents: DataFrame, short_list: int) -> DataFrame:
-    """``block, other`` for the blocks of cells that share a long list. A cell that its leader connects needs none."""
+def _meeting_cells(documents: DataFrame, short_list: int) -> DataFrame:
+    """``cell, other_cell`` for the cells that share a long list. One that its leader connects needn't meet itself."""
     postings = documents.select("cell", F.inline("prefix")).where(F.col("list_length") > short_list)
     present = postings.select("posting", "cell").distinct()
     ours, theirs = F.col("cell"), F.col("other_cell")
     met = present.join(present.toDF("posting", "other_cell"), "posting")
-    cells = met.where((ours < theirs) | (ours == theirs) & ~ours.is_led).select(ours, theirs).distinct()
+    return met.where((ours < theirs) | (ours == theirs) & ~ours.is_led).select(ours, theirs).distinct()
+
+
+def _pair_counts(cells: DataFrame) -> tuple[int, int]:
+    """How many rows ``_all_pairs`` and ``_some_pairs`` would give."""
+    ours, theirs = F.col("cell.n_parts"), F.col("other_cell.n_parts")
+    in_full = F.when(F.col("cell") == F.col("other_cell"), F.shiftright(ours * (ours + 1), 1)).otherwise(ours * theirs)
+    return cells.agg(F.sum(in_full), F.sum(F.greatest(ours, theirs))).toDF("all", "some").fillna(0).first()
+
+
+def _each_part(first: Column, n_parts: Column) -> Column:
+    return F.explode(F.sequence(first, n_parts - 1)).alias("part")
 
-    def each_part(cell: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), cell.n_parts - 1)).alias("part")
 
-    halves = cells.select("*", each_part(ours)).select(_block("cell", F.col("part")).alias("block"), theirs)
-    pairs = halves.repartition("block", "other_cell").select("*", each_part(theirs))
+def _all_pairs(cells: DataFrame) -> DataFrame:
+    """``block, other`` for every two blocks of cells that meet, in one order."""
+    parts = cells.select("*", _each_part(F.lit(0), F.col("cell.n_parts")))
+    halves = parts.select(_block("cell", F.col("part")).alias("block"), "other_cell").repartition("block", "other_cell")
+    first = F.when(F.col("block.cell") == F.col("other_cell"), F.col("block.part")).otherwise(0)
+    pairs = halves.select("*", _each_part(first, F.col("other_cell.n_parts")))
     return pairs.select("block", _block("other_cell", F.col("part")).alias("other"))
 
 
+def _some_pairs(cells: DataFrame) -> DataFrame:
+    """``block, other`` such that each block meets at least one block of every cell that its own meets."""
+    ours, theirs = F.col("cell.n_parts"), F.col("other_cell.n_parts")
+    return cells.select("*", _each_part(F.lit(0), F.greatest(ours, theirs))).select(
+        _block("cell", F.col("part") % ours).alias("block"),
+        _block("other_cell", (F.col("part") + 1) % theirs).alias("other"),
+    )
+
+
+def _contracted(documents: DataFrame, links: DataFrame, folder: RunFolder) -> DataFrame:
+    """Label the documents by their components. The most frequent label under each leader takes over from it."""
+    edges = links.select(F.greatest("doc_id", "partner").alias("node"), F.least("doc_id", "partner").alias("parent"))
+    roots = component_roots(edges, folder).toDF("label", "root")
+    labelled = attach(documents, roots, ["label"], "left").withColumn("label", F.coalesce("root", "label"))
+    votes = labelled.groupBy("leader", "label").count()
+    heirs = votes.groupBy("leader").agg(F.max_by("label", F.struct("count", "label")).alias("heir"))
+    return attach(labelled, heirs, ["leader"]).withColumn("leader", F.col("heir")).drop("root", "heir")
+
+
 def join_blocks(ours: pa.StructArray, theirs: pa.StructArray, similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Links between labels that connect whatever the links between the two blocks' documents connect."""
     both = pa.concat_arrays([theirs, ours])
@@ -104,6 +147,13 @@ def _join_all(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iter
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "partner"])
 
 
+def _links_in(pairs: DataFrame, documents: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    row = F.struct("label", "n_shingles", "n_shared", "signature", F.col("prefix.posting").alias("prefix"), "shingles")
+    blocks = documents.join(sets, "doc_id").groupBy("block").agg(F.collect_list(row).alias("ours"))
+    tiles = attach(attach(pairs, blocks, ["block"]), blocks.toDF("other", "theirs"), ["other"]).select("ours", "theirs")
+    return tiles.mapInArrow(functools.partial(_join_all, similarity), "doc_id long, partner long")
+
+
 def long_list_links(
     crowded: DataFrame, sets: DataFrame, similarity: Similarity, short_list: int, folder: RunFolder
 ) -> DataFrame:
@@ -112,10 +162,14 @@ def long_list_links(
     Beside its prefix row, each has ``leader, smallest`` and a ``label``: its leader if it is linked with it,
     else its own id.
     """
-    linkable = folder.save("linkable", _linkable(crowded, sets, similarity))
-    documents = folder.save("long_list_blocks", _in_blocks(linkable))
-    row = F.struct("label", "n_shingles", "n_shared", "signature", F.col("prefix.posting").alias("prefix"), "shingles")
-    blocks = documents.join(sets, "doc_id").groupBy("block").agg(F.collect_list(row).alias("ours"))
-    with_ours = attach(_meeting_blocks(documents, short_list), blocks, ["block"])
-    tiles = attach(with_ours, blocks.toDF("other", "theirs"), ["other"]).select("ours", "theirs")
-    return tiles.mapInArrow(functools.partial(_join_all, similarity), "doc_id long, partner long")
+    documents = folder.save("linkable", _linkable(crowded, sets, similarity))
+    links, n_before = [], math.inf
+    for deal in itertools.count():
+        step = folder.subfolder(f"deal_{deal}")
+        documents = step.save("blocks", _in_blocks(documents, deal))
+        cells = step.save("meeting_cells", _meeting_cells(documents, short_list))
+        n_pairs, n_some = _pair_counts(cells)
+        if n_pairs <= FEW_PAIRS * n_some or n_pairs > PROGRESS * n_before:
+            return stack([*links, _links_in(_all_pairs(cells), documents, sets, similarity)])
+        links.append(step.save("links", _links_in(_some_pairs(cells), documents, sets, similarity)))
+        documents, n_before = step.save("contracted", _contracted(documents, links[-1], step)), n_pairs
