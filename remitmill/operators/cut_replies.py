@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitmill.functions.arrays import first_where, let, let_all
-from remitmill.functions.json_values import parse_json
+from remitmill.functions.json_values import as_array, parse_json, text_maps
 from remitmill.functions.strings import trim
 from remitmill.operators.batch_replies import WRAPPER_NAMES
 from remitmill.operators.extraction_replies import json_text
 from remitmill.operators.relational import explode_numbered, stack
-from remitmill.schemas import ATTEMPT_KEY
+from remitmill.schemas import ATTEMPT_KEY, GLOBAL_METADATA_TYPE, HEADER_TYPE
 
 CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 STRING = rf'"{CHARACTERS}"'
@@ -37,6 +37,7 @@ VALUE = r"[sb0\[{]"
 ARRAY = rf"\[(?:\]|(?:{VALUE},)*+(?:{VALUE}\]?)?)"
 OBJECT = rf"\{{(?:\}}|(?:s:{VALUE},)*+(?:b|s(?::(?:{VALUE}\}}?)?)?)?)"
 OUTSIDE, ROOT = 0, 1
+CLOSED_METADATA = rf'"global_metadata"\s*+:\s*+(\{{(?:{STRING}|[^{{}}"]++)*+\}})'
 
 
 def _tokens(texts: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -150,3 +151,21 @@ def salvage(extraction_replies: DataFrame, batch_replies: DataFrame) -> DataFram
         {"stage": F.lit("batch"), "text": F.col("content"), "list_names": F.lit(list(WRAPPER_NAMES))}
     )
     return complete_elements(stack([extractions, batches]), ["stage", *ATTEMPT_KEY])
+
+
+def salvaged_structures(replies: DataFrame) -> DataFrame:
+    """Structures like the saved ones, from those of the documents' single extraction replies that broke off.
+
+    Each has the complete entries, which all come from one row, and the metadata if that closed before the cut.
+    """
+    texts = replies.select("doc_id", json_text(F.col("content")).alias("text"))
+    elements = complete_elements(texts.withColumn("list_names", F.lit(["financial_entries"])), ["doc_id"])
+    in_order = F.sort_array(F.collect_list(F.struct("element_no", "element_text")))["element_text"]
+    closed = elements.groupBy("doc_id").agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("list"))
+    stated = texts.groupBy("doc_id").agg(F.max(F.regexp_extract("text", CLOSED_METADATA, 1)).alias("metadata"))
+    return closed.join(stated, "doc_id").select(
+        "doc_id",
+        F.lit(None).cast(HEADER_TYPE).alias("header"),
+        F.try_variant_get(parse_json(F.col("metadata")), "$", GLOBAL_METADATA_TYPE).alias("global_metadata"),
+        text_maps(as_array(parse_json(F.col("list"))), F.col("list")).alias("financial_entries"),
+    )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.subsequences import KEPT, MOVED
 from remitmill.operators.alignment import PAYMENT, align
 from remitmill.operators.final_table import item_fields
-from remitmill.operators.inferred_columns import read_by_content
-from remitmill.operators.normalization import settle, structure_advices
+from remitmill.operators.inferred_columns import advices_by_content
+from remitmill.operators.normalization import settle
 from remitmill.operators.relational import attach, best_per_group
 from remitmill.schemas import BATCH_SIZE, FINAL_FIELDS, ITEM_KEY, ROW_KEY
 from remitmill.session import side_by_side
@@ -23,15 +23,7 @@ PLACE = ["doc_id", "entry_no"]
 
 def _rows_by_rules(structures: DataFrame, folder: RunFolder) -> DataFrame:
     """The final rows that the entries alone give, whatever their headings, each with its ``entry_no``."""
-
-    def as_row(entry: Column) -> Column:
-        return F.struct(F.map_keys(entry).alias("headings"), F.map_values(entry).alias("cells"))
-
-    tables = structures.withColumn("rows", F.transform("financial_entries", as_row))
-    read = read_by_content(tables.withColumn("printed_total", F.col("global_metadata.payment_amount")), folder)
-    plain_total = F.coalesce(read.stated_amount.cast("string"), "global_metadata.payment_amount")
-    stated = F.col("global_metadata").withField("payment_amount", plain_total)
-    rows = settle(structure_advices(read.withColumn("global_metadata", stated), read.read_entries), "has_payment_info")
+    rows = settle(advices_by_content(structures, folder), "has_payment_info")
     follows_payment = F.col("has_payment_info") & (F.col("row_no") > BATCH_SIZE)
     return rows.withColumn("entry_no", F.when(~F.col("is_payment"), F.col("row_no") - follows_payment.cast("int")))
 

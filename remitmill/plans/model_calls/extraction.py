@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.operators import cut_replies, extraction_replies
+from remitmill.operators.inferred_columns import advices_by_content
+from remitmill.operators.normalization import settle
 from remitmill.operators.relational import counted_once
+from remitmill.operators.texts import is_proven
 from remitmill.schemas import TRY_KEY
+from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
 
@@ -48,3 +52,11 @@ def provider_reply_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def salvage_cut_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete entries and items in the extraction and batch answers that broke off, marked as partial."""
     return cut_replies.salvage(_replies(spark, data_dir), read_table(spark, data_dir, "batch_replies"))
+
+
+def salvaged_advices_to_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Final rows for the advices that the main job loses to a cut reply. Only one that ``is_proven`` is whole."""
+    folder = RunFolder(spark, output)
+    salvaged = cut_replies.salvaged_structures(_replies(spark, data_dir).where("try_no = 0"))
+    advices = advices_by_content(folder.save("salvaged_structures", salvaged), folder)
+    return publish_entries(settle(advices.withColumn("is_proven", is_proven()), "is_proven"), folder)

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 
 from remitmill.operators.batch_replies import WRAPPER_NAMES
 from remitmill.operators.cut_replies import salvage
-from remitmill.plans.model_calls.extraction import salvage_cut_replies
-from tests.support import frame, rows_of
+from remitmill.plans.model_calls.extraction import salvage_cut_replies, salvaged_advices_to_entries
+from tests.support import frame, rows_of, write_tables
 
 ELEMENTS = [
     '{"a": "x]}\\\\", "b" : [1, {"c": null}], "é😀": {}}',
@@ -91,6 +91,8 @@ def test_the_sample_replies_give_the_elements_that_a_decoder_can_read_off_their_
     for stage, names in (("extraction", ["financial_entries"]), ("batch", WRAPPER_NAMES)):
         for reply in pq.read_table(f"{sample_tables}/{stage}_replies.parquet").to_pylist():
             text = (reply["content"] or "").strip()
+            if stage == "extraction" and "```json" in text:
+                text = text.split("```json")[1].split("```")[0].strip()
             key = (stage, reply["doc_id"], reply["try_no"], reply.get("batch_no", 0), reply.get("attempt", 0))
             opening = re.match(rf'(?s)(\{{.*?"({"|".join(names)})":\s*)?\[\s*(?=\{{)', text)
             rest, found = text[opening.end() :] if opening else "", []
@@ -102,3 +104,18 @@ def test_the_sample_replies_give_the_elements_that_a_decoder_can_read_off_their_
                     rest = rest[len(found[-1]) :].lstrip(", \n")
             expected += [(*key, element_no, element) for element_no, element in enumerate(found, start=1)]
     assert expected and rows_of(salvage_cut_replies(spark, sample_tables).drop("is_partial")) == sorted(set(expected))
+
+
+def test_a_reply_cut_anywhere_gives_the_final_rows_of_its_complete_entries(spark, tmp_path):
+    entries = [{"Beleg": "A/1", "Wert": 12345678.5}, {"Beleg": "A/1-TDS-1", "Wert": "(0.50)"}]
+    metadata = {"vendor_name": 'Acme "}" Ltd', "payment_amount": 12345678}
+    whole = json.dumps({"global_metadata": metadata, "financial_entries": entries})
+    replies = [{"doc_id": cut, "try_no": 0, "content": whole[:cut]} for cut in range(len(whole) + 1)]
+    found = salvaged_advices_to_entries(spark, write_tables(tmp_path, extraction_replies=replies * 2))
+
+    expected = []
+    for cut in range(len(whole)):
+        count = sum(json.dumps(entry) in whole[:cut] for entry in entries)
+        rows = [*[("Invoice", 12345678.5), ("TDS", -0.5)][:count], ("BDPO", 12345678.0)] if count else []
+        expected += [(cut, row_no, *row, count == 2, metadata["vendor_name"]) for row_no, row in enumerate(rows, 1)]
+    assert rows_of(found, "doc_id", "row_no", "entry_type", "amount_settled", "is_proven", "vendor_name") == expected
