@@ -1,5 +1,6 @@
 """Replies that broke off. Those that the tests build are made up, and are cut or damaged on purpose."""
 
+import contextlib
 import json
 import re
 
@@ -86,6 +87,14 @@ def test_an_extraction_may_be_cut_inside_its_code_fence(spark):
     assert salvaged(spark, contents, "extraction") == [*[[('{"a": 1}', True)]] * 3, []]
 
 
+def leading_values(text):
+    """The values, as written, that a decoder reads off a list's content before it fails or the text ends in one."""
+    with contextlib.suppress(ValueError):
+        while (value := text[: json.JSONDecoder().raw_decode(text)[1]]) != text or value[0] in '{["':
+            yield value
+            text = text[len(value) :].lstrip(", \n")
+
+
 def test_the_sample_replies_give_the_elements_that_a_decoder_can_read_off_their_lists(spark, sample_tables):
     expected, decoder = [], json.JSONDecoder()
     for stage, names in (("extraction", ["financial_entries"]), ("batch", WRAPPER_NAMES)):
@@ -99,9 +108,7 @@ def test_the_sample_replies_give_the_elements_that_a_decoder_can_read_off_their_
             try:
                 decoder.raw_decode(text)
             except ValueError:
-                while rest.startswith("{") and "}" in rest:
-                    found.append(rest[: decoder.raw_decode(rest)[1]])
-                    rest = rest[len(found[-1]) :].lstrip(", \n")
+                found = leading_values(rest)
             expected += [(*key, element_no, element) for element_no, element in enumerate(found, start=1)]
     assert expected and rows_of(salvage_cut_replies(spark, sample_tables).drop("is_partial")) == sorted(set(expected))
 
