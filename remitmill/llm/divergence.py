@@ -84,12 +84,16 @@ def _compare_tile(groups: pa.Table, counts: pa.Table, top_terms: int) -> pa.Tabl
     matrix, in_lang = np.zeros((len(sources), len(terms)), np.int64), np.zeros(len(terms), np.int64)
     matrix[rows, columns], in_lang[columns] = counts["occurrences"], counts["in_lang"]
     ours, usual = shares(matrix, groups["mass"].to_numpy()[:, None]), shares(in_lang, tile["lang_mass"])
+    # Terms that no source of the tile uses all add the same. The first shard adds that much for the whole vocabulary,
+    # and every shard takes it back for the terms that it has seen.
+    unseen = shares(0, np.maximum(groups["mass"].to_numpy(), 1))
+    n_unseen = (tile["n_terms"] if tile["shard"] == 0 else 0) - len(terms)
 
     blocks, is_one_block, found = groups["block"].to_pylist(), tile["low_block"] == tile["high_block"], []
     for row, source in enumerate(sources):
         for other in range(row):
             if is_one_block or blocks[other] != blocks[row]:
-                value = _divergence(ours[row], ours[other]).sum()
+                value = _divergence(ours[row], ours[other]).sum() + n_unseen * _divergence(unseen[row], unseen[other])
                 found += [(source, "pair", sources[other], value), (sources[other], "pair", source, value)]
         if is_one_block:
             favoured = np.flatnonzero((matrix[row] > 0) & (ours[row] > usual))
@@ -150,6 +154,7 @@ def source_divergences(
         *TILE,
         "source",
         "block",
+        "n_terms",
         (added + F.col("total")).alias("mass"),
         (added + F.col("lang_total")).alias("lang_mass"),
     )
