@@ -169,6 +169,8 @@ def _chunks(
             cut = pa.ListArray.from_arrays(np.append(offsets_of(doc_tokens)[doc] + start, len(ids)), ids)
             columns = [*(batch[name][run].take(doc) for name in ("doc_id", "copy")), start, doc_tokens[doc]]
             yield pa.record_batch([*columns, packed_ids(cut)], ["doc_id", "copy", "start", "doc_tokens", "ids"])
+    # The worker lives on, and would hold this memory while it idles.
+    pa.default_memory_pool().release_unused()
 
 
 def _numbered_copies(texts: DataFrame) -> DataFrame:
