@@ -39,6 +39,16 @@ def without_first(array: Column) -> Column:
     return F.filter(array, lambda _, position: position > 0)
 
 
+def runs_from(array: Column, firsts: Column, read: Callable[[Column, Column], Column]) -> Column:
+    """What ``read`` makes of each of the positions, and of the elements from there up to the next one."""
+
+    def run_at(places: Column, number: Column) -> Column:
+        at, end = places[number], F.coalesce(F.get(places, number + 1), F.size(array))
+        return read(at, F.slice(array, at + 1, end - at))
+
+    return let(firsts, lambda places: F.transform(places, lambda _, number: run_at(places, number)))
+
+
 def numbers_up_to(count: Column) -> Column:
     """The array 1, 2, ..., ``count``; null when ``count`` is below 1."""
     return F.when(count > 0, F.sequence(F.lit(1), count))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from remitmill.functions import metadata
 from remitmill.functions.amounts import array_total, signed_amount
 from remitmill.functions.arrays import length_of, let
+from remitmill.functions.delimited_tables import delimited_tables
 from remitmill.functions.invoice_scan import SCAN_MODES, invoice_matches
 from remitmill.functions.layouts import TABLE_LAYOUTS, Layout, piped_rows, read_layout
 from remitmill.functions.lines import text_lines
@@ -65,6 +66,11 @@ def spaced_cells(texts: DataFrame) -> DataFrame:
     return _table_cells(texts, rows_of_tables(spaced_tables("text")))
 
 
+def delimited_cells(texts: DataFrame) -> DataFrame:
+    """One row per table row and heading of all tables between tabs, semicolons or commas. No cell is null."""
+    return _table_cells(texts, rows_of_tables(delimited_tables("text").tables))
+
+
 def _table_cells(texts: DataFrame, table_rows: Column) -> DataFrame:
     rows = explode_numbered(texts, ["doc_id"], table_rows, "row_no", "row")
     pairs = F.transform(
