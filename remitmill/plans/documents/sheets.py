@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitmill.operators import sheets
+from remitmill.operators.any_sheets import SheetReading, read_any_sheets
+from remitmill.session import side_by_side
 from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources.tables import read_table
@@ -16,6 +18,22 @@ def sheets_to_entries(spark: SparkSession, data_dir: str, output: str | None = N
     return publish_entries(entries, RunFolder(spark, output))
 
 
+def publish_reading(reading: SheetReading, folder: RunFolder) -> DataFrame:
+    """Publish the entries of some sheets, and report the ``unproven`` sheets and the ``unread_rows``."""
+    return side_by_side(
+        folder.spark,
+        lambda: publish_entries(reading.entries, folder),
+        lambda: folder.report("unproven", reading.unproven),
+        lambda: folder.report("unread_rows", reading.unread_rows),
+    )[0]
+
+
+def any_layout_sheets_to_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The final rows of sheets with tables under any headings and in any number format, and whether each is proven."""
+    folder = RunFolder(spark, output)
+    return publish_reading(read_any_sheets(read_table(spark, data_dir, "sheet_rows"), folder), folder)
+
+
 def render_sheet_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet as aligned plain text, the form in which it is shown to a model."""
     return sheets.render_sheets(read_table(spark, data_dir, "sheet_rows"))

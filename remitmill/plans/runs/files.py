@@ -18,8 +18,7 @@ from remitmill.operators.relational import stack
 from remitmill.operators.sheets import SHEET_KEY, render_sheets
 from remitmill.plans.documents.texts import settle_any_layout
 from remitmill.plans.runs import stages
-from remitmill.plans.runs.uploads import settle_worksheets
-from remitmill.sinks.exports import publish_entries
+from remitmill.plans.runs.uploads import settle_any_worksheets
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources import pdf, workbooks
 from remitmill.sources.files import read_texts, scan_files
@@ -76,12 +75,11 @@ def extract_by_rules(
 ) -> DataFrame:
     """The final rows of one file or of all files of a type below a folder, without any model call.
 
-    Texts and PDFs may have any layout, and get the reports of ``settle_any_layout``.
+    The files may have any layout. The reports are those of ``settle_any_layout`` or ``settle_any_worksheets``.
     """
     reader = _Reader(source, folder, decoder, limits)
     if input_type == "excel":
-        entries = publish_entries(settle_worksheets(reader.cells(), folder), folder)
-        return stages.deliver(entries, folder, (*SHEET_KEY, "row_no"))
+        return stages.deliver(settle_any_worksheets(reader.cells(), folder), folder, (*SHEET_KEY, "row_no"))
     return stages.deliver(settle_any_layout(reader.texts(input_type, keep_columns=True), folder, labels), folder)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.functions.layouts import ALL_LAYOUTS
+from remitmill.operators.any_sheets import SheetReading, read_any_sheets
 from remitmill.operators.normalization import settle
 from remitmill.operators.pages import join_pages
 from remitmill.operators.relational import stack
 from remitmill.operators.sheets import SHEET_KEY, from_heading_row, worksheet_entries
 from remitmill.operators.texts import text_advices
+from remitmill.plans.documents.sheets import publish_reading
 from remitmill.plans.runs.stages import deliver
 from remitmill.schemas import FINAL_FIELDS
 from remitmill.session import side_by_side
@@ -51,6 +53,29 @@ def settle_worksheets(cells: DataFrame, folder: RunFolder) -> DataFrame:
     return worksheet_entries(rows)
 
 
+def settle_any_worksheets(cells: DataFrame, folder: RunFolder) -> DataFrame:
+    """Publish the final rows of worksheets under any headings. The report ``without_entries`` lists the others."""
+    rows = workbooks.cell_rows(cells).select(F.struct(*SHEET_KEY).alias("doc_id"), "row_no", "cells")
+    by_worksheet = (part.select("doc_id.*", *part.columns[1:]) for part in read_any_sheets(rows, folder))
+    entries = publish_reading(SheetReading(*by_worksheet), folder)
+    sheets = cells.where(F.isnull("read_error")).select(*SHEET_KEY, "sheet_name").distinct()
+    folder.report("without_entries", sheets.join(entries.select(*SHEET_KEY).distinct(), SHEET_KEY, "left_anti"))
+    return entries
+
+
+def any_layout_workbooks_to_entries(
+    spark: SparkSession, data_dir: str, output: str | None = None, limits: SizeLimits = USUAL_LIMITS
+) -> DataFrame:
+    """The final rows of all uploaded worksheets, whatever their headings, and whether each is proven.
+
+    The report ``unreadable_files`` lists the workbooks that can't be opened.
+    """
+    folder = RunFolder(spark, output)
+    cells = workbook_cell_rows(spark, data_dir, folder.path("workbooks"), limits)
+    folder.report("unreadable_files", cells.select("doc_id", "read_error").dropna())
+    return settle_any_worksheets(cells, folder)
+
+
 def uploaded_files_to_entries(
     spark: SparkSession,
     data_dir: str,
