@@ -207,7 +207,22 @@ class ForestIndex:
         blocks = dealt.applyInArrow(lambda block: _grow_block(block, width, n_trees, leaf_rows), schema)
         firsts = distinct.select("digest", F.col("vec_id").alias("first_id"))
         members = attach(rows, firsts, ["digest"]).select("first_id", "vec_id")
-        return cls(trunk, cells, folder.save("forests", blocks), folder.save("members", members), folder)
+        index = cls(trunk, cells, folder.save("forests", blocks), folder.save("members", members), folder)
+        tables = F.lit([folder.current(name) for name in ("cells", "forests", "members")]).alias("tables")
+        folder.save("manifest", folder.spark.range(0, 1, 1, 1).select(F.lit(trunk.to_bytes()).alias("trunk"), tables))
+        return index
+
+    @classmethod
+    def load(cls, built_in: RunFolder, folder: RunFolder | None = None) -> ForestIndex:
+        """The index that was last completed in a folder. Searches write to a ``folder`` of their own.
+
+        A build names its tables in a manifest, which it writes last. So one that fails leaves the older index in force.
+        """
+        spark, manifest = built_in.spark, built_in.current("manifest")
+        if manifest is None:
+            raise FileNotFoundError(f"No index has been completed in {built_in.root}.")
+        trunk, tables = spark.read.parquet(manifest).first()
+        return cls(Forest.from_bytes(trunk), *map(spark.read.parquet, tables), folder or RunFolder(spark))
 
     def search(self, queries: DataFrame, k: int, reach: float = USUAL_REACH) -> DataFrame:
         """``query_id, rank, vec_id, score``: the k nearest rows found for each query, or all if there are fewer.

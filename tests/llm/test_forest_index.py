@@ -95,3 +95,13 @@ def test_the_job_finds_nine_in_ten_neighbours_and_scores_them_exactly(spark, dat
     exact = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0], 5)
     assert len(found) == len(exact) and recall_of(found, exact) >= 0.9
     assert [hit[3] for hit in found] == pytest.approx([cosine(vectors[h[0]], vectors[h[2]]) for h in found], abs=1e-14)
+
+
+def test_a_stored_index_is_loaded_whole_even_after_a_later_build_broke_off(spark, folder):
+    with pytest.raises(FileNotFoundError):
+        ForestIndex.load(folder)
+    vectors = random_vectors(60, 4)
+    built = ForestIndex.build(embeddings(spark, vectors), block_rows=20, folder=folder)
+    folder.save("cells", built.cells.limit(0))
+    found = ForestIndex.load(folder).search(embeddings(spark, vectors), 3, math.inf)
+    assert rows_of(found, "query_id", "rank", "vec_id") == brute_force(vectors, vectors, 3)
