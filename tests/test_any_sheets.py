@@ -32,7 +32,7 @@ SHEETS = {
         [" ", "07.04.2026", ""],
     ],
     "wrong total": [["Doc No", "Amount"], ["A/1", "5.00"], ["Total", "7.00"]],
-    "no total": [["Customer Name", "Key", "Paid"], ["Coop Stores Ltd", "K-1", "5.00"]],
+    "no total": [["Customer Name", "Key", "Paid"], ["Coop Stores Ltd", "K-1", "5.00"], ["Total", "K-2", "6.00"]],
     "summary": [["Gross", "5.00"], ["Paid in", "INR"], ["Net", "4.00"]],
     "headings only": [["Doc No", "Amount"]],
     "long": [["Key", "Paid"], *([f"K-{no}", "1,50"] for no in range(9_000)), ["Total", "13.500,00"]],
@@ -52,6 +52,7 @@ def test_tables_are_found_anywhere_on_a_sheet_and_every_other_row_is_accounted_f
     ]
     assert [row for row in found if row[0] != "long"] == [
         ("no total", 2, False, "Invoice", 5.0, "K-1", None, None, None, "Coop Stores Ltd"),
+        ("no total", 3, False, "Invoice", 6.0, "K-2", None, None, None, "Coop Stores Ltd"),
         ("titled", 9, True, "Invoice", 1202.5, "4711", None, "77", "Acme GmbH", None),
         ("titled", 10, True, "Debit note", -4.0, None, "4712", "77", "Acme GmbH", None),
         ("two tables", 3, True, "Invoice", 10.0, "K-1", None, None, None, None),
