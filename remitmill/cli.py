@@ -27,16 +27,16 @@ RUNS = {
     "audited": stages.audited_run,
     "limited": stages.limited_run,
     "fallback": stages.run_with_fallback,
-    "hybrid": stages.hybrid_run,
+    "hybrid": stages.any_layout_hybrid_run,
 }
 PREVIEW_ROWS = 5
 
 
 def _extract(options: argparse.Namespace, folder: RunFolder) -> DataFrame:
     limits = SizeLimits(**{name: getattr(options, f"largest_{name}") for name in vars(USUAL_LIMITS)})
-    reading = {"decoder": options.pdf_decoder, "limits": limits}
+    reading = {"decoder": options.pdf_decoder, "limits": limits, "labels": options.labels}
     if options.provider is None:
-        return files.extract_by_rules(options.source, options.type, folder, labels=options.labels, **reading)
+        return files.extract_by_rules(options.source, options.type, folder, **reading)
     provider = PROVIDERS.get(options.provider) or provider_from_environment()
     cache_folder = RunFolder(folder.spark) if options.no_cache else folder
     cache = ReplyCache(folder.spark, cache_folder.path("reply_cache"), options.portion)

@@ -56,6 +56,13 @@ def assemble_documents(files: DataFrame, pages: DataFrame, *carried: str) -> Dat
     return documents.fillna({"text": "", "pages_used": 0})
 
 
+def printed_documents(pages: DataFrame) -> DataFrame:
+    """``doc_id, text, pages_used, as_printed`` of pages that also have a ``page_layout`` with their own spacing."""
+    texts = assemble_documents(pages.select("doc_id").distinct(), pages)
+    layouts = join_pages(pages.withColumn("page_text", F.col("page_layout")))
+    return texts.join(layouts.select("doc_id", F.col("text").alias("as_printed")), "doc_id", "left")
+
+
 def split_pages(texts: DataFrame) -> DataFrame:
     """Cut texts at their markers. Text before the first marker is piece 0 and has no page number."""
     pieces = F.zip_with(

@@ -1,4 +1,4 @@
-"""The run over a folder of files: PDFs, workbooks or texts, read by rules or by a model.
+"""The run over a folder of files: PDFs, workbooks, texts or mail messages, read by rules or by a model.
 
 Every file that is found either gives a document or is listed in the report ``unreadable_files``.
 """
@@ -13,18 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.extractors.models import Model
-from remitmill.operators.pages import assemble_documents, join_pages
+from remitmill.learning.metadata_labels import read_labels, with_learned_fields
+from remitmill.operators.mailed_advices import read_mail
+from remitmill.operators.mixed_documents import DocumentReader
+from remitmill.operators.pages import assemble_documents, printed_documents
 from remitmill.operators.relational import stack
 from remitmill.operators.sheets import SHEET_KEY, render_sheets
 from remitmill.plans.documents.texts import settle_any_layout
 from remitmill.plans.runs import stages
 from remitmill.plans.runs.uploads import settle_any_worksheets
+from remitmill.session import side_by_side
+from remitmill.sinks.exports import publish_entries
 from remitmill.sinks.run_folder import RunFolder
 from remitmill.sources import pdf, workbooks
 from remitmill.sources.files import read_texts, scan_files
 from remitmill.sources.limits import USUAL_LIMITS, SizeLimits
 
-INPUT_TYPES = ("pdf", "excel", "text")
+INPUT_TYPES = ("pdf", "excel", "text", "mail")
 
 
 @dataclass(frozen=True)
@@ -49,11 +54,9 @@ class _Reader:
             return texts.withColumn("as_printed", F.col("text")) if keep_columns else texts
         settings = {"decoder": self.decoder, "largest_bytes": self.limits.pdf_stream, "keep_columns": keep_columns}
         pages = self._decoded(".pdf", partial(pdf.page_rows, **settings))
-        texts = assemble_documents(pages.select("doc_id").distinct(), pages)
-        if not keep_columns:
-            return texts
-        layouts = join_pages(pages.withColumn("page_text", F.col("page_layout")))
-        return texts.join(layouts.select("doc_id", F.col("text").alias("as_printed")), "doc_id", "left")
+        if keep_columns:
+            return printed_documents(pages)
+        return assemble_documents(pages.select("doc_id").distinct(), pages)
 
     def _decoded(self, ending: str, decode: Callable[[DataFrame, RunFolder], DataFrame]) -> DataFrame:
         """Read and decode the files, report those for which either fails, and return what the others hold."""
@@ -65,6 +68,16 @@ class _Reader:
         return decoded.where(F.isnull("read_error"))
 
 
+def _settle_mail(source: str, folder: RunFolder, reader: DocumentReader) -> DataFrame:
+    files = scan_files(source, ".eml", folder, largest_bytes=reader.limits.file)
+    messages = files.where(F.isnull("read_error")).select(F.col("relative_path").alias("path"), "content")
+    reports = read_mail(messages, folder, reader)._asdict()
+    entries = publish_entries(reports.pop("entries"), folder)
+    reports["unreadable_files"] = files.select("relative_path", "read_error").dropna()
+    side_by_side(folder.spark, *(partial(folder.report, name, rows) for name, rows in reports.items()))
+    return stages.deliver(entries, folder, ("path", "part_no", "sheet_no", "row_no"))
+
+
 def extract_by_rules(
     source: str,
     input_type: str,
@@ -75,8 +88,11 @@ def extract_by_rules(
 ) -> DataFrame:
     """The final rows of one file or of all files of a type below a folder, without any model call.
 
-    The files may have any layout. The reports are those of ``settle_any_layout`` or ``settle_any_worksheets``.
+    The files may have any layout. The reports are those of ``settle_any_layout`` or ``settle_any_worksheets``, and
+    for ``.eml`` files the tables of a ``MailReading``.
     """
+    if input_type == "mail":
+        return _settle_mail(source, folder, DocumentReader(decoder, limits, labels))
     reader = _Reader(source, folder, decoder, limits)
     if input_type == "excel":
         return stages.deliver(settle_any_worksheets(reader.cells(), folder), folder, (*SHEET_KEY, "row_no"))
@@ -91,6 +107,16 @@ def extract_by_model(
     run: Callable[[DataFrame, Model, RunFolder], DataFrame] = stages.plain_run,
     decoder: pdf.Decoder | None = None,
     limits: SizeLimits = USUAL_LIMITS,
+    labels: str | None = None,
 ) -> DataFrame:
-    """The result of one of the runs in ``stages`` over the same files. The model sees sheets as aligned text."""
-    return run(_Reader(source, folder, decoder, limits).texts(input_type), model, folder)
+    """The result of one of the runs in ``stages`` over the same files. The model sees sheets as aligned text.
+
+    Only ``any_layout_hybrid_run`` has a use for ``labels``, and for the files' own spacing.
+    """
+    if input_type == "mail":
+        raise ValueError("Mail messages are read by rules only.")
+    reads_any_layout = run is stages.any_layout_hybrid_run
+    texts = _Reader(source, folder, decoder, limits).texts(input_type, keep_columns=reads_any_layout)
+    if labels and reads_any_layout:
+        texts = with_learned_fields(texts, read_labels(folder.spark, labels))
+    return run(texts, model, folder)

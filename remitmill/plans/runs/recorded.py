@@ -58,6 +58,12 @@ def rules_first_hybrid_run(spark: SparkSession, data_dir: str, output: str | Non
     return stages.hybrid_run(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output))
 
 
+def any_layout_hybrid_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The hybrid job with fewer calls: advices under unknown headings skip the model too, if they add up."""
+    texts = _inbox_texts(spark, data_dir)
+    return stages.any_layout_hybrid_run(texts, RecordedModel.load(spark, data_dir), RunFolder(spark, output))
+
+
 def folder_run_loss_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job, returning per document how its items compare with its entries, and which entries were lost."""
     texts = _inbox_texts(spark, data_dir)

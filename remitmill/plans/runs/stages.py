@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from remitmill.extractors.models import Model
 from remitmill.extractors.requests import cut_batches
 from remitmill.functions.layouts import ALL_LAYOUTS
+from remitmill.operators.any_layout import any_layout_advices
 from remitmill.operators.batch_replies import chosen_replies, normalized_items
 from remitmill.operators.extraction_replies import reopened
 from remitmill.operators.final_table import fill_from_documents
@@ -172,8 +173,23 @@ def hybrid_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
     the model gave none. The report ``to_review`` lists the documents that end unproven or ``without_rows``, and
     ``sources`` counts documents and rows.
     """
-    documents, source = folder.save("texts", with_header(texts)), F.col("source")
-    advices = text_advices(documents.select("doc_id", "text"), ALL_LAYOUTS)
+    documents = folder.save("texts", with_header(texts))
+    return _ask_unless_proven(text_advices(documents.select("doc_id", "text"), ALL_LAYOUTS), documents, model, folder)
+
+
+def any_layout_hybrid_run(texts: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
+    """Like ``hybrid_run``, but tables that the fixed rules don't prove are read by content before the model is asked.
+
+    A text may bring ``as_printed`` and ``learned``, as for ``any_layout_advices``.
+    """
+    documents = folder.save("texts", with_header(texts))
+    aids = [name for name in ("as_printed", "learned") if name in documents.columns]
+    advices = any_layout_advices(documents.select("doc_id", "text", *aids), folder)
+    return _ask_unless_proven(advices, documents.drop(*aids), model, folder)
+
+
+def _ask_unless_proven(advices: DataFrame, documents: DataFrame, model: Model, folder: RunFolder) -> DataFrame:
+    source = F.col("source")
     judged = advices.withColumn("source", F.when(is_proven(), "rules").otherwise("unproven"))
     by_rules = folder.save("rule_rows", settle(judged, "source").drop("is_payment"))
     doubtful = documents.join(by_rules.where((F.col("row_no") == 1) & (source == "rules")), "doc_id", "left_anti")

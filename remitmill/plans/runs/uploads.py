@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitmill.functions.layouts import ALL_LAYOUTS
-from remitmill.operators.any_sheets import SheetReading, read_any_sheets
+from remitmill.operators.any_sheets import read_any_worksheets
+from remitmill.operators.mixed_documents import DocumentReader
 from remitmill.operators.normalization import settle
 from remitmill.operators.pages import join_pages
 from remitmill.operators.relational import stack
@@ -22,6 +25,7 @@ from remitmill.sources import pdf, workbooks
 from remitmill.sources.limits import USUAL_LIMITS, SizeLimits
 from remitmill.sources.tables import read_table
 
+FILE_KINDS = ("pdf", "workbook")
 FILE_KEY = ["file_kind", "doc_id"]
 UPLOADED_ROW_KEY = (*FILE_KEY, "sheet_no", "row_no")
 
@@ -55,9 +59,7 @@ def settle_worksheets(cells: DataFrame, folder: RunFolder) -> DataFrame:
 
 def settle_any_worksheets(cells: DataFrame, folder: RunFolder) -> DataFrame:
     """Publish the final rows of worksheets under any headings. The report ``without_entries`` lists the others."""
-    rows = workbooks.cell_rows(cells).select(F.struct(*SHEET_KEY).alias("doc_id"), "row_no", "cells")
-    by_worksheet = (part.select("doc_id.*", *part.columns[1:]) for part in read_any_sheets(rows, folder))
-    entries = publish_reading(SheetReading(*by_worksheet), folder)
+    entries = publish_reading(read_any_worksheets(workbooks.cell_rows(cells), folder), folder)
     sheets = cells.where(F.isnull("read_error")).select(*SHEET_KEY, "sheet_name").distinct()
     folder.report("without_entries", sheets.join(entries.select(*SHEET_KEY).distinct(), SHEET_KEY, "left_anti"))
     return entries
@@ -76,6 +78,19 @@ def any_layout_workbooks_to_entries(
     return settle_any_worksheets(cells, folder)
 
 
+def _of_both_kinds(*tables: DataFrame) -> DataFrame:
+    return stack(rows.withColumn("file_kind", F.lit(kind)) for kind, rows in zip(FILE_KINDS, tables, strict=True))
+
+
+def _outcomes(spark: SparkSession, data_dir: str, entries: DataFrame, decoded: DataFrame) -> DataFrame:
+    files = _of_both_kinds(*(read_table(spark, data_dir, f"{kind}_files") for kind in FILE_KINDS))
+    facts = files.join(decoded.select(*FILE_KEY, "read_error").dropna(), FILE_KEY, "left")
+    outcome = F.when(F.col("count") > 0, "read").when(F.isnull("read_error"), "without_entries").otherwise("unreadable")
+    return facts.join(entries.groupBy(*FILE_KEY).count(), FILE_KEY, "left").select(
+        *FILE_KEY, "path", outcome.alias("outcome"), "read_error", F.coalesce("count", F.lit(0)).alias("record_count")
+    )
+
+
 def uploaded_files_to_entries(
     spark: SparkSession,
     data_dir: str,
@@ -97,17 +112,32 @@ def uploaded_files_to_entries(
         cells = workbook_cell_rows(spark, data_dir, folder.path("workbooks"), limits)
         return cells, settle_worksheets(cells, folder)
 
-    def of_both_kinds(pdfs: DataFrame, books: DataFrame) -> DataFrame:
-        return stack([pdfs.withColumn("file_kind", F.lit("pdf")), books.withColumn("file_kind", F.lit("workbook"))])
-
-    decoded, rows = map(of_both_kinds, *side_by_side(spark, from_pdfs, from_workbooks))
+    decoded, rows = map(_of_both_kinds, *side_by_side(spark, from_pdfs, from_workbooks))
     entries = publish_entries(rows.select(*UPLOADED_ROW_KEY, "is_payment", *FINAL_FIELDS), folder)
+    outcomes = _outcomes(spark, data_dir, entries, decoded)
+    side_by_side(spark, lambda: folder.save("outcomes", outcomes), lambda: deliver(entries, folder, UPLOADED_ROW_KEY))
+    return entries
 
-    files = of_both_kinds(*(read_table(spark, data_dir, name) for name in ("pdf_files", "workbook_files")))
-    facts = files.join(decoded.select(*FILE_KEY, "read_error").dropna(), FILE_KEY, "left")
-    outcome = F.when(F.col("count") > 0, "read").when(F.isnull("read_error"), "without_entries").otherwise("unreadable")
-    outcomes = facts.join(entries.groupBy(*FILE_KEY).count(), FILE_KEY, "left").select(
-        *FILE_KEY, "path", outcome.alias("outcome"), "read_error", F.coalesce("count", F.lit(0)).alias("record_count")
+
+def any_layout_uploads_to_entries(
+    spark: SparkSession, data_dir: str, output: str | None = None, reader: DocumentReader | None = None
+) -> DataFrame:
+    """The whole job from bytes, for PDFs and workbooks of any layout. Each row says whether its advice is proven.
+
+    Beside the CSV and the table ``outcomes``, it reports the ``unproven`` advices and the ``unread_lines``.
+    """
+    folder, reader = RunFolder(spark, output), reader or DocumentReader()
+    readings = (
+        partial(read, read_table(spark, data_dir, f"{kind}_files"), folder.subfolder(kind))
+        for kind, read in zip(FILE_KINDS, (reader.pdfs, reader.workbooks), strict=True)
+    )
+    rows, unproven, unread_lines, unreadable = map(_of_both_kinds, *side_by_side(spark, *readings))
+    entries = publish_entries(rows.select(*UPLOADED_ROW_KEY, "is_payment", "is_proven", *FINAL_FIELDS), folder)
+    side_by_side(
+        spark,
+        lambda: deliver(entries, folder, UPLOADED_ROW_KEY),
+        lambda: folder.save("outcomes", _outcomes(spark, data_dir, entries, unreadable)),
+        lambda: folder.report("unproven", unproven),
+        lambda: folder.report("unread_lines", unread_lines),
     )
-    side_by_side(spark, lambda: folder.save("outcomes", outcomes), lambda: deliver(entries, folder, UPLOADED_ROW_KEY))
     return entries
