@@ -80,6 +80,33 @@ def test_a_folder_that_cannot_be_listed_is_reported_and_hides_no_other(spark, tm
     assert set(reported(folder)) == {"a/locked"}
 
 
+@pytest.mark.parametrize(("mount", "ending"), [(None, ", é:\n.txt"), ("viewfs://many/inbox", ", é\n.txt")])
+def test_a_long_listing_takes_no_call_to_java_per_entry(spark, tmp_path, monkeypatch, mount, ending):
+    def send_command(*command, **options):
+        calls.append(command)
+        return sent_as_usual(*command, **options)
+
+    contents = {f"{number}{ending}": b"x" * (number % 5) for number in range(1_000)}
+    root = put_files(tmp_path / "in", contents | {"_below/1.txt": b"1"})
+    if mount:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.many.link./inbox", (tmp_path / "in").as_uri())
+    client = spark.sparkContext._gateway._gateway_client
+    calls, sent_as_usual = [], client.send_command
+    monkeypatch.setattr(client, "send_command", send_command)
+
+    entries = filesystem.list_entries(spark, mount or root)
+    assert sorted(entries) == sorted([("_below", None), *((name, len(data)) for name, data in contents.items())])
+    assert sum(command.startswith("c\n") for command, *_ in calls) < 100
+
+
+def test_many_small_files_are_read_in_few_tasks(spark, tmp_path, folder):
+    cores = spark.sparkContext.defaultParallelism
+    root = put_files(tmp_path / "in", {f"{number}.txt": b"%d" % number for number in range(100 * cores)})
+    texts = files.read_texts(spark, root, files.id_from_name(), folder)
+    assert rows_of(texts, "doc_id", "text") == [(number, str(number)) for number in range(100 * cores)]
+    assert len(spark.read.parquet(folder.current("files")).inputFiles()) <= cores + 1
+
+
 def test_every_part_of_a_message_gets_a_kind_or_an_error():
     message = EmailMessage()
     message["From"] = "Payables <pay@sample.example>"
