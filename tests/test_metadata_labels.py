@@ -5,9 +5,10 @@ import json
 import pyarrow.parquet as pq
 
 from remitmill.functions.metadata import METADATA_FIELDS
+from remitmill.learning import metadata_labels
 from remitmill.plans.learning import learn_metadata_labels
 from tests.odd_tables import OddTables
-from tests.support import json_records, rows_of, write_tables
+from tests.support import frame, json_records, rows_of, write_tables
 
 
 def german_advice(doc_id):
@@ -76,3 +77,15 @@ def test_on_odd_pages_every_prediction_is_a_piece_of_one(spark, tmp_path):
     assert predictions
     for doc_id, value in predictions:
         assert value and any(value in (page["page_text"] or "") for page in stored if page["doc_id"] == doc_id)
+
+
+def test_a_word_that_many_labels_share_does_not_have_them_all_searched(spark):
+    payers = [first + second for first in "ABCDEFGHIJ" for second in "KLMNOPQRST"]
+    labels = [*(("before", f" {payer} PAYMENT# ") for payer in payers), ("after", " PAYMENT IS"), ("after", " HAT")]
+    schema = "field_name string, side string, label string, stop string"
+    rules = frame(spark, schema, [("payment_number", *label, "\n") for label in labels])
+    texts = [(1, 1, "To CM Payment# 7"), (2, 1, "8 payment issued"), (3, 1, "9 hats")]
+    pages = metadata_labels.masked_pages(frame(spark, "advice_pages", texts))
+
+    assert rows_of(metadata_labels._readings(pages, rules), "doc_id", "value") == [(1, "7"), (2, "8")]
+    assert metadata_labels._candidates(pages, rules).count() == 3
