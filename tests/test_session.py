@@ -1,7 +1,11 @@
+from contextlib import ExitStack
+
+import pytest
+
 from remitmill.plans.documents.texts import header_metadata
 from remitmill.plans.expected import expected_sql
 from remitmill.plans.runs.recorded import folder_to_csv_run
-from remitmill.session import PARTITIONS_SETTING, settings
+from remitmill.session import BATCH_SETTING, BYTES_PER_BATCH, PARTITIONS_SETTING, settings, small_batches
 from tests.support import assert_matches_sql
 
 
@@ -11,3 +15,13 @@ def test_documents_are_spread_only_on_request_and_give_the_same_rows(spark, samp
         assert header_metadata(spark, sample_tables).rdd.getNumPartitions() == 5
         for job in (header_metadata, folder_to_csv_run):
             assert_matches_sql(job(spark, sample_tables), sample_tables, expected_sql(job.__name__))
+
+
+def test_batches_stay_small_until_the_last_block_ends_even_by_failing(spark):
+    with settings(spark, {BATCH_SETTING: "32m"}), ExitStack() as first:
+        first.enter_context(small_batches(spark))
+        with pytest.raises(OSError), small_batches(spark):
+            first.close()
+            assert spark.conf.get(BATCH_SETTING) == str(BYTES_PER_BATCH)
+            raise OSError
+        assert spark.conf.get(BATCH_SETTING) == "32m"
