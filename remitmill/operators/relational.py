Read each month once in ledger_upsert_resent_advices

Symptom: Building the ledger scanned settled_entries four times a month and reread all rows stored so far, so the work grew with the square of the months.
Evidence: On 1,260,208 entries it read 34,981,819 rows in 36 scans and 57 stages. Each load was scanned for its time range, for its rows and twice for its versions, and the filter on processed_at skipped no stored file.
Fix: A new ledger writes each month in one scan, a document's rows together, and takes the versions from the written rows in one aggregation. An existing ledger is still searched for repeats, but only on the load's days, by a stored date that older ledgers may lack.
Effect: at 1 GB of input CPU 720 -> 564 s, shuffle 3.39 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.96 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 371 MB; at 6 GB of input CPU 2285 -> 1734 s, shuffle 20.65 -> 9.69 GB, spill 0.26 -> 0.14 GB, read 18.45 -> 11.55 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 1141 -> 437 MB; with hot keys, at 1 GB of input CPU 682 -> 578 s, shuffle 3.53 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.06 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 436 -> 340 MB.

@@ -78,14 +78,19 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(renamed, same_keys, how).drop(*(f"fact_{key}" for key in keys))
 
 
-def in_range_of(rows: DataFrame, column: str) -> Column:
+def in_range_of(rows: DataFrame, column: str, day: str | None = None) -> Column:
     """Whether a column lies between its lowest and highest value in the rows, which are read now to find out.
 
     Scans push the condition down, so a join with a small part of a table skips the files of other parts.
+    They skip nothing by a timestamp without a zone; for that, name the column with its ``day``, which may be null.
     """
     # As text, a timestamp passes through Python without meeting a time zone.
     bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds))
+    lowest, highest = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
+    is_in_range = F.col(column).between(lowest, highest)
+    if day is None:
+        return is_in_range
+    return is_in_range & (F.isnull(day) | F.col(day).between(lowest.cast("date"), highest.cast("date")))
 
 
 def running_total(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitmill.functions.amounts import total
@@ -18,9 +18,9 @@ def with_version(entries: DataFrame) -> DataFrame:
     return identified.withColumn("version", F.struct("processed_at", "doc_id"))
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """Each advice's highest ``version``."""
-    return rows.groupBy(*ADVICE_KEY).agg(F.max("version").alias("version"))
+def newest_versions(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Each advice's highest ``version``, and further aggregates over its rows."""
+    return rows.groupBy(*ADVICE_KEY).agg(F.max("version").alias("version"), *measures)
 
 
 def _last_two_documents(rows: DataFrame) -> DataFrame:

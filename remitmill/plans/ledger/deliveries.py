@@ -39,6 +39,5 @@ def declared_thirteen_column_export(spark: SparkSession, data_dir: str, output:
 def ledger_upsert_resent_advices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the entries month by month into a stored ledger that shows only the newest version of each advice."""
     ledger = Ledger(spark, RunFolder(spark, output).path("ledger"))
-    for load in by_month(read_table(spark, data_dir, "settled_entries"), "processed_at"):
-        ledger.merge(load)
+    ledger.merge(*by_month(read_table(spark, data_dir, "settled_entries"), "processed_at"))
     return ledger.entries().select(*ROW_KEY, *FINAL_FIELDS)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitmill.operators.relational import attach, in_range_of
+from remitmill.operators.relational import attach, document_rows, in_range_of, stack
 from remitmill.operators.versions import ADVICE_KEY, newest_versions, with_version
 from remitmill.schemas import ROW_KEY, TABLES
 from remitmill.session import side_by_side
-from remitmill.sinks.increments import IncrementStore
+from remitmill.sinks.increments import Increment, IncrementStore
 
 ROWS_SCHEMA = TABLES["settled_entries"].schema
 VERSIONS_SCHEMA = (
@@ -17,6 +17,10 @@ VERSIONS_SCHEMA = (
 )
 
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("processed_on", F.col("processed_at").cast("date"))
+
+
 class Ledger:
     """Settled entries, and for each advice a pointer to its current document.
 
@@ -27,15 +31,16 @@ class Ledger:
     def __init__(self, spark: SparkSession, root: str):
         self._store = IncrementStore(spark, root)
 
-    def merge(self, load: DataFrame) -> None:
-        """Merge a load of ``settled_entries`` rows. Loads may come in any order, and more than once."""
-        increment = self._store.begin()
-        side_by_side(
-            self._store.spark,
-            lambda: increment.write("rows", self._new_rows(load)),
-            lambda: increment.write("versions", self._newer_versions(load)),
-        )
-        increment.commit()
+    def merge(self, *loads: DataFrame) -> None:
+        """Merge loads of ``settled_entries`` rows, each in its own commit, in any order and as often as they come.
+
+        The loads of one call must cover separate periods, such as calendar months, so that none repeats another's rows.
+        """
+        write = self._write_unless_stored if self._store.next_number() else self._write_whole
+        for load in loads:
+            increment = self._store.begin()
+            write(load, increment)
+            increment.commit()
 
     def entries(self) -> DataFrame:
         """The rows of every advice's current document, and all rows that belong to no advice."""
@@ -46,14 +51,25 @@ class Ledger:
     def _versions(self) -> DataFrame:
         return self._store.read("versions", VERSIONS_SCHEMA)
 
+    def _write_whole(self, load: DataFrame, increment: Increment) -> None:
+        """Write a load of which no row can be stored yet. Its source is read once."""
+        rows = increment.write("rows", _with_day(document_rows(load, *load.drop(*ROW_KEY).columns)))
+        increment.write("versions", self._newer_versions(rows))
+
+    def _write_unless_stored(self, load: DataFrame, increment: Increment) -> None:
+        side_by_side(
+            self._store.spark,
+            lambda: increment.write("rows", _with_day(self._new_rows(load))),
+            lambda: increment.write("versions", self._newer_versions(load)),
+        )
+
     def _new_rows(self, load: DataFrame) -> DataFrame:
         # A copy has its original's timestamp, so only the load's own period has to be searched.
-        same_period = self._store.read("rows", ROWS_SCHEMA).where(in_range_of(load, "processed_at"))
+        stored = self._store.read("rows", f"{ROWS_SCHEMA}, processed_on date")
+        same_period = stored.where(in_range_of(load, "processed_at", day="processed_on"))
         return load.join(same_period.select(*ROW_KEY), list(ROW_KEY), "left_anti").distinct()
 
     def _newer_versions(self, load: DataFrame) -> DataFrame:
-        offered = newest_versions(with_version(load))
-        of_same_advices = self._versions().join(offered, list(ADVICE_KEY), "left_semi")
-        stored = newest_versions(of_same_advices).withColumnRenamed("version", "stored")
-        compared = offered.join(stored, list(ADVICE_KEY), "left")
+        both = stack([with_version(load), self._versions().withColumnRenamed("version", "stored")])
+        compared = newest_versions(both, F.max("stored").alias("stored"))
         return compared.where(F.isnull("stored") | (F.col("version") > F.col("stored"))).drop("stored")

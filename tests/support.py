@@ -2,6 +2,7 @@
 
 import csv
 import json
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -40,6 +41,20 @@ def rows_of(result, *columns):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_read_by(spark, action):
+    """How many rows the tasks of an action read from storage, as Spark counts them."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over the stored tables."""
     with duckdb.connect() as connection:

@@ -16,7 +16,7 @@ from remitmill.sinks.file_table import FileTable
 from remitmill.sinks.increments import Increment, IncrementStore
 from remitmill.sinks.ledger import Ledger
 from remitmill.sinks.run_folder import RunFolder, shared_folder
-from tests.support import csv_rows, frame, json_records, put_files, rows_of, write_tables
+from tests.support import csv_rows, frame, json_records, put_files, rows_of, rows_read_by, write_tables
 
 AWKWARD_ROW = (1, 1, " 7 ", "", None, 'A "B", C', "two\r\nlines", "lone\rreturn", Decimal("-12345678.50"), "é😀", "a\\")
 
@@ -120,6 +120,46 @@ def test_the_ledger_shows_the_newest_version_whatever_the_order_of_loads(spark,
     assert rows_of(ledger.entries(), "doc_id", "row_no") == [(1, 1), (1, 2), (1, 3), (1, 4)]
 
 
+def test_a_new_ledger_reads_its_source_once_for_each_month(spark, tmp_path, folder):
+    rows = load(spark, *((month, row_no, "7", month) for month in (1, 2) for row_no in range(500)))
+    data_dir = write_tables(tmp_path / "in", settled_entries=rows.collect())
+    read = rows_read_by(spark, lambda: deliveries.ledger_upsert_resent_advices(spark, data_dir, folder.root))
+    # One scan finds the months, one goes to each load, and the written rows are read back.
+    assert 1_000 <= read < 4_100
+    assert IncrementStore(spark, folder.path("ledger")).next_number() == 2
+    assert rows_of(Ledger(spark, folder.path("ledger")).entries()) == rows_of(rows.where("doc_id = 2"))
+    assert deliveries.ledger_upsert_resent_advices(spark, data_dir, folder.root).count() == 500
+
+
+def test_a_merge_reads_no_stored_rows_of_other_days(spark, folder):
+    ledger = Ledger(spark, folder.root)
+    ledger.merge(load(spark, *((1, row_no, "7", 1) for row_no in range(1_000))))
+    assert rows_read_by(spark, lambda: ledger.merge(load(spark, (2, 1, "7", 2)))) < 100
+    assert rows_of(ledger.entries(), "doc_id", "row_no") == [(2, 1)]
+
+
+def test_rows_that_were_stored_without_their_day_are_not_loaded_again(spark, folder):
+    increment, rows = IncrementStore(spark, folder.root).begin(), load(spark, (1, 1, "", 1))
+    increment.write("rows", rows)
+    increment.commit()
+    ledger = Ledger(spark, folder.root)
+    ledger.merge(rows)
+    assert rows_of(ledger.entries()) == rows_of(rows)
+
+
+@pytest.mark.parametrize("first", range(3))
+def test_the_ledger_takes_empty_loads_null_keys_and_repeated_ids(spark, folder, first):
+    odd = [(1, 1, "7", 1), (1, 1, "7", 1), (2, 1, None, 1), (2, 1, "", 1), (None, None, None, 1), (3, 1, "8", 1)]
+    loads = [load(spark), load(spark, *odd), frame(spark, "settled_entries", [(4, 1)])]
+    ledger = Ledger(spark, folder.root)
+    for rows in loads[first:] + loads[:first]:
+        ledger.merge(rows)
+    assert rows_of(ledger.entries(), "doc_id") == [(None,), (1,), (2,), (2,), (3,), (4,)]
+    # A row under a stored key isn't stored again, but still makes its document the current one.
+    ledger.merge(load(spark, (3, 1, "7", 1)))
+    assert rows_of(ledger.entries(), "doc_id") == [(None,), (2,), (2,), (3,), (4,)]
+
+
 def test_a_stopped_merge_changes_nothing(spark, folder, monkeypatch):
     def stop(increment):
         raise InterruptedError
