@@ -84,7 +84,9 @@ def _of_both_kinds(*tables: DataFrame) -> DataFrame:
 
 def _outcomes(spark: SparkSession, data_dir: str, entries: DataFrame, decoded: DataFrame) -> DataFrame:
     files = _of_both_kinds(*(read_table(spark, data_dir, f"{kind}_files") for kind in FILE_KINDS))
-    facts = files.join(decoded.select(*FILE_KEY, "read_error").dropna(), FILE_KEY, "left")
+    # Unlike ``dropna``, this filter lets Spark leave out the stored cells, none of which has an error.
+    errors = decoded.where(F.isnotnull("read_error")).select(*FILE_KEY, "read_error")
+    facts = files.join(errors, FILE_KEY, "left")
     outcome = F.when(F.col("count") > 0, "read").when(F.isnull("read_error"), "without_entries").otherwise("unreadable")
     return facts.join(entries.groupBy(*FILE_KEY).count(), FILE_KEY, "left").select(
         *FILE_KEY, "path", outcome.alias("outcome"), "read_error", F.coalesce("count", F.lit(0)).alias("record_count")
