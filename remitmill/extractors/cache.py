@@ -44,15 +44,22 @@ def _failure(reply: Column, is_readable: Callable[[Column], Column]) -> Column:
     )
 
 
-def in_portions(requests: DataFrame, key: str, size: int) -> list[DataFrame]:
-    """The requests in portions of about that size, dealt by their key; none if there are no requests."""
-    count = math.ceil(requests.count() / size)
-    if count <= 1:
-        return [requests] * count
-    dealt = requests.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(count)))
-    spark, writer = requests.sparkSession, dealt.repartition("portion").write.partitionBy("portion")
-    stored = spark.read.schema(dealt.schema).parquet(RunFolder(spark).write("portions", writer.parquet))
-    return [stored.where(F.col("portion") == number).drop("portion") for number in range(count)]
+def in_portions(requests: DataFrame, key: str, size: int, at_most: int | None = None) -> list[DataFrame]:
+    """The requests in portions of about that size, dealt by their key; none if there are no requests.
+
+    A caller who knows that there are ``at_most`` so many saves the pass that counts them, but may get an empty portion.
+    """
+    lots = math.ceil((requests.count() if at_most is None else at_most) / size)
+    if lots <= 1:
+        return [requests] * lots
+    spark, written = requests.sparkSession, Observation()
+    dealt = requests.withColumn("lot", F.pmod(F.xxhash64(key), F.lit(lots)))
+    writer = dealt.repartition("lot").observe(written, F.count("*").alias("rows")).write.partitionBy("lot")
+    path = RunFolder(spark).write("portions", writer.parquet)
+    if not (count := written.get["rows"]):
+        return []
+    stored, step = spark.read.schema(dealt.schema).parquet(path), max(1, lots * size // count)
+    return [stored.where(F.col("lot").between(first, first + step - 1)).drop("lot") for first in range(0, lots, step)]
 
 
 class ReplyCache:
@@ -81,7 +88,9 @@ class ReplyCache:
         the reply that it wants to improve on. Where the requests have a true column ``can_divide``, a cut reply is
         remembered too, since the caller will ask for that text in smaller parts.
         """
-        keyed = RunFolder(self._store.spark).save("requests", requests.select("*", request_key(extractor, occasion)))
+        written = Observation()
+        counted = requests.select("*", request_key(extractor, occasion)).observe(written, F.count("*").alias("rows"))
+        keyed = RunFolder(self._store.spark).save("requests", counted)
         known, is_fresh = self._store.read("replies", REPLIES_SCHEMA).where("is_final"), self._store.is_from_now_on()
         can_divide = F.col("can_divide") if "can_divide" in requests.columns else F.lit(False)
         unanswered = keyed.join(known, "request_key", "left_anti").groupBy("request_key")
@@ -89,14 +98,19 @@ class ReplyCache:
             F.first("request").alias("request"),
             F.max(can_divide).alias("can_divide"),
             F.max(F.lit(time_limit).cast("double")).alias("time_limit"),
+            F.count("request_key").alias("copies"),
         )
-        for portion in in_portions(asked, "request_key", self._calls_per_portion):
-            self._ask(portion, extractor, is_readable)
-        stored = self._store.read("replies", REPLIES_SCHEMA).where(F.col("is_final") | is_fresh)
+        total, served = written.get["rows"], 0
+        for portion in in_portions(asked, "request_key", self._calls_per_portion, at_most=total):
+            served += self._ask(portion, extractor, is_readable)
+        # If the new replies serve every request, the files of earlier ones aren't read.
+        is_needed = is_fresh if served == total else F.col("is_final") | is_fresh
+        stored = self._store.read("replies", REPLIES_SCHEMA).where(is_needed)
         replies = stored.withColumn("content", F.when(F.isnull("error"), F.col("content")))
         return attach(keyed.drop("request"), replies.drop("is_final", "increment"), ["request_key"])
 
-    def _ask(self, requests: DataFrame, extractor: Extractor, is_readable: Callable[[Column], Column]) -> None:
+    def _ask(self, requests: DataFrame, extractor: Extractor, is_readable: Callable[[Column], Column]) -> int:
+        """Store the replies to distinct requests, and return how many ``copies`` of those they serve."""
         # Calls are slow but small, so their number of tasks must not be left to the size of the data.
         spark = self._store.spark
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -108,10 +122,12 @@ class ReplyCache:
             "error",
             (F.isnull("error") | (F.col("error") == CUT) & F.col("can_divide")).alias("is_final"),
             "reply.seconds",
+            "copies",
         )
-        increment, failures = self._store.begin(), Observation()
+        increment, outcome = self._store.begin(), Observation()
         one_error = F.max(F.when(~F.col("is_final"), F.col("error"))).alias("error")
-        increment.write("replies", replies.observe(failures, one_error))
+        increment.write("replies", replies.observe(outcome, one_error, F.sum("copies").alias("served")).drop("copies"))
         increment.commit()
-        if error := failures.get["error"]:
+        if error := outcome.get["error"]:
             log.warning("Some calls failed; %s records them all. One error: %s", self._store.root, error)
+        return outcome.get["served"] or 0

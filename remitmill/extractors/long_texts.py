@@ -63,7 +63,8 @@ def ask_in_parts(
             "doc_id",
             "part.start",
             "content",
-            "error",
+            # Only lasting errors are stored, so the report's scan skips the row groups that have none.
+            F.when(is_open, None).otherwise(F.col("error")).alias("error"),
             failures.alias("failures"),
             was_cut.alias("was_cut"),
             F.when(is_open, part).alias("part"),
